@@ -34,11 +34,11 @@ class Tree:
         if self.depth:
             node += left[0] + (bins[self.feature[0]] > self.cut[0])
         for _ in range(1, self.depth):
-            node = left[node] + (flat[start[node] + row] > self.cut[node])
+            node = left.take(node) + (flat.take(start.take(node) + row) > self.cut.take(node))
         return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
-        return self.value[self.leaves(bins)]
+        return self.value.take(self.leaves(bins))
 
 
 @dataclass(frozen=True)
@@ -101,14 +101,14 @@ class Sapling:
         # Rows in closed leaves land in one extra slot, which is dropped.
         slot_of_node = np.full(len(self.tree.left), n_open)
         slot_of_node[self.open] = np.arange(n_open)
-        slot = slot_of_node[self.tree.leaves(bins)]
+        slot = slot_of_node.take(self.tree.leaves(bins))
         features, cuts = self._trials()
         row, first_bin, size = np.arange(bins.shape[1]), slot * width, (n_open + 1) * width
         sums = np.empty((2, n_open + 1, n_tried, width))
         for trial in range(n_tried):
             value = bins[trial]
             if self.rule.features_per_split:
-                value = bins.ravel()[(features[:, trial] * len(row)).take(slot, mode="clip") + row]
+                value = bins.take((features[:, trial] * len(row)).take(slot, mode="clip") + row)
             if self.rule.random_cuts:
                 value = value > cuts[:, trial].take(slot, mode="clip")
             index = first_bin + value

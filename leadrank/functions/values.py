@@ -22,6 +22,6 @@ def whole_number(value: str) -> Column:
     return F.expr(f"CASE WHEN {value} >= -{limit} AND {value} < {limit} THEN bigint({value}) END")
 
 
-def shuffle_key(key: str, seed: int) -> Column:
-    """A repeatable pseudo-random sort key: the MD5 digest of ``<key>:<seed>``."""
-    return F.expr(f"md5(concat(string({key}), ':{seed:d}'))")
+def shuffle_key(key: str, seed: int) -> str:
+    """SQL for a repeatable pseudo-random sort key: the MD5 digest of ``<key>:<seed>``."""
+    return f"md5(concat(string({key}), ':{seed:d}'))"

@@ -15,7 +15,7 @@ from leadrank.operators.preparation import Preparation, one_hot
 from leadrank.operators.splits import FOLDS, with_folds, with_holdout_flag
 from leadrank.session import concurrently
 from leadrank.sources.scratch import materialize
-from leadrank.sources.tables import read_table
+from leadrank.sources.tables import read_table, spread
 
 FOLD_NUMBERS = tuple(range(1, FOLDS + 1))
 # The number under which the hold-out is listed beside the folds.
@@ -44,13 +44,14 @@ class Dataset:
 
     @classmethod
     def of(cls, survey: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Dataset:
-        return cls(unscaled_features(with_holdout_flag(answered(survey))), features)
+        rows = unscaled_features(answered(survey)).select("id", "response", *features)
+        return cls(with_holdout_flag(rows), features)
 
     @classmethod
     def read(
         cls, spark: SparkSession, data_dir: str, features: Sequence[str] = MODEL_FEATURES
     ) -> Dataset:
-        return cls.of(read_table(spark, data_dir, "survey"), features)
+        return cls.of(spread(read_table(spark, data_dir, "survey"), "id"), features)
 
     @property
     def training_rows(self) -> DataFrame:

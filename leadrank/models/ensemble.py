@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
 
 import numpy as np
@@ -29,7 +30,8 @@ class TreeEnsemble(Classifier):
     trees: list[Tree]
     base_margin: float | None = None
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
+    def predict(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        bins = np.stack([one.locate(values) for one, values in zip(self.bins, features)])
         total = sum(tree.predict(bins) for tree in self.trees)
         if self.base_margin is None:
             return total / len(self.trees)
@@ -42,10 +44,9 @@ class TreeEnsemble(Classifier):
 
         @F.arrow_udf("double")
         def chance(*columns: pa.Array) -> pa.Array:
-            bins = np.stack([column.to_numpy() for column in columns]).view(np.uint8)
-            return pa.array(model.value.predict(bins))
+            return pa.array(model.value.predict([column.to_numpy() for column in columns]))
 
-        return prepared.withColumn("score", chance(*(F.expr(one.sql()) for one in self.bins)))
+        return prepared.withColumn("score", chance(*(one.filled() for one in self.bins)))
 
     def importances(self) -> list[tuple[str, float, float]]:
         """Per feature: its mean share of a tree's gain, summing to 1, and that share's spread."""

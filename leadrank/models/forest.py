@@ -16,6 +16,12 @@ from leadrank.models.training_set import TrainingSet
 from leadrank.models.tree_passes import Shard, TreeKey, grow_one_level, load_shards
 from leadrank.session import concurrently
 
+# The Poisson(1) distribution as 2 ** 16 equally likely outcomes.
+_POISSON_ONE = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]),
+    (np.arange(1 << 16) + 0.5) / (1 << 16),
+).astype(np.float64)
+
 
 @dataclass(frozen=True)
 class Forest(Learner):
@@ -77,11 +83,20 @@ def _histograms(
     for model in shard.models:
         if (sapling := growing.get((model, 0))) is None:
             continue
-        bins, n_hits, n_rows = shard.bins, shard.n_hits, shard.n_rows
+        rows = shard.bins, shard.n_hits, shard.n_rows
         if resampled[model]:
-            seed = np.random.SeedSequence(sapling.seed, spawn_key=[shard.index])
-            hits, misses = np.random.default_rng(seed).poisson([n_hits, n_rows - n_hits])
-            drawn = np.flatnonzero(hits + misses)
-            bins, n_hits = bins.take(drawn, axis=1), hits[drawn].astype(np.float64)
-            n_rows = n_hits + misses[drawn]
-        yield (model, 0), sapling.histogram(bins, n_hits, n_rows)
+            rows = _resample(shard, np.random.SeedSequence(sapling.seed, spawn_key=[shard.index]))
+        yield (model, 0), sapling.histogram(*rows)
+
+
+def _resample(shard: Shard, seed: np.random.SeedSequence) -> tuple[np.ndarray, ...]:
+    """Bins, hits and rows of the cells that are drawn. Cells of one row take the quick way."""
+    random = np.random.default_rng(seed)
+    n_rows = _POISSON_ONE.take(random.integers(1 << 16, size=len(shard.n_rows), dtype=np.uint16))
+    n_hits = n_rows * shard.n_hits
+    crowded = np.flatnonzero(shard.n_rows > 1)
+    hits = shard.n_hits[crowded]
+    n_hits[crowded] = random.poisson(hits)
+    n_rows[crowded] = n_hits[crowded] + random.poisson(shard.n_rows[crowded] - hits)
+    drawn = np.flatnonzero(n_rows > 0)
+    return shard.bins.take(drawn, axis=1), n_hits.take(drawn), n_rows.take(drawn)

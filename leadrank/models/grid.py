@@ -8,11 +8,14 @@ the number of features, however large the table, and all later passes run over t
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.trees import MAX_BINS
@@ -23,7 +26,7 @@ from leadrank.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Bins:
-    """One feature's bins. A value's bin is the number of edges below it; null counts as median."""
+    """One feature's bins. Each edge starts a new bin, and a null counts as the median."""
 
     feature: str
     edges: list[float]
@@ -35,22 +38,16 @@ class Bins:
         if not values:
             return cls(feature, [], 0.0)
         inner = Counter(values[1:-1])
-        below = {math.nextafter(value, -math.inf) for value, times in inner.items() if times > 1}
-        edges = sorted(edge for edge in {*inner, *below} if values[0] <= edge < values[-1])
+        after = {math.nextafter(value, math.inf) for value in inner}
+        frequent = {value for value, times in inner.items() if times > 1}
+        edges = sorted(edge for edge in after | frequent if values[0] < edge <= values[-1])
         return cls(feature, edges, values[len(values) // 2])
 
-    def sql(self) -> str:
-        """The bin, by binary search."""
-        value = f"coalesce(double(`{self.feature}`), {double_literal(self.median)})"
+    def filled(self) -> Column:
+        return F.expr(f"coalesce(double(`{self.feature}`), {double_literal(self.median)})")
 
-        def search(low: int, high: int) -> str:
-            if low == high:
-                return f"{low}Y"
-            middle = (low + high) // 2
-            edge = double_literal(self.edges[middle])
-            return f"if({value} > {edge}, {search(middle + 1, high)}, {search(low, middle)})"
-
-        return search(0, len(self.edges))
+    def locate(self, values: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.edges, values, side="right").astype(np.uint8)
 
 
 @dataclass(frozen=True, eq=False)
@@ -72,9 +69,15 @@ class Grid:
             Bins.from_quantiles(name, sorted(value for owner, value in found if owner == name))
             for name in features
         ]
-        binned = rows.selectExpr(*(f"{one.sql()} AS `{one.feature}`" for one in bins), "response")
+        # The extra border keeps a feature without any edge acceptable to the bucketizer.
+        binned = Bucketizer(
+            splitsArray=[[-math.inf, *one.edges, sys.float_info.max, math.inf] for one in bins],
+            inputCols=[f"_{name}" for name in features],
+            outputCols=list(features),
+        ).transform(rows.select("response", *(b.filled().alias(f"_{b.feature}") for b in bins)))
+        keys = [F.expr(f"tinyint(`{name}`) AS `{name}`") for name in features]
         weights = F.expr("count(*) AS n_rows"), F.expr("sum(response) AS n_hits")
-        cells = materialize(binned.groupBy(*features).agg(*weights))
+        cells = materialize(binned.groupBy(keys).agg(*weights))
         totals = cells.selectExpr("count(*)", "sum(n_rows)", "sum(n_hits)").first()
         return cls(bins, cells, *(total or 0 for total in totals))
 

@@ -41,7 +41,8 @@ class Shard:
 
 
 def shard_count(grid: Grid) -> int:
-    return math.ceil(grid.n_cells / CELLS_PER_SHARD)
+    """A power of two that depends on the data alone, so any cluster grows the same trees."""
+    return 1 << (grid.n_cells // CELLS_PER_SHARD).bit_length()
 
 
 def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
@@ -53,8 +54,9 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
     spark = grids[0].cells.sparkSession
     ship_package(spark)
     distinct = list(dict.fromkeys(grids))
-    n_shards = max(1, sum(map(shard_count, distinct)))
-    copies = max(1, spark.sparkContext.defaultParallelism // n_shards)
+    cores, n_shards = spark.sparkContext.defaultParallelism, sum(map(shard_count, distinct))
+    waves = 2 if cores % n_shards else 1
+    copies = max(1, waves * cores // n_shards)
     packed, layouts, n_partitions = [], [], 0
     for source, grid in enumerate(distinct):
         models = [model for model, own in enumerate(grids) if own is grid]
@@ -65,7 +67,7 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
     return (
         reduce(DataFrame.union, packed)
         .rdd.flatMap(partial(_unpack, layouts))
-        .partitionBy(max(1, n_partitions), int)
+        .partitionBy(n_partitions, int)
         .values()
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -74,7 +76,7 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
 def _packed(grid: Grid, source: int) -> DataFrame:
     """One row per shard. Cells are distinct, so hashing them gives shards of even size."""
     columns = ", ".join(f"`{name}`" for name in grid.cells.columns)
-    shard = F.expr(f"pmod(xxhash64({columns}), {max(1, shard_count(grid))}) AS shard")
+    shard = F.expr(f"pmod(xxhash64({columns}), {shard_count(grid)}) AS shard")
     return grid.cells.groupBy(shard).agg(
         F.expr(f"{source} AS source"),
         F.expr("count(*) AS n_cells"),

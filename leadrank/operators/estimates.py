@@ -19,6 +19,8 @@ from leadrank.sources.scratch import join_side
 
 # A sketched quantile is off by at most 1 / ACCURACY of the rows.
 ACCURACY = 5_000
+# A KLL sketch of this size is off by under 0.02 % of the rows in 99 cases out of 100.
+PROFILE_SKETCH_SIZE = 1 << 14
 # 2 ** 14 registers count distinct values with a standard error of 0.8 %.
 DISTINCT_SKETCH_BITS = 14
 AUC_POINTS = 1_000
@@ -37,10 +39,12 @@ def _evenly_spread(points: int) -> str:
 
 def sketched_profile(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """Per whole-number attribute: the exact count, with estimated quartiles and variety."""
+    sketch = f"kll_sketch_agg_bigint({{}}, {PROFILE_SKETCH_SIZE})"
+    quartiles = f"kll_sketch_get_quantile_bigint({sketch}, array(0.25D, 0.5D, 0.75D))"
     summaries = [
-        f"""struct('{name}' AS attribute, count(`{name}`) AS n,
-            {_quantile_sketch(f"`{name}`", "array(0.25D, 0.5D, 0.75D)")} AS quartiles,
-            hll_sketch_estimate(hll_sketch_agg(`{name}`, {DISTINCT_SKETCH_BITS})) AS n_distinct)"""
+        f"""struct('{name}' AS attribute, count({name}) AS n,
+            if(count({name}) > 0, {quartiles.format(name)}, NULL) AS quartiles,
+            hll_sketch_estimate(hll_sketch_agg({name}, {DISTINCT_SKETCH_BITS})) AS n_distinct)"""
         for name in attributes
     ]
     return (

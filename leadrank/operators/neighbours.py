@@ -85,7 +85,8 @@ def with_neighbours(
     """
     spark = queries.sparkSession
     ship_package(spark)
-    copy_number = "row_number() OVER (PARTITION BY vector ORDER BY id)"
+    # Leading with the hash lets the sort compare numbers instead of arrays.
+    copy_number = "row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY id)"
     distinct = points.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
     points, n_points = materialize_counted(distinct.drop("_copy"))
     block_map = spark.sparkContext.broadcast(BlockMap.sampled(points, n_points, dimensions))

@@ -18,7 +18,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from leadrank.operators.joins import join_groups
 from leadrank.sources.scratch import join_side, materialize_counted
@@ -83,9 +82,8 @@ class Ordering:
         depth = max(wanted - 1, 1).bit_length()
         # Leading with the group gives a large group many slices and a small group one.
         parts = [f"xxhash64({', '.join(by)})", *keys] if by else keys
-        sort_key = f"struct({', '.join(f'{part} AS k{i}' for i, part in enumerate(parts))})"
         fraction = min(1.0, (SAMPLES_PER_SLICE << depth) / max(n_rows, 1))
-        return cls(_with_slices(rows, sort_key, depth, fraction), keys, by, sums or {})
+        return cls(_with_slices(rows, parts, depth, fraction), keys, by, sums or {})
 
     def numbered(self, first: str | None = None) -> DataFrame:
         """Every row with its position; or each group's ``first`` rows (SQL over the totals)."""
@@ -175,18 +173,21 @@ class Ordering:
         return rows.drop(SLICE, *helpers)
 
 
-def _with_slices(rows: DataFrame, sort_key: str, depth: int, fraction: float) -> DataFrame:
+def _with_slices(rows: DataFrame, parts: Sequence[str], depth: int, fraction: float) -> DataFrame:
     """Number ``2 ** depth`` slices by a binary search that is unrolled into projections."""
-    keyed = rows.selectExpr("*", f"{sort_key} AS _sort_key", f"0 AS {SLICE}")
-    drawn = keyed.select("_sort_key.*").sample(fraction, seed=0).toArrow()
-    if drawn.num_rows:
-        order = [(name, "ascending") for name in drawn.column_names]
-        drawn = drawn.sort_by(order, null_placement="at_start")
-        border_type = ArrayType(keyed.schema["_sort_key"].dataType).simpleString()
-        for level in range(depth):
-            steps = 2 << level
-            borders = drawn.take([drawn.num_rows * step // steps for step in range(1, steps, 2)])
-            content = json.dumps(borders.to_pylist()).encode().hex()
-            border = f"from_json(string(X'{content}'), '{border_type}')[{SLICE}]"
-            keyed = keyed.withColumn(SLICE, F.expr(f"2 * {SLICE} + int(_sort_key >= {border})"))
-    return keyed.drop("_sort_key")
+    named = [f"{part} AS k{index}" for index, part in enumerate(parts)]
+    keys = rows.selectExpr(*named)
+    drawn = keys.sample(fraction, seed=0).toArrow()
+    if not drawn.num_rows:
+        return rows.selectExpr("*", f"0 AS {SLICE}")
+    order = [(name, "ascending") for name in drawn.column_names]
+    drawn = drawn.sort_by(order, null_placement="at_start")
+    key_type = keys.schema.simpleString()
+    steps = [f"CAST(struct({', '.join(named)}) AS {key_type}) AS _sort_key", "0 AS _step0"]
+    for level in range(depth):
+        pieces = 2 << level
+        borders = drawn.take([drawn.num_rows * piece // pieces for piece in range(1, pieces, 2)])
+        content = json.dumps(borders.to_pylist()).encode().hex()
+        border = f"from_json(string(X'{content}'), 'array<{key_type}>')[_step{level}]"
+        steps.append(f"2 * _step{level} + if(_sort_key >= {border}, 1, 0) AS _step{level + 1}")
+    return rows.selectExpr("*", *steps).select(*rows.columns, F.col(f"_step{depth}").alias(SLICE))

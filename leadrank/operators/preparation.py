@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.values import double_literal
 from leadrank.operators.joins import Lookup
+from leadrank.operators.tallies import by_slot, slot_name, slots
 from leadrank.session import concurrently
 from leadrank.sources import folders
 from leadrank.sources.scratch import literal_table, settle
@@ -151,10 +152,16 @@ def _summarise(rows: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataF
         *((name, f"`{name}`", answer) for name in recipe.target_encoded),
         *((name, f"`{name}`", "NULL") for name in recipe.frequency_encoded),
     ]
-    cells = ", ".join(f"'{name}', string({item}), double({value})" for name, item, value in entries)
+    features, items, values = zip(*entries)
     return (
-        rows.selectExpr(*by, f"stack({len(entries)}, {cells}) AS (feature, item, value)")
-        .groupBy(*by, "feature", "item")
+        rows.selectExpr("*", slots(len(entries)))
+        .selectExpr(
+            *by,
+            "slot",
+            f"{by_slot(f'string({item})' for item in items)} AS item",
+            f"{by_slot(f'double({value})' for value in values)} AS value",
+        )
+        .groupBy(*by, "slot", "item")
         .agg(
             F.expr("count(*) AS n_rows"),
             F.expr("count(value) AS n"),
@@ -163,6 +170,7 @@ def _summarise(rows: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataF
             F.expr("min(value) AS low"),
             F.expr("max(value) AS high"),
         )
+        .selectExpr(f"{slot_name(features)} AS feature", "* EXCEPT (slot)")
     )
 
 

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.values import shuffle_key
 from leadrank.operators.ordering import SLICE, Ordering, slice_count
+from leadrank.sources.scratch import materialize
 
 HOLDOUT_SHARE = Fraction(1, 5)
 HOLDOUT_SEED = 42
 FOLDS = 5
 FOLD_SEED = 28
 
-DIGEST_DIGITS = 32
-DIGITS_PER_PASS = 3
+# A row's *ticket* is the start of its digest, as a number.
+TICKET_BITS = 28
+BITS_PER_PASS = 10
 MAX_ROWS_TO_SORT = 1_000_000
 
 
@@ -32,34 +34,38 @@ def with_holdout_flag(
 ) -> DataFrame:
     """Add ``is_holdout``, true for exactly the first ``ceil(share * n)`` shuffled rows.
 
-    Only the border row is looked for. The flag is then a comparison with it, so the table is
-    never shuffled or sorted.
+    Only the border row is looked for, and the flag is a comparison with it, so nothing is
+    sorted. The rows are written to scratch with their tickets, because training reads them many
+    times and a digest costs more than the read; select the columns you need first.
     """
     digest = shuffle_key("id", seed)
-    border = _last_row_of_share(rows.select(digest.alias("digest"), "id"), share)
-    if border is None:
-        return rows.withColumn("is_holdout", F.lit(False))
-    last = F.struct(F.lit(border.digest).alias("digest"), F.lit(border.id).cast("long").alias("id"))
-    return rows.withColumn("is_holdout", F.struct(digest.alias("digest"), "id") <= last)
+    ticket = f"int(conv(left({digest}, {TICKET_BITS // 4}), 16, 10))"
+    stored = materialize(rows.selectExpr("*", f"{ticket} AS _ticket"))
+    last = _last_row_of_share(stored.selectExpr("_ticket", f"{digest} AS digest", "id"), share)
+    flag = "false"
+    if last:
+        tie = f"{digest} < '{last.digest}' OR ({digest} = '{last.digest}' AND id <= {last.id})"
+        flag = f"if(_ticket = {last['_ticket']}, {tie}, _ticket < {last['_ticket']})"
+    return stored.selectExpr("* EXCEPT (_ticket)", f"{flag} AS is_holdout")
 
 
-def _last_row_of_share(digests: DataFrame, share: Fraction) -> Row | None:
-    """Narrow down by counting digest prefixes, until few enough rows are left to sort."""
+def _last_row_of_share(rows: DataFrame, share: Fraction) -> Row | None:
+    """Narrow down by counting ranges of tickets, until few enough rows are left to sort."""
     position = None
-    for length in range(DIGITS_PER_PASS, DIGEST_DIGITS, DIGITS_PER_PASS):
-        counts = sorted(digests.groupBy(F.expr(f"left(digest, {length})")).count().collect())
+    for shift in [*range(TICKET_BITS - BITS_PER_PASS, 0, -BITS_PER_PASS), 0]:
+        counts = sorted(rows.groupBy(F.expr(f"shiftright(_ticket, {shift})")).count().collect())
         if position is None:
             position = math.ceil(share * sum(count for _, count in counts))
         if position == 0:
             return None
-        for prefix, count in counts:
+        for start, count in counts:
             if position <= count:
                 break
             position -= count
-        digests = digests.where(f"startswith(digest, '{prefix}')")
+        rows = rows.where(f"_ticket >= {start << shift} AND _ticket < {(start + 1) << shift}")
         if count <= MAX_ROWS_TO_SORT:
             break
-    return digests.orderBy("digest", "id").offset(position - 1).first()
+    return rows.orderBy("digest", "id").offset(position - 1).first()
 
 
 def with_folds(
@@ -70,7 +76,7 @@ def with_folds(
 ) -> DataFrame:
     """Add ``fold`` (from 1) by dealing out each stratum's shuffled rows in turn."""
     digits = math.ceil(math.log2(slice_count(rows.sparkSession)) / 4)
-    shuffled = rows.withColumn("_digest", shuffle_key("id", seed))
-    sliced = shuffled.withColumn(SLICE, F.expr(f"left(_digest, {digits})"))
+    shuffled = rows.selectExpr("*", f"{shuffle_key('id', seed)} AS _digest")
+    sliced = shuffled.selectExpr("*", f"left(_digest, {digits}) AS {SLICE}")
     dealt = Ordering(sliced, ("_digest", "id"), strata).numbered()
     return dealt.selectExpr(*rows.columns, f"int(1 + (position - 1) % {folds}) AS fold")

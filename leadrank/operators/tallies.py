@@ -7,7 +7,7 @@ exact medians, moments, histograms and box plots then cost next to nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,35 @@ from leadrank.operators.ordering import Ordering
 from leadrank.sources.scratch import literal_table
 
 
+def slots(count: int) -> str:
+    """SQL that repeats each row ``count`` times, numbering the copies by ``slot``."""
+    return f"explode(sequence(0, {count - 1})) AS slot"
+
+
+def by_slot(expressions: Iterable[str]) -> str:
+    """SQL that picks the slot's own expression. Unlike ``stack`` it allocates nothing per row."""
+    cases = " ".join(f"WHEN {slot} THEN {sql}" for slot, sql in enumerate(expressions))
+    return f"CASE slot {cases} END"
+
+
+def slot_name(names: Iterable[str]) -> str:
+    return by_slot(f"'{name}'" for name in names)
+
+
+def _slotted(
+    rows: DataFrame, attributes: Sequence[str], keep: Sequence[str], as_type: str
+) -> DataFrame:
+    value = by_slot(f"CAST(`{name}` AS {as_type})" for name in attributes)
+    copies = rows.selectExpr("*", slots(len(attributes)))
+    return copies.selectExpr(*keep, "slot", f"{value} AS value")
+
+
 def stack(
     rows: DataFrame, attributes: Sequence[str], keep: Sequence[str] = (), as_type: str = "bigint"
 ) -> DataFrame:
     """One row ``(*keep, attribute, value)`` for each non-null attribute of each row."""
-    pairs = ", ".join(f"'{name}', CAST(`{name}` AS {as_type})" for name in attributes)
-    stacked = rows.selectExpr(*keep, f"stack({len(attributes)}, {pairs}) AS (attribute, value)")
-    return stacked.where("value IS NOT NULL")
+    values = _slotted(rows, attributes, keep, as_type).where("value IS NOT NULL")
+    return values.selectExpr(*keep, f"{slot_name(attributes)} AS attribute", "value")
 
 
 def stack_categories(
@@ -36,8 +58,9 @@ def tally(
     rows: DataFrame, attributes: Sequence[str], by: Sequence[str] = (), as_type: str = "bigint"
 ) -> DataFrame:
     """Count the non-null values of all the attributes in one scan."""
-    stacked = stack(rows, attributes, by, as_type)
-    return stacked.groupBy("attribute", "value", *by).agg(F.expr("count(*) AS n"))
+    values = _slotted(rows, attributes, by, as_type)
+    counts = values.groupBy("slot", "value", *by).agg(F.expr("count(value) AS n")).where("n > 0")
+    return counts.selectExpr(f"{slot_name(attributes)} AS attribute", "value", *by, "n")
 
 
 def in_value_order(counts: DataFrame, by: Sequence[str] = ()) -> Ordering:

@@ -16,7 +16,7 @@ from leadrank.operators.tallies import for_every_attribute, stack, tally
 from leadrank.session import concurrently
 from leadrank.sources.publishing import current_version, new_version, publish
 from leadrank.sources.scratch import output_folder
-from leadrank.sources.tables import read_table
+from leadrank.sources.tables import read_table, spread
 
 # Features whose parameters need no answers, and so could be refitted on the prospects.
 UNSUPERVISED_FEATURES = (*RECIPE.scaled, *RECIPE.frequency_encoded)
@@ -28,7 +28,7 @@ def _clean_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out exactly a fifth of the answered rows, the same ones in every run."""
-    survey = read_table(spark, data_dir, "survey")
+    survey = spread(read_table(spark, data_dir, "survey"), "id")
     return with_holdout_flag(answered(survey).select("id", "response"))
 
 
@@ -92,7 +92,8 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prospects' categories that no training row has, and how many prospects have each."""
     prospects = _clean_prospects(spark, data_dir)
     wanted = tally(prospects, RECIPE.encoded, as_type="string")
-    known = tally(Dataset.read(spark, data_dir).training_rows, RECIPE.encoded, as_type="string")
+    training = Dataset.read(spark, data_dir, RECIPE.encoded).training_rows
+    known = tally(training, RECIPE.encoded, as_type="string")
     # Both sides are counted first, so a common category is one row in the join.
     return (
         wanted.join(known.withColumnRenamed("n", "n_known"), ["attribute", "value"], "left")

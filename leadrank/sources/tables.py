@@ -37,6 +37,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored if stored.columns == declared.names else stored.select(declared.names)
 
 
+def spread(scan: DataFrame, key: str) -> DataFrame:
+    """Before heavy work per row, deal out a table whose files give fewer tasks than cores."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
