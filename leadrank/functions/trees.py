@@ -14,6 +14,7 @@ import numpy as np
 
 MAX_BINS = 32
 MIN_GAIN = 1e-9
+_TOP_LEVELS = 6
 
 
 @dataclass(frozen=True)
@@ -28,13 +29,19 @@ class Tree:
     gain_by_feature: np.ndarray
 
     def leaves(self, bins: np.ndarray) -> np.ndarray:
-        flat, row = bins.ravel(), np.arange(bins.shape[1])
-        start, left = self.feature.astype(np.intp) * len(row), self.left.astype(np.intp)
-        node = np.zeros(len(row), dtype=np.intp)
-        if self.depth:
-            node += left[0] + (bins[self.feature[0]] > self.cut[0])
-        for _ in range(1, self.depth):
-            node = left.take(node) + (flat.take(start.take(node) + row) > self.cut.take(node))
+        """The leaf of each row."""
+        # For the few splits near the root, comparing whole byte columns beats any look-up by row.
+        top = np.zeros(bins.shape[1], dtype=np.uint8)
+        splits = np.flatnonzero((self.cut < MAX_BINS) & (self.left < 2 << _TOP_LEVELS))
+        for split in splits.tolist():
+            goes_right = (bins[self.feature[split]] > self.cut[split]).view(np.uint8)
+            top += (top == split).view(np.uint8) * (goes_right + int(self.left[split] - split))
+        node = top.astype(np.intp)
+        if self.depth > _TOP_LEVELS:
+            row = np.arange(len(node))
+            start, left = self.feature.astype(np.intp) * len(row), self.left.astype(np.intp)
+            for _ in range(_TOP_LEVELS, self.depth):
+                node = left.take(node) + (bins.take(start.take(node) + row) > self.cut.take(node))
         return node
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
@@ -48,9 +55,8 @@ class GrowthRule:
     max_leaves: int | None = None
     l2: float = 0.0
     shrinkage: float = 1.0
-    # None tries every feature.
+    # Try so many random features instead of all, and perhaps only one random cut of each.
     features_per_split: int | None = None
-    # Try one random cut per feature instead of all.
     random_cuts: bool = False
     # Only sound where the signal is a count that stays the same from level to level.
     close_pure_leaves: bool = False
@@ -84,14 +90,16 @@ class Sapling:
         tried = self.rule.features_per_split or self.low.shape[1]
         return 2, len(self.open), tried, 2 if self.rule.random_cuts else MAX_BINS
 
-    def _trials(self) -> tuple[np.ndarray, np.ndarray]:
-        """The features each open leaf tries, and a random cut for each; alike in every task."""
+    def _trials(self) -> tuple[np.ndarray | None, np.ndarray | None]:
+        """Each open leaf's random features and cuts, where the rule has any; alike in all tasks."""
+        if not self.rule.features_per_split:
+            return None, None
         random = np.random.default_rng([*self.seed, self.tree.depth])
-        features = np.indices(self.low.shape)[1]
-        if self.rule.features_per_split:
-            exhausted = self.low == self.high
-            shuffled = np.argsort(random.random(self.low.shape) + exhausted, axis=1)
-            features = shuffled[:, : self.rule.features_per_split]
+        exhausted = self.low == self.high
+        shuffled = np.argsort(random.random(self.low.shape) + exhausted, axis=1)
+        features = shuffled[:, : self.rule.features_per_split]
+        if not self.rule.random_cuts:
+            return features, None
         low, high = (np.take_along_axis(bound, features, 1) for bound in (self.low, self.high))
         return features, (low + random.random(features.shape) * (high - low)).astype(np.uint8)
 
@@ -103,18 +111,17 @@ class Sapling:
         slot_of_node[self.open] = np.arange(n_open)
         slot = slot_of_node.take(self.tree.leaves(bins))
         features, cuts = self._trials()
-        row, first_bin, size = np.arange(bins.shape[1]), slot * width, (n_open + 1) * width
-        sums = np.empty((2, n_open + 1, n_tried, width))
+        row, first_bin = np.arange(bins.shape[1]), slot * width
+        # As complex numbers, signal and weight are added up in one go.
+        amounts, sums = signal + 1j * weight, np.zeros((n_tried, n_open + 1, width), complex)
         for trial in range(n_tried):
             value = bins[trial]
-            if self.rule.features_per_split:
+            if features is not None:
                 value = bins.take((features[:, trial] * len(row)).take(slot, mode="clip") + row)
-            if self.rule.random_cuts:
+            if cuts is not None:
                 value = value > cuts[:, trial].take(slot, mode="clip")
-            index = first_bin + value
-            for total, amounts in zip(sums, (signal, weight)):
-                total[:, trial] = np.bincount(index, amounts, size).reshape(-1, width)
-        return sums[:, :n_open]
+            np.add.at(sums[trial].ravel(), first_bin + value, amounts)
+        return np.stack([sums.real, sums.imag]).swapaxes(1, 2)[:, :n_open]
 
     def grow(self, histogram: np.ndarray) -> Sapling:
         """Split every open leaf that gains by it, given the histogram of all rows."""
@@ -124,7 +131,7 @@ class Sapling:
         ranked = np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > MIN_GAIN)]
         room = rule.max_leaves - (len(tree.left) + 1) // 2 if rule.max_leaves else None
         split = np.sort(ranked[:room])
-        kept = np.setdiff1d(np.arange(len(self.open)), split)
+        kept = np.delete(np.arange(len(self.open)), split)
 
         children = len(tree.left) + np.arange(2 * len(split), dtype=np.int32)
         old = (tree.feature, tree.cut, tree.left)
@@ -165,9 +172,10 @@ class Sapling:
         gains[np.minimum(below[1], above[1]) < self.rule.min_leaf_weight] = 0
         leaf = np.arange(len(self.open))
         trial, place = np.divmod(gains.reshape(len(leaf), -1).argmax(axis=1), gains.shape[2])
-        features, random_cuts = self._trials()
-        cut = random_cuts[leaf, trial] if self.rule.random_cuts else place
-        return gains[leaf, trial, place], features[leaf, trial], cut, below[:, leaf, trial, place]
+        features, cuts = self._trials()
+        feature = trial if features is None else features[leaf, trial]
+        cut = place if cuts is None else cuts[leaf, trial]
+        return gains[leaf, trial, place], feature, cut, below[:, leaf, trial, place]
 
 
 def _leaf_arrays(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

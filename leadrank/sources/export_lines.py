@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from leadrank.operators.ordering import Ordering
 from leadrank.sources.csv_files import DIALECT
 from leadrank.sources.scratch import materialize
 
@@ -24,6 +25,20 @@ NUMBER_PATTERNS = {
 _QUOTED_TEXT = r'"[^"]*"'
 
 
+def _unescaped(text: str) -> str:
+    """SQL that undoes percent escapes and leaves plus signs alone."""
+    return f"url_decode(replace({text}, '+', '%2B'))"
+
+
+# A file too large for one writer may come as parts inside a folder ``file_name=<name>``.
+_PATH = _unescaped("_metadata.file_path")
+_FOLDER_NAME = _unescaped(f"regexp_extract({_PATH}, '/file_name=([^/]+)/[^/]+$')")
+_LINE_COLUMNS = (
+    f"coalesce(nullif({_FOLDER_NAME}, ''), substring_index({_PATH}, '/', -1)) AS file_name",
+    "value AS raw_line",
+)
+
+
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Drop skipped lines, and add the schema's columns and a ``reason`` to all others.
 
@@ -87,22 +102,21 @@ class Export:
         )
 
 
-def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines ``(file_name, raw_line)`` of the text files that arrive in a folder.
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder of text files as ``(line_id, file_name, raw_line)``, numbered by file name."""
+    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+        *_LINE_COLUMNS,
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS sequence",
+    )
+    numbered = Ordering.of(lines, ("file_path", "file_block_start", "sequence")).numbered()
+    return numbered.selectExpr("position AS line_id", "file_name", "raw_line")
 
-    A file too large for one writer may arrive as parts inside a folder ``file_name=<name>``.
-    """
+
+def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines ``(file_name, raw_line)`` of the text files that arrive in a folder."""
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = _unescaped("_metadata.file_path")
-    folder = _unescaped(f"regexp_extract({path}, '/file_name=([^/]+)/[^/]+$')")
-    return reader.text(inbox, recursiveFileLookup=True).selectExpr(
-        f"coalesce(nullif({folder}, ''), substring_index({path}, '/', -1)) AS file_name",
-        "value AS raw_line",
-    )
-
-
-def _unescaped(text: str) -> str:
-    """SQL that undoes percent escapes and leaves plus signs alone."""
-    return f"url_decode(replace({text}, '+', '%2B'))"
+    return reader.text(inbox, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)

@@ -1,4 +1,8 @@
-"""The input tables of a data folder: ``NAME.parquet``, each a file or a folder of files."""
+"""The input tables of a data folder: ``NAME.parquet``, each a file or a folder of files.
+
+Without Parquet, a customer table may be well-formed CSV in ``NAME.csv``, and a table of export
+lines may be the exported files themselves, in a folder ``NAME``.
+"""
 
 from __future__ import annotations
 
@@ -8,25 +12,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadrank.sources import folders
 from leadrank.sources.csv_files import read_csv
+from leadrank.sources.export_lines import read_lines
 from leadrank.sources.schemas import TABLES, require_columns
 
-# These may also be given as NAME.csv.
 CUSTOMER_TABLES = ("survey", "prospects")
+_OTHER_SUFFIXES = {"survey": ".csv", "prospects": ".csv", "survey_lines": "", "prospect_lines": ""}
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
-    if name in CUSTOMER_TABLES and not folders.exists(spark, parquet):
-        return csv if folders.exists(spark, csv) else parquet
-    return parquet
+    for suffix in (".parquet", _OTHER_SUFFIXES.get(name, ".parquet")):
+        if folders.exists(spark, path := f"{data_dir}/{name}{suffix}"):
+            return path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with whatever columns and types its files have."""
     path = table_path(spark, data_dir, name)
-    if path.endswith(".csv"):
-        return read_csv(spark, path, TABLES[name])
-    return spark.read.parquet(path)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_csv(spark, path, TABLES[name]) if path.endswith(".csv") else read_lines(spark, path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,9 +55,7 @@ def stream_table(
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    path = f"{data_dir}/{name}.parquet"
-    if not folders.exists(spark, path):
-        raise FileNotFoundError(path)
+    path = table_path(spark, data_dir, name)
     if folders.is_folder(spark, path):
         return reader.parquet(path)
     # A file stream can't start from a plain file, but it can from a pattern that matches one.

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import threading
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# Late records always count, so state never expires. Unless the session says otherwise, it is
+# kept on disk, and each batch checkpoints only what it changed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -34,12 +42,14 @@ def run_streams(spark: SparkSession, writers: dict[str, DataStreamWriter], pace:
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, pace: Pace) -> StreamingQuery:
-    """Late records always count, so state never expires: keep it on disk unless told otherwise."""
+    """A query copies the session's settings as it starts, so the session is left as it was."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return writer.trigger(**trigger).start()
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
-    try:
-        return writer.trigger(**trigger).start()
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, STATE_SETTINGS[name])
+        try:
+            return writer.trigger(**trigger).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
