@@ -2,6 +2,8 @@ import os
 
 import pytest
 
+from leadrank.models.boosting import Boosting
+from leadrank.models.catalogue import FINAL_MODEL, LEARNERS
 from leadrank.models.datasets import Dataset
 from leadrank.session import build_session
 from leadrank.sources.scratch import SHARED_FOLDER_SETTING
@@ -58,3 +60,9 @@ def odd_dataset(spark, odd_dir) -> Dataset:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def quick_final_model(monkeypatch) -> None:
+    """A few trees in place of the final model, for tests of what happens around the training."""
+    monkeypatch.setitem(LEARNERS, FINAL_MODEL, Boosting(iterations=4, max_depth=3))

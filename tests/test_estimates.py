@@ -10,6 +10,7 @@ from leadrank.operators.cleaning import clean
 from leadrank.plans import call_lists, evaluation, exploration
 from leadrank.sources.scratch import materialize
 from leadrank.sources.tables import read_table
+from tests.measuring import roc_auc
 
 
 @pytest.fixture(scope="module")
@@ -40,8 +41,7 @@ def assert_auc_is_close(estimate, scored):
         if buyers in (0, n):
             assert row.roc_auc is None
         else:
-            won = own.score.rank()[own.response == 1].sum() - buyers * (buyers + 1) / 2
-            assert row.roc_auc == pytest.approx(won / buyers / (n - buyers), abs=0.002)
+            assert row.roc_auc == pytest.approx(roc_auc(own), abs=0.002)
 
 
 def assert_gain_is_close(estimate, scored):
