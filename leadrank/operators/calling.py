@@ -31,8 +31,9 @@ def with_ranking(
     scored: DataFrame, by: Sequence[str] = (), share: Fraction | None = None
 ) -> DataFrame:
     """Add ``ranking`` from 1 within each group; with a ``share``, keep just that much of each."""
-    first = ceil_share("total_rows", share) if share else None
-    numbered = Ordering.of(scored, calling_order(), by).numbered(first)
+    numbered = Ordering(scored, calling_order(), by).numbered()
+    if share is not None:
+        numbered = numbered.where(f"position <= {ceil_share('total_rows', share)}")
     return numbered.selectExpr(*scored.columns, "position AS ranking")
 
 
@@ -40,9 +41,12 @@ def with_wave(
     scored: DataFrame, shares: Sequence[Fraction], by: Sequence[str] = (), score: str = "score"
 ) -> DataFrame:
     """Add ``wave``: the first of the rising budget shares that reaches the row, from 1, or null."""
-    cuts = [ceil_share("total_rows", share) for share in shares]
-    banded = Ordering.of(scored, calling_order(score), by).banded(cuts)
-    return banded.selectExpr(*scored.columns, f"nullif(band, {len(shares)}) + 1 AS wave")
+    waves = " ".join(
+        f"WHEN position <= {ceil_share('total_rows', share)} THEN {wave}"
+        for wave, share in enumerate(shares, start=1)
+    )
+    numbered = Ordering(scored, calling_order(score), by).numbered()
+    return numbered.selectExpr(*scored.columns, f"CASE {waves} END AS wave")
 
 
 def first_calls(scored: DataFrame, calls: int = BASE_CALLS) -> DataFrame:

@@ -6,18 +6,15 @@ tasks as its size calls for.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.functions.exact import ceil_share, rounded_ratio, wide
 from leadrank.operators.calling import BASE_SHARE, calling_order
-from leadrank.operators.joins import join_groups
-from leadrank.operators.ordering import SLICE, Ordering, partition_by
-from leadrank.sources.scratch import materialize_counted
+from leadrank.operators.ordering import Ordering, partition_by
 
 # Each measure as a fraction of counts, and the decimal places it is reported with.
 MEASURES = {
@@ -49,20 +46,13 @@ class RankedLists:
     ``interested`` its number of positive responses, and ``hits`` those among its first ``k``.
     """
 
-    def __init__(self, scored: DataFrame, by: Sequence[str], n_rows: int | None = None) -> None:
-        if n_rows is None:
-            scored, n_rows = materialize_counted(scored)
+    def __init__(self, scored: DataFrame, by: Sequence[str] = ()) -> None:
         self.by = list(by)
-        self._scored, self._n_rows = scored, n_rows
-
-    @cached_property
-    def order(self) -> Ordering:
-        sums = {"hits": "response"}
-        return Ordering.of(self._scored, calling_order(), self.by, sums, self._n_rows)
+        self._order = Ordering(scored, calling_order(), by, {"hits": "response"})
 
     def curve(self) -> DataFrame:
         """Running hits, precision and recall at every position."""
-        return self.order.numbered().selectExpr(
+        return self._order.running().selectExpr(
             *self.by,
             "id",
             "score",
@@ -73,104 +63,104 @@ class RankedLists:
             "try_divide(hits, total_hits) AS recall_at_k",
         )
 
-    def hits_at(self, labels: str, k: str) -> DataFrame:
-        """Counts at several cuts of each list: one row per element ``label`` of ``labels``.
+    def hits_at(self, cuts: Mapping[str, str]) -> DataFrame:
+        """Counts at several cuts of each list, one row per cut.
 
-        ``labels`` is a SQL array, and ``k`` SQL over ``label`` and the list's ``total_rows``.
-        A ``k`` beyond the list is cut down to its length.
+        ``cuts`` maps SQL for a ``label`` to SQL for ``k`` over the list's ``total_rows``. A ``k``
+        beyond the list is cut down to its length.
         """
-        cut = f"named_struct('label', label, 'target', bigint(least({k}, total_rows)))"
-        return self.order.reaching(f"transform({labels}, label -> {cut})").selectExpr(
-            *self.by,
-            "label",
-            "total_rows AS n",
-            "total_hits AS interested",
-            "target AS k",
-            "if(target = 0, 0, hits) AS hits",
+        ends = {f"k{index}": f"least({k}, total_rows)" for index, k in enumerate(cuts.values())}
+        counts = ", ".join(
+            f"struct({label} AS label, max({k}) AS k, {_hits_up_to(k)} AS hits)"
+            for label, k in zip(cuts, ends)
+        )
+        return (
+            self._order.numbered(**ends)
+            .groupBy(*self.by, "total_rows", "total_hits")
+            .agg(F.expr(f"array({counts}) AS counts"))
+            .selectExpr(*self.by, "total_rows AS n", "total_hits AS interested", "inline(counts)")
         )
 
-    def pair_counts(self) -> DataFrame:
-        """``twice_won_pairs``: 2 for each pair of a positive above a negative, 1 for a tie.
+    def counts(self, k: str) -> DataFrame:
+        """One row per list with all that the measures need, calling ``k`` of its ``total_rows``.
 
-        Equal scores are merged first, so a huge tie is one row. Pairs inside a slice are
-        counted there, and pairs across slices follow from the slices' totals.
+        ``twice_won_pairs`` counts 2 for a positive above a negative and 1 for a tie. It follows
+        from the sum of the positives' positions, with tied rows sharing their mean position.
         """
-        levels = self.order.rows.groupBy(*self.by, "score").agg(
-            F.expr(f"min({SLICE}) AS {SLICE}"),
-            F.expr("sum(response) AS yes"),
-            F.expr("sum(1 - response) AS no"),
+        whole_list = [*self.by, "total_rows", "total_hits", "k"]
+        levels = self._order.numbered(k=k).groupBy(*whole_list, "score").agg(
+            F.expr(f"{wide('sum(response)')} * (min(position) + max(position)) AS twice_positions"),
+            F.expr(f"{_hits_up_to('k')} AS hits"),
         )
-        above = f"sum(yes) OVER ({partition_by([*self.by, SLICE])} ORDER BY score DESC) - yes"
-        slices = (
-            levels.selectExpr("*", f"{wide('no')} * (2 * ({above}) + yes) AS won")
-            .groupBy(*self.by, SLICE)
-            .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("yes", "no", "won")))
-        )
-        earlier = f"sum(yes) OVER ({partition_by(self.by)} ORDER BY {SLICE}) - yes"
+        if_all_last = f"{wide('total_hits')} * (2 * total_rows - total_hits + 1)"
         return (
-            slices.selectExpr("*", f"{wide('no')} * 2 * ({earlier}) AS won_across")
-            .groupBy(*self.by)
+            levels.groupBy(whole_list)
             .agg(
-                F.expr("sum(yes + no) AS n"),
-                F.expr("sum(yes) AS interested"),
-                F.expr("sum(won + won_across) AS twice_won_pairs"),
+                F.expr("sum(hits) AS hits"),
+                F.expr(f"{if_all_last} - sum(twice_positions) AS twice_won_pairs"),
             )
+            .withColumnsRenamed({"total_rows": "n", "total_hits": "interested"})
         )
 
-    def roc_auc(self) -> DataFrame:
-        return self.pair_counts().selectExpr(*self.by, "n", "interested", measure("roc_auc"))
-
     def scorecards(self, rounded: bool, share: Fraction = BASE_SHARE) -> DataFrame:
         """All measures of each list, calling ``share`` of it."""
-        at_budget = self.hits_at("array(0)", ceil_share("total_rows", share))
-        pairs = self.pair_counts().drop("n", "interested")
-        return join_groups(at_budget, pairs, self.by).selectExpr(
+        return self.counts(ceil_share("total_rows", share)).selectExpr(
             *self.by, "n", "interested", "k", "hits", *(measure(name, rounded) for name in MEASURES)
         )
 
-    def gain_and_lift(self) -> DataFrame:
-        """Cumulative gain and lift at every percent; class 0 is sought from the lowest score up."""
-        per_class = self._scored.selectExpr(
-            *self.by,
-            "id",
-            "stack(2, 1L, score, response, 0L, -score, 1 - response) AS (sought, score, response)",
+    def parts(self, count: int) -> DataFrame:
+        """Each list cut into ``count`` equal parts, empty ones included.
+
+        A ``part`` (from 1) has its own ``part_rows``, ``part_hits`` and score range, and the
+        ``k`` rows and ``hits`` from the top of the list to its end.
+        """
+        whole_list = [*self.by, "total_rows", "total_hits"]
+        own = "count(*) rows, sum(response) hits, min(score) min_score, max(score) max_score"
+        filled = (
+            self._order.numbered()
+            .groupBy(*whole_list, F.expr(f"1 + ({count} * position - 1) div total_rows AS part"))
+            .agg(F.expr(f"struct({own}) AS own"))
+            .groupBy(whole_list)
+            .agg(F.expr("map_from_entries(collect_list(struct(part, own))) AS parts"))
         )
-        lists = RankedLists(per_class, [*self.by, "sought"], 2 * self._n_rows)
-        return lists.hits_at("sequence(1, 100)", "total_rows * label div 100").selectExpr(
+        so_far = f"OVER ({partition_by(whole_list)} ORDER BY part)"
+        return filled.selectExpr("*", f"explode(sequence(1, {count})) AS part").selectExpr(
             *self.by,
-            "sought AS response",
-            "label AS pct",
-            "k",
-            "hits",
-            "try_divide(hits, interested) AS gain",
-            "try_divide(gain, k / n) AS lift",
+            "total_rows AS n",
+            "total_hits AS interested",
+            "part",
+            "coalesce(parts[part].rows, 0) AS part_rows",
+            "coalesce(parts[part].hits, 0) AS part_hits",
+            "parts[part].min_score AS min_score",
+            "parts[part].max_score AS max_score",
+            f"total_rows * part div {count} AS k",
+            f"sum(coalesce(parts[part].hits, 0)) {so_far} AS hits",
         )
 
     def deciles(self) -> DataFrame:
-        """Each tenth of a list, and its gain against a perfect and a random caller."""
-        tenths = (
-            self.order.banded([f"total_rows * {tenth} div 10" for tenth in range(1, 10)])
-            .groupBy(*self.by, "total_rows", "total_hits", F.expr("band + 1 AS decile"))
-            .agg(
-                F.expr("count(*) AS n_rows"),
-                F.expr("sum(response) AS interested"),
-                F.expr("min(score) AS min_score"),
-                F.expr("max(score) AS max_score"),
+        """Each non-empty tenth of a list, and its gain against a perfect and a random caller."""
+        return (
+            self.parts(10)
+            .where("part_rows > 0")
+            .selectExpr(
+                *self.by,
+                "part AS decile",
+                "part_rows AS n_rows",
+                "part_hits AS interested",
+                "min_score",
+                "max_score",
+                "try_divide(hits, interested) AS gain",
+                "try_divide(least(k, interested), interested) AS ideal_gain",
+                "k / n AS random_gain",
+                "gain / random_gain AS lift",
             )
         )
-        so_far = f"OVER ({partition_by(self.by)} ORDER BY decile)"
-        return tenths.selectExpr(
-            "* EXCEPT (total_rows, total_hits)",
-            f"try_divide(sum(interested) {so_far}, total_hits) AS gain",
-            f"try_divide(least(sum(n_rows) {so_far}, total_hits), total_hits) AS ideal_gain",
-            f"sum(n_rows) {so_far} / total_rows AS random_gain",
-        ).selectExpr("*", "gain / random_gain AS lift")
 
     def calls_to_reach(self, percents: Sequence[int]) -> DataFrame:
         """The fewest calls that reach each percentage of a list's interested customers."""
         targets = f"""transform(array({", ".join(map(str, percents))}), pct ->
             named_struct('target_pct', pct, 'target', (total_hits * pct + 99) div 100))"""
-        return self.order.reaching(targets, "hits").selectExpr(
+        return self._order.reaching("hits", targets).selectExpr(
             *self.by,
             "target_pct",
             "position AS calls",
@@ -178,3 +168,31 @@ class RankedLists:
             "position / total_rows AS list_share",
             "1 - (100 * position) / (total_rows * target_pct) AS saving",
         )
+
+
+def _hits_up_to(k: str) -> str:
+    return f"count_if(response = 1 AND position <= {k})"
+
+
+def gain_and_lift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Both classes' cumulative gain and lift at every percent; 0 is sought from the bottom up."""
+    per_class = scored.selectExpr(*by, "id", "score", "response", "explode(array(0L, 1L)) AS sought")
+    lists = RankedLists(
+        per_class.selectExpr(
+            *by,
+            "sought",
+            "id",
+            "if(sought = 1, score, -score) AS score",
+            "bigint(response = sought) AS response",
+        ),
+        [*by, "sought"],
+    )
+    return lists.parts(100).selectExpr(
+        *by,
+        "sought AS response",
+        "part AS pct",
+        "k",
+        "hits",
+        "try_divide(hits, interested) AS gain",
+        "try_divide(gain, k / n) AS lift",
+    )

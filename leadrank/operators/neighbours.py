@@ -29,7 +29,7 @@ from leadrank.sources.scratch import join_side, materialize, materialize_counted
 
 # Bounds on what one task holds, in vector elements.
 BLOCK_VALUES = 1 << 21
-QUERY_VALUES = 1 << 20
+QUERY_VALUES = 1 << 19
 MIN_BLOCK_POINTS = 256
 # The broadcast map of cells is drawn from at most this many sampled vector elements.
 SAMPLE_VALUES = 1 << 24
@@ -43,6 +43,7 @@ class BlockMap:
     cells: Cells
     first_block: np.ndarray
     n_blocks: np.ndarray
+    block_points: int
 
     @classmethod
     def sampled(cls, points: DataFrame, n_points: int, dimensions: int) -> BlockMap:
@@ -54,7 +55,7 @@ class BlockMap:
         cells = Cells.around(sample, max(SAMPLES_PER_CELL, int(block_points * fraction)))
         population = np.bincount(cells.home(sample), minlength=len(cells.left)) / fraction
         n_blocks = np.maximum(np.ceil(population / block_points).astype(np.int64), 1)
-        return cls(cells, np.cumsum(n_blocks) - n_blocks, n_blocks)
+        return cls(cells, np.cumsum(n_blocks) - n_blocks, n_blocks, block_points)
 
     def home(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
         cell = self.cells.home(vectors)
@@ -85,8 +86,9 @@ def with_neighbours(
     """
     spark = queries.sparkSession
     ship_package(spark)
-    # Leading with the hash lets the sort compare numbers instead of arrays.
-    copy_number = "row_number() OVER (PARTITION BY xxhash64(vector), vector ORDER BY id)"
+    # With the hash in front, the sort rarely has to compare any element.
+    elements = ", ".join(f"vector[{index}]" for index in range(dimensions))
+    copy_number = f"row_number() OVER (PARTITION BY xxhash64(vector), {elements} ORDER BY id)"
     distinct = points.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
     points, n_points = materialize_counted(distinct.drop("_copy"))
     block_map = spark.sparkContext.broadcast(BlockMap.sampled(points, n_points, dimensions))
@@ -200,7 +202,7 @@ class _Search:
 
     def _in_tasks(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Give both sides a ``_salt`` that shares a crowded block's visits among copies of it."""
-        per_task = max(1, QUERY_VALUES // self._dimensions)
+        per_task = max(1, min(QUERY_VALUES // self._dimensions, self._map.value.block_points))
         crowds = visits.groupBy("_block").agg(F.expr(f"ceil(count(*) / {per_task}) AS _copies"))
         copies = join_side(crowds)
         visits, blocks = (side.join(copies, "_block") for side in (visits, self._points))
@@ -222,8 +224,14 @@ def _per_task(
             return arrow_schema.empty_table()
         return pa.table(search(asking, block.drop(["_block", "_salt"])), schema=arrow_schema)
 
-    task = ["_block", "_salt"]
-    return visits.groupBy(task).cogroup(blocks.groupBy(task)).applyInArrow(run, schema)
+    # A stated number of partitions isn't merged by size, which says little about a search's cost.
+    spark, task = visits.sparkSession, ["_block", "_salt"]
+    partitions = max(
+        2 * spark.sparkContext.defaultParallelism,
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
+    asking, held = (side.repartition(partitions, *task).groupBy(task) for side in (visits, blocks))
+    return asking.cogroup(held).applyInArrow(run, schema)
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:

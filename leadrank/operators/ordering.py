@@ -1,34 +1,21 @@
 """Positions and running sums along an order, without sorting any group in one task.
 
 A window over a whole table, or over a group that holds a third of it, runs in a single task.
-Here the order is cut into *slices* of similar size instead. One aggregation gives each slice's
-totals, a prefix sum over those few rows tells what precedes each slice, and the window runs
-inside a slice only. A row's slice depends on nothing but the row, so a retried task always
-reproduces its first attempt.
-
-Questions about a few positions (a median, the hits among the first k) sort only the slices
-that hold those positions.
+Here a range shuffle cuts the order into *slices* of similar size instead, so a large group or a
+long tie spans many of them. The sorted slices are written out, which fixes them for good, also
+if executors are lost. One small aggregation then tells what precedes each slice, and a row's
+position is that offset plus its place in the slice.
 """
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.operators.joins import join_groups
-from leadrank.sources.scratch import join_side, materialize_counted
-
-SLICE = "_slice"
-
-# Slices are hashed to partitions, so it takes several per partition to even out the load.
-SLICES_PER_PARTITION = 4
-MAX_SLICES = 1 << 16
-MIN_SLICE_ROWS = 512
-SAMPLES_PER_SLICE = 16
+from leadrank.sources.scratch import join_side, materialize
 
 
 def partition_by(keys: Sequence[str]) -> str:
@@ -36,158 +23,81 @@ def partition_by(keys: Sequence[str]) -> str:
     return f"PARTITION BY {', '.join(keys)}" if keys else ""
 
 
-def slice_count(spark: SparkSession) -> int:
-    """How many slices keep every shuffle partition of this session evenly busy."""
-    partitions = max(
-        spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-        int(spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
-    )
-    return min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
-
-
-@dataclass(frozen=True)
 class Ordering:
-    """Rows in ascending order of ``keys`` within each group ``by``.
-
-    ``keys`` are SQL expressions. ``rows`` has a ``SLICE`` column that never decreases along
-    that order. ``sums`` names SQL expressions to accumulate along it.
+    """Rows in ascending order of ``keys`` (SQL expressions) within each group ``by``.
 
-    Results gain ``position`` (from 1) and ``total_rows``, and for each sum ``s`` the running
-    value ``s``, which includes the row itself, and the group's ``total_s``.
+    ``sums`` names SQL expressions to add up along that order. Every result has the rows'
+    columns, ``position`` (from 1), and the group's *totals*: ``total_rows``, and ``total_s``
+    for each sum ``s``.
     """
 
-    rows: DataFrame
-    keys: Sequence[str]
-    by: Sequence[str] = ()
-    sums: Mapping[str, str] = field(default_factory=dict)
-
-    @classmethod
-    def of(
-        cls,
+    def __init__(
+        self,
         rows: DataFrame,
         keys: Sequence[str],
         by: Sequence[str] = (),
         sums: Mapping[str, str] | None = None,
-        n_rows: int | None = None,
-    ) -> Ordering:
-        """Slice at borders drawn from a sample; the sample affects balance, never results.
-
-        The rows are read several times, so they are written to scratch first. Pass ``n_rows``
-        (roughly) to skip that for rows that are already cheap to read.
-        """
-        if n_rows is None:
-            rows, n_rows = materialize_counted(rows)
-        wanted = min(slice_count(rows.sparkSession), n_rows // MIN_SLICE_ROWS)
-        depth = max(wanted - 1, 1).bit_length()
-        # Leading with the group gives a large group many slices and a small group one.
-        parts = [f"xxhash64({', '.join(by)})", *keys] if by else keys
-        fraction = min(1.0, (SAMPLES_PER_SLICE << depth) / max(n_rows, 1))
-        return cls(_with_slices(rows, parts, depth, fraction), keys, by, sums or {})
-
-    def numbered(self, first: str | None = None) -> DataFrame:
-        """Every row with its position; or each group's ``first`` rows (SQL over the totals)."""
-        slices = self._slices()
-        if first:
-            slices = slices.where(f"_before_rows < {first}")
-        placed = join_groups(self.rows, join_side(slices), self._cell)
-        numbered = self._add_offsets(self._within_slices(placed))
-        if first:
-            numbered = numbered.where(f"position <= {first}")
-        return self._without_helpers(numbered)
-
-    def reaching(self, targets: str, measure: str = "position") -> DataFrame:
-        """For each target, the first row whose running ``measure`` reaches it.
-
-        ``targets`` is SQL over a group's totals, giving an array of structs with a ``target``
-        field; all their fields become columns. A target below 1 is treated as 1, and one
-        beyond the group's total gives no row.
-        """
-        name = "rows" if measure == "position" else measure
-        goal = "greatest(target, 1)"
-        wanted = join_side(
-            self._slices()
-            .selectExpr("*", f"inline({targets})")
-            .where(f"_before_{name} < {goal} AND {goal} <= _before_{name} + _inside_{name}")
+    ) -> None:
+        self.by, self._sums = list(by), dict(sums or {})
+        self._cell = [*by, "_slice"]
+        self._columns = [*rows.columns, "total_rows", *(f"total_{name}" for name in self._sums)]
+        order = [F.expr(key) for key in (*by, *keys)]
+        self.rows = materialize(
+            rows.repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+            .selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _index")
         )
-        near = self._within_slices(join_groups(self.rows, wanted, self._cell, "left_semi"))
-        numbered = self._add_offsets(join_groups(near, wanted, self._cell))
-        crossing = f"{measure} - ({self._measures[name]}) < {goal} AND {goal} <= {measure}"
-        return self._without_helpers(numbered.where(crossing))
+        self._slices = self._offsets_and_totals()
 
-    def banded(self, cuts: Sequence[str]) -> DataFrame:
-        """Every row with its ``band``: how many of the ``cuts`` its position lies beyond.
+    def numbered(self, **per_group: str) -> DataFrame:
+        """Every row, without a further shuffle. ``per_group`` adds columns made of the totals."""
+        extras = [f"{sql} AS {name}" for name, sql in per_group.items()]
+        placed = join_groups(self.rows, join_side(self._slices.selectExpr("*", *extras)), self._cell)
+        return placed.selectExpr(*self._columns, "_index + _shift AS position", *per_group)
 
-        Cuts are SQL over the totals. Band 0 is thus the first ``cuts[0]`` rows of each group.
-        Rows get their group's totals, but no position or running sums.
-        """
+    def running(self) -> DataFrame:
+        """Every row, with each sum over the rows up to and including it."""
+        return self._accumulated(self.rows, join_side(self._slices))
 
-        def band(position: str) -> str:
-            return " + ".join(f"int({position} > {cut})" for cut in cuts)
+    def reaching(self, measure: str, targets: str) -> DataFrame:
+        """For each target, the first row at which the running sum ``measure`` reaches it.
 
-        slices = join_side(self._slices())
-        first, last = band("_before_rows + 1"), band("_before_rows + _inside_rows")
-        whole = join_groups(self.rows, slices.where(f"{first} = {last}"), self._cell)
-        divided = join_groups(self.rows, slices.where(f"{first} <> {last}"), self._cell)
-        numbered = self._add_offsets(self._within_slices(divided))
-        bands = whole.selectExpr("*", f"{first} AS band").union(
-            numbered.selectExpr(*whole.columns, band("position"))
+        ``targets`` is SQL over the totals, giving an array of structs with a positive ``target``
+        field; all their fields become columns. Only slices that hold a target are accumulated.
+        """
+        before = f"_before_{measure}"
+        listed = self._slices.selectExpr("*", f"inline({targets})")
+        wanted = join_side(listed.where(f"target - {before} BETWEEN 1 AND _inside_{measure}"))
+        near = join_groups(self.rows, wanted, self._cell, "left_semi")
+        fields = listed.columns[len(self._slices.columns) :]
+        crossing = f"{measure} - ({self._sums[measure]}) < target AND target <= {measure}"
+        return self._accumulated(near, wanted, fields).where(crossing)
+
+    def _offsets_and_totals(self) -> DataFrame:
+        """One row per group and slice, so these windows see at most one row per partition."""
+        measures = {"rows": "1", **self._sums}
+        inside = [F.expr(f"sum({sql}) AS _inside_{name}") for name, sql in measures.items()]
+        slices = self.rows.groupBy(self._cell).agg(F.expr("min(_index) AS _start"), *inside)
+        group = partition_by(self.by)
+        before = {
+            name: f"sum(_inside_{name}) OVER ({group} ORDER BY _slice) - _inside_{name}"
+            for name in measures
+        }
+        return slices.selectExpr(
+            "*",
+            f"{before['rows']} + 1 - _start AS _shift",
+            *(f"{before[name]} AS _before_{name}" for name in self._sums),
+            *(f"sum(_inside_{name}) OVER ({group}) AS total_{name}" for name in measures),
         )
-        return self._without_helpers(bands)
-
-    @property
-    def _cell(self) -> list[str]:
-        return [*self.by, SLICE]
 
-    @property
-    def _measures(self) -> dict[str, str]:
-        return {"rows": "1", **self.sums}
-
-    def _slices(self) -> DataFrame:
-        """Per group and slice: each measure inside it, before it, and in the whole group."""
-        inside = [F.expr(f"sum({sql}) AS _inside_{name}") for name, sql in self._measures.items()]
-        group = partition_by(self.by)
-        # A group has at most MAX_SLICES rows here, however many it has in the table.
-        offsets = [
-            f"sum(_inside_{name}) OVER ({group} ORDER BY {SLICE}) - _inside_{name}"
-            f" AS _before_{name}"
-            for name in self._measures
-        ]
-        totals = [f"sum(_inside_{name}) OVER ({group}) AS total_{name}" for name in self._measures]
-        return self.rows.groupBy(self._cell).agg(*inside).selectExpr("*", *offsets, *totals)
-
-    def _within_slices(self, rows: DataFrame) -> DataFrame:
-        window = (
-            f"{partition_by(self._cell)} ORDER BY {', '.join(self.keys)}"
-            " ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    def _accumulated(
+        self, rows: DataFrame, slices: DataFrame, fields: Sequence[str] = ()
+    ) -> DataFrame:
+        window = f"{partition_by(self._cell)} ORDER BY _index ROWS UNBOUNDED PRECEDING"
+        local = [f"sum({sql}) OVER ({window}) AS _local_{name}" for name, sql in self._sums.items()]
+        return join_groups(rows.selectExpr("*", *local), slices, self._cell).selectExpr(
+            *self._columns,
+            "_index + _shift AS position",
+            *(f"_before_{name} + _local_{name} AS {name}" for name in self._sums),
+            *fields,
         )
-        running = [f"sum({sql}) OVER ({window}) AS {name}" for name, sql in self.sums.items()]
-        return rows.selectExpr("*", f"row_number() OVER ({window}) AS position", *running)
-
-    def _add_offsets(self, rows: DataFrame) -> DataFrame:
-        shifted = {name: F.expr(f"_before_{name} + {name}") for name in self.sums}
-        return rows.withColumns({"position": F.expr("_before_rows + position"), **shifted})
-
-    def _without_helpers(self, rows: DataFrame) -> DataFrame:
-        helpers = [f"_{part}_{name}" for part in ("before", "inside") for name in self._measures]
-        return rows.drop(SLICE, *helpers)
-
-
-def _with_slices(rows: DataFrame, parts: Sequence[str], depth: int, fraction: float) -> DataFrame:
-    """Number ``2 ** depth`` slices by a binary search that is unrolled into projections."""
-    named = [f"{part} AS k{index}" for index, part in enumerate(parts)]
-    keys = rows.selectExpr(*named)
-    drawn = keys.sample(fraction, seed=0).toArrow()
-    if not drawn.num_rows:
-        return rows.selectExpr("*", f"0 AS {SLICE}")
-    order = [(name, "ascending") for name in drawn.column_names]
-    drawn = drawn.sort_by(order, null_placement="at_start")
-    key_type = keys.schema.simpleString()
-    steps = [f"CAST(struct({', '.join(named)}) AS {key_type}) AS _sort_key", "0 AS _step0"]
-    for level in range(depth):
-        pieces = 2 << level
-        borders = drawn.take([drawn.num_rows * piece // pieces for piece in range(1, pieces, 2)])
-        content = json.dumps(borders.to_pylist()).encode().hex()
-        border = f"from_json(string(X'{content}'), 'array<{key_type}>')[_step{level}]"
-        steps.append(f"2 * _step{level} + if(_sort_key >= {border}, 1, 0) AS _step{level + 1}")
-    return rows.selectExpr("*", *steps).select(*rows.columns, F.col(f"_step{depth}").alias(SLICE))

@@ -77,7 +77,7 @@ def ranked_combinations(counts: DataFrame, attributes: Sequence[str]) -> DataFra
         counts.dropna(subset=list(attributes)).groupBy(*attributes).agg(F.expr("sum(n) AS n"))
     )
     return (
-        Ordering.of(combinations, ("-n", *attributes), sums={"seen": "n"})
+        Ordering(combinations, ("-n", *attributes), sums={"seen": "n"})
         .numbered()
         .selectExpr(
             *attributes,
@@ -93,8 +93,8 @@ def threshold_rates(counts: DataFrame) -> DataFrame:
     values = counts.groupBy("attribute", "value").agg(*size_and_interest())
     sums = {"n_low": "n", "interested_low": "interested"}
     return (
-        Ordering.of(values, ("value",), ("attribute",), sums)
-        .numbered()
+        Ordering(values, ("value",), ("attribute",), sums)
+        .running()
         .selectExpr(
             "attribute",
             "value AS threshold",

@@ -1,8 +1,7 @@
 """Repeatable hold-out and fold assignments with exact sizes.
 
 Rows are shuffled by a seeded digest of their ``id``, so an assignment depends only on the set
-of ids: never on row order, file layout or task retries. Digests are uniform, which makes their
-leading digits ready-made slices of equal size.
+of ids: never on row order, file layout or task retries.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import shuffle_key
-from leadrank.operators.ordering import SLICE, Ordering, slice_count
+from leadrank.operators.ordering import Ordering
 from leadrank.sources.scratch import materialize
 
 HOLDOUT_SHARE = Fraction(1, 5)
@@ -75,8 +74,6 @@ def with_folds(
     seed: int = FOLD_SEED,
 ) -> DataFrame:
     """Add ``fold`` (from 1) by dealing out each stratum's shuffled rows in turn."""
-    digits = math.ceil(math.log2(slice_count(rows.sparkSession)) / 4)
-    shuffled = rows.selectExpr("*", f"{shuffle_key('id', seed)} AS _digest")
-    sliced = shuffled.selectExpr("*", f"left(_digest, {digits}) AS {SLICE}")
-    dealt = Ordering(sliced, ("_digest", "id"), strata).numbered()
+    shuffled = rows.selectExpr("*", f"unhex({shuffle_key('id', seed)}) AS _digest")
+    dealt = Ordering(shuffled, ("_digest", "id"), strata).numbered()
     return dealt.selectExpr(*rows.columns, f"int(1 + (position - 1) % {folds}) AS fold")

@@ -65,7 +65,7 @@ def tally(
 
 def in_value_order(counts: DataFrame, by: Sequence[str] = ()) -> Ordering:
     """A tally ordered by value, with ``seen``: how many values are at or below each."""
-    return Ordering.of(counts, ("value",), ("attribute", *by), {"seen": "n"})
+    return Ordering(counts, ("value",), ("attribute", *by), {"seen": "n"})
 
 
 def quantiles(ordered: Ordering, parts: int) -> DataFrame:
@@ -80,7 +80,7 @@ def quantiles(ordered: Ordering, parts: int) -> DataFrame:
         named_struct('part', part, 'target', 1 + ({position} + {parts - 1}) div {parts}))))"""
     gap = "double(max(value)) - double(min(value))"
     return (
-        ordered.reaching(neighbours, "seen")
+        ordered.reaching("seen", neighbours)
         .groupBy(*ordered.by, "part")
         .agg(
             F.expr("min(value) AS lower"),

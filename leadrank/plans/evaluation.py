@@ -11,7 +11,7 @@ from leadrank.operators import estimates
 from leadrank.operators.budget import budget_outcomes
 from leadrank.operators.calling import BASE_SHARE, with_wave
 from leadrank.operators.cleaning import answered, clean
-from leadrank.operators.metrics import MEASURES, RankedLists, measure, with_place
+from leadrank.operators.metrics import MEASURES, RankedLists, gain_and_lift, measure, with_place
 from leadrank.operators.splits import with_folds
 from leadrank.operators.tallies import stack_categories
 from leadrank.sources.scratch import materialize
@@ -73,10 +73,10 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's precision and recall for fixed numbers of calls."""
-    cuts = _model_lists(spark, data_dir).hits_at(f"array{REPORTED_CALLS}", "label")
+    cuts = _model_lists(spark, data_dir).hits_at({f"{k}L": str(k) for k in REPORTED_CALLS})
     return cuts.selectExpr(
         "model",
-        "bigint(label) AS k",
+        "label AS k",
         "k AS called",
         "hits",
         measure("precision_at_k"),
@@ -86,7 +86,8 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve; tied pairs count half."""
-    return _model_lists(spark, data_dir).roc_auc()
+    cards = _model_lists(spark, data_dir).scorecards(rounded=False)
+    return cards.select("model", "n", "interested", "roc_auc")
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,29 +103,25 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard by the cut-offs of earlier reports, for comparing with their figures."""
     lists = _model_lists(spark, data_dir)
-    cuts = lists.hits_at(f"array({LEGACY_PRECISION_CALLS}, {LEGACY_RECALL_CALLS})", "label")
-    # The precision's cut comes first in the list, so its counts are the smaller ones.
-    counts = cuts.groupBy("model").agg(
-        F.expr("min(k) AS k_precision"),
-        F.expr("max(k) AS k_recall"),
-        F.expr("min(hits) AS early"),
-        F.expr("max(hits) AS late"),
+    early = lists.hits_at({"0": str(LEGACY_PRECISION_CALLS)}).selectExpr(
+        "model", "k AS k_precision", "hits AS early_hits"
     )
-    f1 = rounded_ratio("2 * early * late", "early * interested + late * k_precision", 3)
-    return counts.join(lists.pair_counts(), "model").selectExpr(
+    counts = lists.counts(f"least({LEGACY_RECALL_CALLS}, total_rows)").join(early, "model")
+    f1 = rounded_ratio("2 * early_hits * hits", "early_hits * interested + hits * k_precision", 3)
+    return counts.selectExpr(
         "model",
         "k_precision",
-        "k_recall",
+        "k AS k_recall",
         measure("roc_auc", rounded=True),
-        f"{rounded_ratio('early', 'k_precision', 4)} AS precision_at_k",
-        f"{rounded_ratio('late', 'interested', 4)} AS recall_at_k",
+        f"{rounded_ratio('early_hits', 'k_precision', 4)} AS precision_at_k",
+        measure("recall_at_k", rounded=True),
         f"{f1} AS f1",
     )
 
 
 def fold_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How steady each model's measures are: mean and spread over five stratified folds."""
-    folded = with_folds(materialize(labelled_scores(spark, data_dir)), ["model", "response"])
+    folded = with_folds(labelled_scores(spark, data_dir), ["model", "response"])
     cards = RankedLists(folded, ["model", "fold"]).scorecards(rounded=False)
     return (
         cards.unpivot("model", list(MEASURES), "metric", "value")
@@ -156,7 +153,7 @@ def region_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gain_lift_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's cumulative gain and lift for both classes, at every percent of its list."""
-    return _model_lists(spark, data_dir).gain_and_lift()
+    return gain_and_lift(labelled_scores(spark, data_dir), ["model"])
 
 
 def approx_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:

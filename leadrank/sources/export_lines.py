@@ -62,7 +62,10 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     reason = f"""CASE WHEN _text IS NULL OR _text._misfit IS NOT NULL THEN 'field_count'
                       WHEN {unreadable} THEN 'bad_number'
                       WHEN id IS NULL THEN 'no_id' END"""
-    return typed.selectExpr("* EXCEPT (_text)", f"{reason} AS reason")
+    # A filter is pushed through projections, repeating the parse for every field that it names,
+    # but not through a generator.
+    verdict = f"inline(array(struct({', '.join(schema.names)}, {reason} AS reason)))"
+    return typed.selectExpr(*lines.columns, verdict)
 
 
 def _typed_field(field: StructField) -> str:

@@ -66,3 +66,11 @@ def out_dir(tmp_path) -> str:
 def quick_final_model(monkeypatch) -> None:
     """A few trees in place of the final model, for tests of what happens around the training."""
     monkeypatch.setitem(LEARNERS, FINAL_MODEL, Boosting(iterations=4, max_depth=3))
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep small tables in several partitions after a shuffle, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -5,39 +5,49 @@ from fractions import Fraction
 import pytest
 
 from leadrank.operators.budget import budget_outcomes
-from leadrank.operators.metrics import RankedLists
+from leadrank.operators.metrics import RankedLists, gain_and_lift
 from leadrank.sources.scratch import literal_table
 
 SCORES = [0.9, 0.8, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3]
 RESPONSES = [1, 0, 1, 1, 0, 0, 1, 0]
-VARIANTS = {"plain": lambda s: s, "cubed": lambda s: s**3, "negated": lambda s: -s, "flat": round}
+VARIANTS = {
+    "plain": lambda score: score,
+    "cubed": lambda score: score**3,
+    "negated": lambda score: -score,
+    "flat": lambda score: 1.0,
+}
 
 
 @pytest.fixture(scope="module")
-def lists(spark) -> RankedLists:
+def scored(spark):
     rows = [
-        (name, number, 1.0 if name == "flat" else change(score), response)
+        (name, number, change(score), response)
         for name, change in VARIANTS.items()
         for number, (score, response) in enumerate(zip(SCORES, RESPONSES), start=1)
     ]
     schema = "model string, id bigint, score double, response bigint"
-    return RankedLists(literal_table(spark, rows, schema), ["model"])
+    return literal_table(spark, rows, schema)
+
+
+@pytest.fixture
+def lists(scored, unmerged_partitions) -> RankedLists:
+    return RankedLists(scored, ["model"])
 
 
 def test_measures_use_exactly_k_rows_and_settle_ties_by_id(lists):
     card = lists.scorecards(rounded=True, share=Fraction(3, 8)).where("model = 'plain'").first()
     assert (card.k, card.precision_at_k, card.recall_at_k, card.f1) == (3, 0.6667, 0.5, 0.571)
-    cuts = lists.hits_at("array(0, 2, 4, 99)", "label").where("model = 'plain'").collect()
+    cuts = lists.hits_at({k: k for k in ("0", "2", "4", "99")}).where("model = 'plain'").collect()
     assert sorted((cut.k, cut.hits) for cut in cuts) == [(0, 0), (2, 1), (4, 3), (8, 4)]
 
 
 def test_roc_auc_counts_ties_half_and_depends_on_order_only(lists):
-    areas = {row.model: row.roc_auc for row in lists.roc_auc().collect()}
+    areas = {row.model: row.roc_auc for row in lists.scorecards(rounded=False).collect()}
     assert areas == {"plain": 11.5 / 16, "cubed": 11.5 / 16, "negated": 4.5 / 16, "flat": 0.5}
 
 
-def test_gain_and_lift_by_quarter(lists):
-    curve = lists.gain_and_lift().where("model = 'plain' AND response = 1 AND pct % 25 = 0")
+def test_gain_and_lift_by_quarter(scored):
+    curve = gain_and_lift(scored.where("model = 'plain'")).where("response = 1 AND pct % 25 = 0")
     points = [(row.gain, row.lift) for row in curve.orderBy("pct").collect()]
     assert points == [(0.25, 1.0), (0.75, 1.5), (0.75, 1.0), (1.0, 1.0)]
 
@@ -50,8 +60,10 @@ def test_calls_needed_for_a_share(lists):
 def test_budget_arithmetic_on_a_full_sized_campaign(spark):
     # 9,524 of 76,222 are interested: 4,328 among the first 12,000 and 7,509 among the first 24,000.
     interested = "id < 4328 OR id BETWEEN 13000 AND 16180 OR id BETWEEN 30000 AND 32014"
-    scored = spark.range(76_222).selectExpr("id", "double(-id) score", f"bigint({interested}) response")
-    outcomes = {row.budget: row for row in budget_outcomes(RankedLists(scored, []), 127_037).collect()}
+    rows = spark.range(76_222).selectExpr("id", "-1D * id score", f"bigint({interested}) response")
+    outcomes = budget_outcomes(RankedLists(rows), n_prospects=127_037).where("budget LIKE 'calls%'")
     figures = ("called_pct", "recall_pct", "found_random", "found_model", "revenue_gain")
-    assert [outcomes["calls_20000"][name] for name in figures] == [15.74, 45.44, 1499, 4328, 2546100]
-    assert [outcomes["calls_40000"][name] for name in figures] == [31.49, 78.84, 2999, 7509, 4059000]
+    assert sorted(outcomes.select(*figures).collect()) == [
+        (15.74, 45.44, 1_499, 4_328, 2_546_100),
+        (31.49, 78.84, 2_999, 7_509, 4_059_000),
+    ]

@@ -3,9 +3,8 @@ from itertools import accumulate
 
 import pytest
 
-from leadrank.operators import ordering
 from leadrank.operators.calling import calling_order
-from leadrank.operators.ordering import SLICE, Ordering
+from leadrank.operators.ordering import Ordering
 from leadrank.sources import scratch
 from leadrank.sources.scratch import literal_table
 
@@ -34,43 +33,33 @@ def sorted_by_hand() -> dict:
     return expected
 
 
-@pytest.fixture(params=[(1, True), (16, True), (4, False)], ids=["one", "many", "unbroadcast"])
-def ordered(spark, request, monkeypatch) -> Ordering:
-    partitions, broadcast = request.param
-    monkeypatch.setattr(ordering, "MIN_SLICE_ROWS", 50)
-    if not broadcast:
+@pytest.fixture(params=[True, False], ids=["broadcast", "shuffled"])
+def ordered(spark, request, monkeypatch, unmerged_partitions) -> Ordering:
+    if not request.param:
         monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 2)
     rows = literal_table(spark, ROWS, "team string, id bigint, score double, weight bigint")
-    return Ordering.of(rows.repartition(partitions), calling_order(), ["team"], {"load": "weight"})
+    return Ordering(rows, calling_order(), ["team"], {"load": "weight"})
 
 
 def test_positions_and_running_sums_equal_a_plain_sort(ordered):
-    found = ordered.numbered().collect()
+    found = ordered.running().collect()
     assert {row.id: (row.position, row.load, row.total_rows) for row in found} == sorted_by_hand()
+    numbered = ordered.numbered(half="total_rows div 2").select("id", "position", "half").collect()
+    assert sorted(numbered) == sorted((row.id, row.position, row.total_rows // 2) for row in found)
     assert len(found) == len(ROWS)
 
 
-def test_first_rows_and_bands_are_exact(ordered):
-    expected = sorted_by_hand()
-    first = {row.id for row in ordered.numbered("total_rows div 3").collect()}
-    assert first == {key for key, (position, _, n) in expected.items() if position <= n // 3}
-    bands = ordered.banded(["0", "7", "total_rows div 2"]).select("id", "band").collect()
-    assert sorted(map(tuple, bands)) == sorted(
-        (key, 1 + (position > 7) + (position > n // 2)) for key, (position, _, n) in expected.items()
-    )
-
-
 def test_reaching_finds_the_first_row_at_each_target(ordered):
     targets = "transform(array(0, 1, 2, 300, total_load, total_load + 1), t -> struct(t AS target))"
-    found = ordered.reaching(targets, "load").collect()
+    found = ordered.reaching("load", targets).collect()
     expected = sorted_by_hand()
-    assert len(found) == 3 * 5
+    assert len(found) == 3 * 4
     for row in found:
         own = [expected[other[1]] for other in ROWS if other[0] == row.team]
-        assert row.position == min(place for place, load, _ in own if load >= max(row.target, 1))
+        assert row.position == min(place for place, load, _ in own if load >= row.target)
 
 
-def test_a_group_of_equal_scores_is_spread_over_many_slices(spark):
-    rows = spark.range(200_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS team", "1D AS score")
-    sizes = Ordering.of(rows, calling_order(), ["team"]).rows.groupBy(SLICE).count()
-    assert max(row["count"] for row in sizes.collect()) < 200_000 / 12
+def test_a_group_of_equal_scores_is_spread_over_all_slices(spark, unmerged_partitions):
+    rows = spark.range(80_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS team", "1D AS score")
+    sizes = Ordering(rows, calling_order(), ["team"]).rows.groupBy("_slice").count()
+    assert max(row["count"] for row in sizes.collect()) < 80_000 / 6
