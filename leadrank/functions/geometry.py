@@ -13,6 +13,8 @@ TIE_MARGIN = 2 / DISTANCE_SCALE
 RELATIVE_ERROR = 1e-12
 
 MAX_PAIRS_AT_ONCE = 1 << 20
+# Cells inside a block grow with the dimensions, as there is less to gain from pruning.
+POINTS_PER_AXIS = 100
 
 
 def widened(radius: np.ndarray) -> np.ndarray:
@@ -100,30 +102,47 @@ def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
 
 
+def _candidates(
+    queries: np.ndarray, radius: np.ndarray, points: np.ndarray, k: int
+) -> tuple[np.ndarray, ...]:
+    """(query, point, least squared distance) of the pairs that may count, and narrower radii.
+
+    Squared distances come from one matrix product, so they are bounds, not exact values.
+    """
+    centre = points.mean(axis=0)
+    points, queries = points - centre, queries - centre
+    own, other = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", points, points)
+    error = RELATIVE_ERROR * (own + other.max())
+    rest = queries @ (-2 * points.T)
+    rest += other
+    inside = rest <= (radius**2 + error - own)[:, None]
+    crowded = np.flatnonzero(inside.view(np.uint8).sum(axis=1, dtype=np.int32) > k)
+    if len(crowded):
+        last = np.partition(rest[crowded], k - 1)[:, k - 1] + (own + error)[crowded]
+        radius[crowded] = np.minimum(radius[crowded], widened(np.sqrt(last)))
+        inside[crowded] = rest[crowded] <= (radius**2 + error - own)[crowded, None]
+    row, column = np.divmod(np.flatnonzero(inside), len(points))
+    return row, column, rest[row, column] + (own - error)[row], radius
+
+
 def nearest_in_block(
     queries: np.ndarray, radius: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query, point, distance) of each query's ``k`` nearest points within its radius.
 
-    Sorted by query, then rounded distance, then id. Matrix products shortlist the candidates,
-    allowing for their error; the shortlist is then measured exactly.
+    Sorted by query, then rounded distance, then id. Each query's own cell goes first, to narrow
+    its radius. The candidates from all cells in reach are then measured exactly.
     """
-    cells = Cells.around(points, cell_size=max(128, 16 * points.shape[1], 2 * k))
+    cells = Cells.around(points, cell_size=max(POINTS_PER_AXIS * points.shape[1], 2 * k))
     members = _grouped(cells.home(points), np.arange(len(points)))
-    best = np.full((len(queries), k), np.inf)
     radius = radius.copy()
     shortlist = []
 
     def visit(cell: int, who: np.ndarray) -> None:
-        centre = points[members[cell]].mean(axis=0)
-        near, asking = points[members[cell]] - centre, queries[who] - centre
-        lengths = (asking**2).sum(axis=1)[:, None] + (near**2).sum(axis=1)
-        squares, error = lengths - 2 * asking @ near.T, RELATIVE_ERROR * lengths
-        best[who] = np.partition(np.hstack([best[who], squares + error]), k - 1)[:, :k]
-        radius[who] = np.minimum(radius[who], widened(np.sqrt(best[who, k - 1])))
-        at_least = squares - error
-        row, column = np.nonzero(at_least <= radius[who, None] ** 2)
-        shortlist.append((who[row], members[cell][column], at_least[row, column]))
+        row, column, at_least, radius[who] = _candidates(
+            queries[who], radius[who], points[members[cell]], k
+        )
+        shortlist.append((who[row], members[cell][column], at_least))
 
     def visit_all(who: np.ndarray, cell: np.ndarray) -> None:
         for one_cell, visitors in _grouped(cell, who).items():
