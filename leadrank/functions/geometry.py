@@ -14,7 +14,7 @@ RELATIVE_ERROR = 1e-12
 
 MAX_PAIRS_AT_ONCE = 1 << 20
 # Cells inside a block grow with the dimensions, as there is less to gain from pruning.
-POINTS_PER_AXIS = 100
+POINTS_PER_AXIS = 64
 
 
 def widened(radius: np.ndarray) -> np.ndarray:

@@ -55,6 +55,8 @@ class GrowthRule:
     max_leaves: int | None = None
     l2: float = 0.0
     shrinkage: float = 1.0
+    # All leaves of a level take the one split that gains most in total.
+    symmetric: bool = False
     # Try so many random features instead of all, and perhaps only one random cut of each.
     features_per_split: int | None = None
     random_cuts: bool = False
@@ -171,7 +173,10 @@ class Sapling:
         gains -= (whole[0] ** 2 / self._padded(whole[1]))[:, None, None]
         gains[np.minimum(below[1], above[1]) < self.rule.min_leaf_weight] = 0
         leaf = np.arange(len(self.open))
-        trial, place = np.divmod(gains.reshape(len(leaf), -1).argmax(axis=1), gains.shape[2])
+        merit = gains.reshape(len(leaf), -1)
+        if self.rule.symmetric:
+            merit = np.broadcast_to(merit.clip(min=0).sum(axis=0), merit.shape)
+        trial, place = np.divmod(merit.argmax(axis=1), gains.shape[2])
         features, cuts = self._trials()
         feature = trial if features is None else features[leaf, trial]
         cut = place if cuts is None else cuts[leaf, trial]

@@ -38,8 +38,9 @@ RESOLUTION = 2.0**-24
 class Boosting(Learner):
     """Boosting with Newton leaf values. It samples nothing, so it is repeatable without a seed.
 
-    ``max_leaves`` also limits the depth, to the least that has room for so many leaves.
-    Without ``overlap`` every split sees current residuals, at ``depth`` times the passes.
+    ``max_leaves`` also limits the depth, to the least that has room for so many leaves. In
+    a ``symmetric`` tree, the nodes of a level share one split. Without ``overlap`` every split
+    sees current residuals, at ``depth`` times the passes.
     """
 
     iterations: int = 100
@@ -48,6 +49,7 @@ class Boosting(Learner):
     max_leaves: int | None = None
     l2: float = 1.0
     min_leaf_curvature: float = 1.0
+    symmetric: bool = False
     overlap: bool = True
 
     def __post_init__(self) -> None:
@@ -90,7 +92,12 @@ class Boosting(Learner):
 
     def _rule(self) -> GrowthRule:
         return GrowthRule(
-            self.depth, self.min_leaf_curvature, self.max_leaves, self.l2, self.learning_rate
+            self.depth,
+            min_leaf_weight=self.min_leaf_curvature,
+            max_leaves=self.max_leaves,
+            l2=self.l2,
+            shrinkage=self.learning_rate,
+            symmetric=self.symmetric,
         )
 
 

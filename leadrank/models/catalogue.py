@@ -55,7 +55,7 @@ LEARNERS: dict[str, Learner] = {
     "nearest_neighbours": NearestNeighbours(k=8),
     "boosted_deep": Boosting(learning_rate=0.3, max_depth=6),
     "boosted_leafwise": Boosting(learning_rate=0.1, max_leaves=32),
-    "boosted_symmetric": Boosting(learning_rate=0.1, max_depth=6),
+    "boosted_symmetric": Boosting(learning_rate=0.1, max_depth=6, symmetric=True),
 }
 FINAL_MODEL = "boosted_leafwise"
 BASELINE_MODEL = "naive_bayes"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from leadrank.functions.trees import MAX_BINS
 from leadrank.functions.values import double_literal
 from leadrank.operators.tallies import in_value_order, quantiles, tally
-from leadrank.sources.scratch import materialize
+from leadrank.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,13 @@ class Grid:
         ).transform(rows.select("response", *(b.filled().alias(f"_{b.feature}") for b in bins)))
         keys = [F.expr(f"tinyint(`{name}`) AS `{name}`") for name in features]
         weights = F.expr("count(*) AS n_rows"), F.expr("sum(response) AS n_hits")
-        cells = materialize(binned.groupBy(keys).agg(*weights))
-        totals = cells.selectExpr("count(*)", "sum(n_rows)", "sum(n_hits)").first()
-        return cls(bins, cells, *(total or 0 for total in totals))
+        cells, totals = materialize_measured(
+            binned.groupBy(keys).agg(*weights),
+            n_cells="count(*)",
+            n_rows="coalesce(sum(n_rows), 0)",
+            n_hits="coalesce(sum(n_hits), 0)",
+        )
+        return cls(bins, cells, **totals)
 
     @property
     def top_bins(self) -> list[int]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadrank.functions.exact import ceil_share
 from leadrank.operators.ordering import Ordering
+from leadrank.session import shuffle_partitions
 
 # The campaign: a base and a raised number of calls, planned for this many prospects.
 BASE_CALLS = 20_000
@@ -21,6 +22,8 @@ BASE_SHARE = Fraction(BASE_CALLS, PLANNED_PROSPECTS)
 RAISED_SHARE = Fraction(RAISED_CALLS, PLANNED_PROSPECTS)
 SCALED_BUDGETS = {f"scaled_{BASE_CALLS}": BASE_SHARE, f"scaled_{RAISED_CALLS}": RAISED_SHARE}
 
+MAX_MERGED_ROWS = 10_000_000
+
 
 def calling_order(score: str = "score") -> tuple[str, str]:
     """Ascending sort keys: best score first, customers without one last, ties by id."""
@@ -50,7 +53,13 @@ def with_wave(
 
 
 def first_calls(scored: DataFrame, calls: int = BASE_CALLS) -> DataFrame:
-    """The best ``calls`` rows with their ``ranking``. Each task passes on only its own best."""
+    """The best ``calls`` rows with their ``ranking``, in that order.
+
+    Each task passes on its own best for merging. Where the tasks are so many that the merge
+    would be large, a distributed ranking narrows the rows down first.
+    """
+    if calls * shuffle_partitions(scored.sparkSession) > MAX_MERGED_ROWS:
+        scored = with_ranking(scored).where(f"ranking <= {calls}").drop("ranking")
     keys = calling_order()
     best = scored.orderBy(*map(F.expr, keys)).limit(calls)
     position = f"row_number() OVER (ORDER BY {', '.join(keys)})"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadrank.sources.scratch import inline_if_small, materialize
+from leadrank.sources.scratch import materialize
 
 # A large lookup broadcasts this many of its commonest keys, if they are no longer than this.
 COMMON_KEYS = 10_000
@@ -24,36 +24,30 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
-class Lookup:
-    """Replaces a column's categories by values, from a table ``(key, value, support)``.
+def look_up(rows: DataFrame, column: str, entries: DataFrame, small: bool) -> DataFrame:
+    """Replace a column's categories by their values in a table ``(key, value, support)``.
 
-    A small table is broadcast. Of a large one, only the keys with the most ``support`` are.
-    Rows resolved that way, and rows without a key, are scattered before the shuffle join that
-    resolves the rest, so no common category piles up in one task.
+    Null and unknown categories become null. A table known to be ``small`` is broadcast. Of any
+    other, only the keys with the most support are. Rows resolved that way, and rows without a
+    key, are scattered before the shuffle join that resolves the rest, so that no common category
+    piles up in one task.
     """
-
-    def __init__(self, entries: DataFrame) -> None:
-        entries = entries.toDF("_key", "_value", "_support")
-        self._common, self._all = inline_if_small(entries), None
-        if self._common is None:
-            short = entries.where(f"octet_length(string(_key)) <= {COMMON_KEY_BYTES}")
-            self._common = materialize(short.orderBy(F.desc("_support"), "_key").limit(COMMON_KEYS))
-            self._all = entries
-
-    def replace(self, rows: DataFrame, column: str) -> DataFrame:
-        """Null and unknown categories become null; no row is lost."""
-        found = rows.join(F.broadcast(self._common), F.expr(f"`{column}` = _key"), "left")
-        value = "_value"
-        if self._all is not None:
-            resolved = F.expr(f"_key IS NOT NULL OR `{column}` IS NULL")
-            salt = F.when(resolved, F.xxhash64(*rows.columns)).otherwise(0)
-            rare = self._all.selectExpr(
-                "_key AS _rare_key", "_value AS _rare_value", "xxhash64(_key, 0L) AS _rare_slot"
-            )
-            found = found.withColumn("_slot", F.xxhash64(column, salt)).join(
-                rare, F.expr(f"_slot = _rare_slot AND `{column}` = _rare_key"), "left"
-            )
-            value = "coalesce(_value, _rare_value)"
-        return found.selectExpr(
-            *(f"{value} AS `{name}`" if name == column else f"`{name}`" for name in rows.columns)
+    common = entries = entries.toDF("_key", "_value", "_support")
+    if not small:
+        short = entries.where(f"octet_length(string(_key)) <= {COMMON_KEY_BYTES}")
+        common = materialize(short.orderBy(F.desc("_support"), "_key").limit(COMMON_KEYS))
+    found = rows.join(F.broadcast(common), F.expr(f"`{column}` = _key"), "left")
+    value = "_value"
+    if not small:
+        resolved = F.expr(f"_key IS NOT NULL OR `{column}` IS NULL")
+        salt = F.when(resolved, F.xxhash64(*rows.columns)).otherwise(0)
+        rare = entries.selectExpr(
+            "_key AS _rare_key", "_value AS _rare_value", "xxhash64(_key, 0L) AS _rare_slot"
+        )
+        found = found.withColumn("_slot", F.xxhash64(column, salt)).join(
+            rare, F.expr(f"_slot = _rare_slot AND `{column}` = _rare_key"), "left"
         )
+        value = "coalesce(_value, _rare_value)"
+    return found.selectExpr(
+        *(f"{value} AS `{name}`" if name == column else f"`{name}`" for name in rows.columns)
+    )

@@ -176,7 +176,7 @@ def _hits_up_to(k: str) -> str:
 
 def gain_and_lift(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Both classes' cumulative gain and lift at every percent; 0 is sought from the bottom up."""
-    per_class = scored.selectExpr(*by, "id", "score", "response", "explode(array(0L, 1L)) AS sought")
+    per_class = scored.selectExpr("*", "explode(array(0L, 1L)) AS sought")
     lists = RankedLists(
         per_class.selectExpr(
             *by,

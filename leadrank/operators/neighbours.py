@@ -24,8 +24,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from leadrank.functions.geometry import DISTANCE_SCALE, Cells, nearest_in_block, widened
-from leadrank.session import ship_package
-from leadrank.sources.scratch import join_side, materialize, materialize_counted
+from leadrank.session import ship_package, shuffle_partitions
+from leadrank.sources.scratch import join_side, materialize, materialize_measured
 
 # Bounds on what one task holds, in vector elements.
 BLOCK_VALUES = 1 << 21
@@ -90,8 +90,8 @@ def with_neighbours(
     elements = ", ".join(f"vector[{index}]" for index in range(dimensions))
     copy_number = f"row_number() OVER (PARTITION BY xxhash64(vector), {elements} ORDER BY id)"
     distinct = points.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
-    points, n_points = materialize_counted(distinct.drop("_copy"))
-    block_map = spark.sparkContext.broadcast(BlockMap.sampled(points, n_points, dimensions))
+    points, size = materialize_measured(distinct.drop("_copy"), n="count(*)")
+    block_map = spark.sparkContext.broadcast(BlockMap.sampled(points, size["n"], dimensions))
     search = _Search(block_map, points, dimensions, k)
 
     first = materialize(search.at_home(queries))
@@ -226,10 +226,7 @@ def _per_task(
 
     # A stated number of partitions isn't merged by size, which says little about a search's cost.
     spark, task = visits.sparkSession, ["_block", "_salt"]
-    partitions = max(
-        2 * spark.sparkContext.defaultParallelism,
-        int(spark.conf.get("spark.sql.shuffle.partitions")),
-    )
+    partitions = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     asking, held = (side.repartition(partitions, *task).groupBy(task) for side in (visits, blocks))
     return asking.cogroup(held).applyInArrow(run, schema)
 

@@ -52,7 +52,8 @@ class Ordering:
     def numbered(self, **per_group: str) -> DataFrame:
         """Every row, without a further shuffle. ``per_group`` adds columns made of the totals."""
         extras = [f"{sql} AS {name}" for name, sql in per_group.items()]
-        placed = join_groups(self.rows, join_side(self._slices.selectExpr("*", *extras)), self._cell)
+        slices = join_side(self._slices.selectExpr("*", *extras))
+        placed = join_groups(self.rows, slices, self._cell)
         return placed.selectExpr(*self._columns, "_index + _shift AS position", *per_group)
 
     def running(self) -> DataFrame:

@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass
-from functools import cached_property
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from leadrank.functions.values import double_literal
-from leadrank.operators.joins import Lookup
+from leadrank.operators.joins import look_up
 from leadrank.operators.tallies import by_slot, slot_name, slots
 from leadrank.session import concurrently
 from leadrank.sources import folders
-from leadrank.sources.scratch import literal_table, settle
+from leadrank.sources.scratch import (
+    fits_broadcast,
+    literal_table,
+    materialize,
+    materialize_measured,
+)
 
 # ``support`` is the number of rows that a value was fitted on.
 PARAMETER_SCHEMA = "feature string, item string, fitted double, support bigint"
@@ -51,22 +55,26 @@ def one_hot(rows: DataFrame, column: str, levels: Sequence[str]) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
 class Preparation:
-    """A recipe with its fitted parameters.
+    """A recipe with its fitted ``parameters``.
 
     Standardising uses the mean and population standard deviation, rescaling the minimum and
     maximum; neither clips, and a zero divisor counts as 1. Target encoding gives a category its
     mean response, frequency encoding its share of all rows. Null and unseen values give null.
+
+    ``scalers`` repeats the scaled columns' parameters. ``small_lookups`` names the encoded columns
+    whose categories were measured to be few and short enough to broadcast.
     """
 
-    def __init__(self, recipe: Recipe, parameters: DataFrame) -> None:
-        self.recipe = recipe
-        self.parameters = parameters
-        self._lookups: dict[tuple[str, str], Lookup] = {}
+    recipe: Recipe
+    parameters: DataFrame
+    scalers: dict[str, dict[str, float | None]]
+    small_lookups: list[str]
 
     @classmethod
     def fit(cls, rows: DataFrame, recipe: Recipe) -> Preparation:
-        return cls._from_summary(settle(_summarise(rows, recipe)), recipe)
+        return cls._from_summary(_summarise(rows, recipe), recipe)
 
     @classmethod
     def fit_out_of_fold(
@@ -76,72 +84,71 @@ class Preparation:
 
         The rows are scanned once; each fit pools the other folds' summaries.
         """
-        by_fold = settle(_summarise(rows, recipe, ["fold"]))
+        by_fold = materialize(_summarise(rows, recipe, ["fold"]))
 
         def without(fold: int) -> Preparation:
-            return cls._from_summary(settle(_pool(by_fold.where(f"fold <> {fold}"))), recipe)
+            return cls._from_summary(_pool(by_fold.where(f"fold <> {fold}")), recipe)
 
         return dict(zip(folds, concurrently(rows.sparkSession, without, folds)))
 
     @classmethod
     def _from_summary(cls, summary: DataFrame, recipe: Recipe) -> Preparation:
-        whole_columns = {row.feature: row for row in summary.where("item IS NULL").collect()}
+        entry = f"struct({', '.join(summary.columns)})"
+        summary, facts = materialize_measured(
+            summary,
+            whole_columns=f"collect_list(if(item IS NULL, {entry}, NULL))",
+            **{name: fits_broadcast(f"feature = '{name}'", "item") for name in recipe.encoded},
+        )
+        whole_columns = {row.feature: row for row in facts["whole_columns"]}
+        scalers = {name: _scaler(whole_columns.get(name), name, recipe) for name in recipe.scaled}
         n_rows = whole_columns[_ALL_ROWS].n_rows if whole_columns else 0
-        scalers = [
-            (name, item, *_scaler_value(whole_columns.get(name), item))
-            for name in recipe.scaled
-            for item in (("mean", "std") if name in recipe.standardised else ("min", "max"))
-        ]
+        listed = [(name, *pair, n_rows) for name in scalers for pair in scalers[name].items()]
         by_frequency = F.col("feature").isin(*recipe.frequency_encoded)
         fitted = F.when(by_frequency, F.expr(f"try_divide(n_rows, {n_rows})"))
         encoders = summary.where("item IS NOT NULL").select(
             "feature", "item", fitted.otherwise(F.expr("try_divide(total, n)")), "n_rows"
         )
-        scaler_table = literal_table(summary.sparkSession, scalers, PARAMETER_SCHEMA)
-        return cls(recipe, scaler_table.union(encoders))
+        parameters = literal_table(summary.sparkSession, listed, PARAMETER_SCHEMA).union(encoders)
+        return cls(recipe, parameters, scalers, [name for name in recipe.encoded if facts[name]])
 
     def only(self, columns: Collection[str]) -> Preparation:
         """The same parameters, applied to some of the columns only."""
-        return Preparation(self.recipe.only(columns), self.parameters)
+        return replace(self, recipe=self.recipe.only(columns))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace the recipe's columns by their prepared values. Works on streams too."""
         types = dict(rows.dtypes)
         for name in self.recipe.encoded:
-            rows = self._lookup(name, types[name]).replace(rows, name)
+            entries = self.parameters.where(f"feature = '{name}'").selectExpr(
+                f"try_cast(item AS {types[name]})", "fitted", "support"
+            )
+            rows = look_up(rows, name, entries, small=name in self.small_lookups)
         return rows.withColumns({name: F.expr(self._scaled(name)) for name in self.recipe.scaled})
 
     def save(self, folder: str) -> None:
         self.parameters.hint("rebalance").write.parquet(f"{folder}/parameters")
-        spark = self.parameters.sparkSession
-        folders.write_json(spark, f"{folder}/recipe.json", asdict(self.recipe))
+        header = {
+            "recipe": asdict(self.recipe),
+            "scalers": self.scalers,
+            "small_lookups": self.small_lookups,
+        }
+        folders.write_json(self.parameters.sparkSession, f"{folder}/preparation.json", header)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Preparation:
-        recipe = Recipe(**folders.read_json(spark, f"{folder}/recipe.json"))
-        return cls(recipe, spark.read.schema(PARAMETER_SCHEMA).parquet(f"{folder}/parameters"))
-
-    @cached_property
-    def _scalers(self) -> dict[tuple[str, str], float | None]:
-        rows = self.parameters.where(F.col("feature").isin(*self.recipe.scaled)).collect()
-        return {(row.feature, row.item): row.fitted for row in rows}
+        header = folders.read_json(spark, f"{folder}/preparation.json")
+        parameters = spark.read.schema(PARAMETER_SCHEMA).parquet(f"{folder}/parameters")
+        return cls(Recipe(**header.pop("recipe")), parameters, **header)
 
     def _scaled(self, name: str) -> str:
+        fitted = self.scalers[name]
         if name in self.recipe.standardised:
-            origin, unit = self._scalers[name, "mean"], self._scalers[name, "std"]
+            origin, unit = fitted["mean"], fitted["std"]
         else:
-            origin, top = self._scalers[name, "min"], self._scalers[name, "max"]
-            unit = None if origin is None else top - origin
+            origin = fitted["min"]
+            unit = None if origin is None else fitted["max"] - origin
         return f"(double(`{name}`) - {double_literal(origin)}) / {double_literal(unit or 1)}"
 
-    def _lookup(self, name: str, key_type: str) -> Lookup:
-        if (name, key_type) not in self._lookups:
-            entries = self.parameters.where(f"feature = '{name}'")
-            self._lookups[name, key_type] = Lookup(
-                entries.selectExpr(f"try_cast(item AS {key_type})", "fitted", "support")
-            )
-        return self._lookups[name, key_type]
-
 
 def _summarise(rows: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataFrame:
     """Statistics of each scaled column, and of the response within each encoded category."""
@@ -190,15 +197,13 @@ def _pool(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _scaler_value(column: Row | None, item: str) -> tuple[float | None, int]:
-    """A scaler parameter and its support. A constant column's are exact, so it scales to 0."""
+def _scaler(column: Row | None, name: str, recipe: Recipe) -> dict[str, float | None]:
+    """A scaler's parameters. Those of a constant column are exact, so that it scales to 0."""
+    items = ("mean", "std") if name in recipe.standardised else ("min", "max")
     if column is None or column.n == 0:
-        return None, 0
-    constant = column.low == column.high
-    values = {
-        "min": column.low,
-        "max": column.high,
-        "mean": column.low if constant else column.total / column.n,
-        "std": 0.0 if constant else math.sqrt(column.variance),
-    }
-    return values[item], column.n
+        return dict.fromkeys(items)
+    if name in recipe.rescaled:
+        return {"min": column.low, "max": column.high}
+    if column.low == column.high:
+        return {"mean": column.low, "std": 0.0}
+    return {"mean": column.total / column.n, "std": math.sqrt(column.variance)}

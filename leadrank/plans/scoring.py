@@ -51,5 +51,5 @@ def score_boosted_leafwise(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_boosted_symmetric(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hold-out scores of 100 boosted trees of depth 6, with small steps."""
+    """Hold-out scores of 100 boosted trees of depth 6 with one split per level, and small steps."""
     return score_holdout(spark, data_dir, "boosted_symmetric")

@@ -42,8 +42,8 @@ def wide_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = (
         read_table(spark, data_dir, "embeddings")
         .where(f"size(embedding) = {EMBEDDING_DIMENSIONS}")
-        .where("forall(embedding, element -> abs(element) < float('inf'))")
-        .selectExpr("vec_id AS id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+        .where("forall(embedding, element -> abs(element) < double('inf'))")
+        .selectExpr("vec_id AS id", "embedding AS vector")
     )
     # One more than needed is sought, since a row may find itself.
     found = with_neighbours(vectors, vectors, EMBEDDING_DIMENSIONS, NEIGHBOURS + 1)

@@ -6,7 +6,6 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DoubleType,
-    FloatType,
     LongType,
     StringType,
     StructField,
@@ -47,7 +46,7 @@ TABLES = {
     "prospect_scores": StructType(_fields(id=LongType(), score=DoubleType())),
     "survey_feed": StructType(_EVENT + SURVEY.fields),
     "prospect_feed": StructType(_EVENT + PROSPECTS.fields),
-    "embeddings": StructType(_fields(vec_id=LongType(), embedding=ArrayType(FloatType()))),
+    "embeddings": StructType(_fields(vec_id=LongType(), embedding=ArrayType(DoubleType()))),
 }
 
 # Column headings of the CSV exports, in file order; prospect files end before the last.
@@ -80,6 +79,9 @@ NUMERIC_ATTRIBUTES = (
     "response",
 )
 
+# Stored types that are read as a declared one without loss; timestamps are taken as UTC.
+_READ_AS = {"timestamp": "timestamp_ntz", "array<float>": "array<double>"}
+
 
 class SchemaMismatch(ValueError):
     """A stored table lacks a declared column, or holds it with another type."""
@@ -87,7 +89,8 @@ class SchemaMismatch(ValueError):
 
 def require_columns(name: str, stored: StructType, declared: StructType) -> None:
     """Raise :class:`SchemaMismatch`, naming every declared column that is absent or mistyped."""
-    found = {field.name: field.dataType.simpleString() for field in stored}
+    types = (field.dataType.simpleString() for field in stored)
+    found = {column: _READ_AS.get(kind, kind) for column, kind in zip(stored.names, types)}
     problems = [
         f"{field.name} is {found.get(field.name, 'missing')}, expected {expected}"
         for field in declared

@@ -10,6 +10,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -60,11 +61,17 @@ def materialize(table: DataFrame) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
-def materialize_counted(table: DataFrame) -> tuple[DataFrame, int]:
-    """Like :func:`materialize`, also counting the rows as they are written."""
+def materialize_measured(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also taking SQL aggregates of the rows as they are written."""
     written = Observation()
-    stored = materialize(table.observe(written, F.expr("count(*) AS n_rows")))
-    return stored, written.get["n_rows"]
+    aggregates = [F.expr(f"{sql} AS `{name}`") for name, sql in measures.items()]
+    return materialize(table.observe(written, *aggregates)), written.get
+
+
+def fits_broadcast(condition: str, text: str) -> str:
+    """A SQL aggregate: whether the matching rows, with their one text column, are within bounds."""
+    n_bytes = f"coalesce(sum(if({condition}, octet_length({text}), 0)), 0)"
+    return f"count_if({condition}) <= {SMALL_TABLE_ROWS} AND {n_bytes} <= {SMALL_TABLE_BYTES}"
 
 
 def _to_arrow(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
@@ -81,24 +88,10 @@ def literal_table(
     return spark.createDataFrame(_to_arrow(rows, schema), schema)
 
 
-def inline_if_small(table: DataFrame) -> DataFrame | None:
-    """The table's rows as a literal table, or None if they exceed the broadcast bounds."""
-    rows = table.limit(SMALL_TABLE_ROWS + 1).collect()
-    if len(rows) > SMALL_TABLE_ROWS:
-        return None
-    content = _to_arrow(rows, table.schema)
-    if content.nbytes > SMALL_TABLE_BYTES:
-        return None
-    return table.sparkSession.createDataFrame(content, table.schema)
-
-
-def settle(summary: DataFrame) -> DataFrame:
-    """Compute a summary that is usually small: inline if it is, written if it is not."""
-    small = inline_if_small(summary)
-    return materialize(summary) if small is None else small
-
-
 def join_side(summary: DataFrame) -> DataFrame:
-    """Settle a summary for a join: broadcast if proven small, else left to a shuffle."""
-    small = inline_if_small(summary)
-    return materialize(summary) if small is None else F.broadcast(small)
+    """Compute a summary once for a join: broadcast if proven small, else written for a shuffle."""
+    rows = summary.limit(SMALL_TABLE_ROWS + 1).collect()
+    content = _to_arrow(rows, summary.schema)
+    if len(rows) > SMALL_TABLE_ROWS or content.nbytes > SMALL_TABLE_BYTES:
+        return materialize(summary)
+    return F.broadcast(summary.sparkSession.createDataFrame(content, summary.schema))

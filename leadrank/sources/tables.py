@@ -39,7 +39,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     stored = read_as_stored(spark, data_dir, name)
     declared = TABLES[name]
     require_columns(name, stored.schema, declared)
-    return stored if stored.columns == declared.names else stored.select(declared.names)
+    if stored.schema.simpleString() == declared.simpleString():
+        return stored
+    return spark.read.schema(declared).parquet(table_path(spark, data_dir, name))
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:

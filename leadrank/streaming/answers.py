@@ -16,9 +16,9 @@ from leadrank.sources.publishing import (
     read_published,
     require_version,
 )
-from leadrank.sources.scratch import materialize, output_folder
+from leadrank.sources.scratch import output_folder
 from leadrank.sources.tables import stream_table
-from leadrank.streaming.running import Pace, run_streams
+from leadrank.streaming.running import Pace, cached, run_streams
 
 DAILY_KEYS = ["answer_date", "region_code"]
 
@@ -61,11 +61,12 @@ def maintain_daily_interest(events: DataFrame, folder: str, pace: Pace = Pace())
     )
 
     def upsert_days(changed: DataFrame, _: int) -> None:
-        if current_version(spark, path):
-            changed = materialize(changed)
-            stored = read_published(changed.sparkSession, path, totals.schema)
-            changed = stored.join(changed, DAILY_KEYS, "left_anti").unionByName(changed)
-        publish(changed, path)
+        if not current_version(spark, path):
+            publish(changed, path)
+            return
+        stored = read_published(changed.sparkSession, path, totals.schema)
+        with cached(changed):
+            publish(stored.join(changed, DAILY_KEYS, "left_anti").unionByName(changed), path)
 
     writer = totals.writeStream.outputMode("update").foreachBatch(upsert_days)
     run_streams(spark, {f"{folder}/checkpoint": writer}, pace)

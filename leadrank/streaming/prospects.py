@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadrank.models.catalogue import BASELINE_MODEL, FINAL_MODEL
 from leadrank.models.scoring_model import ScoringModel
-from leadrank.operators.calling import BASE_CALLS, first_calls
+from leadrank.operators.calling import BASE_CALLS
 from leadrank.operators.upserts import VERSION_COLUMNS, latest_records
 from leadrank.plans.campaign import saved_model
-from leadrank.sources.publishing import publish, read_published
+from leadrank.sources.publishing import read_published
 from leadrank.sources.scratch import output_folder
 from leadrank.sources.tables import stream_table
 from leadrank.streaming.running import Pace, run_streams
+from leadrank.streaming.shortlist import Shortlist
 
 
 def score_events(
@@ -35,18 +36,13 @@ def maintain_call_list(
 ) -> DataFrame:
     """After each batch, replace ``folder/call_list`` by the best customers' latest records.
 
-    The state keeps every customer's latest score, since one who was pushed off the list
-    returns when others' scores fall.
+    The state keeps every customer's latest score, and passes on only those that a batch touches.
     """
-    spark, path = events.sparkSession, f"{folder}/call_list"
     current = latest_records(model.score(events).select("id", *VERSION_COLUMNS, "score"))
-
-    def replace_list(customers: DataFrame, _: int) -> None:
-        publish(first_calls(customers.select("id", "event_id", "score"), calls), path)
-
-    writer = current.writeStream.outputMode("complete").foreachBatch(replace_list)
-    run_streams(spark, {f"{folder}/checkpoint": writer}, pace)
-    return read_published(spark, path)
+    shortlist = Shortlist(folder, calls)
+    writer = current.writeStream.outputMode("update").foreachBatch(shortlist.take_in)
+    run_streams(events.sparkSession, {f"{folder}/checkpoint": writer}, pace)
+    return read_published(events.sparkSession, f"{folder}/call_list")
 
 
 def stream_score_prospects(

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 # Late records always count, so state never expires. Unless the session says otherwise, it is
@@ -27,6 +29,15 @@ class Pace:
     interval: str | None = None
 
 
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Compute part of a batch once for several uses, and leave nothing behind."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
+
+
 def run_streams(spark: SparkSession, writers: dict[str, DataStreamWriter], pace: Pace) -> None:
     """Run each writer with the checkpoint folder it is keyed by, until all end or one fails."""
     queries: list[StreamingQuery] = []

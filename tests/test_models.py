@@ -45,8 +45,11 @@ def test_logistic_scores_are_those_of_the_optimum(spark, request, tables):
 
 
 def test_tree_models_rank_unseen_customers_well_and_are_calibrated(spark, larger_sample_dir):
+    def scores_of(job):
+        return job(spark, larger_sample_dir).toPandas()
+
     jobs = [scoring.score_naive_bayes, *ALLOWED_SHORTFALL]
-    baseline, *others = concurrently(spark, lambda job: job(spark, larger_sample_dir).toPandas(), jobs)
+    baseline, *others = concurrently(spark, scores_of, jobs)
     for (job, shortfall), scored in zip(ALLOWED_SHORTFALL.items(), others):
         assert sorted(scored.id) == sorted(baseline.id), job.__name__
         assert scored.score.between(0, 1).all(), job.__name__

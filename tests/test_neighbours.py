@@ -46,8 +46,10 @@ def test_block_search_equals_brute_force(seed, count, dimensions, k):
 
 
 def joined(spark, queries, points, k, min_recall=1.0):
-    schema = "id bigint, vector array<double>"
-    tables = [literal_table(spark, list(enumerate(side.tolist())), schema) for side in (queries, points)]
+    tables = [
+        literal_table(spark, list(enumerate(side.tolist())), "id bigint, vector array<double>")
+        for side in (queries, points)
+    ]
     found = with_neighbours(*tables, points.shape[1], k, min_recall).orderBy("id").collect()
     return [row.neighbours for row in found]
 
@@ -77,9 +79,8 @@ def test_approximate_neighbours_of_prospects(spark, request, tables):
     data_dir, names = request.getfixturevalue(tables), features_sql.FEATURES.split(", ")
     training = run_sql(features_sql.PREPARED_SURVEY, data_dir).to_pandas().query("not is_holdout")
     prospects = run_sql(features_sql.PREPARED_PROSPECTS, data_dir).to_pandas().sort_values("id")
-    points, queries = (
-        table.set_index("id")[names].fillna(training[names].mean()) for table in (training, prospects)
-    )
+    means = training[names].mean()
+    points, queries = (rows.set_index("id")[names].fillna(means) for rows in (training, prospects))
     _, true_distances = brute_force(queries.values, points.values, points.index.values, 8)
 
     found = similarity.approx_nearest_neighbours(spark, data_dir).orderBy("id", "place").toPandas()

@@ -3,6 +3,7 @@ from itertools import accumulate
 
 import pytest
 
+from leadrank.operators import calling
 from leadrank.operators.calling import calling_order
 from leadrank.operators.ordering import Ordering
 from leadrank.sources import scratch
@@ -63,3 +64,11 @@ def test_a_group_of_equal_scores_is_spread_over_all_slices(spark, unmerged_parti
     rows = spark.range(80_000).selectExpr("id", "if(id % 10 = 0, id, 0) AS team", "1D AS score")
     sizes = Ordering(rows, calling_order(), ["team"]).rows.groupBy("_slice").count()
     assert max(row["count"] for row in sizes.collect()) < 80_000 / 6
+
+
+def test_the_first_calls_are_the_same_by_either_route(spark, monkeypatch):
+    rows = literal_table(spark, ROWS, "team string, id bigint, score double, weight bigint")
+    merged = calling.first_calls(rows, 1_000).collect()
+    monkeypatch.setattr(calling, "MAX_MERGED_ROWS", 0)
+    assert calling.first_calls(rows, 1_000).collect() == merged
+    assert [row.ranking for row in merged] == list(range(1, 1_001))

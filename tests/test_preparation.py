@@ -41,7 +41,9 @@ def test_lookups_too_large_to_broadcast_give_the_same_features(spark, odd_dir, m
     expected = Preparation.fit(survey, RECIPE).transform(prospects).toArrow()
     monkeypatch.setattr(scratch, bound, 3)
     monkeypatch.setattr(joins, "COMMON_KEYS", 2)
-    assert_same_table(Preparation.fit(survey, RECIPE).transform(prospects).toArrow(), expected)
+    large = Preparation.fit(survey, RECIPE)
+    assert not large.small_lookups
+    assert_same_table(large.transform(prospects).toArrow(), expected)
 
 
 def test_holdout_rows_have_no_part_in_the_parameters(spark, odd_dir):

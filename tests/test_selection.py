@@ -69,7 +69,8 @@ def test_trials_are_repeatable_draws_from_the_search_space():
     assert [trial.trial for trial in trials] == list(range(1, 11))
     for name, values in SEARCH_SPACE.items():
         assert {getattr(trial, name) for trial in draw_trials(200)} == set(values)
-    assert [Trial(1, 30, limit, 50, 0.1).learner().depth for limit in (-1, 0, 1, 20)] == [5, 5, 1, 5]
+    depths = [Trial(1, 30, limit, 50, 0.1).learner().depth for limit in (-1, 0, 1, 20)]
+    assert depths == [5, 5, 1, 5]
 
 
 def test_a_finished_search_is_not_fitted_again(spark, odd_dir, out_dir, monkeypatch):

@@ -17,7 +17,7 @@ def held_out(flagged) -> set[int]:
     return {row.id for row in flagged.where("is_holdout").collect()}
 
 
-@pytest.mark.parametrize("n, share", [(1, Fraction(1, 5)), (5, Fraction(1)), (4_001, Fraction(1, 3))])
+@pytest.mark.parametrize("n, share", [(1, Fraction(1, 5)), (5, Fraction(1)), (901, Fraction(1, 3))])
 def test_the_holdout_is_exactly_the_first_share(spark, n, share):
     flagged = with_holdout_flag(spark.range(-2, n - 2, numPartitions=3), share, seed=7)
     assert held_out(flagged) == set(shuffled(range(-2, n - 2), 7)[: math.ceil(share * n)])
@@ -27,7 +27,8 @@ def test_the_border_is_found_by_narrowing_down_even_among_equal_tickets(spark, m
     monkeypatch.setattr(splits, "MAX_ROWS_TO_SORT", 1)
     monkeypatch.setattr(splits, "TICKET_BITS", 8)
     monkeypatch.setattr(splits, "BITS_PER_PASS", 3)
-    assert held_out(with_holdout_flag(spark.range(5_000))) == set(shuffled(range(5_000), 42)[:1_000])
+    flagged = with_holdout_flag(spark.range(5_000))
+    assert held_out(flagged) == set(shuffled(range(5_000), 42)[:1_000])
 
 
 def test_folds_cover_each_class_evenly_whatever_the_layout(spark):

@@ -60,9 +60,10 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.new_folder(cluster, "table")
 
 
-def test_only_tables_within_both_bounds_are_inlined(spark, monkeypatch):
+def test_only_summaries_within_both_bounds_are_broadcast(spark, monkeypatch):
     monkeypatch.setattr(scratch, "SMALL_TABLE_ROWS", 3)
     monkeypatch.setattr(scratch, "SMALL_TABLE_BYTES", 100)
-    assert scratch.inline_if_small(spark.range(3)).count() == 3
-    assert scratch.inline_if_small(spark.range(4)) is None
-    assert scratch.inline_if_small(spark.range(1).selectExpr("repeat('x', 200)")) is None
+    summaries = [spark.range(3), spark.range(4), spark.range(1).selectExpr("repeat('x', 200) AS x")]
+    sides = [scratch.join_side(summary) for summary in summaries]
+    assert [side.count() for side in sides] == [3, 4, 1]
+    assert [bool(side.inputFiles()) for side in sides] == [False, True, True]

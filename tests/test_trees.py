@@ -87,6 +87,12 @@ def test_overlapping_trees_take_exact_newton_steps_and_fit_as_well(training, exa
     assert overlapping == pytest.approx(sequential, rel=0.02)
 
 
+def test_symmetric_trees_have_one_split_per_level(training):
+    for tree in Boosting(iterations=2, max_depth=6, symmetric=True).fit(training).trees:
+        inner = tree.left > np.arange(len(tree.left))
+        assert len(set(zip(tree.feature[inner], tree.cut[inner]))) <= 6 < inner.sum()
+
+
 def test_forest_leaves_hold_their_share_and_gains_add_up_to_the_gini_decrease(training, examples):
     _, bins, response = examples
     model = Forest(trees=6, max_depth=9, random_cuts=True).fit(training)
