@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,6 +15,11 @@ from leadrank.functions.values import double_literal
 from leadrank.models.base import Classifier, Learner
 from leadrank.models.training_set import TrainingSet, filled
 
+MAX_SEARCH_STEPS = 500
+MAX_NEWTON_STEPS = 20
+# The error left after a Newton step is about the square of the step.
+LAST_STEP = 1e-5
+
 
 @dataclass(frozen=True)
 class LogisticModel(Classifier):
@@ -35,8 +41,6 @@ class Logistic(Learner):
     """Minimises ``penalty / 2 * |w|²`` plus the summed loss; the intercept is not penalised."""
 
     penalty: float = 1.0
-    tolerance: float = 1e-14
-    max_iterations: int = 1_000
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         negative, positive = training.classes()
@@ -50,8 +54,39 @@ class Logistic(Learner):
             # Spark ML minimises the mean loss, so the penalty is divided by the rows too.
             regParam=self.penalty / (negative.n_rows + positive.n_rows),
             standardization=False,
-            tol=self.tolerance,
-            maxIter=self.max_iterations,
+            maxIter=MAX_SEARCH_STEPS,
         ).fit(training.rows.select("response", vector.alias("features")))
         weights = fitted.coefficients.toArray().tolist()
-        return LogisticModel(features, means, weights, fitted.intercept)
+        return self._converged(LogisticModel(features, means, weights, fitted.intercept), training)
+
+    def _converged(self, model: LogisticModel, training: TrainingSet) -> LogisticModel:
+        """Finish by Newton's method, which gains the last digits in a pass or two."""
+        penalties = np.array([self.penalty] * len(model.weights) + [0])
+        for _ in range(MAX_NEWTON_STEPS):
+            current = np.array([*model.weights, model.intercept])
+            slope, curvature = _loss_derivatives(model, training.rows)
+            step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * current)
+            *weights, intercept = (current - step).tolist()
+            model = replace(model, weights=weights, intercept=intercept)
+            if np.abs(step).max() < LAST_STEP:
+                break
+        return model
+
+
+def _loss_derivatives(model: LogisticModel, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Gradient and Hessian of the summed loss by the weights and the intercept, in one scan."""
+    inputs = [*filled(model.features, model.means), "1D"]
+    columns = [f"{value} AS x{index}" for index, value in enumerate(inputs)]
+    upper = np.triu_indices(len(inputs))
+    sums = (
+        model.score(rows)
+        .selectExpr(*columns, "score - response AS error", "score * (1 - score) AS doubt")
+        .selectExpr(
+            *(f"sum(error * x{index})" for index in range(len(inputs))),
+            *(f"sum(doubt * x{row} * x{column})" for row, column in zip(*upper)),
+        )
+        .first()
+    )
+    hessian = np.zeros((len(inputs), len(inputs)))
+    hessian[upper] = hessian.T[upper] = sums[len(inputs) :]
+    return np.array(sums[: len(inputs)]), hessian

@@ -23,8 +23,9 @@ def slots(count: int) -> str:
 
 def by_slot(expressions: Iterable[str]) -> str:
     """SQL that picks the slot's own expression. Unlike ``stack`` it allocates nothing per row."""
-    cases = " ".join(f"WHEN {slot} THEN {sql}" for slot, sql in enumerate(expressions))
-    return f"CASE slot {cases} END"
+    *others, last = expressions
+    cases = " ".join(f"WHEN {slot} THEN {sql}" for slot, sql in enumerate(others))
+    return f"CASE slot {cases} ELSE {last} END" if others else last
 
 
 def slot_name(names: Iterable[str]) -> str:

@@ -41,7 +41,7 @@ def test_logistic_scores_are_those_of_the_optimum(spark, request, tables):
         weights -= np.linalg.solve(curvature, slope)
     scores = scoring.score_logistic(spark, data_dir).orderBy("id").toPandas()
     assert list(scores.id) == list(rows.id[~train])
-    assert scores.score.to_numpy() == pytest.approx(chance[~train], abs=1e-6)
+    assert scores.score.to_numpy() == pytest.approx(chance[~train], rel=1e-9)
 
 
 def test_tree_models_rank_unseen_customers_well_and_are_calibrated(spark, larger_sample_dir):
