@@ -1,13 +1,14 @@
-"""Joins of a large table with a summary of it."""
+"""Joins with summaries and lookup tables."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from leadrank.sources.scratch import materialize
+from leadrank.sources.scratch import literal_table, materialize
 
 # A large lookup broadcasts this many of its commonest keys, if they are no longer than this.
 COMMON_KEYS = 10_000
@@ -24,6 +25,13 @@ def join_groups(
     return joined.drop(*aliases.values())
 
 
+def with_every(summary: DataFrame, key: str, values: Iterable) -> DataFrame:
+    """Give each of the key's values a row, with nulls where the summary has none for it."""
+    schema = StructType([summary.schema[key]])
+    expected = literal_table(summary.sparkSession, [(value,) for value in values], schema)
+    return expected.join(summary, key, "left")
+
+
 def look_up(rows: DataFrame, column: str, entries: DataFrame, small: bool) -> DataFrame:
     """Replace a column's categories by their values in a table ``(key, value, support)``.
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
 from leadrank.functions.exact import wide
-from leadrank.operators.tallies import for_every_attribute, in_value_order, quantiles
+from leadrank.operators.joins import with_every
+from leadrank.operators.tallies import in_value_order, quantiles
 
 
 def is_present(column: StructField) -> str:
@@ -60,7 +61,7 @@ def numeric_profile(counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
         "d3 - 3 * d1 * d2 + 2 * pow(d1, 3) AS m3",
         "d4 - 4 * d1 * d3 + 6 * pow(d1, 2) * d2 - 3 * pow(d1, 4) AS m4",
     )
-    return for_every_attribute(central, attributes).selectExpr(
+    return with_every(central, "attribute", attributes).selectExpr(
         "attribute",
         "coalesce(n, 0) AS n",
         "double(low) AS min_value",
@@ -85,7 +86,7 @@ def categorical_profile(counts: DataFrame, attributes: Sequence[str]) -> DataFra
         F.expr("count(*) AS variety"),
         F.expr("min(struct(-n AS rarity, category)) AS top"),
     )
-    return for_every_attribute(summary, attributes).selectExpr(
+    return with_every(summary, "attribute", attributes).selectExpr(
         "attribute",
         "coalesce(total, 0) AS n",
         "coalesce(variety, 0) AS n_distinct",

@@ -25,7 +25,7 @@ FOLD_SEED = 28
 # A row's *ticket* is the start of its digest, as a number.
 TICKET_BITS = 28
 BITS_PER_PASS = 10
-MAX_ROWS_TO_SORT = 1_000_000
+MAX_ROWS_TO_SORT = 50_000
 
 
 def with_holdout_flag(

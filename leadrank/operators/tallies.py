@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.operators.ordering import Ordering
-from leadrank.sources.scratch import literal_table
 
 
 def slots(count: int) -> str:
@@ -88,11 +87,3 @@ def quantiles(ordered: Ordering, parts: int) -> DataFrame:
             F.expr(f"min(value) + ({gap}) * max({position} % {parts}) / {parts} AS quantile"),
         )
     )
-
-
-def for_every_attribute(summary: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """Give each attribute a row, with nulls where the summary has none for it."""
-    names = [(name,) for name in attributes]
-    return literal_table(summary.sparkSession, names, "attribute string").join(
-        summary, "attribute", "left"
-    )

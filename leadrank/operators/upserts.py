@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,20 @@ def with_empty_version(customers: DataFrame) -> DataFrame:
     )
 
 
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each ``event_id`` of a stream once.
+
+    A stream's own deduplication shuffles every copy, so copies are first thinned out inside each
+    task. An event that is resent without end then can't flood one partition.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch["event_id"].to_numpy(), return_index=True)[1])
+
+    return events.mapInArrow(thin_out, events.schema).dropDuplicates(["event_id"])
+
+
 def latest_records(events: DataFrame) -> DataFrame:
     """The newest whole record of each ``id``, from a table or a stream.
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from leadrank.models.catalogue import ALL_FEATURES, MODEL_FEATURES, RECIPE, VEHICLE_AGE_FEATURES
 from leadrank.models.datasets import Dataset, unscaled_features
 from leadrank.operators.cleaning import answered, clean
+from leadrank.operators.joins import with_every
 from leadrank.operators.preparation import Preparation
 from leadrank.operators.splits import with_folds, with_holdout_flag
-from leadrank.operators.tallies import for_every_attribute, stack, tally
+from leadrank.operators.tallies import stack, tally
 from leadrank.session import concurrently
 from leadrank.sources.publishing import current_version, new_version, publish
 from leadrank.sources.scratch import output_folder
@@ -145,5 +146,5 @@ def preparation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(abs(value)) AS max_abs_shift"),
         )
     )
-    complete = for_every_attribute(summary, names).fillna(0, ["n"])
+    complete = with_every(summary, "attribute", names).fillna(0, ["n"])
     return complete.withColumnRenamed("attribute", "feature")

@@ -34,7 +34,9 @@ def approx_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     model = NearestNeighbours(NEIGHBOURS).fit(dataset.holdout.training)
     prospects = unscaled_features(read_table(spark, data_dir, "prospects"))
     prepared = dataset.preparation.transform(prospects).select("id", *model.features)
-    return _one_row_each(model.neighbours(prepared, APPROXIMATE_RECALL), "response", "distance")
+    found = model.neighbours(prepared, APPROXIMATE_RECALL)
+    by_unrounded_distance = found.selectExpr("id", "sort_array(neighbours) AS neighbours")
+    return _one_row_each(by_unrounded_distance, "response", "distance")
 
 
 def wide_vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

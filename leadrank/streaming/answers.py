@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadrank.models.catalogue import RECIPE
 from leadrank.operators.cleaning import answered, cast_whole_numbers
 from leadrank.operators.preparation import Preparation, Recipe
-from leadrank.operators.upserts import VERSION_COLUMNS, latest_records
+from leadrank.operators.upserts import VERSION_COLUMNS, distinct_events, latest_records
 from leadrank.sources.publishing import (
     current_version,
     new_version,
@@ -50,11 +50,11 @@ def maintain_daily_interest(events: DataFrame, folder: str, pace: Pace = Pace())
     Batches deliver new totals, not increments, so one that is replayed changes nothing.
     """
     spark, path = events.sparkSession, f"{folder}/daily_interest"
+    dated = answered(cast_whole_numbers(events)).selectExpr(
+        "event_id", "date(changed_at) AS answer_date", "region_code", "response"
+    )
     totals = (
-        answered(cast_whole_numbers(events))
-        .selectExpr("event_id", "date(changed_at) AS answer_date", "region_code", "response")
-        .dropna(subset=DAILY_KEYS)
-        .dropDuplicates(["event_id"])
+        distinct_events(dated.dropna(subset=DAILY_KEYS))
         .groupBy(DAILY_KEYS)
         .agg(F.expr("count(*) AS n"), F.expr("sum(response) AS interested"))
         .selectExpr("*", "interested / n AS interest_share")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from leadrank.models.catalogue import BASELINE_MODEL, FINAL_MODEL
 from leadrank.models.scoring_model import ScoringModel
 from leadrank.operators.calling import BASE_CALLS
-from leadrank.operators.upserts import VERSION_COLUMNS, latest_records
+from leadrank.operators.upserts import VERSION_COLUMNS, distinct_events, latest_records
 from leadrank.plans.campaign import saved_model
 from leadrank.sources.publishing import read_published
 from leadrank.sources.scratch import output_folder
@@ -21,7 +21,7 @@ def score_events(
 ) -> DataFrame:
     """Append each distinct event's score to ``folder/scores`` once, and return that table."""
     spark = events.sparkSession
-    scores = model.score(events).select("event_id", "id", "score").dropDuplicates(["event_id"])
+    scores = distinct_events(model.score(events).select("event_id", "id", "score"))
     writer = scores.writeStream.format("parquet").option("path", f"{folder}/scores")
     run_streams(spark, {f"{folder}/checkpoint": writer}, pace)
     return spark.read.schema(scores.schema).parquet(f"{folder}/scores")
