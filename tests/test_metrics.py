@@ -4,7 +4,7 @@ from fractions import Fraction
 
 import pytest
 
-from leadrank.operators.budget import budget_outcomes
+from leadrank.operators.budget import budget_outcomes, in_words
 from leadrank.operators.metrics import RankedLists, gain_and_lift
 from leadrank.sources.scratch import literal_table
 
@@ -67,3 +67,7 @@ def test_budget_arithmetic_on_a_full_sized_campaign(spark):
         (15.74, 45.44, 1_499, 4_328, 2_546_100),
         (31.49, 78.84, 2_999, 7_509, 4_059_000),
     ]
+    assert in_words(outcomes).orderBy("budget").first().sentence == (
+        "20,000 calls reach 45.44 % of the interested. In the test sample that is 4,328 customers"
+        " instead of 1,499 at random, and 2,546,100 EUR more revenue."
+    )
