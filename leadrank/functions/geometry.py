@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -40,16 +41,17 @@ class Cells:
     def around(cls, points: np.ndarray, cell_size: int) -> Cells:
         """Halve the points along their widest axis until no cell has more than ``cell_size``."""
         everywhere = np.full(points.shape[1], np.inf)
-        pending, nodes = [(points, -everywhere, everywhere)], []
-        while len(nodes) < len(pending):
-            (inside, low, high), pending[len(nodes)] = pending[len(nodes)], None
+        pending, nodes = deque([(points, -everywhere, everywhere)]), []
+        while pending:
+            first_child = len(nodes) + len(pending)
+            inside, low, high = pending.popleft()
             spread = (inside - inside[0]).std(axis=0) if len(inside) > cell_size else np.zeros(1)
             if not spread.any():
                 nodes.append((0, 0.0, 0, 0.0, 0.0))
                 continue
             axis = spread.argmax()
             cut = _middle_gap(np.sort(inside[:, axis]))
-            nodes.append((axis, cut, len(pending), low[axis], high[axis]))
+            nodes.append((axis, cut, first_child, low[axis], high[axis]))
             on_axis, right = np.arange(len(low)) == axis, inside[:, axis] > cut
             pending.append((inside[~right], low, np.where(on_axis, cut, high)))
             pending.append((inside[right], np.where(on_axis, cut, low), high))

@@ -8,7 +8,7 @@ a leaf and half the Gini decrease; with residuals and curvatures it is a Newton
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -47,6 +47,17 @@ class Tree:
     def predict(self, bins: np.ndarray) -> np.ndarray:
         return self.value.take(self.leaves(bins))
 
+    def branched(
+        self, leaves: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray
+    ) -> Tree:
+        """A copy one level deeper, in which these leaves are split. New leaves have value 0."""
+        children = len(self.left) + np.arange(2 * len(leaves), dtype=np.int32)
+        old = (self.feature, self.cut, self.left, self.value)
+        features, cuts, lefts, values = map(np.concatenate, zip(old, _leaf_arrays(children)))
+        features[leaves], cuts[leaves], lefts[leaves] = feature, cut, children[::2]
+        gains = self.gain_by_feature + np.bincount(feature, gain, len(self.gain_by_feature))
+        return Tree(features, cuts, lefts, values, self.depth + 1, gains)
+
 
 @dataclass(frozen=True)
 class GrowthRule:
@@ -78,7 +89,7 @@ class Sapling:
     @classmethod
     def plant(cls, rule: GrowthRule, top_bins: list[int], seed: tuple[int, ...] = ()) -> Sapling:
         root = np.zeros(1, dtype=np.int32)
-        stump = Tree(*_leaf_arrays(root), np.zeros(1), 0, np.zeros(len(top_bins)))
+        stump = Tree(*_leaf_arrays(root), 0, np.zeros(len(top_bins)))
         high = np.array([top_bins], dtype=np.uint8)
         return cls(rule, seed, stump, root, np.zeros_like(high), high)
 
@@ -127,40 +138,35 @@ class Sapling:
 
     def grow(self, histogram: np.ndarray) -> Sapling:
         """Split every open leaf that gains by it, given the histogram of all rows."""
-        rule, tree = self.rule, self.tree
         whole = histogram[:, :, 0].sum(axis=-1)
         gain, feature, cut, below = self._best_splits(histogram, whole)
-        ranked = np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > MIN_GAIN)]
-        room = rule.max_leaves - (len(tree.left) + 1) // 2 if rule.max_leaves else None
-        split = np.sort(ranked[:room])
-        kept = np.delete(np.arange(len(self.open)), split)
-
-        children = len(tree.left) + np.arange(2 * len(split), dtype=np.int32)
-        old = (tree.feature, tree.cut, tree.left)
-        features, cuts, lefts = map(np.concatenate, zip(old, _leaf_arrays(children)))
-        parent = self.open[split]
-        features[parent], cuts[parent], lefts[parent] = feature[split], cut[split], children[::2]
+        split = self._chosen(gain)
+        feature, cut, below = feature[split], cut[split], below[:, split]
+        tree = self.tree.branched(self.open[split], feature, cut, gain[split])
 
+        # Leaves that stay come first, then each pair of children, starting as copies of the parent.
+        kept = np.delete(np.arange(len(self.open)), split)
         origin = np.concatenate([kept, np.repeat(split, 2)])
-        leaves = np.concatenate([self.open[kept], children])
+        leaves = np.concatenate([self.open[kept], tree.left[len(self.tree.left) :]])
         sums, low, high = whole[:, origin], self.low[origin], self.high[origin]
-        first = len(kept) + 2 * np.arange(len(split))
-        sums[:, first], high[first, feature[split]] = below[:, split], cut[split]
-        sums[:, first + 1] -= below[:, split]
-        low[first + 1, feature[split]] = cut[split] + 1
+        left = len(kept) + 2 * np.arange(len(split))
+        sums[:, left], sums[:, left + 1] = below, whole[:, split] - below
+        high[left, feature], low[left + 1, feature] = cut, cut + 1
 
         signal, weight = sums
-        values = np.concatenate([tree.value, np.zeros(len(children))])
-        values[leaves] = rule.shrinkage * signal / self._padded(weight)
-        gains = tree.gain_by_feature + np.bincount(feature[split], gain[split], low.shape[1])
-        grown = Tree(features, cuts, lefts, values, tree.depth + 1, gains)
-        stays_open = np.full(len(leaves), True)
-        if rule.close_pure_leaves:
+        tree.value[leaves] = self.rule.shrinkage * signal / self._padded(weight)
+        going_on = np.full(len(leaves), True)
+        if self.rule.close_pure_leaves:
             mixed = (signal > 0) & (signal < weight)
-            stays_open = mixed & (weight >= 2 * rule.min_leaf_weight) & (low < high).any(axis=1)
-        return replace(
-            self, tree=grown, open=leaves[stays_open], low=low[stays_open], high=high[stays_open]
-        )
+            going_on = mixed & (weight >= 2 * self.rule.min_leaf_weight) & (low < high).any(axis=1)
+        return Sapling(self.rule, self.seed, tree, leaves[going_on], low[going_on], high[going_on])
+
+    def _chosen(self, gain: np.ndarray) -> np.ndarray:
+        """The open leaves to split: all that gain, or the best that the leaf limit has room for."""
+        gaining = np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > MIN_GAIN)]
+        if self.rule.max_leaves:
+            gaining = gaining[: self.rule.max_leaves - (len(self.tree.left) + 1) // 2]
+        return np.sort(gaining)
 
     def _padded(self, weight: np.ndarray) -> np.ndarray:
         return np.maximum(weight + self.rule.l2, MIN_GAIN)
@@ -183,6 +189,7 @@ class Sapling:
         return gains[leaf, trial, place], feature, cut, below[:, leaf, trial, place]
 
 
-def _leaf_arrays(nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``feature``, ``cut`` and ``left`` for new leaves: no bin lies above their cut."""
-    return np.zeros(len(nodes), np.int16), np.full(len(nodes), MAX_BINS, np.uint8), nodes
+def _leaf_arrays(nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``feature``, ``cut``, ``left`` and ``value`` for new leaves: no bin lies above their cut."""
+    count = len(nodes)
+    return np.zeros(count, np.int16), np.full(count, MAX_BINS, np.uint8), nodes, np.zeros(count)

@@ -7,9 +7,11 @@ pass deepens *all* growing trees: those of every model, setting and fold being f
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -20,7 +22,11 @@ from leadrank.functions.trees import Sapling
 from leadrank.models.grid import Grid
 from leadrank.session import ship_package
 
-CELLS_PER_SHARD = 1 << 16
+# Cells travel in pieces. Every shard sends a histogram per tree, so beyond a number of shards
+# it is their size that grows, up to a number of pieces each.
+CELLS_PER_PIECE = 1 << 16
+ENOUGH_SHARDS = 512
+MAX_PIECES_PER_SHARD = 32
 # Up to this many bytes of histograms are added up without a shuffle.
 LOCAL_MERGE_BYTES = 32 << 20
 
@@ -40,9 +46,14 @@ class Shard:
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
 
+def _piece_count(grid: Grid) -> int:
+    return 1 << (grid.n_cells // CELLS_PER_PIECE).bit_length()
+
+
 def shard_count(grid: Grid) -> int:
     """A power of two that depends on the data alone, so any cluster grows the same trees."""
-    return 1 << (grid.n_cells // CELLS_PER_SHARD).bit_length()
+    pieces = _piece_count(grid)
+    return max(min(pieces, ENOUGH_SHARDS), pieces // MAX_PIECES_PER_SHARD)
 
 
 def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
@@ -57,44 +68,50 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
     cores, n_shards = spark.sparkContext.defaultParallelism, sum(map(shard_count, distinct))
     waves = 2 if cores % n_shards else 1
     copies = max(1, waves * cores // n_shards)
-    packed, layouts, n_partitions = [], [], 0
+    # Each partition's shard index and models, and the partitions of each grid's shards.
+    tasks, destinations = [], defaultdict(list)
     for source, grid in enumerate(distinct):
         models = [model for model, own in enumerate(grids) if own is grid]
-        teams = [tuple(models[copy::copies]) for copy in range(min(copies, len(models)))]
-        layouts.append((n_partitions, teams))
-        n_partitions += shard_count(grid) * len(teams)
-        packed.append(_packed(grid, source))
+        for shard, copy in product(range(shard_count(grid)), range(min(copies, len(models)))):
+            destinations[source, shard].append(len(tasks))
+            tasks.append((shard, tuple(models[copy::copies])))
     return (
-        reduce(DataFrame.union, packed)
-        .rdd.flatMap(partial(_unpack, layouts))
-        .partitionBy(n_partitions, int)
-        .values()
+        reduce(DataFrame.union, map(_pieces, distinct, range(len(distinct))))
+        .rdd.flatMap(partial(_dispatch, destinations))
+        .partitionBy(len(tasks), int)
+        .mapPartitionsWithIndex(partial(_assemble, tasks))
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
 
-def _packed(grid: Grid, source: int) -> DataFrame:
-    """One row per shard. Cells are distinct, so hashing them gives shards of even size."""
+def _pieces(grid: Grid, source: int) -> DataFrame:
+    """One row per piece. Cells are distinct, so hashing them gives pieces of even size."""
     columns = ", ".join(f"`{name}`" for name in grid.cells.columns)
-    shard = F.expr(f"pmod(xxhash64({columns}), {shard_count(grid)}) AS shard")
-    return grid.cells.groupBy(shard).agg(
-        F.expr(f"{source} AS source"),
-        F.expr("count(*) AS n_cells"),
-        F.expr(f"flatten(collect_list(array({columns}))) AS numbers"),
+    piece = F.expr(f"pmod(xxhash64({columns}), {_piece_count(grid)}) AS piece")
+    packed = grid.cells.groupBy(piece).agg(
+        F.expr("count(*) AS n_cells"), F.expr(f"flatten(collect_list(array({columns}))) AS numbers")
     )
-
-
-def _unpack(
-    layouts: Sequence[tuple[int, list[tuple[int, ...]]]], row: Row
-) -> Iterator[tuple[int, Shard]]:
-    numbers = np.array(row.numbers, dtype=np.int64).reshape(row.n_cells, -1).T
-    # A fixed order of cells makes resampling repeatable, also in a retried task.
-    numbers = numbers[:, np.lexsort(numbers[:-2])]
-    bins = np.ascontiguousarray(numbers[:-2], dtype=np.uint8)
-    shard = Shard(row.shard, (), bins, *numbers[-2:].astype(np.float64, order="C"))
-    first_partition, teams = layouts[row.source]
-    for copy, team in enumerate(teams):
-        yield first_partition + row.shard * len(teams) + copy, replace(shard, models=team)
+    return packed.selectExpr("*", f"{source} AS source", f"piece % {shard_count(grid)} AS shard")
+
+
+def _dispatch(
+    destinations: Mapping[tuple[int, int], list[int]], piece: Row
+) -> list[tuple[int, np.ndarray]]:
+    cells = np.array(piece.numbers, dtype=np.int64).reshape(piece.n_cells, -1)
+    return [(partition, cells) for partition in destinations[piece.source, piece.shard]]
+
+
+def _assemble(
+    tasks: Sequence[tuple[int, tuple[int, ...]]],
+    partition: int,
+    pieces: Iterator[tuple[int, np.ndarray]],
+) -> Iterator[Shard]:
+    if received := [cells for _, cells in pieces]:
+        numbers = np.concatenate(received).T
+        # A fixed order of cells makes resampling repeatable, also in a retried task.
+        numbers = numbers[:, np.lexsort(numbers[:-2])]
+        bins = np.ascontiguousarray(numbers[:-2], dtype=np.uint8)
+        yield Shard(*tasks[partition], bins, *numbers[-2:].astype(np.float64, order="C"))
 
 
 def grow_one_level(

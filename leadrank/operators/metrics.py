@@ -88,7 +88,8 @@ class RankedLists:
         from the sum of the positives' positions, with tied rows sharing their mean position.
         """
         whole_list = [*self.by, "total_rows", "total_hits", "k"]
-        levels = self._order.numbered(k=k).groupBy(*whole_list, "score").agg(
+        numbered = self._order.numbered(k=k)
+        levels = numbered.groupBy(*whole_list, "score").agg(
             F.expr(f"{wide('sum(response)')} * (min(position) + max(position)) AS twice_positions"),
             F.expr(f"{_hits_up_to('k')} AS hits"),
         )
@@ -146,7 +147,7 @@ class RankedLists:
                 *self.by,
                 "part AS decile",
                 "part_rows AS n_rows",
-                "part_hits AS interested",
+                "part_hits",
                 "min_score",
                 "max_score",
                 "try_divide(hits, interested) AS gain",
@@ -154,6 +155,7 @@ class RankedLists:
                 "k / n AS random_gain",
                 "gain / random_gain AS lift",
             )
+            .withColumnRenamed("part_hits", "interested")
         )
 
     def calls_to_reach(self, percents: Sequence[int]) -> DataFrame:

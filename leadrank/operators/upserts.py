@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadrank.sources.scratch import materialize
+
 # Records are ordered by these. Nulls come first, so a row from before the feed loses to any event.
 VERSION_COLUMNS = ("changed_at", "event_id")
 
@@ -51,12 +53,17 @@ def upsert(target: DataFrame, changes: DataFrame) -> DataFrame:
     Versions are kept in the result, so merging in pieces, in any order or twice changes nothing.
     Columns that only the target has keep their values, and are null for a new ``id``.
     """
-    untouched = [name for name in target.columns if name == "id" or name not in changes.columns]
-    record = ", ".join(f"`{name}`" for name in target.columns if name not in untouched)
-    both = target.selectExpr(*untouched, f"struct({record}) AS old").join(
-        changes.selectExpr("id", f"struct({record}) AS new"), "id", "full"
+    # Once written, the changes have a known size. If they are few, Spark then broadcasts them
+    # and leaves the target unshuffled, which a full outer join would never allow.
+    changes = materialize(changes)
+    inserted = changes.join(target.select("id"), "id", "left_anti")
+    matched = target.join(changes.selectExpr("id", "struct(*) AS _new"), "id", "left")
+    old, new = (", ".join(prefix + name for name in VERSION_COLUMNS) for prefix in ("", "_new."))
+    judged = matched.selectExpr("*", f"_new IS NOT NULL AND struct({new}) > struct({old}) _newer")
+    updated = judged.selectExpr(
+        *(
+            f"if(_newer, _new.`{name}`, `{name}`) AS `{name}`" if name in changes.columns else name
+            for name in target.columns
+        )
     )
-    old, new = (", ".join(f"{side}.{name}" for name in VERSION_COLUMNS) for side in ("old", "new"))
-    replace = f"old IS NULL OR (new IS NOT NULL AND struct({new}) > struct({old}))"
-    merged = both.selectExpr(*untouched, f"if({replace}, new, old) AS kept")
-    return merged.select(*untouched, "kept.*").select(target.columns)
+    return updated.unionByName(inserted, allowMissingColumns=True)

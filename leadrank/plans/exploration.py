@@ -108,6 +108,7 @@ class Exploration:
                 for name, attribute in means.items()
             ),
         )
+        # There are two classes at most, so they fit into one row beside their total.
         both = classes.selectExpr("collect_list(struct(*)) AS classes", "sum(n) AS total")
         return both.selectExpr("inline(classes)", "total").selectExpr(
             "response", "n", "n / total AS share", "license_sum", *means

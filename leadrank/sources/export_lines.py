@@ -113,7 +113,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         "_metadata.file_block_start",
         "monotonically_increasing_id() AS sequence",
     )
-    numbered = Ordering.of(lines, ("file_path", "file_block_start", "sequence")).numbered()
+    numbered = Ordering(lines, ("file_path", "file_block_start", "sequence")).numbered()
     return numbered.selectExpr("position AS line_id", "file_name", "raw_line")
 
 

@@ -60,7 +60,9 @@ def test_the_grid_merges_alike_rows_and_loses_none(training, examples):
     assert grid.n_cells == np.unique(bins, axis=1).shape[1] < len(response)
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(training, examples):
+def test_boosting_without_overlap_is_the_textbook_algorithm(training, examples, monkeypatch):
+    monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 30)
+    monkeypatch.setattr(tree_passes, "ENOUGH_SHARDS", 4)
     columns, bins, response = examples
     margin = np.full(len(response), np.log(response.mean() / (1 - response.mean())))
     for _ in range(4):
@@ -113,7 +115,8 @@ def test_forest_leaves_hold_their_share_and_gains_add_up_to_the_gini_decrease(tr
 def test_models_depend_on_neither_layout_nor_the_way_sums_are_merged(
     training, examples, monkeypatch, learner
 ):
-    monkeypatch.setattr(tree_passes, "CELLS_PER_SHARD", 100)
+    monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 30)
+    monkeypatch.setattr(tree_passes, "ENOUGH_SHARDS", 4)
     expected = learner.fit(training).predict(examples[0])
     monkeypatch.setattr(tree_passes, "LOCAL_MERGE_BYTES", 0)
     shuffled = TrainingSet(training.rows.repartition(5), training.features)
