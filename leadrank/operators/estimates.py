@@ -32,7 +32,7 @@ def _quantile_sketch(value: str, shares: str) -> str:
 
 
 def _evenly_spread(points: int) -> str:
-    """SQL for the mid-points of ``points`` equal parts of the range 0 to 1."""
+    """A SQL constant with the mid-points of ``points`` equal parts of the range 0 to 1."""
     shares = ",".join(str((index + 0.5) / points) for index in range(points))
     return f"CAST(split('{shares}', ',') AS ARRAY<DOUBLE>)"
 

@@ -22,7 +22,7 @@ NUMBER_PATTERNS = {
     LongType(): r"\A[+-]?[0-9]+\z",
     DoubleType(): r"\A[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z",
 }
-_QUOTED_TEXT = r'"[^"]*"'
+_QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"(?![^,])'
 
 
 def _unescaped(text: str) -> str:
@@ -47,7 +47,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     as_text = ", ".join(f"{name} string" for name in [*schema.names, "_misfit"])
     # The CSV reader gives up on a line with thousands of fields, so it gets none that long.
-    bare = f"regexp_replace(raw_line, '{_QUOTED_TEXT}', '')"
+    bare = f"regexp_replace(raw_line, '{_QUOTED_FIELD}', '')"
     overlong = f"octet_length(raw_line) > 1000 AND regexp_count({bare}, ',') > 1000"
     fields = F.from_csv(
         F.expr(f"if({overlong}, NULL, raw_line)"),

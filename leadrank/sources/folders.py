@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import posixpath
 import uuid
 from typing import Any
 
@@ -10,10 +11,13 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    context = spark.sparkContext
-    location = JavaClass("org.apache.hadoop.fs.Path", context._gateway._gateway_client)(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -37,7 +41,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     storage, location = _resolve(spark, path)
     if not storage.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in storage.listStatus(location))
+    # Joined inside the JVM, a stream's thousands of versions cost one call instead of one each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        storage.listStatus(location)
+    )
+    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
+    return sorted(map(posixpath.basename, listing.splitlines()))
 
 
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:

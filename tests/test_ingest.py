@@ -53,6 +53,7 @@ def test_a_line_gets_the_first_reason_that_applies(spark):
         csv_line(customer(1, annual_premium="1,250")): "bad_number",
         csv_line(customer(2**63)): "bad_number",
         "," * 11: "no_id",
+        'misplaced"' + "," * 30_000 + '"': "field_count",
     }
     assert [row.reason for row in parsed(spark, [HEADER, "", *reasons])] == list(reasons.values())
 
