@@ -7,16 +7,12 @@ import posixpath
 import uuid
 from typing import Any
 
-from py4j.java_gateway import JavaClass, JavaObject
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _java_class(spark: SparkSession, name: str) -> JavaClass:
-    return getattr(spark._jvm, name)
-
-
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -41,12 +37,7 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     storage, location = _resolve(spark, path)
     if not storage.exists(location):
         return []
-    # Joined inside the JVM, a stream's thousands of versions cost one call instead of one each.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(
-        storage.listStatus(location)
-    )
-    listing = _java_class(spark, "org.apache.commons.lang3.StringUtils").joinWith("\n", paths)
-    return sorted(map(posixpath.basename, listing.splitlines()))
+    return sorted(status.getPath().getName() for status in storage.listStatus(location))
 
 
 def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
