@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.functions.exact import rounded_ratio
+from leadrank.functions.exact import rounded_ratio, wide
 from leadrank.operators import distributions, estimates, profiles, segments
 from leadrank.operators.cleaning import answered, clean, recode
 from leadrank.operators.correlation import lower_correlations
@@ -97,9 +97,10 @@ class Exploration:
     def response_overview(self) -> DataFrame:
         means = {"mean_age": "age", "mean_premium": "annual_premium", "mean_vintage": "vintage"}
         counts = answered(self._numbers(["response", "driving_license", *means.values()]))
+        licences = f"if(attribute = 'driving_license', {wide('value')} * n, 0)"
         classes = counts.groupBy("response").agg(
             F.expr("sum(if(attribute = 'response', n, 0)) AS n"),
-            F.expr("sum(if(attribute = 'driving_license', value * n, 0)) AS license_sum"),
+            F.expr(f"bigint(sum({licences})) AS license_sum"),
             *(
                 F.expr(
                     f"sum(double(value) * n) FILTER (WHERE attribute = '{attribute}')"
@@ -172,7 +173,7 @@ def explore_survey(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     study = Exploration.of(spark, data_dir).with_stored_counts()
     with new_version(spark, f"{output_folder(spark, out_dir)}/exploration") as folder:
 
-        def write(report) -> tuple[str, int, int]:
+        def write(report: Callable[[Exploration], DataFrame]) -> tuple[str, int, int]:
             table, path = report(study), f"{folder}/{report.__name__}"
             table.write.parquet(path)
             stored = spark.read.schema(table.schema).parquet(path)
