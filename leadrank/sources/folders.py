@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import posixpath
 import uuid
 from typing import Any
 
