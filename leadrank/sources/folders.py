@@ -48,6 +48,12 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content. Only for folders that this run created."""
+    storage, location = _resolve(spark, path)
+    storage.delete(location, True)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file. An existing file is an error, never overwritten."""
     storage, location = _resolve(spark, path)

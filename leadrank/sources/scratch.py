@@ -9,8 +9,11 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -28,6 +31,8 @@ SMALL_TABLE_BYTES = 32 << 20
 
 _application_folders: dict[tuple[str, str | None], str] = {}
 _creating = threading.Lock()
+_table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_tables_of_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_tables", default=None)
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -58,7 +63,30 @@ def materialize(table: DataFrame) -> DataFrame:
     spark = table.sparkSession
     path = new_folder(spark, "table")
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _table_folders[stored] = path
+    if (scope := _tables_of_scope.get()) is not None:
+        scope.append(stored)
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free copies that :func:`materialize` wrote. Any other table is left as it is."""
+    for table in tables:
+        if path := _table_folders.pop(table, None):
+            folders.remove(table.sparkSession, path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """At the end of the block, free every table that this thread materialized inside it."""
+    tables: list[DataFrame] = []
+    outer = _tables_of_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_of_scope.reset(outer)
+        discard(*tables)
 
 
 def materialize_measured(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:

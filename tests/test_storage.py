@@ -52,6 +52,15 @@ def test_scratch_tables_go_to_the_shared_folder(spark):
         assert Path(file.removeprefix("file:")).is_relative_to(shared.removeprefix("file:"))
 
 
+def test_a_scope_frees_its_own_tables_and_nothing_else(spark, out_dir):
+    earlier, published = scratch.materialize(spark.range(3)), publish(spark.range(4), out_dir)
+    with scratch.scratch_scope():
+        files = scratch.materialize(spark.range(5)).inputFiles()
+        scratch.discard(published)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert (earlier.count(), published.count()) == (3, 4)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
