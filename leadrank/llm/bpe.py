@@ -144,8 +144,8 @@ class Codec:
         after, before = np.arange(1, n + 2), np.arange(-1, n)
         after[borders[1:] - 1] = before[borders[:-1]] = after[n] = n
         ranks = self._rank(symbols, symbols[after])
-        owners, alive, mergeable = arrays.owners_of(sizes), np.ones(n, bool), np.arange(n)
-        while len(mergeable := mergeable[ranks[mergeable] != _NO_MERGE]):
+        owners, alive = arrays.owners_of(sizes), np.ones(n, bool)
+        while len(mergeable := np.flatnonzero(ranks != _NO_MERGE)):
             firsts, _ = arrays.runs(owners[mergeable])
             left = np.minimum.reduceat(ranks[mergeable] << 32 | mergeable, firsts) & 0xFFFFFFFF
             right = after[left]
