@@ -5,6 +5,9 @@ represented by its nearest pivots in order, and is posted, with the position, in
 of each of them (Amato and Savino 2008). A query reads only its own pivots' files, ranks the vectors
 by Spearman's footrule distance between the two orders, and reranks the leaders exactly.
 
+No fixed number of leaders is taken. The index learns how small an angle each footrule distance can
+plausibly hide, and a query reranks until no further vector could plausibly enter its result.
+
 The index is a table of shards of bounded size. Blocks of queries visit the shards, so neither
 side is broadcast, and a crowd of similar vectors is spread over all shards.
 """
@@ -27,13 +30,14 @@ from leadrank.llm.vectors import best_per_query, usable_vectors
 from leadrank.session import ship_package
 from leadrank.sources.scratch import discard
 
+CALIBRATION_PAIRS = 1024
+
 
 @dataclass(frozen=True)
 class Settings:
     """The pivots are chosen among at most ``sample_rows`` vectors; every vector is indexed.
 
-    In each shard, a query reranks ``rerank_step`` vectors at a time in footrule order, until a
-    whole step brings no better neighbour. Larger steps give a higher recall.
+    ``recall`` is the chance, as calibrated on that sample, that a true neighbour gets reranked.
     """
 
     n_pivots: int = 1024
@@ -41,6 +45,7 @@ class Settings:
     sample_rows: int = 8192
     shard_rows: int = 16_384
     block_queries: int = 1024
+    recall: float = 0.98
     rerank_step: int = 512
 
 
@@ -62,7 +67,10 @@ _TYPES = _Shard(np.int64, np.float64, np.int64, np.int32, np.uint8)
 
 @dataclass(frozen=True)
 class PermutationIndex:
+    """``ceilings`` holds the largest plausible cosine for each footrule distance."""
+
     pivots: np.ndarray
+    ceilings: np.ndarray
     shards: DataFrame
     n_shards: int
     settings: Settings
@@ -82,12 +90,12 @@ class PermutationIndex:
         asked = self.shards.selectExpr(
             "number AS shard", f"explode(sequence(0, {n_blocks - 1})) block", "content indexed"
         )
-        step = self.settings.rerank_step
+        ceilings, step = self.ceilings, self.settings.rerank_step
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for block, shard in zip(batch["queries"], batch["indexed"]):
-                    yield _search_shard(_unpack(block), _unpack(shard), k, step)
+                    yield _search_shard(_unpack(block), _unpack(shard), ceilings, k, step)
 
         visits = asking.join(asked, ["block", "shard"]).select("queries", "indexed")
         hits = visits.mapInArrow(visit, "query_id long, vec_id long, score double")
@@ -106,11 +114,13 @@ def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> Permu
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
     sample = rows.where(ticket < 2 * settings.sample_rows).orderBy(ticket, "vec_id")
     sample = sample.limit(settings.sample_rows).toArrow().sort_by("vec_id")
-    pivots = _farthest_first(_padded(sample["embedding"].combine_chunks()), settings.n_pivots)
+    directions = _unit(_padded(sample["embedding"].combine_chunks()))
+    pivots = _farthest_first(directions, settings.n_pivots)
+    ceilings = _cosine_ceilings(directions, pivots, settings)
     n_shards = max(1, math.ceil(n_rows / settings.shard_rows))
     shards = stage(_post(rows, pivots, settings.prefix_length, n_shards))
     discard(rows)
-    return PermutationIndex(pivots, shards, n_shards, settings)
+    return PermutationIndex(pivots, ceilings, shards, n_shards, settings)
 
 
 def _padded(lists: pa.Array) -> np.ndarray:
@@ -124,16 +134,48 @@ def _norms(vectors: np.ndarray) -> np.ndarray:
     return np.hypot.reduce(vectors, axis=1, initial=0)
 
 
-def _farthest_first(sample: np.ndarray, n_pivots: int) -> np.ndarray:
-    """Unit vectors, each the least like those before it, so that a crowd supplies only few."""
-    directions = sample / _norms(sample)[:, None]
-    likeness, chosen = np.full(len(sample), -1.0), []
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.maximum(_norms(vectors), np.finfo(float).smallest_subnormal)[:, None]
+
+
+def _farthest_first(directions: np.ndarray, n_pivots: int) -> np.ndarray:
+    """Directions, each the least like those before it, so that a crowd supplies only few."""
+    likeness, chosen = np.full(len(directions), -1.0), []
     while len(chosen) < n_pivots and likeness.min(initial=1) < 1 - 1e-12:
         chosen.append(likeness.argmin())
         likeness = np.maximum(likeness, directions @ directions[chosen[-1]])
     return directions[chosen]
 
 
+def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
+    width = min(vectors.shape[1], pivots.shape[1])
+    pieces = np.array_split(vectors[:, :width], math.ceil(len(vectors) / 1024))
+    orders = (np.argsort(-piece @ pivots[:, :width].T)[:, :length] for piece in pieces)
+    return np.concatenate([order.astype(np.int32) for order in orders])
+
+
+def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Settings) -> np.ndarray:
+    """Turn sampled vectors towards others by known angles, and see what distances that gives."""
+    length = min(settings.prefix_length, len(pivots))
+    if not length:
+        return np.ones(1)
+    random = np.random.default_rng(0)
+    own, other = random.choice(directions, (2, CALIBRATION_PAIRS))
+    other += random.normal(0, 1e-9, other.shape)
+    sideways = _unit(other - own * (own * other).sum(axis=1, keepdims=True))
+
+    def positions(vectors: np.ndarray) -> np.ndarray:
+        table = np.full((len(vectors), len(pivots)), length, np.int16)
+        np.put_along_axis(table, _nearest_pivots(vectors, pivots, length), np.arange(length), 1)
+        return table
+
+    angles, before = np.linspace(0, np.pi, 25), positions(own)
+    turned = (positions(np.cos(angle) * own + np.sin(angle) * sideways) for angle in angles)
+    reach = [np.quantile(np.abs(after - before).sum(axis=1), settings.recall) for after in turned]
+    reach, smallest = np.unique(np.maximum.accumulate(reach), return_index=True)
+    return np.cos(np.interp(np.arange(length * (length + 1) + 1), reach, angles[smallest]))
+
+
 def _post(rows: DataFrame, pivots: np.ndarray, prefix_length: int, n_parts: int) -> DataFrame:
     """Deal the rows into parts, each one row ``(number, content)`` that holds a shard."""
     length = min(prefix_length, len(pivots))
@@ -141,10 +183,7 @@ def _post(rows: DataFrame, pivots: np.ndarray, prefix_length: int, n_parts: int)
     def invert(part: pa.Table) -> pa.Table:
         part = part.sort_by("vec_id")
         vectors = _padded(part["embedding"].combine_chunks())
-        width = min(vectors.shape[1], pivots.shape[1])
-        pieces = np.array_split(vectors[:, :width], math.ceil(len(vectors) / 1024))
-        orders = (np.argsort(-piece @ pivots[:, :width].T)[:, :length] for piece in pieces)
-        nearest = np.concatenate([order.astype(np.int32).ravel() for order in orders])
+        nearest = _nearest_pivots(vectors, pivots, length).ravel()
         owners, positions = np.divmod(np.argsort(nearest, kind="stable"), length)
         borders = arrays.offsets_of(np.bincount(nearest, minlength=len(pivots)))
         shard = _Shard(part["vec_id"].to_numpy(), vectors, borders, owners, length - positions)
@@ -179,23 +218,26 @@ def _agreement(block: _Shard, shard: _Shard) -> np.ndarray:
     return totals.reshape(len(block.ids), -1)
 
 
-def _search_shard(block: _Shard, shard: _Shard, k: int, step: int) -> pa.RecordBatch:
-    length, norms = int(shard.weights.max()), _norms(shard.vectors)
-    width = min(block.vectors.shape[1], shard.vectors.shape[1])
+def _search_shard(
+    block: _Shard, shard: _Shard, ceilings: np.ndarray, k: int, step: int
+) -> pa.RecordBatch:
+    norms, width = _norms(shard.vectors), min(block.vectors.shape[1], shard.vectors.shape[1])
+    queries = zip(block.ids, block.vectors, _norms(block.vectors), _agreement(block, shard))
     found = []
-    for query_id, query, agreement in zip(block.ids, block.vectors, _agreement(block, shard)):
-        footrule = length * (length + 1) - 2.0 * agreement
-        # The footrule speaks of the angle only; a longer vector gains or loses more by it.
-        order = np.argsort((footrule - footrule.mean()) * norms)
+    for query_id, query, query_norm, agreement in queries:
+        footrule = len(ceilings) - 1 - 2 * agreement.astype(np.int64)
+        # The footrule speaks of the angle only; the two lengths turn that into an inner product.
+        hopes = ceilings[footrule] * norms * query_norm
+        order = np.argsort(-hopes)
         order = order[shard.ids[order] != query_id]
         ids, scores = np.empty(0, np.int64), np.empty(0)
         for start in range(0, len(order), step):
-            rows, n_before = order[start : start + step], len(ids)
+            rows = order[start : start + step]
+            if len(ids) == k and hopes[rows[0]] + 1e-9 * abs(scores[-1]) < scores[-1]:
+                break
             ids = np.append(ids, shard.ids[rows])
             scores = np.append(scores, (shard.vectors[rows, :width] * query[:width]).sum(axis=1))
             best = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[best], scores[best]
-            if (best < n_before).all():
-                break
         found.append((np.full(len(ids), query_id), ids, scores))
     return pa.record_batch(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
