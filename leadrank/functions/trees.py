@@ -12,7 +12,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-MAX_BINS = 32
+DEFAULT_BINS = 32
+# Bins are bytes, and the last value is the cut of a leaf.
+MAX_BINS = 255
 MIN_GAIN = 1e-9
 _TOP_LEVELS = 6
 
@@ -28,6 +30,10 @@ class Tree:
     depth: int
     gain_by_feature: np.ndarray
 
+    @property
+    def n_leaves(self) -> int:
+        return (len(self.left) + 1) // 2
+
     def leaves(self, bins: np.ndarray) -> np.ndarray:
         """The leaf of each row."""
         # For the few splits near the root, comparing whole byte columns beats any look-up by row.
@@ -61,8 +67,9 @@ class Tree:
 
 @dataclass(frozen=True)
 class GrowthRule:
-    max_depth: int
+    max_depth: int | None
     min_leaf_weight: float
+    n_bins: int
     max_leaves: int | None = None
     l2: float = 0.0
     shrinkage: float = 1.0
@@ -71,7 +78,7 @@ class GrowthRule:
     # Try so many random features instead of all, and perhaps only one random cut of each.
     features_per_split: int | None = None
     random_cuts: bool = False
-    # Only sound where the signal is a count that stays the same from level to level.
+    # Only sound where the signal is a count.
     close_pure_leaves: bool = False
 
 
@@ -95,13 +102,14 @@ class Sapling:
 
     @property
     def finished(self) -> bool:
-        return self.tree.depth == self.rule.max_depth or not len(self.open)
+        full = self.tree.depth == self.rule.max_depth or self.tree.n_leaves == self.rule.max_leaves
+        return full or not len(self.open)
 
     @property
     def histogram_shape(self) -> tuple[int, int, int, int]:
         """Signal and weight, by open leaf, tried feature and bin (or side of a random cut)."""
         tried = self.rule.features_per_split or self.low.shape[1]
-        return 2, len(self.open), tried, 2 if self.rule.random_cuts else MAX_BINS
+        return 2, len(self.open), tried, 2 if self.rule.random_cuts else self.rule.n_bins
 
     def _trials(self) -> tuple[np.ndarray | None, np.ndarray | None]:
         """Each open leaf's random features and cuts, where the rule has any; alike in all tasks."""
@@ -155,17 +163,19 @@ class Sapling:
 
         signal, weight = sums
         tree.value[leaves] = self.rule.shrinkage * signal / self._padded(weight)
-        going_on = np.full(len(leaves), True)
+        going_on = (weight >= 2 * self.rule.min_leaf_weight) & (low < high).any(axis=1)
+        # A leaf that wasn't split gets another chance only if the next level tries other splits.
+        another_chance = self.rule.features_per_split or self.rule.symmetric and len(split)
+        going_on[: len(kept)] &= bool(another_chance)
         if self.rule.close_pure_leaves:
-            mixed = (signal > 0) & (signal < weight)
-            going_on = mixed & (weight >= 2 * self.rule.min_leaf_weight) & (low < high).any(axis=1)
+            going_on &= (signal > 0) & (signal < weight)
         return Sapling(self.rule, self.seed, tree, leaves[going_on], low[going_on], high[going_on])
 
     def _chosen(self, gain: np.ndarray) -> np.ndarray:
         """The open leaves to split: all that gain, or the best that the leaf limit has room for."""
         gaining = np.argsort(-gain, kind="stable")[: np.count_nonzero(gain > MIN_GAIN)]
         if self.rule.max_leaves:
-            gaining = gaining[: self.rule.max_leaves - (len(self.tree.left) + 1) // 2]
+            gaining = gaining[: self.rule.max_leaves - self.tree.n_leaves]
         return np.sort(gaining)
 
     def _padded(self, weight: np.ndarray) -> np.ndarray:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict
+from dataclasses import asdict, dataclass
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from leadrank.models.training_set import TrainingSet
-from leadrank.session import concurrently
+from leadrank.session import as_finished
 from leadrank.sources import folders
+from leadrank.sources.publishing import current_version, new_version
 
 
 class Classifier(ABC):
@@ -29,6 +30,22 @@ class Classifier(ABC):
         return cls(**folders.read_json(spark, f"{folder}/classifier.json"))
 
 
+@dataclass(frozen=True)
+class Draft:
+    """Where a long fit keeps its unfinished model, for a restart with the same ``stamp``."""
+
+    path: str
+    stamp: str
+
+    def save(self, spark: SparkSession, classifier: Classifier) -> None:
+        with new_version(spark, self.path, self.stamp) as folder:
+            classifier.save(spark, folder)
+
+    def load[C: Classifier](self, spark: SparkSession, kind: type[C]) -> C | None:
+        folder = current_version(spark, self.path, self.stamp)
+        return kind.load(spark, folder) if folder else None
+
+
 class Learner(ABC):
     """Settings for fitting one kind of classifier."""
 
@@ -37,7 +54,12 @@ class Learner(ABC):
         """Fit on all rows of the training set."""
 
     @classmethod
-    def fit_many(cls, fits: Sequence[tuple[Self, TrainingSet]]) -> Iterator[tuple[int, Classifier]]:
-        """Do several fits of this kind at once, yielding each with its index when it is done."""
+    def fit_many(
+        cls, fits: Sequence[tuple[Self, TrainingSet]], drafts: Sequence[Draft] = ()
+    ) -> Iterator[tuple[int, Classifier]]:
+        """Do several fits of this kind, yielding each with its index as soon as it is done.
+
+        Given a draft for each fit, a learner whose fits take long saves its progress there.
+        """
         spark = fits[0][1].rows.sparkSession
-        yield from enumerate(concurrently(spark, lambda fit: fit[0].fit(fit[1]), fits))
+        yield from as_finished(spark, lambda fit: fit[0].fit(fit[1]), fits)

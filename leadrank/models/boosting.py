@@ -1,15 +1,14 @@
-"""Gradient-boosted trees with logistic loss, in about one pass per tree.
+"""Gradient-boosted trees with logistic loss.
 
-Growing one tree after another takes a pass per level: 500 for 100 trees of depth 5. Here the
-trees overlap instead. Each pass starts a new tree, deepens those under way and finishes the
-oldest, so the same model takes 104 passes. A tree's upper splits are thus chosen a few
-iterations early, while its last splits and all its leaf values use the exact current residuals.
+A tree is started only when the one before it is finished, so every split sees the residuals of all
+earlier trees. That takes a pass per level of each tree; all settings and folds share those passes.
 """
 
 from __future__ import annotations
 
 import itertools
 import math
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -18,18 +17,19 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
-from leadrank.functions.trees import GrowthRule, Sapling, Tree
-from leadrank.models.base import Learner
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling, Tree
+from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble, logistic
 from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
-from leadrank.models.tree_passes import Shard, TreeKey, grow_one_level, load_shards
+from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
 from leadrank.session import concurrently
 from leadrank.sources.scratch import new_folder
 
 # Finished trees are applied on the fly, and added to the cached margins every so many passes.
-PASSES_PER_REFRESH = 8
+PASSES_PER_REFRESH = 24
 REFRESHES_PER_CHECKPOINT = 8
+SECONDS_PER_DRAFT = 60
 # Sums of multiples of this are exact, so a model doesn't depend on the order they are added in.
 RESOLUTION = 2.0**-24
 
@@ -38,9 +38,8 @@ RESOLUTION = 2.0**-24
 class Boosting(Learner):
     """Boosting with Newton leaf values. It samples nothing, so it is repeatable without a seed.
 
-    ``max_leaves`` also limits the depth, to the least that has room for so many leaves. In
-    a ``symmetric`` tree, the nodes of a level share one split. Without ``overlap`` every split
-    sees current residuals, at ``depth`` times the passes.
+    A tree grows level by level until it has ``max_depth`` levels or ``max_leaves`` leaves, or
+    nothing gains. In a ``symmetric`` tree, the nodes of a level share one split.
     """
 
     iterations: int = 100
@@ -50,50 +49,55 @@ class Boosting(Learner):
     l2: float = 1.0
     min_leaf_curvature: float = 1.0
     symmetric: bool = False
-    overlap: bool = True
+    n_bins: int = DEFAULT_BINS
 
     def __post_init__(self) -> None:
-        if self.iterations < 1 or self.depth < 1:
+        limits = [self.max_depth, self.max_leaves and self.max_leaves - 1]
+        if min(self.iterations, min((n for n in limits if n is not None), default=0)) < 1:
             raise ValueError("boosting needs an iteration, and a limit on either depth or leaves")
 
-    @property
-    def depth(self) -> int:
-        limits = [self.max_depth, self.max_leaves and (self.max_leaves - 1).bit_length()]
-        return min((limit for limit in limits if limit is not None), default=0)
-
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         return dict(self.fit_many([(self, training)]))[0]
 
     @classmethod
     def fit_many(
-        cls, fits: Sequence[tuple[Boosting, TrainingSet]]
+        cls, fits: Sequence[tuple[Boosting, TrainingSet]], drafts: Sequence[Draft] = ()
     ) -> Iterator[tuple[int, TreeEnsemble]]:
         spark = fits[0][1].rows.sparkSession
-        learners = [learner for learner, _ in fits]
-        grids = concurrently(spark, lambda fit: fit[1].grid(), fits)
+        grids = concurrently(spark, lambda fit: fit[1].grid(fit[0].n_bins), fits)
         margins = _Margins(spark, grids)
-        growing: dict[TreeKey, Sapling] = {}
+        for model, draft in enumerate(drafts):
+            if begun := draft.load(spark, TreeEnsemble):
+                margins.trees[model] += begun.trees
+        unfinished = {model: learner for model, (learner, _) in enumerate(fits)}
+        growing: dict[int, Sapling] = {}
+        drafted = time.monotonic()
         try:
             for step in itertools.count():
-                for model, learner in enumerate(learners):
-                    tree, wait = divmod(step, 1 if learner.overlap else learner.depth)
-                    if tree < learner.iterations and not wait:
-                        growing[model, tree] = Sapling.plant(learner._rule(), grids[model].top_bins)
+                for model in sorted(unfinished.keys() - growing.keys()):
+                    if len(margins.trees[model]) < unfinished[model].iterations:
+                        rule = unfinished[model]._rule()
+                        growing[model] = Sapling.plant(rule, grids[model].top_bins)
+                    else:
+                        del unfinished[model]
+                        yield model, margins.ensemble(model)
                 if not growing:
                     return
                 growing = margins.deepen(growing, refresh=step % PASSES_PER_REFRESH == 0)
-                for model, tree in [key for key, one in growing.items() if one.finished]:
-                    margins.trees[model].append(growing.pop((model, tree)).tree)
-                    if tree == learners[model].iterations - 1:
-                        trees, base = margins.trees[model], _base_margin(grids[model])
-                        yield model, TreeEnsemble(grids[model].bins, trees, base)
+                for model in [model for model, one in growing.items() if one.finished]:
+                    margins.trees[model].append(growing.pop(model).tree)
+                if drafts and time.monotonic() - drafted >= SECONDS_PER_DRAFT:
+                    for model in unfinished:
+                        drafts[model].save(spark, margins.ensemble(model))
+                    drafted = time.monotonic()
         finally:
             margins.shards.unpersist()
 
     def _rule(self) -> GrowthRule:
         return GrowthRule(
-            self.depth,
+            self.max_depth,
             min_leaf_weight=self.min_leaf_curvature,
+            n_bins=self.n_bins,
             max_leaves=self.max_leaves,
             l2=self.l2,
             shrinkage=self.learning_rate,
@@ -117,7 +121,11 @@ class _Margins:
         self._n_cached = [0] * len(grids)
         self._refreshes = 0
 
-    def deepen(self, growing: Mapping[TreeKey, Sapling], refresh: bool) -> dict[TreeKey, Sapling]:
+    def ensemble(self, model: int) -> TreeEnsemble:
+        grid = self._grids[model]
+        return TreeEnsemble(grid.bins, self.trees[model], _base_margin(grid))
+
+    def deepen(self, growing: Mapping[int, Sapling], refresh: bool) -> dict[int, Sapling]:
         """Grow a level on the current residuals."""
         outdated = self.shards
         if refresh and any(self.trees):
@@ -128,11 +136,11 @@ class _Margins:
             outdated.unpersist()
         return grown
 
-    def _updates(self, growing: Mapping[TreeKey, Sapling]) -> dict[int, tuple[float, list[Tree]]]:
+    def _updates(self, growing: Mapping[int, Sapling]) -> dict[int, tuple[float, list[Tree]]]:
         """Per unfinished model: its base margin, and the trees that the cache still lacks."""
         return {
             model: (_base_margin(self._grids[model]), self.trees[model][self._n_cached[model] :])
-            for model, _ in growing
+            for model in growing
         }
 
     def _refresh(self, updates: Mapping[int, tuple[float, list[Tree]]]) -> None:
@@ -156,15 +164,13 @@ def _updated(updates: Mapping[int, tuple[float, list[Tree]]], shard: Shard) -> S
 
 
 def _histograms(
-    growing: Mapping[TreeKey, Sapling],
+    growing: Mapping[int, Sapling],
     updates: Mapping[int, tuple[float, list[Tree]]],
     shard: Shard,
-) -> Iterator[tuple[TreeKey, np.ndarray]]:
+) -> Iterator[tuple[int, np.ndarray]]:
     for model, margin in _updated(updates, shard).margins.items():
         chance = logistic(margin)
         expected = shard.n_rows * chance
         residual = np.rint((shard.n_hits - expected) / RESOLUTION) * RESOLUTION
         curvature = np.rint(expected * (1 - chance) / RESOLUTION) * RESOLUTION
-        for key, sapling in growing.items():
-            if key[0] == model:
-                yield key, sapling.histogram(shard.bins, residual, curvature)
+        yield model, growing[model].histogram(shard.bins, residual, curvature)

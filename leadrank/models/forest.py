@@ -9,11 +9,11 @@ from functools import partial
 
 import numpy as np
 
-from leadrank.functions.trees import GrowthRule, Sapling
-from leadrank.models.base import Learner
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling
+from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.training_set import TrainingSet
-from leadrank.models.tree_passes import Shard, TreeKey, grow_one_level, load_shards
+from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
 from leadrank.session import concurrently
 
 # The Poisson(1) distribution as 2 ** 16 equally likely outcomes.
@@ -37,39 +37,35 @@ class Forest(Learner):
     resample: bool = False
     random_cuts: bool = False
     seed: int = 42
+    n_bins: int = DEFAULT_BINS
 
     def fit(self, training: TrainingSet) -> TreeEnsemble:
-        return dict(self.fit_many([(self, training)]))[0]
-
-    @classmethod
-    def fit_many(
-        cls, fits: Sequence[tuple[Forest, TrainingSet]]
-    ) -> Iterator[tuple[int, TreeEnsemble]]:
-        spark = fits[0][1].rows.sparkSession
-        grids = concurrently(spark, lambda fit: fit[1].grid(), fits)
+        grid = training.grid(self.n_bins)
         # Trees don't depend on each other, so to the passes each is a model of its own.
-        owners = [(index, tree) for index, fit in enumerate(fits) for tree in range(fit[0].trees)]
-        tree_grids = [grids[index] for index, _ in owners]
-        resampled = [fits[index][0].resample for index, _ in owners]
-        saplings = {
-            (model, 0): fits[index][0]._plant(grids[index].top_bins, tree)
-            for model, (index, tree) in enumerate(owners)
-        }
-        shards = load_shards(tree_grids)
+        grids = [grid] * self.trees
+        saplings = {tree: self._plant(grid.top_bins, tree) for tree in range(self.trees)}
+        shards = load_shards(grids)
         try:
-            while growing := {key: one for key, one in saplings.items() if not one.finished}:
-                histograms = partial(_histograms, growing, resampled)
-                saplings |= grow_one_level(shards, tree_grids, growing, histograms)
+            while growing := {tree: one for tree, one in saplings.items() if not one.finished}:
+                histograms = partial(_histograms, growing, self.resample)
+                saplings |= grow_one_level(shards, grids, growing, histograms)
         finally:
             shards.unpersist()
-        for index, grid in enumerate(grids):
-            trees = [one.tree for (model, _), one in saplings.items() if owners[model][0] == index]
-            yield index, TreeEnsemble(grid.bins, trees)
+        return TreeEnsemble(grid.bins, [one.tree for one in saplings.values()])
+
+    @classmethod
+    def fit_many(
+        cls, fits: Sequence[tuple[Forest, TrainingSet]], drafts: Sequence[Draft] = ()
+    ) -> Iterator[tuple[int, TreeEnsemble]]:
+        """One forest keeps a cluster busy, so they take turns, and a stop loses only one."""
+        concurrently(fits[0][1].rows.sparkSession, lambda fit: fit[1].grid(fit[0].n_bins), fits)
+        yield from enumerate(forest.fit(training) for forest, training in fits)
 
     def _plant(self, top_bins: list[int], tree: int) -> Sapling:
         rule = GrowthRule(
             self.max_depth,
             min_leaf_weight=self.min_leaf_rows,
+            n_bins=self.n_bins,
             features_per_split=math.ceil(math.sqrt(len(top_bins))),
             random_cuts=self.random_cuts,
             close_pure_leaves=True,
@@ -78,15 +74,14 @@ class Forest(Learner):
 
 
 def _histograms(
-    growing: Mapping[TreeKey, Sapling], resampled: Sequence[bool], shard: Shard
-) -> Iterator[tuple[TreeKey, np.ndarray]]:
-    for model in shard.models:
-        if (sapling := growing.get((model, 0))) is None:
-            continue
+    growing: Mapping[int, Sapling], resample: bool, shard: Shard
+) -> Iterator[tuple[int, np.ndarray]]:
+    for tree in growing.keys() & shard.models:
         rows = shard.bins, shard.n_hits, shard.n_rows
-        if resampled[model]:
-            rows = _resample(shard, np.random.SeedSequence(sapling.seed, spawn_key=[shard.index]))
-        yield (model, 0), sapling.histogram(*rows)
+        if resample:
+            seed = np.random.SeedSequence(growing[tree].seed, spawn_key=[shard.index])
+            rows = _resample(shard, seed)
+        yield tree, growing[tree].histogram(*rows)
 
 
 def _resample(shard: Shard, seed: np.random.SeedSequence) -> tuple[np.ndarray, ...]:

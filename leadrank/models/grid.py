@@ -1,8 +1,8 @@
 """Training rows reduced to what trees can tell apart.
 
 Trees split on quantile bins, so rows that share all their bins are interchangeable. One
-aggregation merges them into weighted *cells*. There are at most ``MAX_BINS`` to the power of
-the number of features, however large the table, and all later passes run over the cells.
+aggregation merges them into weighted *cells*. Their number is at most that of the bins to the
+power of the features, however large the table, and all later passes run over the cells.
 """
 
 from __future__ import annotations
@@ -61,10 +61,12 @@ class Grid:
     n_hits: int
 
     @classmethod
-    def of(cls, rows: DataFrame, features: Sequence[str]) -> Grid:
+    def of(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> Grid:
         """Bin at exact quantiles, so that the same rows give the same grid in any layout."""
+        if not 2 <= n_bins <= MAX_BINS:
+            raise ValueError(f"a feature can have 2 to {MAX_BINS} bins")
         ordered = in_value_order(tally(rows, features, as_type="double"))
-        found = quantiles(ordered, MAX_BINS).select("attribute", "lower").collect()
+        found = quantiles(ordered, n_bins).select("attribute", "lower").collect()
         bins = [
             Bins.from_quantiles(name, sorted(value for owner, value in found if owner == name))
             for name in features
@@ -75,7 +77,7 @@ class Grid:
             inputCols=[f"_{name}" for name in features],
             outputCols=list(features),
         ).transform(rows.select("response", *(b.filled().alias(f"_{b.feature}") for b in bins)))
-        keys = [F.expr(f"tinyint(`{name}`) AS `{name}`") for name in features]
+        keys = [F.expr(f"smallint(`{name}`) AS `{name}`") for name in features]
         weights = F.expr("count(*) AS n_rows"), F.expr("sum(response) AS n_hits")
         cells, totals = materialize_measured(
             binned.groupBy(keys).agg(*weights),

@@ -1,13 +1,11 @@
-"""Logistic regression with an L2 penalty, fitted by Spark ML and scored by one expression."""
+"""Logistic regression with an L2 penalty, fitted by Newton steps of one aggregation each."""
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +13,10 @@ from leadrank.functions.values import double_literal
 from leadrank.models.base import Classifier, Learner
 from leadrank.models.training_set import TrainingSet, filled
 
-MAX_SEARCH_STEPS = 500
-MAX_NEWTON_STEPS = 20
 # The error left after a Newton step is about the square of the step.
 LAST_STEP = 1e-5
+# A rise of the loss by less than this share may be mere rounding.
+LOSS_NOISE = 1e-10
 
 
 @dataclass(frozen=True)
@@ -28,19 +26,27 @@ class LogisticModel(Classifier):
     weights: list[float]
     intercept: float
 
-    def score(self, prepared: DataFrame) -> DataFrame:
+    def margin(self) -> str:
+        """SQL for the log-odds of response 1."""
         terms = [double_literal(self.intercept)] + [
             f"{double_literal(weight)} * {value}"
             for weight, value in zip(self.weights, filled(self.features, self.means))
         ]
-        return prepared.withColumn("score", F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))"))
+        return f"({' + '.join(terms)})"
+
+    def score(self, prepared: DataFrame) -> DataFrame:
+        return prepared.withColumn("score", F.expr(f"1 / (1 + exp(-{self.margin()}))"))
 
 
 @dataclass(frozen=True)
 class Logistic(Learner):
-    """Minimises ``penalty / 2 * |w|²`` plus the summed loss; the intercept is not penalised."""
+    """Minimises ``penalty / 2 * |w|²`` plus the summed loss; the intercept is not penalised.
+
+    A step that raises that sum is halved. A fit that hasn't converged in ``max_steps`` is an error.
+    """
 
     penalty: float = 1.0
+    max_steps: int = 100
 
     def fit(self, training: TrainingSet) -> LogisticModel:
         negative, positive = training.classes()
@@ -48,45 +54,44 @@ class Logistic(Learner):
         if not (negative.n_rows and positive.n_rows):
             certain = math.inf if positive.n_rows else -math.inf
             return LogisticModel(features, means, [0.0] * len(features), certain)
-        vector = array_to_vector(F.expr(f"array({', '.join(filled(features, means))})"))
-        fitted = LogisticRegression(
-            labelCol="response",
-            # Spark ML minimises the mean loss, so the penalty is divided by the rows too.
-            regParam=self.penalty / (negative.n_rows + positive.n_rows),
-            standardization=False,
-            maxIter=MAX_SEARCH_STEPS,
-        ).fit(training.rows.select("response", vector.alias("features")))
-        weights = fitted.coefficients.toArray().tolist()
-        return self._converged(LogisticModel(features, means, weights, fitted.intercept), training)
-
-    def _converged(self, model: LogisticModel, training: TrainingSet) -> LogisticModel:
-        """Finish by Newton's method, which gains the last digits in a pass or two."""
-        penalties = np.array([self.penalty] * len(model.weights) + [0])
-        for _ in range(MAX_NEWTON_STEPS):
-            current = np.array([*model.weights, model.intercept])
-            slope, curvature = _loss_derivatives(model, training.rows)
-            step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * current)
-            *weights, intercept = (current - step).tolist()
-            model = replace(model, weights=weights, intercept=intercept)
+
+        def model_at(point: np.ndarray) -> LogisticModel:
+            return LogisticModel(features, means, point[:-1].tolist(), float(point[-1]))
+
+        penalties = np.array([self.penalty] * len(features) + [0])
+        best = np.array([0] * len(features) + [math.log(positive.n_rows / negative.n_rows)])
+        lowest, step = math.inf, np.zeros_like(best)
+        for _ in range(self.max_steps):
+            tried = best - step
+            loss, slope, curvature = _loss_and_derivatives(model_at(tried), training.rows)
+            loss += penalties @ tried**2 / 2
+            if loss > lowest * (1 + LOSS_NOISE):
+                step /= 2
+                continue
+            best, lowest = tried, loss
+            step = np.linalg.solve(curvature + np.diag(penalties), slope + penalties * best)
             if np.abs(step).max() < LAST_STEP:
-                break
-        return model
+                return model_at(best - step)
+        raise RuntimeError(f"the logistic fit hasn't converged in {self.max_steps} steps")
 
 
-def _loss_derivatives(model: LogisticModel, rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Gradient and Hessian of the summed loss by the weights and the intercept, in one scan."""
+def _loss_and_derivatives(
+    model: LogisticModel, rows: DataFrame
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed loss with its gradient and Hessian by weights and intercept, in one scan."""
     inputs = [*filled(model.features, model.means), "1D"]
     columns = [f"{value} AS x{index}" for index, value in enumerate(inputs)]
     upper = np.triu_indices(len(inputs))
-    sums = (
-        model.score(rows)
-        .selectExpr(*columns, "score - response AS error", "score * (1 - score) AS doubt")
+    loss, *sums = (
+        rows.selectExpr(*columns, "response", f"{model.margin()} AS margin")
+        .selectExpr("*", "1 / (1 + exp(-margin)) AS chance")
         .selectExpr(
-            *(f"sum(error * x{index})" for index in range(len(inputs))),
-            *(f"sum(doubt * x{row} * x{column})" for row, column in zip(*upper)),
+            "sum(greatest(margin, 0) + log1p(exp(-abs(margin))) - response * margin)",
+            *(f"sum((chance - response) * x{index})" for index in range(len(inputs))),
+            *(f"sum(chance * (1 - chance) * x{row} * x{column})" for row, column in zip(*upper)),
         )
         .first()
     )
     hessian = np.zeros((len(inputs), len(inputs)))
     hessian[upper] = hessian.T[upper] = sums[len(inputs) :]
-    return np.array(sums[: len(inputs)]), hessian
+    return loss, np.array(sums[: len(inputs)]), hessian

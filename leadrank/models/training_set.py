@@ -10,6 +10,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from leadrank.functions.trees import DEFAULT_BINS
 from leadrank.functions.values import double_literal
 from leadrank.models.grid import Grid
 
@@ -49,6 +50,7 @@ class TrainingSet:
         self.rows = rows
         self.features = list(features)
         self._summarising, self._binning = threading.Lock(), threading.Lock()
+        self._grids: dict[int, Grid] = {}
 
     def classes(self) -> tuple[ClassSummary, ClassSummary]:
         """Summaries of the rows with response 0, and with response 1."""
@@ -63,13 +65,11 @@ class TrainingSet:
         """Stand-ins for null features: each one's mean, or 0 if it has no value at all."""
         return [moments.mean for moments in self.overall()]
 
-    def grid(self) -> Grid:
+    def grid(self, n_bins: int = DEFAULT_BINS) -> Grid:
         with self._binning:
-            return self._grid
-
-    @cached_property
-    def _grid(self) -> Grid:
-        return Grid.of(self.rows, self.features)
+            if n_bins not in self._grids:
+                self._grids[n_bins] = Grid.of(self.rows, self.features, n_bins)
+            return self._grids[n_bins]
 
     @cached_property
     def _classes(self) -> tuple[ClassSummary, ClassSummary]:

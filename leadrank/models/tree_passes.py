@@ -30,9 +30,6 @@ MAX_PIECES_PER_SHARD = 32
 # Up to this many bytes of histograms are added up without a shuffle.
 LOCAL_MERGE_BYTES = 32 << 20
 
-# A growing tree is known by the index of its model, and its own index within that model.
-type TreeKey = tuple[int, int]
-
 
 @dataclass(frozen=True)
 class Shard:
@@ -117,14 +114,14 @@ def _assemble(
 def grow_one_level(
     shards: RDD[Shard],
     grids: Sequence[Grid],
-    saplings: Mapping[TreeKey, Sapling],
-    histograms: Callable[[Shard], Iterator[tuple[TreeKey, np.ndarray]]],
-) -> dict[TreeKey, Sapling]:
-    """One pass: add up the shards' ``histograms`` per tree, and split by them."""
+    saplings: Mapping[int, Sapling],
+    histograms: Callable[[Shard], Iterator[tuple[int, np.ndarray]]],
+) -> dict[int, Sapling]:
+    """One pass: add up the shards' ``histograms`` per model's tree, and split by them."""
     partial_sums = shards.flatMap(histograms)
     n_bytes = sum(
         8 * math.prod(sapling.histogram_shape) * shard_count(grids[model])
-        for (model, _), sapling in saplings.items()
+        for model, sapling in saplings.items()
     )
     if n_bytes > LOCAL_MERGE_BYTES:
         n_tasks = min(len(saplings), shards.context.defaultParallelism)

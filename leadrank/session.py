@@ -5,8 +5,8 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -56,6 +56,22 @@ def concurrently[T, R](
         return [future.result() for future in running]
 
 
+def as_finished[T, R](
+    spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
+) -> Iterator[tuple[int, R]]:
+    """Run actions side by side, yielding each result with its index as soon as it exists.
+
+    An error is raised only after all the results that could be had.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        for future in as_completed(running):
+            if not future.exception():
+                yield running.index(future), future.result()
+    for future in running:
+        future.result()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable inside tasks, whether or not the executors have it."""
     context = spark.sparkContext

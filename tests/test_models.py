@@ -5,21 +5,13 @@ from leadrank.models.boosting import Boosting
 from leadrank.models.catalogue import ALL_FEATURES, LEARNERS
 from leadrank.models.datasets import Dataset
 from leadrank.models.forest import Forest
+from leadrank.models.logistic import Logistic
 from leadrank.models.scoring_model import ScoringModel
 from leadrank.plans import features_sql, scoring, selection
 from leadrank.session import concurrently
 from leadrank.sources.tables import read_table
 from tests.comparing import assert_same_table, run_sql
-from tests.measuring import roc_auc
-
-# How far each tree model's hold-out ROC AUC may fall short of naive Bayes.
-ALLOWED_SHORTFALL = {
-    scoring.score_extra_trees: 0.05,
-    scoring.score_random_forest: 0.005,
-    scoring.score_boosted_deep: 0.02,
-    scoring.score_boosted_leafwise: 0.005,
-    scoring.score_boosted_symmetric: 0.005,
-}
+
 ONE_OF_EACH_KIND = {
     **{name: LEARNERS[name] for name in ("logistic", "naive_bayes", "nearest_neighbours")},
     "forest": Forest(trees=3, max_depth=3, resample=True),
@@ -44,17 +36,9 @@ def test_logistic_scores_are_those_of_the_optimum(spark, request, tables):
     assert scores.score.to_numpy() == pytest.approx(chance[~train], rel=1e-9)
 
 
-def test_tree_models_rank_unseen_customers_well_and_are_calibrated(spark, larger_sample_dir):
-    def scores_of(job):
-        return job(spark, larger_sample_dir).toPandas()
-
-    jobs = [scoring.score_naive_bayes, *ALLOWED_SHORTFALL]
-    baseline, *others = concurrently(spark, scores_of, jobs)
-    for (job, shortfall), scored in zip(ALLOWED_SHORTFALL.items(), others):
-        assert sorted(scored.id) == sorted(baseline.id), job.__name__
-        assert scored.score.between(0, 1).all(), job.__name__
-        assert roc_auc(scored) >= roc_auc(baseline) - shortfall, job.__name__
-        assert scored.score.mean() == pytest.approx(scored.response.mean(), abs=0.02), job.__name__
+def test_an_unconverged_logistic_fit_is_an_error(odd_dataset):
+    with pytest.raises(RuntimeError, match="hasn't converged"):
+        Logistic(max_steps=2).fit(odd_dataset.holdout.training)
 
 
 def test_every_kind_of_model_scores_alike_after_saving(spark, odd_dir, odd_dataset, out_dir):

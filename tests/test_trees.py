@@ -1,10 +1,13 @@
 """Trees grown from histograms on Spark, against trees grown row by row."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
 from leadrank.models import boosting, tree_passes
 from leadrank.models.boosting import Boosting
+from leadrank.models.catalogue import LEARNERS
 from leadrank.models.ensemble import logistic
 from leadrank.models.forest import Forest
 from leadrank.models.grid import Bins
@@ -40,10 +43,6 @@ def newton_tree(bins, residual, curvature, depth):
     return values
 
 
-def log_loss(chance, response):
-    return -np.log(np.where(response == 1, chance, 1 - chance)).mean()
-
-
 def test_bins_set_frequent_values_apart():
     nearly_always_one = Bins.from_quantiles("x", [-1, *[1] * 31, 2])
     assert nearly_always_one.locate(np.array([-1, 0, 1, 2])).tolist() == [0, 0, 1, 2]
@@ -60,33 +59,49 @@ def test_the_grid_merges_alike_rows_and_loses_none(training, examples):
     assert grid.n_cells == np.unique(bins, axis=1).shape[1] < len(response)
 
 
-def test_boosting_without_overlap_is_the_textbook_algorithm(training, examples, monkeypatch):
+def test_boosting_is_the_textbook_algorithm(training, examples, monkeypatch):
     monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 30)
     monkeypatch.setattr(tree_passes, "ENOUGH_SHARDS", 4)
     columns, bins, response = examples
     margin = np.full(len(response), np.log(response.mean() / (1 - response.mean())))
     for _ in range(4):
         chance = logistic(margin)
-        margin += 0.3 * newton_tree(bins, response - chance, chance * (1 - chance), depth=3)
-    model = Boosting(iterations=4, learning_rate=0.3, max_depth=3, overlap=False).fit(training)
+        margin += 0.3 * newton_tree(bins, response - chance, chance * (1 - chance), depth=6)
+    model = replace(LEARNERS["boosted_deep"], iterations=4).fit(training)
     assert model.predict(columns) == pytest.approx(logistic(margin), abs=1e-6)
 
 
-def test_overlapping_trees_take_exact_newton_steps_and_fit_as_well(training, examples, monkeypatch):
+def test_leaf_limited_trees_see_the_residuals_of_all_earlier_trees(training, examples, monkeypatch):
     monkeypatch.setattr(boosting, "REFRESHES_PER_CHECKPOINT", 1)
-    columns, bins, response = examples
-    settings = [Boosting(iterations=12, max_leaves=6, overlap=overlap) for overlap in (True, False)]
-    models = dict(Boosting.fit_many([(learner, training) for learner in settings]))
-    margin = np.full(len(response), models[0].base_margin)
-    assert len(models[0].trees) == 12
-    for tree in models[0].trees:
+    _, bins, response = examples
+    model = replace(LEARNERS["boosted_leafwise"], iterations=8).fit(training)
+    margin = np.full(len(response), model.base_margin)
+    assert len(model.trees) == 8
+    for tree in model.trees:
         chance, leaf = logistic(margin), tree.leaves(bins)
-        steps = np.bincount(leaf, response - chance) / (np.bincount(leaf, chance - chance**2) + 1)
-        assert len(set(leaf)) <= 6
+        residual, curvature = response - chance, chance - chance**2
+        steps = np.bincount(leaf, residual) / (np.bincount(leaf, curvature) + 1)
+        assert len(set(leaf)) <= 32
         assert tree.predict(bins) == pytest.approx(0.1 * steps[leaf], abs=1e-6)
+        best_stump = newton_tree(bins, residual, curvature, depth=1)
+        assert len(set(zip(best_stump, bins[tree.feature[0]] > tree.cut[0]))) == 2
         margin += tree.predict(bins)
-    overlapping, sequential = (log_loss(models[n].predict(columns), response) for n in (0, 1))
-    assert overlapping == pytest.approx(sequential, rel=0.02)
+
+
+def test_a_tree_without_a_depth_limit_spends_its_leaves(spark):
+    # Each flag sets one small group of buyers apart, so the only useful tree is a chain.
+    flags = [f"int(id % 20 = {n}) AS flag{n}" for n in range(9)]
+    rows = spark.range(2_000).selectExpr("id", "bigint(id % 20 < 9) AS response", *flags)
+    chain = TrainingSet(rows, rows.columns[2:])
+    learners = [Boosting(iterations=1, max_leaves=8, max_depth=depth) for depth in (None, 4)]
+    models = dict(Boosting.fit_many([(learner, chain) for learner in learners]))
+    assert [(models[n].trees[0].n_leaves, models[n].trees[0].depth) for n in (0, 1)] == [(8, 7), (5, 4)]
+
+
+@pytest.mark.parametrize("learner", [Boosting(1, max_depth=2), Forest(1, max_depth=2)])
+def test_the_number_of_bins_is_a_setting(training, learner):
+    finest = max(len(one.edges) for one in replace(learner, n_bins=200).fit(training).bins)
+    assert 32 < finest < 200
 
 
 def test_symmetric_trees_have_one_split_per_level(training):
