@@ -90,6 +90,15 @@ class Cells:
                 pending.append(tuple(map(np.concatenate, zip(near, far))))
 
 
+def spread_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """The means of ``count`` clumps, each gathered around a point far from the others' points."""
+    gaps = [np.linalg.norm(points - points[0], axis=1)]
+    for _ in range(1, count):
+        gaps.append(np.linalg.norm(points - points[np.min(gaps, axis=0).argmax()], axis=1))
+    means = [clump.mean(axis=0) for clump in grouped(np.argmin(gaps, axis=0), points).values()]
+    return np.resize(means, (count, points.shape[1]))
+
+
 def _middle_gap(values: np.ndarray) -> float:
     """A cut between two different sorted values, as near to the median as ties allow."""
     steps = np.flatnonzero(values[1:] > values[:-1])
@@ -98,7 +107,7 @@ def _middle_gap(values: np.ndarray) -> float:
     return middle if values[step] <= middle < values[step + 1] else values[step]
 
 
-def _grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
+def grouped(keys: np.ndarray, values: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(keys, kind="stable")
     distinct, starts = np.unique(keys[order], return_index=True)
     return dict(zip(distinct.tolist(), np.split(values[order], starts[1:])))
@@ -136,7 +145,7 @@ def nearest_in_block(
     its radius. The candidates from all cells in reach are then measured exactly.
     """
     cells = Cells.around(points, cell_size=max(POINTS_PER_AXIS * points.shape[1], 2 * k))
-    members = _grouped(cells.home(points), np.arange(len(points)))
+    members = grouped(cells.home(points), np.arange(len(points)))
     radius = radius.copy()
     shortlist = []
 
@@ -147,7 +156,7 @@ def nearest_in_block(
         shortlist.append((who[row], members[cell][column], at_least))
 
     def visit_all(who: np.ndarray, cell: np.ndarray) -> None:
-        for one_cell, visitors in _grouped(cell, who).items():
+        for one_cell, visitors in grouped(cell, who).items():
             step = max(1, MAX_PAIRS_AT_ONCE // len(members[one_cell]))
             for first in range(0, len(visitors), step):
                 visit(one_cell, visitors[first : first + step])

@@ -3,17 +3,19 @@
 1. Copies of a point are cut down to the ``k`` lowest ids; no other copy can ever be chosen.
 2. Space is divided into cells of similar population, and the points into bounded *blocks*.
 3. Each query searches one block of its own cell, which gives it a radius.
-4. Only queries whose radius reaches further blocks visit those, and merge what they find.
+4. Only queries whose radius reaches further cells, and one of the *balls* that cover the points
+   there, visit those cells' blocks and merge what they find.
 
-A task holds one block and a bounded number of queries; a crowded block is replicated. With few
-dimensions a query meets one or two blocks. With many, pruning fades, as it must for any exact
-search, and the work turns into block-by-block matrix products of which only the top ``k`` leave.
+Points and queries are placed once, and a block is stored and sent as one packed row. A task holds
+one block and as many queries; a crowded block is replicated. With few dimensions, or with clusters,
+a query meets one or two blocks. Otherwise pruning fades, as it must for any exact search, and the
+work turns into block-by-block matrix products of which only the top ``k`` leave.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,27 +25,42 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from leadrank.functions.geometry import DISTANCE_SCALE, Cells, nearest_in_block, widened
+from leadrank.functions.geometry import (
+    DISTANCE_SCALE,
+    RELATIVE_ERROR,
+    Cells,
+    grouped,
+    nearest_in_block,
+    spread_centres,
+    widened,
+)
 from leadrank.session import ship_package, shuffle_partitions
-from leadrank.sources.scratch import join_side, materialize, materialize_measured
+from leadrank.sources.scratch import discard, join_side, materialize, materialize_measured
 
 # Bounds on what one task holds, in vector elements.
 BLOCK_VALUES = 1 << 21
-QUERY_VALUES = 1 << 19
+QUERY_VALUES = 1 << 21
 MIN_BLOCK_POINTS = 256
 # The broadcast map of cells is drawn from at most this many sampled vector elements.
 SAMPLE_VALUES = 1 << 24
 SAMPLES_PER_CELL = 32
+BALLS_PER_CELL = 16
 
 
 @dataclass(frozen=True)
 class BlockMap:
-    """Cells with their blocks. A cell too full for one block has several, filled by id."""
+    """Cells with their blocks. A cell too full for one block has several, filled by id.
+
+    Each point lies within the radius of its cell's nearest centre. The centres come from a sample,
+    but the ``radii`` are measured on all points.
+    """
 
     cells: Cells
     first_block: np.ndarray
     n_blocks: np.ndarray
     block_points: int
+    centres: np.ndarray
+    radii: np.ndarray | None = None
 
     @classmethod
     def sampled(cls, points: DataFrame, n_points: int, dimensions: int) -> BlockMap:
@@ -55,20 +72,33 @@ class BlockMap:
         cells = Cells.around(sample, max(SAMPLES_PER_CELL, int(block_points * fraction)))
         population = np.bincount(cells.home(sample), minlength=len(cells.left)) / fraction
         n_blocks = np.maximum(np.ceil(population / block_points).astype(np.int64), 1)
-        return cls(cells, np.cumsum(n_blocks) - n_blocks, n_blocks, block_points)
+        centres = np.zeros((len(cells.left), BALLS_PER_CELL, dimensions))
+        for cell, inside in grouped(cells.home(sample), sample).items():
+            centres[cell] = spread_centres(inside, BALLS_PER_CELL)
+        return cls(cells, np.cumsum(n_blocks) - n_blocks, n_blocks, block_points, centres)
 
     def home(self, vectors: np.ndarray, spread: np.ndarray) -> np.ndarray:
         cell = self.cells.home(vectors)
         return self.first_block[cell] + spread % self.n_blocks[cell]
 
+    def to_centres(self, vectors: np.ndarray, cell: np.ndarray) -> np.ndarray:
+        """Each vector's distance from every centre of the cell given for it."""
+        gaps = (vectors - self.centres[cell, ball] for ball in range(self.centres.shape[1]))
+        return np.sqrt(np.stack([np.einsum("ij,ij->i", gap, gap) for gap in gaps], axis=1))
+
     def others_within(
         self, vectors: np.ndarray, radius: np.ndarray, home: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of (query, block, least distance) for the blocks in reach beside the home."""
         for who, cell, gap in self.cells.within(vectors, radius):
+            away = (self.n_blocks[cell] > 1) | (self.first_block[cell] != home[who])
+            who, cell, gap = who[away], cell[away], gap[away]
+            to_balls = self.to_centres(vectors[who], cell) * (1 - RELATIVE_ERROR) - self.radii[cell]
+            gap = np.fmax(gap, to_balls.min(axis=1))
+            near = gap <= radius[who]
             for offset in range(self.n_blocks[cell].max(initial=0)):
                 block = self.first_block[cell] + offset
-                wanted = (offset < self.n_blocks[cell]) & (block != home[who])
+                wanted = near & (offset < self.n_blocks[cell]) & (block != home[who])
                 yield who[wanted], block[wanted], gap[wanted]
 
 
@@ -91,10 +121,10 @@ def with_neighbours(
     copy_number = f"row_number() OVER (PARTITION BY xxhash64(vector), {elements} ORDER BY id)"
     distinct = points.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
     points, size = materialize_measured(distinct.drop("_copy"), n="count(*)")
-    block_map = spark.sparkContext.broadcast(BlockMap.sampled(points, size["n"], dimensions))
-    search = _Search(block_map, points, dimensions, k)
+    search = _Search(BlockMap.sampled(points, size["n"], dimensions), points, dimensions, k)
+    discard(points)
 
-    first = materialize(search.at_home(queries))
+    first = search.at_home(queries)
     unsettled = F.col("_in_doubt") > _tolerable_doubt(first, k, min_recall)
     further = search.elsewhere(first.where(unsettled))
     carried = [name for name in queries.columns if name != "vector"]
@@ -128,16 +158,17 @@ def _tolerable_doubt(first: DataFrame, k: int, min_recall: float) -> int:
 class _Search:
     """The two searches of one join. Task functions capture only the broadcast and constants."""
 
-    def __init__(
-        self, block_map: Broadcast[BlockMap], points: DataFrame, dimensions: int, k: int
-    ) -> None:
-        self._map, self._dimensions, self._k = block_map, dimensions, k
-        self._points = self._placed(points)
+    def __init__(self, block_map: BlockMap, points: DataFrame, dimensions: int, k: int) -> None:
+        context, self._dimensions, self._k = points.sparkSession.sparkContext, dimensions, k
+        self._layout = to_arrow_schema(points.schema)
+        self._map: Broadcast[BlockMap] = context.broadcast(block_map)
+        self._blocks = materialize(self._packed(points))
+        self._map = context.broadcast(replace(block_map, radii=self._radii()))
         neighbour = points.selectExpr("0D AS distance", "* EXCEPT (vector)").schema.simpleString()
         self._found = f"neighbours array<{neighbour}>"
 
     def at_home(self, queries: DataFrame) -> DataFrame:
-        """Queries with their home block's ``neighbours``, and how many of them are in doubt."""
+        """Stored queries with their home block's ``neighbours``, and how many are in doubt."""
         block_map, dimensions, k = self._map, self._dimensions, self._k
 
         def search(asking: pa.Table, block: pa.Table) -> list:
@@ -153,34 +184,37 @@ class _Search:
             in_doubt = (widened(distances) >= unexplored[:, None]).sum(axis=1)
             return [*asking.columns, neighbours, radius, np.where(complete, in_doubt, k + 1)]
 
-        visits, blocks = self._in_tasks(self._placed(queries))
-        own = ", ".join(f"`{name}` {data_type}" for name, data_type in visits.dtypes)
-        schema = f"{own}, {self._found}, _radius double, _in_doubt bigint"
-        return _per_task(visits, blocks, search, schema)
+        visits = materialize(self._placed(queries))
+        schema = f"{visits.schema.toDDL()}, {self._found}, _radius double, _in_doubt bigint"
+        searched = materialize(self._per_task(visits, search, schema))
+        discard(visits)
+        return searched
 
     def elsewhere(self, unsettled: DataFrame) -> DataFrame:
         """Per query ``id``, the best neighbours ``_further`` that other blocks have to offer."""
         block_map, dimensions, k = self._map, self._dimensions, self._k
-        batch_rows = max(1, QUERY_VALUES // dimensions)
 
         def fan_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors = _matrix(pa.table(batch), dimensions)
                 radius, home = batch["_radius"].to_numpy(), batch["_block"].to_numpy()
                 for who, block, _ in block_map.value.others_within(vectors, radius, home):
-                    for start in range(0, len(who), batch_rows):
-                        part = slice(start, start + batch_rows)
-                        yield batch.take(who[part]).set_column(0, "_block", pa.array(block[part]))
+                    order = np.argsort(who)
+                    rows, starts = np.unique(who[order], return_index=True)
+                    blocks = pa.ListArray.from_arrays(np.append(starts, len(who)), block[order])
+                    yield batch.take(rows).set_column(0, "_block", blocks)
 
         def search(asking: pa.Table, block: pa.Table) -> list:
             vectors, radius = _matrix(asking, dimensions), asking["_radius"].to_numpy()
             return [asking["id"], _neighbours(vectors, radius, block, k)]
 
         asking = unsettled.select("_block", "id", "vector", "_radius")
-        visits, blocks = self._in_tasks(asking.mapInArrow(fan_out, asking.schema))
+        listing = asking.withColumn("_block", F.array("_block")).schema
+        routes = materialize(asking.mapInArrow(fan_out, listing))
+        visits = routes.withColumn("_block", F.explode("_block"))
         place = f"row_number() OVER (PARTITION BY id ORDER BY {_nearness('near')})"
         return (
-            _per_task(visits, blocks, search, f"id bigint, {self._found}")
+            self._per_task(visits, search, f"id bigint, {self._found}")
             .selectExpr("id", "explode(neighbours) AS near")
             .withColumn("place", F.expr(place))
             .where(f"place <= {k}")
@@ -196,39 +230,62 @@ class _Search:
             vectors = _matrix(pa.table({"vector": vector}), dimensions)
             return pa.array(block_map.value.home(vectors, spread.to_numpy()))
 
-        # The fallback never applies; it spares a second evaluation in the join key's null check.
-        block = F.coalesce(home_block("vector", F.xxhash64("id")), F.lit(0))
-        return rows.withColumn("_block", block)
+        return rows.withColumn("_block", home_block("vector", F.xxhash64("id")))
+
+    def _packed(self, points: DataFrame) -> DataFrame:
+        """One row per block: its points as one Arrow buffer, and how far they stretch each ball."""
+        block_map, dimensions, layout = self._map, self._dimensions, self._layout
+
+        def pack(block: pa.Table) -> pa.Table:
+            vectors = _matrix(block, dimensions)
+            cell = block_map.value.cells.home(vectors[:1])
+            gaps = block_map.value.to_centres(vectors, cell)
+            radii = np.full(gaps.shape[1], -np.inf)
+            np.maximum.at(radii, gaps.argmin(axis=1), gaps.min(axis=1))
+            (content,) = block.select(layout.names).combine_chunks().to_batches()
+            row = block["_block"][:1], cell, [radii], [content.serialize().to_pybytes()]
+            return pa.table(list(row), ["_block", "_cell", "_radii", "_points"])
+
+        schema = "_block bigint, _cell bigint, _radii array<double>, _points binary"
+        return self._placed(points).groupBy("_block").applyInArrow(pack, schema)
+
+    def _radii(self) -> np.ndarray:
+        """By cell and ball; minus infinity where a ball holds no point."""
+        balls = self._blocks.selectExpr("_cell", "posexplode(_radii) AS (ball, radius)")
+        cell, ball, radius = balls.groupBy("_cell", "ball").max("radius").toArrow().columns
+        radii = np.full(self._map.value.centres.shape[:2], -np.inf)
+        radii[cell.to_numpy(), ball.to_numpy()] = widened(radius.to_numpy())
+        return radii
+
+    def _per_task(
+        self, visits: DataFrame, search: Callable[[pa.Table, pa.Table], list], ddl: str
+    ) -> DataFrame:
+        """Bring each block together with its visits; ``search`` returns the result's columns.
+
+        A ``_salt`` shares a crowded block's visits among copies of the block.
+        """
+        schema, layout = StructType.fromDDL(ddl), self._layout
+        arrow_schema, names = to_arrow_schema(schema), visits.columns
+
+        def run(asking: pa.Table, held: pa.Table) -> pa.Table:
+            if not asking.num_rows:
+                return arrow_schema.empty_table()
+            content = [pa.ipc.read_record_batch(raw.as_py(), layout) for raw in held["_points"]]
+            block = pa.Table.from_batches(content, layout)
+            return pa.table(search(asking.select(names), block), schema=arrow_schema)
 
-    def _in_tasks(self, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Give both sides a ``_salt`` that shares a crowded block's visits among copies of it."""
         per_task = max(1, min(QUERY_VALUES // self._dimensions, self._map.value.block_points))
         crowds = visits.groupBy("_block").agg(F.expr(f"ceil(count(*) / {per_task}) AS _copies"))
         copies = join_side(crowds)
-        visits, blocks = (side.join(copies, "_block") for side in (visits, self._points))
-        return (
-            visits.selectExpr("* EXCEPT (_copies)", "pmod(hash(id), _copies) AS _salt"),
-            blocks.selectExpr("* EXCEPT (_copies)", "explode(sequence(0, _copies - 1)) AS _salt"),
+        asking = visits.join(copies, "_block").selectExpr("*", "pmod(hash(id), _copies) AS _salt")
+        held = self._blocks.join(copies, "_block").selectExpr(
+            "_block", "_points", "explode(sequence(0, _copies - 1)) AS _salt"
         )
-
-
-def _per_task(
-    visits: DataFrame, blocks: DataFrame, search: Callable[[pa.Table, pa.Table], list], ddl: str
-) -> DataFrame:
-    """Bring each block together with its visits; ``search`` returns the result's columns."""
-    schema = StructType.fromDDL(ddl)
-    arrow_schema = to_arrow_schema(schema)
-
-    def run(asking: pa.Table, block: pa.Table) -> pa.Table:
-        if not asking.num_rows:
-            return arrow_schema.empty_table()
-        return pa.table(search(asking, block.drop(["_block", "_salt"])), schema=arrow_schema)
-
-    # A stated number of partitions isn't merged by size, which says little about a search's cost.
-    spark, task = visits.sparkSession, ["_block", "_salt"]
-    partitions = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    asking, held = (side.repartition(partitions, *task).groupBy(task) for side in (visits, blocks))
-    return asking.cogroup(held).applyInArrow(run, schema)
+        # A stated number of partitions isn't merged by size, which says little about the cost.
+        spark, task = visits.sparkSession, ["_block", "_salt"]
+        n_tasks = max(2 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+        asking, held = (side.repartition(n_tasks, *task).groupBy(task) for side in (asking, held))
+        return asking.cogroup(held).applyInArrow(run, schema)
 
 
 def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:

@@ -66,6 +66,20 @@ def test_join_stays_exact_when_cells_and_their_visitors_must_be_split(spark, mon
     assert [[near.id for near in row] for row in found] == expected.tolist()
 
 
+def test_wide_clustered_vectors_skip_most_blocks(spark, monkeypatch):
+    stored, store = [], neighbours.materialize
+    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(neighbours, "BLOCK_VALUES", 64 * 256)
+    random = np.random.default_rng(3)
+    points = random.normal(size=(24, 64)).repeat(170, axis=0) + random.normal(0, 0.25, (4_080, 64))
+    expected, _ = brute_force(points[::10], points, np.arange(len(points)), 8)
+    found = joined(spark, points[::10], points, 8)
+    assert [[near.id for near in row] for row in found] == expected.tolist()
+    blocks, *_, routes = stored
+    visits = routes.selectExpr("sum(size(_block))").first()[0]
+    assert blocks.count() >= 16 and visits < 0.4 * len(found) * blocks.count()
+
+
 def test_a_lower_recall_saves_searches_but_is_kept(spark):
     random = np.random.default_rng(2)
     points, queries = random.normal(size=(4_000, 6)), random.normal(size=(500, 6))
