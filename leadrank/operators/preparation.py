@@ -76,6 +76,11 @@ class Preparation:
     def fit(cls, rows: DataFrame, recipe: Recipe) -> Preparation:
         return cls._from_summary(_summarise(rows, recipe), recipe)
 
+    @classmethod
+    def fit_counts(cls, counts: DataFrame, recipe: Recipe) -> Preparation:
+        """The same fit from the rows' :func:`value_counts`, which are read twice."""
+        return cls._from_summary(_summarise_counts(counts, recipe), recipe)
+
     @classmethod
     def fit_out_of_fold(
         cls, rows: DataFrame, recipe: Recipe, folds: Sequence[int]
@@ -181,6 +186,43 @@ def _summarise(rows: DataFrame, recipe: Recipe, by: Sequence[str] = ()) -> DataF
     )
 
 
+def value_counts(weighted: DataFrame, recipe: Recipe) -> DataFrame:
+    """All that a fit needs to know of answered rows: their ``weight`` by feature, item and answer.
+
+    A row is taken back without trace by adding it again with weight -1. Works on streams too.
+    """
+    names = [*recipe.scaled, *recipe.encoded]
+    items = by_slot(["NULL", *(f"string(`{name}`)" for name in names)])
+    values = weighted.selectExpr("*", slots(1 + len(names))).selectExpr(
+        f"{slot_name([_ALL_ROWS, *names])} AS feature", f"{items} AS item", "response", "weight"
+    )
+    return values.groupBy("feature", "item", "response").agg(F.expr("sum(weight) AS weight"))
+
+
+def _summarise_counts(counts: DataFrame, recipe: Recipe) -> DataFrame:
+    scaled = F.col("feature").isin(*recipe.scaled)
+    values = counts.where("weight > 0").select(
+        "feature",
+        F.when(~scaled, F.col("item")).alias("item"),
+        F.when(scaled, F.col("item").cast("double")).otherwise(F.col("response")).alias("value"),
+        "weight",
+    )
+    n = "sum(if(value IS NULL, 0, weight))"
+    means = values.groupBy("feature").agg(F.expr(f"try_divide(sum(weight * value), {n}) AS mean"))
+    return (
+        values.join(F.broadcast(means), "feature")
+        .groupBy("feature", "item")
+        .agg(
+            F.expr("sum(weight) AS n_rows"),
+            F.expr(f"{n} AS n"),
+            F.expr("sum(weight * value) AS total"),
+            F.expr(f"try_divide(sum(weight * pow(value - mean, 2)), {n}) AS variance"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
+    )
+
+
 def _pool(summaries: DataFrame) -> DataFrame:
     """Combine the summaries of a few disjoint sets of rows into that of their union."""
     squares = """aggregate(

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from leadrank.sources.scratch import materialize
 
@@ -47,6 +49,39 @@ def latest_records(events: DataFrame) -> DataFrame:
     return events.groupBy("id").agg(F.expr(newest)).select("id", "newest.*")
 
 
+def record_changes(events: DataFrame) -> DataFrame:
+    """A stream's effect on the latest records: new ones with ``weight`` 1, replaced ones with -1.
+
+    Sums over these rows equal sums over everyone's latest record, while a batch touches only its
+    own customers' state. Each task passes on only its newest event of a customer.
+    """
+    record = events.drop("id", *VERSION_COLUMNS).schema
+    packed = events.selectExpr(
+        "id",
+        f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970', changed_at), {-(2**63)}) AS at",
+        "event_id",
+        f"to_json(struct({', '.join(record.names)})) AS record",
+    )
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.sort_by([("at", "descending"), ("event_id", "descending")])
+            yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
+
+    def replace(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        newest = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist())
+        held = state.getOption
+        if held is None or newest[:2] > held[:2]:
+            state.update(newest)
+            yield pd.DataFrame({"new": [newest[2]], "old": [held and held[2]]})
+
+    replaced = packed.mapInArrow(thin_out, packed.schema).groupBy("id").applyInPandasWithState(
+        replace, "new string, old string", packed.drop("id").schema, "append", "NoTimeout"
+    )
+    signed = replaced.selectExpr("stack(2, new, 1, old, -1) AS (record, weight)").dropna()
+    return signed.withColumn("record", F.from_json("record", record)).select("record.*", "weight")
+
+
 def upsert(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge two tables with one record per ``id``; of two records the newer wins, whole.
 

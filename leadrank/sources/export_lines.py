@@ -33,9 +33,14 @@ def _unescaped(text: str) -> str:
 # A file too large for one writer may come as parts inside a folder ``file_name=<name>``.
 _PATH = _unescaped("_metadata.file_path")
 _FOLDER_NAME = _unescaped(f"regexp_extract({_PATH}, '/file_name=([^/]+)/[^/]+$')")
+# Spark names the folder of an empty name by this placeholder.
+_NO_NAME = "__HIVE_DEFAULT_PARTITION__"
+# Only a line feed ends a line; one carriage return just before it belongs to the line end.
+_TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 _LINE_COLUMNS = (
-    f"coalesce(nullif({_FOLDER_NAME}, ''), substring_index({_PATH}, '/', -1)) AS file_name",
-    "value AS raw_line",
+    f"""CASE {_FOLDER_NAME} WHEN '' THEN substring_index({_PATH}, '/', -1)
+        WHEN '{_NO_NAME}' THEN '' ELSE {_FOLDER_NAME} END AS file_name""",
+    r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
 )
 
 
@@ -107,7 +112,7 @@ class Export:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of text files as ``(line_id, file_name, raw_line)``, numbered by file name."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).selectExpr(
+    lines = spark.read.text(folder, **_TEXT_OPTIONS).selectExpr(
         *_LINE_COLUMNS,
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -122,4 +127,4 @@ def stream_lines(spark: SparkSession, inbox: str, files_per_batch: int | None =
     reader = spark.readStream.schema("value string")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.text(inbox, recursiveFileLookup=True).selectExpr(*_LINE_COLUMNS)
+    return reader.text(inbox, **_TEXT_OPTIONS).selectExpr(*_LINE_COLUMNS)

@@ -9,6 +9,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_claimed: set[str] = set()
+
 
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -48,16 +50,26 @@ def make_temporary(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
-def remove(spark: SparkSession, path: str) -> None:
-    """Remove a folder with its content. Only for folders that this run created."""
-    storage, location = _resolve(spark, path)
-    storage.delete(location, True)
+def claim(spark: SparkSession, path: str) -> bool:
+    """Take a path for a new folder of this run; false if something is there already."""
+    if exists(spark, path):
+        return False
+    _claimed.add(path)
+    return True
+
+
+def release(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has claimed. Any other path is left as it is."""
+    if path in _claimed:
+        _claimed.remove(path)
+        storage, location = _resolve(spark, path)
+        storage.delete(location, True)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file. An existing file is an error, never overwritten."""
+def write_bytes(spark: SparkSession, path: str, content: bytes, overwrite: bool = False) -> None:
+    """Create a small file. Unless it may be overwritten, an existing file is an error."""
     storage, location = _resolve(spark, path)
-    stream = storage.create(location, False)
+    stream = storage.create(location, overwrite)
     try:
         stream.write(content)
     finally:

@@ -1,9 +1,12 @@
 """Replace a result without ever exposing a half-written one.
 
-A result at ``path`` is a series of folders ``path/v000001``, ``path/v000002``, ... A version
-counts once its marker file exists, and readers take the newest one that counts. A rerun thus
-replaces the result in one step, a stopped run leaves the earlier result in place, and a job
-may read the very table it is replacing. Old versions are left to the storage's retention rules.
+A result at ``path`` is a series of folders ``path/v000001``, ``path/v000002``, ... A finished
+version holds a marker file, and the text file ``path/_CURRENT`` names the one that readers should
+use. A rerun thus replaces the result in one step, a stopped run leaves the earlier result in
+place, and a job may read the very table it is replacing.
+
+Of the versions that it wrote itself, a run keeps the latest ``spark.leadrank.versionsKept``, so a
+stream needs bounded room. It never removes what an earlier run left.
 
 A version may carry a *stamp* that names the inputs and settings it was made from. Restartable
 runs skip every stage whose current version has the stamp they are about to write.
@@ -12,32 +15,50 @@ runs skip every stage whose current version has the stamp they are about to writ
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
+from collections import defaultdict, deque
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from leadrank.sources import folders
 
-MARKER = "_PUBLISHED"
+MARKER, POINTER = "_PUBLISHED", "_CURRENT"
+RETENTION_SETTING, VERSIONS_KEPT = "spark.leadrank.versionsKept", 3
 _VERSION_NAME = re.compile(r"v(?P<number>\d+)(?:-(?P<stamp>\w+))?")
 
+_published_by_this_run: defaultdict[str, deque[str]] = defaultdict(deque)
+
 
-def _versions(spark: SparkSession, path: str) -> list[re.Match]:
-    """All versions of a result, finished or not, newest first."""
+def _candidates(spark: SparkSession, path: str) -> Iterator[re.Match | None]:
+    """The version pointed to; then, as the pointer may be half written, all, newest first."""
+    if folders.exists(spark, pointer := f"{path}/{POINTER}"):
+        with suppress(Py4JJavaError):
+            yield _VERSION_NAME.fullmatch(folders.read_bytes(spark, pointer).decode())
     matches = filter(None, map(_VERSION_NAME.fullmatch, folders.child_names(spark, path)))
-    return sorted(matches, key=lambda version: int(version["number"]), reverse=True)
+    yield from sorted(matches, key=lambda version: int(version["number"]), reverse=True)
+
+
+def _current(spark: SparkSession, path: str) -> re.Match | None:
+    for version in filter(None, _candidates(spark, path)):
+        if folders.exists(spark, f"{path}/{version.string}/{MARKER}"):
+            return version
+    return None
 
 
 def current_version(spark: SparkSession, path: str, stamp: str | None = None) -> str | None:
     """The folder readers should use; None if there is none, or if it lacks the given stamp."""
-    for version in _versions(spark, path):
-        folder = f"{path}/{version.string}"
-        if folders.exists(spark, f"{folder}/{MARKER}"):
-            return folder if stamp in (None, version["stamp"]) else None
-    return None
+    version = _current(spark, path)
+    return f"{path}/{version.string}" if version and stamp in (None, version["stamp"]) else None
+
+
+def current_stamp(spark: SparkSession, path: str) -> str | None:
+    version = _current(spark, path)
+    return version and version["stamp"]
 
 
 def require_version(spark: SparkSession, path: str) -> str:
@@ -50,11 +71,19 @@ def require_version(spark: SparkSession, path: str) -> str:
 @contextmanager
 def new_version(spark: SparkSession, path: str, stamp: str | None = None) -> Iterator[str]:
     """Yield an unused folder, and publish it if the block ends without an error."""
-    earlier = _versions(spark, path)
-    number = int(earlier[0]["number"]) + 1 if earlier else 1
-    folder = f"{path}/v{number:06d}" + (f"-{stamp}" if stamp else "")
+    earlier = _current(spark, path)
+    for number in itertools.count(int(earlier["number"]) + 1 if earlier else 1):
+        name = f"v{number:06d}" + (f"-{stamp}" if stamp else "")
+        if folders.claim(spark, folder := f"{path}/{name}"):
+            break
     yield folder
     folders.write_bytes(spark, f"{folder}/{MARKER}", b"")
+    folders.write_bytes(spark, f"{path}/{POINTER}", name.encode(), overwrite=True)
+    own = _published_by_this_run[path]
+    own.append(folder)
+    while len(own) > max(1, int(spark.conf.get(RETENTION_SETTING, str(VERSIONS_KEPT)))):
+        if (oldest := own.popleft()) not in own:
+            folders.release(spark, oldest)
 
 
 def publish(

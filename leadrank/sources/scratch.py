@@ -62,6 +62,7 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute the table once, and return a scan of the written copy."""
     spark = table.sparkSession
     path = new_folder(spark, "table")
+    folders.claim(spark, path)
     table.write.parquet(path)
     stored = spark.read.schema(table.schema).parquet(path)
     _table_folders[stored] = path
@@ -74,7 +75,7 @@ def discard(*tables: DataFrame) -> None:
     """Free copies that :func:`materialize` wrote. Any other table is left as it is."""
     for table in tables:
         if path := _table_folders.pop(table, None):
-            folders.remove(table.sparkSession, path)
+            folders.release(table.sparkSession, path)
 
 
 @contextmanager

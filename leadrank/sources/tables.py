@@ -1,7 +1,8 @@
 """The input tables of a data folder: ``NAME.parquet``, each a file or a folder of files.
 
 Without Parquet, a customer table may be well-formed CSV in ``NAME.csv``, and a table of export
-lines may be the exported files themselves, in a folder ``NAME``.
+lines may be the exported files themselves, in a folder ``NAME``. One CSV file is read by many tasks
+only if ``spark.leadrank.csv.oneLineRecords`` promises that no value holds a line break.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from leadrank.sources.export_lines import read_lines
 from leadrank.sources.schemas import TABLES, require_columns
 
 CUSTOMER_TABLES = ("survey", "prospects")
+ONE_LINE_RECORDS_SETTING = "spark.leadrank.csv.oneLineRecords"
 _OTHER_SUFFIXES = {"survey": ".csv", "prospects": ".csv", "survey_lines": "", "prospect_lines": ""}
 
 
@@ -31,7 +33,10 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     path = table_path(spark, data_dir, name)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    return read_csv(spark, path, TABLES[name]) if path.endswith(".csv") else read_lines(spark, path)
+    if path.endswith(".csv"):
+        one_line = spark.conf.get(ONE_LINE_RECORDS_SETTING, "false").lower() == "true"
+        return read_csv(spark, path, TABLES[name], line_breaks_in_values=not one_line)
+    return read_lines(spark, path)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

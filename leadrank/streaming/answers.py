@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from leadrank.models.catalogue import RECIPE
 from leadrank.operators.cleaning import answered, cast_whole_numbers
-from leadrank.operators.preparation import Preparation, Recipe
-from leadrank.operators.upserts import VERSION_COLUMNS, distinct_events, latest_records
+from leadrank.operators.preparation import Preparation, Recipe, value_counts
+from leadrank.operators.upserts import VERSION_COLUMNS, distinct_events, record_changes
 from leadrank.sources.publishing import (
     current_version,
     new_version,
@@ -16,7 +16,7 @@ from leadrank.sources.publishing import (
     read_published,
     require_version,
 )
-from leadrank.sources.scratch import output_folder
+from leadrank.sources.scratch import materialize, output_folder, scratch_scope
 from leadrank.sources.tables import stream_table
 from leadrank.streaming.running import Pace, cached, run_streams
 
@@ -28,18 +28,18 @@ def maintain_preparation(
 ) -> Preparation:
     """After each batch, replace ``folder/preparation`` by a fit on everyone's latest record.
 
-    A correction can take back a minimum or a whole category, so the state keeps the records'
-    few relevant columns instead of running sums.
+    A correction can take back a minimum or a whole category, so the stream keeps a count of each
+    value, not running sums. A batch costs its own events plus the distinct values.
     """
     spark, path = events.sparkSession, f"{folder}/preparation"
     relevant = ["id", *VERSION_COLUMNS, *recipe.scaled, *recipe.encoded, "response"]
-    current = latest_records(cast_whole_numbers(events).select(relevant))
+    changes = answered(record_changes(cast_whole_numbers(events).select(relevant)))
 
-    def refit(customers: DataFrame, _: int) -> None:
-        with new_version(spark, path) as version:
-            Preparation.fit(answered(customers), recipe).save(version)
+    def refit(counts: DataFrame, _: int) -> None:
+        with scratch_scope(), new_version(spark, path) as version:
+            Preparation.fit_counts(materialize(counts), recipe).save(version)
 
-    writer = current.writeStream.outputMode("complete").foreachBatch(refit)
+    writer = value_counts(changes, recipe).writeStream.outputMode("complete").foreachBatch(refit)
     run_streams(spark, {f"{folder}/checkpoint": writer}, pace)
     return Preparation.load(spark, require_version(spark, path))
 

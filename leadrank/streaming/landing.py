@@ -10,30 +10,29 @@ from leadrank.sources.schemas import SURVEY
 from leadrank.sources.scratch import output_folder
 from leadrank.streaming.running import Pace, run_streams
 
+TABLE_COLUMNS = {
+    "landing": ["file_name", *SURVEY.names],
+    "quarantine": ["file_name", "reason", "raw_line"],
+}
+
 
 def land_lines(lines: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
-    """Append a stream's valid lines to ``folder/landing`` and the others to ``folder/quarantine``.
+    """Append a stream's valid lines to a table ``landing``, and the others to ``quarantine``.
 
-    Both are file sinks, whose commit logs make each line appear once across restarts. Repeated
-    ids are left for later steps. Returns what the two tables now hold, per file.
+    The two are partitions of one file sink, so each file is read once, and one commit log makes
+    each line appear once across restarts. Repeated ids are left for later steps. Returns what
+    the two tables now hold, per file.
     """
     spark = lines.sparkSession
-    parsed = parse_lines(lines, SURVEY)
-    tables = {
-        "landing": parsed.where("reason IS NULL").select("file_name", *SURVEY.names),
-        "quarantine": parsed.where("reason IS NOT NULL").select("file_name", "reason", "raw_line"),
-    }
-    writers = {
-        f"{folder}/checkpoints/{name}": rows.writeStream.format("parquet").option(
-            "path", f"{folder}/{name}"
-        )
-        for name, rows in tables.items()
-    }
-    run_streams(spark, writers, pace)
-
-    landed, rejected = (
-        spark.read.schema(rows.schema).parquet(f"{folder}/{name}") for name, rows in tables.items()
+    sorted_lines = parse_lines(lines, SURVEY).selectExpr(
+        "* EXCEPT (raw_line)",
+        "if(reason IS NULL, NULL, raw_line) AS raw_line",
+        "if(reason IS NULL, 'landing', 'quarantine') AS outcome",
     )
+    writer = sorted_lines.writeStream.format("parquet").partitionBy("outcome")
+    run_streams(spark, {f"{folder}/checkpoint": writer.option("path", f"{folder}/lines")}, pace)
+
+    landed, rejected = (read_landed(spark, folder, table) for table in TABLE_COLUMNS)
     return (
         landed.unionByName(rejected, allowMissingColumns=True)
         .groupBy("file_name")
@@ -45,6 +44,13 @@ def land_lines(lines: DataFrame, folder: str, pace: Pace = Pace()) -> DataFrame:
     )
 
 
+def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """The committed rows of ``landing`` or ``quarantine``."""
+    schema = f"file_name string, {SURVEY.toDDL()}, reason string, raw_line string, outcome string"
+    stored = spark.read.schema(schema).parquet(f"{folder}/lines")
+    return stored.where(F.col("outcome") == table).select(TABLE_COLUMNS[table])
+
+
 def stream_load_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:

@@ -56,10 +56,14 @@ def stream_score_prospects(
 
 
 def stream_call_list(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = Pace()
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    pace: Pace = Pace(),
+    calls: int = BASE_CALLS,
 ) -> DataFrame:
-    """Keep the 20,000 best prospects of the feed up to date, by the baseline model."""
+    """Keep the feed's best prospects, 20,000 by default, up to date with the baseline model."""
     out_dir = output_folder(spark, out_dir)
     model = saved_model(spark, data_dir, out_dir, BASELINE_MODEL)
     events = stream_table(spark, data_dir, "prospect_feed", pace.files_per_batch)
-    return maintain_call_list(events, model, f"{out_dir}/live_call_list", pace)
+    return maintain_call_list(events, model, f"{out_dir}/live_call_list", pace, calls)

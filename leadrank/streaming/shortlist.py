@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,6 @@ from leadrank.operators.calling import first_calls
 from leadrank.operators.upserts import latest_records
 from leadrank.sources import folders
 from leadrank.sources.publishing import current_version, new_version, publish
-from leadrank.streaming.running import cached
 
 
 @dataclass(frozen=True)
@@ -19,39 +19,60 @@ class Shortlist:
     """Everyone at or above a *floor* in calling order: up to twice as many as are called.
 
     A batch only moves its own customers into or out of the shortlist. If so many fall out that
-    the calls can't be filled, it is drawn afresh from the history of all scores. Taking in the
-    same batch twice changes nothing.
+    the calls can't be filled, it is drawn afresh from the history of all scores. That history is
+    a list of parts, each less than half as large as the one before, so it holds a customer under
+    twice on average. Taking in the same batch twice changes nothing.
     """
 
     folder: str
     calls: int
 
-    def take_in(self, changed: DataFrame, _batch_id: int) -> None:
+    def take_in(self, batch: DataFrame, _batch_id: int) -> None:
         """Apply customers' latest scores, and replace ``call_list``."""
-        spark, history = changed.sparkSession, f"{self.folder}/history"
-        with cached(changed):
-            changed.write.mode("append").parquet(history)
-            candidates, floor = self._candidates(changed)
-            if floor and candidates.count() < self.calls:
-                candidates, floor = latest_records(spark.read.parquet(history)), None
-            with new_version(spark, f"{self.folder}/shortlist") as version:
-                best = first_calls(candidates, 2 * self.calls)
-                best.write.parquet(version)
-                best = spark.read.schema(best.schema).parquet(version)
-                last = best.where(f"ranking = {2 * self.calls}").select("score", "id").first()
-                folders.write_json(spark, f"{version}/_floor.json", last or floor)
+        spark, path = batch.sparkSession, f"{self.folder}/shortlist"
+
+        def read(*parts: str) -> DataFrame:
+            return spark.read.schema(batch.schema).parquet(*map(self._part_path, parts))
+
+        def append(rows: DataFrame) -> str:
+            folders.claim(spark, self._part_path(name := uuid.uuid4().hex))
+            rows.write.parquet(self._part_path(name))
+            history[name] = read(name).count()
+            return name
+
+        earlier, floor, history = current_version(spark, path), None, {}
+        if earlier:
+            floor, history = folders.read_json(spark, f"{earlier}/_state.json")
+        candidates = changed = read(append(batch))
+        if earlier:
+            kept = spark.read.schema(batch.schema).parquet(earlier).join(changed, "id", "left_anti")
+            candidates = kept.unionByName(_at_or_above(changed, floor))
+
+        merged = []
+        while len(sizes := list(history.values())) > 1 and sizes[-2] <= 2 * sizes[-1]:
+            merged += [history.popitem()[0], history.popitem()[0]]
+            append(latest_records(read(*merged[-2:])))
+        if floor and candidates.count() < self.calls:
+            candidates, floor = latest_records(read(*history)), None
+
+        with new_version(spark, path) as version:
+            best = first_calls(candidates, 2 * self.calls)
+            best.write.parquet(version)
+            best = spark.read.schema(best.schema).parquet(version)
+            last = best.where(f"ranking = {2 * self.calls}").select("score", "id").first()
+            folders.write_json(spark, f"{version}/_state.json", [last or floor, history])
         listed = best.where(f"ranking <= {self.calls}").select("id", "event_id", "score", "ranking")
         publish(listed, f"{self.folder}/call_list")
+        for name in merged:
+            folders.release(spark, self._part_path(name))
+
+    def _part_path(self, name: str) -> str:
+        return f"{self.folder}/history/{name}"
+
 
-    def _candidates(self, changed: DataFrame) -> tuple[DataFrame, list | None]:
-        """Everyone now at or above the floor ``[score, id]``; without a floor, simply everyone."""
-        spark = changed.sparkSession
-        version = current_version(spark, f"{self.folder}/shortlist")
-        if version is None:
-            return changed, None
-        kept = spark.read.schema(changed.schema).parquet(version).join(changed, "id", "left_anti")
-        floor = folders.read_json(spark, f"{version}/_floor.json")
-        if floor:
-            score, last_id = double_literal(floor[0]), floor[1]
-            changed = changed.where(f"score > {score} OR (score = {score} AND id <= {last_id})")
-        return kept.unionByName(changed), floor
+def _at_or_above(scored: DataFrame, floor: list | None) -> DataFrame:
+    """The rows that come no later than ``[score, id]``; without a floor, all of them."""
+    if not floor:
+        return scored
+    score, last_id = double_literal(floor[0]), floor[1]
+    return scored.where(f"score > {score} OR (score = {score} AND id <= {last_id})")

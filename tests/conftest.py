@@ -21,14 +21,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 def _written(tmp_path_factory, write) -> str:
@@ -69,8 +75,22 @@ def quick_final_model(monkeypatch) -> None:
 
 
 @pytest.fixture
-def unmerged_partitions(spark):
+def setting(spark):
+    """Change settings of the session for one test."""
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name, value in before.items():
+        spark.conf.unset(name)
+        if value is not None:
+            spark.conf.set(name, value)
+
+
+@pytest.fixture
+def unmerged_partitions(setting) -> None:
     """Keep small tables in several partitions after a shuffle, as large ones are."""
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")

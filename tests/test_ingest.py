@@ -13,7 +13,8 @@ from leadrank.sources.export_lines import parse_lines
 from leadrank.sources.publishing import publish, read_published
 from leadrank.sources.schemas import EXPORT_HEADINGS, SURVEY, TEXT_ATTRIBUTES, SchemaMismatch
 from leadrank.sources.scratch import literal_table
-from leadrank.sources.tables import read_table
+from leadrank.sources.tables import ONE_LINE_RECORDS_SETTING, read_table
+from leadrank.streaming.landing import stream_load_files
 from tests.comparing import assert_same_table, run_sql
 from tests.tables import INF, NAN, arrow_table, csv_line, customer, write_table
 
@@ -85,6 +86,23 @@ def test_any_text_survives_the_csv_exchange(spark, tmp_path):
     assert [row.asDict() for row in returned] == records
 
 
+def test_batch_and_stream_keep_a_quoted_carriage_return(spark, tmp_path):
+    (inbox := tmp_path / "survey_lines").mkdir()
+    (inbox / "a.csv").write_bytes(f"{HEADER}\r\n{csv_line(customer(1, gender='a\rb'))}\r\n".encode())
+    assert ingest.load_survey_files(spark, str(tmp_path)).first().gender == "a\rb"
+    assert stream_load_files(spark, str(inbox)).collect() == [("a.csv", 1, 0, 0)]
+
+
+def test_one_csv_file_of_one_line_records_is_read_by_many_tasks(spark, tmp_path, setting):
+    records = [customer(number) for number in range(3_000)]
+    (tmp_path / "survey.csv").write_text("\n".join([HEADER, *map(csv_line, records)]))
+    setting("spark.sql.files.maxPartitionBytes", 20_000)
+    setting(ONE_LINE_RECORDS_SETTING, True)
+    survey = read_table(spark, str(tmp_path), "survey")
+    assert survey.rdd.getNumPartitions() > 5
+    assert [row.asDict() for row in survey.orderBy("id").collect()] == records
+
+
 def test_a_customer_table_may_be_a_csv_file(spark, tmp_path):
     (tmp_path / "survey.csv").write_text(f"{HEADER}\n{csv_line(customer(1))}\n")
     assert read_table(spark, str(tmp_path), "survey").first().asDict() == customer(1)

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from leadrank.sources import scratch
-from leadrank.sources.publishing import publish, publish_once, read_published, stamp_of
+from leadrank.sources.publishing import POINTER, publish, publish_once, read_published, stamp_of
 
 
 def test_a_rerun_replaces_the_result_and_may_read_it(spark, out_dir):
@@ -27,6 +27,23 @@ def test_files_that_were_there_before_are_left_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
+def test_a_run_retires_only_its_own_older_versions(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/v000001")
+    (tmp_path / "v000001" / "_PUBLISHED").touch()
+    for size in range(2, 8):
+        publish(spark.range(size), str(tmp_path))
+    assert [int(folder.name[1:]) for folder in sorted(tmp_path.glob("v*"))] == [1, 5, 6, 7]
+    assert spark.read.parquet(str(tmp_path / (tmp_path / POINTER).read_text())).count() == 7
+
+
+@pytest.mark.parametrize("torn", ["", "v000"])
+def test_a_half_written_pointer_hides_nothing(spark, tmp_path, torn):
+    for size in (1, 2):
+        publish(spark.range(size), str(tmp_path))
+    (tmp_path / POINTER).write_text(torn)
+    assert read_published(spark, str(tmp_path)).count() == 2
+
+
 def test_reading_before_publishing_fails_clearly(spark, out_dir):
     with pytest.raises(FileNotFoundError, match="nothing has been published"):
         read_published(spark, out_dir)
