@@ -15,6 +15,7 @@ from leadrank.plans import (
     exploration,
     features,
     ingest,
+    planning,
     scoring,
     selection,
     similarity,
@@ -22,6 +23,7 @@ from leadrank.plans import (
 )
 from leadrank.session import build_session
 from leadrank.sources.publishing import publish
+from leadrank.sources.tables import ONE_LINE_RECORDS_SETTING
 from leadrank.streaming import answers, landing, prospects
 from leadrank.streaming.running import Pace
 
@@ -76,6 +78,7 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     selection.feature_importance,
     selection.compare_models_holdout,
     selection.compare_models_cv,
+    selection.compare_models_legacy,
     selection.tune_boosted_trees,
     selection.cross_validate_logistic,
     evaluation.score_coverage,
@@ -103,9 +106,13 @@ JOBS: tuple[Callable[..., DataFrame], ...] = (
     campaign.train_final_model,
     campaign.rank_prospects,
     campaign.rank_prospects_naive_bayes,
+    campaign.rank_prospects_refitted,
     campaign.campaign_report,
     campaign.call_list_from_files,
     campaign.refresh_call_list,
+    planning.plan_campaign,
+    planning.plan_every_budget,
+    planning.retrain_from_feed,
     study.run_whole_study,
     prospects.stream_score_prospects,
     prospects.stream_call_list,
@@ -121,11 +128,13 @@ def run_job(
     data_dir: str,
     out_dir: str | None = None,
     pace: Pace = Pace(),
+    **settings: object,
 ) -> DataFrame:
     """Run a job. If it writes nothing itself, its result is published under its name."""
     accepted = inspect.signature(job).parameters
     options = {"out_dir": out_dir, "pace": pace}
-    result = job(spark, data_dir, **{name: options[name] for name in options if name in accepted})
+    settings |= {name: options[name] for name in options if name in accepted}
+    result = job(spark, data_dir, **settings)
     if out_dir and "out_dir" not in accepted:
         return publish(result, f"{out_dir}/{job.__name__}")
     return result
@@ -145,14 +154,42 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument("--show", type=int, default=5, metavar="ROWS", help="rows to print")
     parser.add_argument("--every", metavar="INTERVAL", help="keep a stream running: '1 minute'")
+    parser.add_argument("--calls", type=int, nargs="+", metavar="N", help="call budgets")
+    parser.add_argument("--sale-value", type=int, nargs="+", metavar="EUR", help="a sale's worth")
+    parser.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no CSV value holds a line break, so many tasks can read one file",
+    )
     return parser
 
 
+def _budget_settings(job: Callable[..., DataFrame], options: argparse.Namespace) -> dict:
+    """The budget options that were given, each as one number or several, as the job takes it."""
+    accepted, settings = inspect.signature(job).parameters, {}
+    for name in ("calls", "sale_value"):
+        if values := getattr(options, name):
+            if name not in accepted:
+                raise ValueError(f"{job.__name__} has no setting {name}")
+            single = isinstance(accepted[name].default, int)
+            if single and len(values) > 1:
+                raise ValueError(f"{job.__name__} takes one value for {name}")
+            settings[name] = values[0] if single else values
+    return settings
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     job = next(job for job in JOBS if job.__name__ == options.job)
-    spark = build_session(options.master)
-    result = run_job(spark, job, options.data, options.out, Pace(interval=options.every))
+    try:
+        settings = _budget_settings(job, options)
+    except ValueError as error:
+        parser.error(str(error))
+    promised = {ONE_LINE_RECORDS_SETTING: "true"} if options.one_line_records else {}
+    spark = build_session(options.master, promised)
+    pace = Pace(interval=options.every)
+    result = run_job(spark, job, options.data, options.out, pace, **settings)
     if options.show:
         first = result.orderBy("ranking") if "ranking" in result.columns else result
         first.show(options.show)

@@ -36,16 +36,24 @@ class Split:
 
 
 class Dataset:
-    """The answered survey rows with their hold-out flag, and the splits made from them."""
+    """The answered survey rows with their hold-out flag, and the splits made from them.
 
-    def __init__(self, flagged: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> None:
+    ``source`` names the tables that the answers come from.
+    """
+
+    def __init__(
+        self, flagged: DataFrame, features: Sequence[str] = MODEL_FEATURES, source: str = "survey"
+    ) -> None:
         self.rows = flagged
         self.features = list(features)
+        self.source = source
 
     @classmethod
-    def of(cls, survey: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> Dataset:
+    def of(
+        cls, survey: DataFrame, features: Sequence[str] = MODEL_FEATURES, source: str = "survey"
+    ) -> Dataset:
         rows = unscaled_features(answered(survey)).select("id", "response", *features)
-        return cls(with_holdout_flag(rows), features)
+        return cls(with_holdout_flag(rows), features, source)
 
     @classmethod
     def read(
@@ -57,6 +65,10 @@ class Dataset:
     def training_rows(self) -> DataFrame:
         return self.rows.where("NOT is_holdout")
 
+    @property
+    def holdout_rows(self) -> DataFrame:
+        return self.rows.where("is_holdout")
+
     @cached_property
     def preparation(self) -> Preparation:
         """The features' scalers and encoders, fitted on the training rows."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -22,7 +23,8 @@ BASE_SHARE = Fraction(BASE_CALLS, PLANNED_PROSPECTS)
 RAISED_SHARE = Fraction(RAISED_CALLS, PLANNED_PROSPECTS)
 SCALED_BUDGETS = {f"scaled_{BASE_CALLS}": BASE_SHARE, f"scaled_{RAISED_CALLS}": RAISED_SHARE}
 
-MAX_MERGED_ROWS = 10_000_000
+# The low 33 bits of Spark's row id count the rows of a partition.
+_PLACE_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def calling_order(score: str = "score") -> tuple[str, str]:
@@ -55,12 +57,14 @@ def with_wave(
 def first_calls(scored: DataFrame, calls: int = BASE_CALLS) -> DataFrame:
     """The best ``calls`` rows with their ``ranking``, in that order.
 
-    Each task passes on its own best for merging. Where the tasks are so many that the merge
-    would be large, a distributed ranking narrows the rows down first.
+    Each task passes on only its own best. These are merged in two levels, so that no task takes
+    in the lists of more than the square root of all tasks.
     """
-    if calls * shuffle_partitions(scored.sparkSession) > MAX_MERGED_ROWS:
-        scored = with_ranking(scored).where(f"ranking <= {calls}").drop("ranking")
     keys = calling_order()
-    best = scored.orderBy(*map(F.expr, keys)).limit(calls)
+    order = list(map(F.expr, keys))
+    placed = scored.sortWithinPartitions(*order).selectExpr("*", f"{_PLACE_IN_PARTITION} AS _place")
+    mergers = math.isqrt(shuffle_partitions(scored.sparkSession))
+    finalists = placed.where(f"_place < {calls}").drop("_place").repartition(mergers, "id")
+    best = finalists.orderBy(*order).limit(calls)
     position = f"row_number() OVER (ORDER BY {', '.join(keys)})"
     return best.selectExpr("*", f"bigint({position}) AS ranking")

@@ -23,6 +23,9 @@ MEASURES = {
     "recall_at_k": ("hits", "interested", 4),
     "f1": ("2 * hits", "k + interested", 3),
 }
+# Earlier reports took precision at 2,000 calls and recall at 20,000, each one row too late.
+LEGACY_PRECISION_CALLS = 2_001
+LEGACY_RECALL_CALLS = 20_001
 
 
 def measure(name: str, rounded: bool = False) -> str:
@@ -33,12 +36,26 @@ def measure(name: str, rounded: bool = False) -> str:
     return f"try_divide(double({numerator}), double({denominator})) AS {name}"
 
 
-def with_place(scorecards: DataFrame, name: str) -> DataFrame:
-    """Order a leaderboard, one row per contender, by recall and then by ``name``."""
-    order = f"ORDER BY recall_at_k DESC NULLS LAST, {name}"
+def with_place(scorecards: DataFrame, name: str, by: Sequence[str] = ()) -> DataFrame:
+    """Order each leaderboard, one row per contender, by recall and then by ``name``."""
+    order = f"{partition_by(by)} ORDER BY recall_at_k DESC NULLS LAST, {name}"
     return scorecards.selectExpr("*", f"row_number() OVER ({order}) AS place")
 
 
+def roc_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each list's exact ROC AUC alone. Ties needn't be broken, so only distinct scores are sorted."""
+    levels = scored.groupBy(*by, "score").agg(
+        F.expr("sum(response) AS positives"), F.expr("sum(1 - response) AS negatives")
+    )
+    running = Ordering(levels, ["score"], by, {"not_above": "negatives"}).running()
+    counts = running.groupBy(*by).agg(
+        F.expr("sum(positives + negatives) AS n"),
+        F.expr("sum(positives) AS interested"),
+        F.expr(f"sum({wide('positives')} * (2 * not_above - negatives)) AS twice_won_pairs"),
+    )
+    return counts.selectExpr(*by, "n", "interested", measure("roc_auc"))
+
+
 class RankedLists:
     """Rows ``(*by, id, score, response)``, one list per group, best score first and ties by id.
 
@@ -63,6 +80,12 @@ class RankedLists:
             "try_divide(hits, total_hits) AS recall_at_k",
         )
 
+    def every_cut(self) -> DataFrame:
+        """The counts for each ``k`` from 1 to the end of each list."""
+        return self._order.running().selectExpr(
+            *self.by, "total_rows AS n", "total_hits AS interested", "position AS k", "hits"
+        )
+
     def hits_at(self, cuts: Mapping[str, str]) -> DataFrame:
         """Counts at several cuts of each list, one row per cut.
 
@@ -109,6 +132,25 @@ class RankedLists:
             *self.by, "n", "interested", "k", "hits", *(measure(name, rounded) for name in MEASURES)
         )
 
+    def legacy_scorecards(self) -> DataFrame:
+        """The measures as earlier reports took them: precision and recall at different cuts."""
+        early = self.hits_at({"0": str(LEGACY_PRECISION_CALLS)}).selectExpr(
+            *self.by, "k AS k_precision", "hits AS early_hits"
+        )
+        counts = self.counts(f"least({LEGACY_RECALL_CALLS}, total_rows)").join(early, self.by)
+        both = "early_hits * interested + hits * k_precision"
+        return counts.selectExpr(
+            *self.by,
+            "n",
+            "interested",
+            "k_precision",
+            "k AS k_recall",
+            measure("roc_auc", rounded=True),
+            f"{rounded_ratio('early_hits', 'k_precision', 4)} AS precision_at_k",
+            measure("recall_at_k", rounded=True),
+            f"{rounded_ratio('2 * early_hits * hits', both, 3)} AS f1",
+        )
+
     def parts(self, count: int) -> DataFrame:
         """Each list cut into ``count`` equal parts, empty ones included.
 

@@ -11,7 +11,7 @@ from leadrank.operators import calling, estimates
 from leadrank.operators.cleaning import cast_whole_numbers, recode
 from leadrank.operators.tallies import stack_categories
 from leadrank.sources.publishing import publish
-from leadrank.sources.scratch import output_folder
+from leadrank.sources.scratch import materialize, output_folder
 from leadrank.sources.tables import read_table
 
 PROFILE_ATTRIBUTES = (
@@ -40,9 +40,11 @@ def rank_scored_prospects(
     return publish(ranked, f"{output_folder(spark, out_dir)}/ranked_prospects")
 
 
-def top_call_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the 20,000 best prospects in calling order."""
-    best = calling.first_calls(scored_prospects(spark, data_dir).select("id", "score"))
+def top_call_list(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, calls: int = calling.BASE_CALLS
+) -> DataFrame:
+    """Write the best prospects in calling order: 20,000, or as many as there are ``calls``."""
+    best = calling.first_calls(scored_prospects(spark, data_dir).select("id", "score"), calls)
     return publish(best, f"{output_folder(spark, out_dir)}/top_call_list")
 
 
@@ -82,4 +84,4 @@ def call_list_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_call_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score thresholds that about fill each budget, for callers who work without a ranking."""
     scores = scored_prospects(spark, data_dir).select("score").where("score IS NOT NULL")
-    return estimates.sketched_cutoffs(scores, calling.SCALED_BUDGETS)
+    return estimates.sketched_cutoffs(materialize(scores), calling.SCALED_BUDGETS)

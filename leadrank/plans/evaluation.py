@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.functions.exact import rounded_ratio
 from leadrank.functions.values import is_finite
 from leadrank.operators import estimates
-from leadrank.operators.budget import budget_outcomes
+from leadrank.operators.budget import DEFAULT_CALLS, SALE_VALUE, budget_outcomes
 from leadrank.operators.calling import BASE_SHARE, with_wave
 from leadrank.operators.cleaning import answered, clean
-from leadrank.operators.metrics import MEASURES, RankedLists, gain_and_lift, measure, with_place
+from leadrank.operators.metrics import (
+    MEASURES,
+    RankedLists,
+    gain_and_lift,
+    measure,
+    roc_areas,
+    with_place,
+)
 from leadrank.operators.splits import with_folds
 from leadrank.operators.tallies import stack_categories
 from leadrank.sources.scratch import materialize
@@ -19,9 +27,6 @@ from leadrank.sources.tables import read_table
 
 REPORTED_CALLS = (2_000, 12_000, 20_000, 24_000)
 REPORTED_REACH = (50, 75, 90, 100)
-# Earlier reports took precision at 2,000 calls and recall at 20,000, each one row too late.
-LEGACY_PRECISION_CALLS = 2_001
-LEGACY_RECALL_CALLS = 20_001
 RECALL_SEGMENTS = (
     "gender",
     "vehicle_age",
@@ -34,8 +39,11 @@ RECALL_SEGMENTS = (
 def labelled_scores(spark: SparkSession, data_dir: str, *attributes: str) -> DataFrame:
     """Each model's finite scores of answered customers, once each, with cleaned attributes."""
     answers = answered(clean(read_table(spark, data_dir, "survey")))
-    scores = read_table(spark, data_dir, "survey_scores").where(is_finite("score")).distinct()
-    return scores.join(answers.select("id", "response", *attributes), "id")
+    finite = read_table(spark, data_dir, "survey_scores").where(is_finite("score"))
+    # Grouping by the id alone drops the copies and leaves the scores partitioned for the join.
+    scores = finite.groupBy("id").agg(F.expr("collect_set(struct(model, score)) AS scores"))
+    labelled = scores.join(answers.select("id", "response", *attributes), "id")
+    return labelled.selectExpr("id", "inline(scores)", "response", *attributes)
 
 
 def _model_lists(spark: SparkSession, data_dir: str) -> RankedLists:
@@ -86,8 +94,7 @@ def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's exact area under the ROC curve; tied pairs count half."""
-    cards = _model_lists(spark, data_dir).scorecards(rounded=False)
-    return cards.select("model", "n", "interested", "roc_auc")
+    return roc_areas(labelled_scores(spark, data_dir), ["model"])
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,21 +109,7 @@ def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scorecard by the cut-offs of earlier reports, for comparing with their figures."""
-    lists = _model_lists(spark, data_dir)
-    early = lists.hits_at({"0": str(LEGACY_PRECISION_CALLS)}).selectExpr(
-        "model", "k AS k_precision", "hits AS early_hits"
-    )
-    counts = lists.counts(f"least({LEGACY_RECALL_CALLS}, total_rows)").join(early, "model")
-    f1 = rounded_ratio("2 * early_hits * hits", "early_hits * interested + hits * k_precision", 3)
-    return counts.selectExpr(
-        "model",
-        "k_precision",
-        "k AS k_recall",
-        measure("roc_auc", rounded=True),
-        f"{rounded_ratio('early_hits', 'k_precision', 4)} AS precision_at_k",
-        measure("recall_at_k", rounded=True),
-        f"{f1} AS f1",
-    )
+    return _model_lists(spark, data_dir).legacy_scorecards().drop("n", "interested")
 
 
 def fold_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +151,8 @@ def gain_lift_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_gain_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's gain within 0.005, and its lift, at every percent, without a sort."""
-    return estimates.sketched_gain_curve(labelled_scores(spark, data_dir), ["model"])
+    scored = materialize(labelled_scores(spark, data_dir).drop("id"))
+    return estimates.sketched_gain_curve(scored, ["model"])
 
 
 def decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +160,15 @@ def decile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return _model_lists(spark, data_dir).deciles()
 
 
-def budget_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def budget_report(
+    spark: SparkSession,
+    data_dir: str,
+    calls: Sequence[int] = DEFAULT_CALLS,
+    sale_value: int = SALE_VALUE,
+) -> DataFrame:
     """Customers reached and revenue gained over calling at random, per model and budget."""
     n_prospects = read_table(spark, data_dir, "prospects").count()
-    return budget_outcomes(_model_lists(spark, data_dir), n_prospects)
+    return budget_outcomes(_model_lists(spark, data_dir), n_prospects, calls, sale_value)
 
 
 def calls_for_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ INSIGHT_ATTRIBUTES = ("age", "vehicle_age", "vehicle_damage", "annual_premium")
 CHARTED_REGION_SIZES = (1_000, 20_000)
 BOX_PREMIUM_LIMIT = 100_000
 
-FLAG_ATTRIBUTES = ("driving_license", "previously_insured", "vehicle_damage")
+NUMERIC_FLAGS = ("driving_license", "previously_insured")
+FLAG_ATTRIBUTES = (*NUMERIC_FLAGS, "vehicle_damage")
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ class Exploration:
         return cls(read_table(spark, data_dir, "survey"))
 
     def with_stored_counts(self) -> Exploration:
-        counts = [self._numbers(NUMERIC_ATTRIBUTES), self._texts()]
+        counts = [self._numbers(NUMERIC_ATTRIBUTES), self._texts(NUMERIC_FLAGS)]
         numbers, texts = concurrently(self.survey.sparkSession, materialize, counts)
         return replace(self, stored_numbers=numbers, stored_texts=texts)
 
@@ -70,19 +71,17 @@ class Exploration:
             return self.stored_numbers.where(F.col("attribute").isin(*attributes))
         return tally(clean(self.survey), attributes, ["response"])
 
-    def _texts(self) -> DataFrame:
-        """Counts of each combination of the raw text attributes and the response."""
+    def _texts(self, flags: Sequence[str] = ()) -> DataFrame:
+        """Counts of each combination of the raw text attributes, some flags and the response."""
         if self.stored_texts is not None:
             return self.stored_texts
-        return self.survey.groupBy(*TEXT_ATTRIBUTES, "response").agg(F.expr("count(*) AS n"))
+        combinations = self.survey.groupBy(*TEXT_ATTRIBUTES, *flags, "response")
+        return combinations.agg(F.expr("count(*) AS n"))
 
     def _categories(self, text_attributes: Sequence[str]) -> DataFrame:
         """Answered counts ``(attribute, category, response, n)`` of the flags and some texts."""
-        flags = self._numbers(FLAG_ATTRIBUTES).selectExpr(
-            "attribute", "string(value) AS category", "response", "n"
-        )
-        texts = stack_categories(recode(self._texts()), text_attributes, ["response", "n"])
-        return answered(flags.unionByName(texts))
+        counts = recode(answered(self._texts(NUMERIC_FLAGS)))
+        return stack_categories(counts, [*FLAG_ATTRIBUTES, *text_attributes], ["response", "n"])
 
     def numeric_profile(self) -> DataFrame:
         return profiles.numeric_profile(self._numbers(NUMERIC_ATTRIBUTES), NUMERIC_ATTRIBUTES)

@@ -105,12 +105,17 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refitted_preparation(clean_prospects: DataFrame) -> Preparation:
+    """Scalers and channel shares fitted on the prospects themselves."""
+    return Preparation.fit(clean_prospects, RECIPE.only(UNSUPERVISED_FEATURES))
+
+
 def _saved_and_refitted(
     spark: SparkSession, data_dir: str, prospects: DataFrame
 ) -> list[Preparation]:
     fits = [
         lambda: Dataset.read(spark, data_dir).preparation,
-        lambda: Preparation.fit(prospects, RECIPE.only(UNSUPERVISED_FEATURES)),
+        lambda: refitted_preparation(prospects),
     ]
     return concurrently(spark, lambda fit: fit(), fits)
 

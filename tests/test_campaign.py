@@ -1,30 +1,21 @@
 import pytest
+from pyspark.sql import functions as F
 
 from leadrank.models.catalogue import BASELINE_MODEL, FINAL_MODEL
+from leadrank.models.naive_bayes import NaiveBayesModel
 from leadrank.models.scoring_model import ScoringModel
-from leadrank.plans import campaign, campaign_sql, ingest, ingest_sql
+from leadrank.plans import campaign, campaign_sql, ingest, ingest_sql, planning
 from leadrank.sources.publishing import current_version, read_published
 from leadrank.sources.tables import read_table
 from tests.comparing import assert_same_table, run_sql
 from tests.measuring import assert_ranked_by_score, hits_among_first, scorecard
-from tests.tables import write_table
+from tests.tables import customer, write_table
 
 
 def refuse(*_):
     raise RuntimeError("stopped")
 
 
-def test_every_prospect_is_ranked_in_line_with_the_baseline(spark, sample_dir, out_dir):
-    ranked = campaign.rank_prospects(spark, sample_dir, out_dir).toArrow()
-    baseline = run_sql(campaign_sql.BASELINE_CALL_LIST, sample_dir)
-    assert_same_table(ranked.drop(["score", "ranking"]), baseline.drop(["score", "ranking"]))
-    assert_ranked_by_score(ranked.to_pandas())
-    own, other = (table.to_pandas().set_index("id").score.rank() for table in (ranked, baseline))
-    assert own.corr(other) > 0.6
-    written = read_published(spark, f"{out_dir}/lists/{FINAL_MODEL}/call_list")
-    assert_same_table(written.toArrow(), ranked.drop("score"))
-
-
 @pytest.mark.usefixtures("quick_final_model")
 def test_the_trained_model_serves_later_jobs(spark, odd_dir, out_dir, monkeypatch):
     checks = campaign.train_final_model(spark, odd_dir, out_dir).orderBy("fold").collect()
@@ -50,7 +41,7 @@ def test_a_stopped_run_from_files_goes_on_where_it_left_off(spark, odd_dir, out_
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
         patch.setattr(campaign, "with_ranking", refuse)
         campaign.call_list_from_files(spark, odd_dir, out_dir)
-    assert current_version(spark, f"{out_dir}/lists/{FINAL_MODEL}/call_list") is None
+    assert current_version(spark, f"{out_dir}/lists/from_files/call_list") is None
 
     monkeypatch.setattr(ingest.Export, "parse", refuse)
     monkeypatch.setattr(ScoringModel, "fit", refuse)
@@ -69,3 +60,63 @@ def test_refreshing_with_pieces_of_the_feed_equals_one_refresh(spark, odd_dir, t
     assert_same_table(refreshed.toArrow(), expected)
     written = read_published(spark, f"{out_dir}/lists/{BASELINE_MODEL}/call_list")
     assert_same_table(written.select("id", "ranking").toArrow(), expected.select(["id", "ranking"]))
+
+
+@pytest.mark.usefixtures("quick_final_model")
+def test_jobs_in_one_folder_keep_their_own_models_and_lists(spark, odd_dir, out_dir):
+    campaign.train_final_model(spark, odd_dir, out_dir)
+    results = {}
+    for job in (campaign.call_list_from_files, campaign.rank_prospects, campaign.campaign_report):
+        results[job] = job(spark, odd_dir, out_dir).toArrow()
+        assert_same_table(results[job], job(spark, odd_dir).toArrow(), job.__name__)
+    written = read_published(spark, f"{out_dir}/lists/from_files/call_list").toArrow()
+    assert_same_table(written, results[campaign.call_list_from_files].drop("score"))
+
+    stranger = ScoringModel.load(spark, campaign.model_path(out_dir, "from_files"))
+    stranger.publish(spark, campaign.model_path(out_dir))
+    with pytest.raises(ValueError, match="learned from survey_lines"):
+        campaign.rank_prospects(spark, odd_dir, out_dir)
+
+
+def test_each_prospect_is_scored_once(spark, odd_dir, monkeypatch):
+    scorings = spark.sparkContext.accumulator(0)
+    counting = F.arrow_udf(lambda ages: scorings.add(len(ages)) or ages, "double")
+    monkeypatch.setattr(
+        NaiveBayesModel, "score", lambda _, rows: rows.withColumn("score", counting("age"))
+    )
+    assert len(campaign.rank_prospects_naive_bayes(spark, odd_dir).collect()) == scorings.value
+
+
+@pytest.mark.usefixtures("quick_final_model")
+def test_a_plan_for_given_budgets(spark, odd_dir, out_dir):
+    ranked = campaign.rank_prospects(spark, odd_dir, out_dir).orderBy("ranking").collect()
+    plan = planning.plan_campaign(spark, odd_dir, out_dir, [9_000, 1, 50, 50, 8_000], [10])
+    one, fifty, *all_called = plan.orderBy("calls").collect()
+    assert (one.k, one.recall_pct, one.cutoff_score) == (0, 0, ranked[0].score)
+    assert fifty.cutoff_score == ranked[49].score
+    assert fifty.revenue_gain == 10 * (fifty.found_model - fifty.found_random) > 0
+    assert [(row.cutoff_score, row.recall_pct) for row in all_called] == [(ranked[-1].score, 100)] * 2
+    called = read_published(spark, f"{out_dir}/plan/called_prospects").orderBy("ranking").collect()
+    assert [row.calls for row in called] == [1] + [50] * 49 + [8_000] * (len(ranked) - 50)
+    assert [row.id for row in called] == [row.id for row in ranked]
+
+
+@pytest.mark.usefixtures("quick_final_model")
+def test_without_buyers_there_is_no_plan_and_no_change_of_model(spark, degenerate_dir, out_dir):
+    assert planning.plan_every_budget(spark, degenerate_dir, out_dir).isEmpty()
+    board = planning.retrain_from_feed(spark, degenerate_dir, out_dir).collect()
+    assert {row.model: row.chosen for row in board} == {"current": True, "retrained": False}
+    assert planning.chosen_model(spark, out_dir).source == "survey"
+
+
+@pytest.mark.usefixtures("quick_final_model")
+def test_refitting_that_changes_no_feature_changes_no_place(spark, tmp_path, out_dir):
+    rows = [customer(n, vehicle_damage=["No", "Yes"][n % 2], response=n % 2) for n in range(60)]
+    write_table(tmp_path, "survey", rows)
+    write_table(tmp_path, "prospects", rows[:6])
+    ranked = campaign.rank_prospects_refitted(spark, str(tmp_path), out_dir).orderBy("id").collect()
+    assert [row.ranking for row in ranked] == [4, 1, 5, 2, 6, 3]
+    assert all(row.ranking == row.usual_ranking for row in ranked)
+    write_table(tmp_path, "prospects", [])
+    assert campaign.rank_prospects_refitted(spark, str(tmp_path), out_dir).isEmpty()
+    assert planning.plan_campaign(spark, str(tmp_path), out_dir).isEmpty()

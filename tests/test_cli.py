@@ -20,3 +20,18 @@ def test_a_list_is_previewed_from_its_top(spark, sample_dir, out_dir, capsys):
     cli.main(["top_call_list", "--data", sample_dir, "--out", out_dir, "--show", "1"])
     best = read_published(spark, f"{out_dir}/top_call_list").first()
     assert best.ranking == 1 and str(best.id) in capsys.readouterr().out
+
+
+def test_budgets_and_the_sale_value_are_options(spark, sample_dir, out_dir):
+    options = ["--calls", "300", "30000", "--sale-value", "7", "--show", "0"]
+    cli.main(["budget_report", "--data", sample_dir, "--out", out_dir, *options])
+    rows = read_published(spark, f"{out_dir}/budget_report").where("budget LIKE 'calls%'").collect()
+    assert {row.calls for row in rows} == {300, 30_000}
+    assert all(row.revenue_gain == 7 * (row.found_model - row.found_random) for row in rows)
+
+
+@pytest.mark.parametrize("job", ["roc_auc", "top_call_list"])
+def test_an_option_that_a_job_cannot_take_is_refused(job, capsys):
+    with pytest.raises(SystemExit):
+        cli.main([job, "--data", "anywhere", "--calls", "1", "2"])
+    assert job in capsys.readouterr().err

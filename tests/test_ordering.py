@@ -66,9 +66,8 @@ def test_a_group_of_equal_scores_is_spread_over_all_slices(spark, unmerged_parti
     assert max(row["count"] for row in sizes.collect()) < 80_000 / 6
 
 
-def test_the_first_calls_are_the_same_by_either_route(spark, monkeypatch):
+def test_the_first_calls_are_the_head_of_the_full_ranking(spark):
     rows = literal_table(spark, ROWS, "team string, id bigint, score double, weight bigint")
-    merged = calling.first_calls(rows, 1_000).collect()
-    monkeypatch.setattr(calling, "MAX_MERGED_ROWS", 0)
-    assert calling.first_calls(rows, 1_000).collect() == merged
-    assert [row.ranking for row in merged] == list(range(1, 1_001))
+    ranked = calling.with_ranking(rows).orderBy("ranking").collect()
+    for calls in (30, 1_000):
+        assert calling.first_calls(rows.repartition(7), calls).collect() == ranked[:calls]

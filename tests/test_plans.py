@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from leadrank.operators.calling import with_ranking
+from leadrank.operators.calling import first_calls, with_ranking
 from leadrank.plans import call_lists, evaluation, exploration, features, scoring, similarity
 
 
@@ -47,3 +47,19 @@ def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir, plan_of):
     plan = plan_of(exploration.channel_interest(spark, sample_dir))
     assert "ReadSchema: struct<policy_sales_channel:double,response:bigint>" in plan
     assert "In(response, [0,1])" in plan
+
+
+def test_the_first_calls_need_no_global_sort_on_a_large_cluster(spark, sample_dir, plan_of, setting):
+    setting("spark.sql.shuffle.partitions", 2_000)
+    best = first_calls(call_lists.scored_prospects(spark, sample_dir))
+    assert "rangepartitioning" not in plan_of(best) and "TakeOrdered" in plan_of(best)
+    assert all("prospect" in file for file in best.inputFiles())
+
+
+def test_scores_are_shuffled_once_on_their_way_to_the_answers(spark, sample_dir, plan_of, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert plan_of(evaluation.labelled_scores(spark, sample_dir)).count("hashpartitioning") == 2
+
+
+def test_the_crosstabs_scan_the_survey_once(spark, sample_dir, plan_of):
+    assert plan_of(exploration.interest_crosstabs(spark, sample_dir)).count("ReadSchema") == 1

@@ -1,6 +1,7 @@
 import pandas as pd
 import pytest
 
+from leadrank.models import boosting, forest, tree_passes
 from leadrank.models.boosting import Boosting
 from leadrank.models.catalogue import LEARNERS, SEARCH_SPACE, Trial, draw_trials
 from leadrank.models.datasets import FOLD_NUMBERS
@@ -69,8 +70,8 @@ def test_trials_are_repeatable_draws_from_the_search_space():
     assert [trial.trial for trial in trials] == list(range(1, 11))
     for name, values in SEARCH_SPACE.items():
         assert {getattr(trial, name) for trial in draw_trials(200)} == set(values)
-    depths = [Trial(1, 30, limit, 50, 0.1).learner().depth for limit in (-1, 0, 1, 20)]
-    assert depths == [5, 5, 1, 5]
+    depths = [Trial(1, 30, limit, 50, 0.1).learner().max_depth for limit in (-1, 0, 1, 20)]
+    assert depths == [None, None, 1, 20]
 
 
 def test_a_finished_search_is_not_fitted_again(spark, odd_dir, out_dir, monkeypatch):
@@ -82,6 +83,39 @@ def test_a_finished_search_is_not_fitted_again(spark, odd_dir, out_dir, monkeypa
     assert selection.tune_boosted_trees(spark, odd_dir, out_dir).orderBy("place").collect() == board
 
 
+@pytest.mark.parametrize(
+    "module, learners, passes",
+    [
+        (boosting, {"short": Boosting(2, max_depth=1), "long": Boosting(8, max_depth=1)}, 8),
+        (forest, {"small": Forest(2, max_depth=1), "other": Forest(3, max_depth=1)}, 10),
+    ],
+    ids=["boosting", "forests"],
+)
+def test_a_run_stopped_while_fitting_repeats_no_finished_work(
+    odd_dataset, tmp_path, monkeypatch, module, learners, passes
+):
+    def run(folder: str, allowed_passes: int) -> list:
+        turns = iter([tree_passes.grow_one_level] * allowed_passes)
+        monkeypatch.setattr(module, "grow_one_level", lambda *given: next(turns, refuse)(*given))
+        contest = Contest(odd_dataset, str(tmp_path / folder), "stamp")
+        return sorted(contest.cross_validated(learners).collect())
+
+    monkeypatch.setattr(boosting, "SECONDS_PER_DRAFT", 0)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run("stopped", 5)
+    assert run("stopped", passes - 5) == run("fresh", passes)
+
+
+def test_fits_that_end_before_another_fails_are_kept(odd_dataset, out_dir, monkeypatch):
+    contest, fit = Contest(odd_dataset, out_dir, "stamp"), NaiveBayes.fit
+    turns = iter([refuse, *[fit] * 5])
+    monkeypatch.setattr(NaiveBayes, "fit", lambda *given: next(turns, refuse)(*given))
+    with pytest.raises(RuntimeError, match="stopped"):
+        contest.scores({"only": NaiveBayes()}, FOLD_NUMBERS)
+    scores = contest.scores({"only": NaiveBayes()}, FOLD_NUMBERS)
+    assert scores.count() == odd_dataset.training_rows.count()
+
+
 def test_the_study_ranks_prospects_with_its_winner(spark, odd_dir, out_dir, monkeypatch):
     design = StudyDesign(
         {"naive_bayes": NaiveBayes()}, SHORT_TRIALS, Forest(20, max_depth=4), important_features=3
@@ -93,7 +127,7 @@ def test_the_study_ranks_prospects_with_its_winner(spark, odd_dir, out_dir, monk
     recall |= {f"trial_{row.trial}": row.recall_at_k for row in trials}
     assert len(result) == 4 and recall[result[0].model] == max(recall.values())
     assert {"vehicle_damage", "age", "driving_license"} < set(result[0].features.split(", "))
-    ranked = read_published(spark, f"{out_dir}/lists/winner/scored_prospects").toPandas()
+    ranked = read_published(spark, f"{out_dir}/lists/winner/scores").toPandas()
     assert len(ranked) == read_table(spark, odd_dir, "prospects").count()
     assert_ranked_by_score(ranked)
 
