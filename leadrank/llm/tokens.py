@@ -8,6 +8,7 @@ from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -18,7 +19,8 @@ from leadrank.sources import folders
 
 TOKEN = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
-REMEMBERED_WORDS = 400_000
+# A worker remembers this many words of up to so many tokens, in some 60 MB.
+MEMORY_SLOTS, SLOT_TOKENS = 1 << 21, 10
 # Parts words that are encoded in one call. It is a code point that Unicode never assigns.
 _SEPARATOR = "\uffff"
 
@@ -39,8 +41,9 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast[bytes]:
 class LibraryEncoder:
     """Encodes whole texts, without added special tokens, truncation or padding.
 
-    If the tokenizer drops white space, a text's ids are those of its words. Each distinct word
-    then goes to the library only once, which is several times faster.
+    If the tokenizer drops white space, a text's ids are those of its words. Only words that
+    aren't remembered then go to the library, which is several times faster. A word's hash gives it
+    one slot of the memory, where it replaces the word before it.
     """
 
     def __init__(self, source: bytes) -> None:
@@ -49,7 +52,8 @@ class LibraryEncoder:
             tokenizer.no_truncation()
             tokenizer.no_padding()
         self._separating.add_special_tokens([_SEPARATOR])
-        self._known: dict[bytes, bytes] = {}
+        ids = ("ids", np.min_scalar_type(max(self._whole.get_vocab().values())), (SLOT_TOKENS,))
+        self._memory = np.zeros(MEMORY_SLOTS, [("word", np.uint64), ("n", np.uint8), ids])
         probe = " It's  12\tsmall\nwords,\r\nin\x0ball .\x0c"
         added = [token.content for token in self._whole.get_added_tokens_decoder().values()]
         same = self._each([probe]) == [b"".join(self._each(probe.split()))]
@@ -58,29 +62,38 @@ class LibraryEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         if not self.by_words:
             return pa.array(self._each(texts.fill_null("").to_pylist()), pa.binary())
-        if len(self._known) > REMEMBERED_WORDS:
-            # Frequent words tend to come early, so the latest half is forgotten.
-            for _ in range(len(self._known) - REMEMBERED_WORDS // 2):
-                self._known.popitem()
         words, counts = split_words(texts)
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        new = [word for word in distinct if word not in self._known]
-        self._known.update(zip(new, self._together([word.decode() for word in new])))
-        ids = pa.array(list(map(self._known.get, distinct)), pa.binary())
-        return arrays.concatenated(ids.take(words.indices), counts)
+        return arrays.concatenated(self._of_words(words.dictionary).take(words.indices), counts)
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        digests = b"".join(map(xxhash.xxh3_128_digest, words.to_numpy(zero_copy_only=False)))
+        slots, marks = np.frombuffer(digests, np.uint64).reshape(-1, 2).T
+        slots = (slots % len(self._memory)).astype(np.int64)
+        held = self._memory.take(slots)
+        known, new = np.flatnonzero(held["word"] == marks), np.flatnonzero(held["word"] != marks)
+        held, places = held.take(known), np.arange(SLOT_TOKENS)
+        recalled = held["ids"][places < held["n"][:, None]]
+
+        ids, sizes = self._together(words.take(new).cast(pa.string()).to_numpy(False).tolist())
+        entries = np.zeros(len(new), held.dtype)
+        entries["word"], entries["n"] = np.where(sizes <= SLOT_TOKENS, marks[new], 0), sizes
+        entries["ids"][places < sizes[:, None]] = ids[arrays.ranges(0, sizes) < SLOT_TOKENS]
+        self._memory.put(slots[new], entries)
+        both = arrays.to_binaries(np.append(recalled, ids), np.append(held["n"], sizes))
+        return both.take(np.argsort(np.append(known, new), kind="stable"))
 
     def _each(self, texts: list[str]) -> list[bytes]:
         encoded = self._whole.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(one.ids, TOKEN).tobytes() for one in encoded]
 
-    def _together(self, words: list[str]) -> list[bytes]:
+    def _together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lines = [_SEPARATOR.join(some) + _SEPARATOR for some in batched(words, 64)]
         encoded = self._separating.encode_batch_fast(lines, add_special_tokens=False)
         ids = np.fromiter(chain.from_iterable(line.ids for line in encoded), TOKEN)
         ends = np.flatnonzero(ids == self._separating.token_to_id(_SEPARATOR))
         if len(ends) != len(words):
-            return self._each(words)
-        return arrays.to_binaries(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1).to_pylist()
+            return arrays.from_binaries(pa.array(self._each(words), pa.binary()), TOKEN)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
 @lru_cache(maxsize=1)
