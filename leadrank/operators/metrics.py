@@ -43,7 +43,7 @@ def with_place(scorecards: DataFrame, name: str, by: Sequence[str] = ()) -> Data
 
 
 def roc_areas(scored: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Each list's exact ROC AUC alone. Ties needn't be broken, so only distinct scores are sorted."""
+    """Each list's exact ROC AUC alone. Ties stay ties, so only distinct scores are sorted."""
     levels = scored.groupBy(*by, "score").agg(
         F.expr("sum(response) AS positives"), F.expr("sum(1 - response) AS negatives")
     )

@@ -96,8 +96,8 @@ def retrain_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None =
     sizes = [(name, dataset.training_rows.count()) for name, dataset in zip(paths, (old, new))]
     cards = RankedLists(scores, ["model"]).scorecards(rounded=True).drop("hits")
     board = literal_table(spark, sizes, "model string, n_train bigint").join(cards, "model", "left")
-    recall = {name: f"max(if(model = '{name}', recall_at_k, NULL)) OVER ()" for name in paths}
-    winner = f"if({recall['retrained']} >= coalesce({recall['current']}, 0), 'retrained', 'current')"
+    before, after = (f"max(if(model = '{name}', recall_at_k, NULL)) OVER ()" for name in paths)
+    winner = f"if({after} >= coalesce({before}, 0), 'retrained', 'current')"
     board = board.fillna(0, ["n", "interested", "k"]).selectExpr("*", f"model = {winner} AS chosen")
     comparison = publish(board, f"{out_dir}/retraining/comparison")
 

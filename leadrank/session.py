@@ -1,8 +1,9 @@
-"""Session set-up, and the two things jobs need from a session beyond DataFrames."""
+"""Session set-up, and what jobs need from a session beyond DataFrames."""
 
 from __future__ import annotations
 
 import io
+import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -39,6 +40,9 @@ def build_session(
     builder = SparkSession.builder.appName("leadrank")
     if master:
         builder = builder.master(master)
+    if master and master.partition("[")[0] == "local" and os.name == "posix":
+        # This halves the fixed cost of a pass. On a cluster the socket paths may get too long.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 

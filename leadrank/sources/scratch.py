@@ -32,7 +32,8 @@ SMALL_TABLE_BYTES = 32 << 20
 _application_folders: dict[tuple[str, str | None], str] = {}
 _creating = threading.Lock()
 _table_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
-_tables_of_scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_tables", default=None)
+# The tables of each open scope, innermost first.
+_scopes: ContextVar[tuple[list[DataFrame], ...]] = ContextVar("scratch_scopes", default=())
 
 
 def _application_folder(spark: SparkSession) -> str:
@@ -66,8 +67,8 @@ def materialize(table: DataFrame) -> DataFrame:
     table.write.parquet(path)
     stored = spark.read.schema(table.schema).parquet(path)
     _table_folders[stored] = path
-    if (scope := _tables_of_scope.get()) is not None:
-        scope.append(stored)
+    if scopes := _scopes.get():
+        scopes[0].append(stored)
     return stored
 
 
@@ -82,14 +83,23 @@ def discard(*tables: DataFrame) -> None:
 def scratch_scope() -> Iterator[None]:
     """At the end of the block, free every table that this thread materialized inside it."""
     tables: list[DataFrame] = []
-    outer = _tables_of_scope.set(tables)
+    outer = _scopes.set((tables, *_scopes.get()))
     try:
         yield
     finally:
-        _tables_of_scope.reset(outer)
+        _scopes.reset(outer)
         discard(*tables)
 
 
+def keep(table: DataFrame) -> DataFrame:
+    """Let a table of the innermost :func:`scratch_scope` outlive it."""
+    inner, *outer = _scopes.get()
+    inner.remove(table)
+    if outer:
+        outer[0].append(table)
+    return table
+
+
 def materialize_measured(table: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, also taking SQL aggregates of the rows as they are written."""
     written = Observation()

@@ -74,6 +74,23 @@ def quick_final_model(monkeypatch) -> None:
     monkeypatch.setitem(LEARNERS, FINAL_MODEL, Boosting(iterations=4, max_depth=3))
 
 
+@pytest.fixture
+def results_of(monkeypatch):
+    """Keep a list of all that a module's function returns during one test."""
+
+    def record(module, name: str) -> list:
+        results, function = [], getattr(module, name)
+
+        def recording(*arguments):
+            results.append(function(*arguments))
+            return results[-1]
+
+        monkeypatch.setattr(module, name, recording)
+        return results
+
+    return record
+
+
 @pytest.fixture
 def setting(spark):
     """Change settings of the session for one test."""

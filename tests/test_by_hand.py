@@ -58,7 +58,11 @@ WORKED = [
         [("vehicle_damage", "0", 3, 0, 0), ("vehicle_damage", "1", 1, 4, 0.8)],
     ),
     (evaluation.legacy_scorecard, "model = 'a'", [("a", 8, 8, 0.7188, 0.5, 1, 0.667)]),
-    (evaluation.fold_scorecard, "model = 'perfect' AND metric = 'f1'", [("perfect", "f1", 4, 1, 0)]),
+    (
+        evaluation.fold_scorecard,
+        "model = 'perfect' AND metric = 'f1'",
+        [("perfect", "f1", 4, 1, 0)],
+    ),
     (
         evaluation.region_scorecards,
         "model = 'a'",
@@ -129,7 +133,8 @@ def test_a_rows_features_come_from_the_other_folds(spark, small_dir):
     assert len(rows) == 6
     for row in rows:
         _, age, region, *_ = SURVEY[row.id]
-        _, ages, regions, _, answers = zip(*(SURVEY[one.id] for one in rows if one.fold != row.fold))
+        others = [SURVEY[one.id] for one in rows if one.fold != row.fold]
+        _, ages, regions, _, answers = zip(*others)
         nearby = [answer for answer, other in zip(answers, regions) if other == region]
         assert row.age == pytest.approx((age - min(ages)) / (max(ages) - min(ages)))
         assert row.region_code == (pytest.approx(sum(nearby) / len(nearby)) if nearby else None)

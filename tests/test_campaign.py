@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from leadrank.models.catalogue import BASELINE_MODEL, FINAL_MODEL
+from leadrank.models.catalogue import BASELINE_MODEL
 from leadrank.models.naive_bayes import NaiveBayesModel
 from leadrank.models.scoring_model import ScoringModel
 from leadrank.plans import campaign, campaign_sql, ingest, ingest_sql, planning
@@ -91,11 +91,11 @@ def test_each_prospect_is_scored_once(spark, odd_dir, monkeypatch):
 def test_a_plan_for_given_budgets(spark, odd_dir, out_dir):
     ranked = campaign.rank_prospects(spark, odd_dir, out_dir).orderBy("ranking").collect()
     plan = planning.plan_campaign(spark, odd_dir, out_dir, [9_000, 1, 50, 50, 8_000], [10])
-    one, fifty, *all_called = plan.orderBy("calls").collect()
+    one, fifty, *beyond = plan.orderBy("calls").collect()
     assert (one.k, one.recall_pct, one.cutoff_score) == (0, 0, ranked[0].score)
     assert fifty.cutoff_score == ranked[49].score
     assert fifty.revenue_gain == 10 * (fifty.found_model - fifty.found_random) > 0
-    assert [(row.cutoff_score, row.recall_pct) for row in all_called] == [(ranked[-1].score, 100)] * 2
+    assert [(row.cutoff_score, row.recall_pct) for row in beyond] == [(ranked[-1].score, 100)] * 2
     called = read_published(spark, f"{out_dir}/plan/called_prospects").orderBy("ranking").collect()
     assert [row.calls for row in called] == [1] + [50] * 49 + [8_000] * (len(ranked) - 50)
     assert [row.id for row in called] == [row.id for row in ranked]

@@ -88,7 +88,8 @@ def test_any_text_survives_the_csv_exchange(spark, tmp_path):
 
 def test_batch_and_stream_keep_a_quoted_carriage_return(spark, tmp_path):
     (inbox := tmp_path / "survey_lines").mkdir()
-    (inbox / "a.csv").write_bytes(f"{HEADER}\r\n{csv_line(customer(1, gender='a\rb'))}\r\n".encode())
+    line = csv_line(customer(1, gender="a\rb"))
+    (inbox / "a.csv").write_bytes(f"{HEADER}\r\n{line}\r\n".encode())
     assert ingest.load_survey_files(spark, str(tmp_path)).first().gender == "a\rb"
     assert stream_load_files(spark, str(inbox)).collect() == [("a.csv", 1, 0, 0)]
 

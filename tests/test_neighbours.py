@@ -66,9 +66,8 @@ def test_join_stays_exact_when_cells_and_their_visitors_must_be_split(spark, mon
     assert [[near.id for near in row] for row in found] == expected.tolist()
 
 
-def test_wide_clustered_vectors_skip_most_blocks(spark, monkeypatch):
-    stored, store = [], neighbours.materialize
-    monkeypatch.setattr(neighbours, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+def test_wide_clustered_vectors_skip_most_blocks(spark, monkeypatch, results_of):
+    stored = results_of(neighbours, "materialize")
     monkeypatch.setattr(neighbours, "BLOCK_VALUES", 64 * 256)
     random = np.random.default_rng(3)
     points = random.normal(size=(24, 64)).repeat(170, axis=0) + random.normal(0, 0.25, (4_080, 64))

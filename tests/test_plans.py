@@ -49,7 +49,7 @@ def test_a_report_reads_only_its_columns_and_rows(spark, sample_dir, plan_of):
     assert "In(response, [0,1])" in plan
 
 
-def test_the_first_calls_need_no_global_sort_on_a_large_cluster(spark, sample_dir, plan_of, setting):
+def test_the_first_calls_of_many_tasks_need_no_global_sort(spark, sample_dir, plan_of, setting):
     setting("spark.sql.shuffle.partitions", 2_000)
     best = first_calls(call_lists.scored_prospects(spark, sample_dir))
     assert "rangepartitioning" not in plan_of(best) and "TakeOrdered" in plan_of(best)

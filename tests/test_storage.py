@@ -73,9 +73,10 @@ def test_a_scope_frees_its_own_tables_and_nothing_else(spark, out_dir):
     earlier, published = scratch.materialize(spark.range(3)), publish(spark.range(4), out_dir)
     with scratch.scratch_scope():
         files = scratch.materialize(spark.range(5)).inputFiles()
+        kept = scratch.keep(scratch.materialize(spark.range(6)))
         scratch.discard(published)
     assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
-    assert (earlier.count(), published.count()) == (3, 4)
+    assert (earlier.count(), published.count(), kept.count()) == (3, 4, 6)
 
 
 def test_a_cluster_must_name_its_shared_folder():
