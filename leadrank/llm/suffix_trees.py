@@ -26,9 +26,11 @@ from leadrank.llm.texts import map_slices, phrase_fingerprints
 from leadrank.session import shuffle_partitions
 
 MAX_SYMBOLS = 5
-GROUP_SUFFIXES = 500_000
+GROUP_SUFFIXES = 100_000
 # The bound on the lengthened prefixes that every task is told of, at 8 bytes each.
 MAX_CROWDED_PREFIXES = 4_000_000
+_PARCELS = "to long, records binary"
+_PLACE = np.dtype([("sequence", np.int64), ("start", np.int32)])
 
 
 def repeated_spans(
@@ -41,7 +43,8 @@ def repeated_spans(
     is a maximal repeat, or the union of several that touch.
     """
     tree = _Tree(window)
-    n_groups = max(shuffle_partitions(sequences.sparkSession), math.ceil(n_words / group_suffixes))
+    n_parts = max(1, math.ceil(n_words / group_suffixes))
+    n_groups = max(n_parts, 4 * shuffle_partitions(sequences.sparkSession))
     limit = max(1, n_words // (4 * n_groups), n_words * MAX_SYMBOLS // MAX_CROWDED_PREFIXES)
     crowded = tree.crowded_prefixes(sequences, limit)
 
@@ -49,15 +52,22 @@ def repeated_spans(
         return tree.deal(batch, crowded, n_groups)
 
     def deep_leaves(group: pa.Table) -> pa.Table:
-        return tree.deep_leaves(group)
+        return tree.deep_leaves(group, n_parts)
 
-    groups = map_slices(sequences, "words", deal, "group long, leaves binary").groupBy("group")
-    found = groups.applyInArrow(deep_leaves, "sequence long, starts array<int>")
-    starts = F.sort_array(F.flatten(F.collect_list("starts"))).alias("starts")
-    opening = f"filter(starts, (s, i) -> i = 0 OR s - starts[i - 1] > {window})"
-    closing = f"filter(starts, (s, i) -> i = size(starts) - 1 OR starts[i + 1] - s > {window})"
-    spans = f"zip_with({opening}, {closing}, (a, b) -> struct(a AS start, b + {window} AS end))"
-    return found.groupBy("sequence").agg(starts).selectExpr("sequence", f"{spans} AS spans")
+    def chain(part: pa.Table) -> pa.Table:
+        return tree.chain(part)
+
+    groups = map_slices(sequences, "words", deal, _PARCELS).groupBy("to")
+    parts = groups.applyInArrow(deep_leaves, _PARCELS).groupBy("to")
+    return parts.applyInArrow(chain, "sequence long, spans array<struct<start: int, end: int>>")
+
+
+def _parcels(records: np.ndarray, keys: np.ndarray, n_destinations: int) -> Mapping:
+    """One row for all the records whose keys lead to the same destination."""
+    destinations = (keys % n_destinations).astype(np.int64)
+    order = np.argsort(destinations, kind="stable")
+    firsts, sizes = arrays.runs(destinations[order])
+    return {"to": destinations[order[firsts]], "records": arrays.to_binaries(records[order], sizes)}
 
 
 def _prefixes(symbols: np.ndarray) -> np.ndarray:
@@ -87,7 +97,7 @@ class _Tree:
     @property
     def leaf(self) -> np.dtype:
         spelling = ("symbols", np.uint64, (len(self.phrase_starts),))
-        return np.dtype([spelling, ("sequence", np.int64), ("start", np.int32), ("twin", bool)])
+        return np.dtype([spelling, *_PLACE.descr, ("twin", bool)])
 
     def leaves(self, batch: pa.RecordBatch) -> np.ndarray:
         """Every suffix of full depth. A ``twin`` is known to have an equal one elsewhere."""
@@ -137,15 +147,11 @@ class _Tree:
         leaves["twin"][deep] = True
         scattered = arrays.mix(leaves["sequence"][deep].astype(np.uint64))
         keys[deep] = scattered + leaves["start"][deep].astype(np.uint64)
+        return _parcels(leaves, keys, n_groups)
 
-        groups = (keys % n_groups).astype(np.int64)
-        order = np.argsort(groups, kind="stable")
-        firsts, sizes = arrays.runs(groups[order])
-        return {"group": groups[order[firsts]], "leaves": arrays.to_binaries(leaves[order], sizes)}
-
-    def deep_leaves(self, group: pa.Table) -> pa.Table:
+    def deep_leaves(self, group: pa.Table, n_parts: int) -> pa.Table:
         """Build a group's subtrees, and list the leaves below internal nodes of full depth."""
-        leaves, _ = arrays.from_binaries(group["leaves"].combine_chunks(), self.leaf)
+        leaves, _ = arrays.from_binaries(group["records"].combine_chunks(), self.leaf)
         order = np.lexsort(leaves["symbols"].T[::-1])
         symbols = leaves["symbols"][order]
         node_depths = np.logical_and.accumulate(symbols[1:] == symbols[:-1], axis=1).sum(axis=1)
@@ -153,6 +159,16 @@ class _Tree:
         repeated = leaves["twin"].copy()
         repeated[order[deep_nodes]] = repeated[order[deep_nodes + 1]] = True
 
-        sequence, start = leaves["sequence"][repeated], leaves["start"][repeated]
-        firsts, sizes = arrays.runs(sequence)
-        return pa.table({"sequence": sequence[firsts], "starts": arrays.to_lists(start, sizes)})
+        places = leaves[repeated][list(_PLACE.names)].astype(_PLACE)
+        return pa.table(_parcels(places, arrays.mix(places["sequence"].astype(np.uint64)), n_parts))
+
+    def chain(self, part: pa.Table) -> pa.Table:
+        """Join each sequence's deep leaves into spans, as far as their windows touch."""
+        places, _ = arrays.from_binaries(part["records"].combine_chunks(), _PLACE)
+        places = places[np.lexsort((places["start"], places["sequence"]))]
+        sequence, start = places["sequence"], places["start"]
+        firsts, sizes = arrays.runs(sequence, np.cumsum(np.diff(start, prepend=0) > self.window))
+        ends = start[firsts + sizes - 1] + self.window
+        spans = pa.StructArray.from_arrays([start[firsts], ends], ["start", "end"])
+        owners, counts = np.unique(sequence[firsts], return_counts=True)
+        return pa.table({"sequence": owners, "spans": arrays.to_lists(spans, counts)})

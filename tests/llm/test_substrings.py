@@ -71,4 +71,4 @@ def test_longer_prefixes_spread_suffixes_that_begin_alike(spark):
     crowded = tree.crowded_prefixes(spark.createDataFrame(table), limit=100)
     dealt = tree.deal(table.to_batches()[0], crowded, n_groups=10)
     assert len(crowded) == 2 + 5
-    assert arrays.from_binaries(dealt["leaves"], tree.leaf)[1].max() < 500
+    assert arrays.from_binaries(dealt["records"], tree.leaf)[1].max() < 500
