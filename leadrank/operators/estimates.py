@@ -130,6 +130,17 @@ def sketched_gain_curve(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def sure_floor(count: int) -> str:
+    """A SQL aggregate: a high score that at least ``count`` rows are sure to reach, or all rows.
+
+    The sketch's error is allowed for, so it decides only how many further rows reach the score.
+    """
+    shares = [0.5**step for step in range(1, ACCURACY.bit_length())]
+    scores = _quantile_sketch("score", f"array({', '.join(f'{1 - share}D' for share in shares)})")
+    safe = " + ".join(f"int(count(*) * {share - 1 / ACCURACY}D > {count + 1})" for share in shares)
+    return f"coalesce(get({scores}, {safe} - 1), double('-inf'))"
+
+
 def sketched_cutoffs(scores: DataFrame, budgets: Mapping[str, Fraction]) -> DataFrame:
     """Per budget, a score that about its share of the rows reach, with exact counts beside it."""
     shares = ", ".join(f"{float(1 - share)}D" for share in budgets.values())

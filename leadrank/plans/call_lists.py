@@ -11,7 +11,7 @@ from leadrank.operators import calling, estimates
 from leadrank.operators.cleaning import cast_whole_numbers, recode
 from leadrank.operators.tallies import stack_categories
 from leadrank.sources.publishing import publish
-from leadrank.sources.scratch import materialize, output_folder
+from leadrank.sources.scratch import materialize, output_folder, scratch_scope
 from leadrank.sources.tables import read_table
 
 PROFILE_ATTRIBUTES = (
@@ -32,6 +32,7 @@ def scored_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     return cast_whole_numbers(read_table(spark, data_dir, "prospects")).join(scores, "id", "left")
 
 
+@scratch_scope()
 def rank_scored_prospects(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -48,6 +49,7 @@ def top_call_list(
     return publish(best, f"{output_folder(spark, out_dir)}/top_call_list")
 
 
+@scratch_scope()
 def call_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write who is called under the base budget (wave 1), and who only under the doubled one."""
     scored = scored_prospects(spark, data_dir).select("id", "score")
@@ -56,6 +58,7 @@ def call_waves(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return publish(waves.where("wave IS NOT NULL"), path, partition_by=["wave"])
 
 
+@scratch_scope()
 def region_call_lists(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one ranked list per region, with the budget shared out by region size."""
     scored = scored_prospects(spark, data_dir).select("id", "region_code", "score")

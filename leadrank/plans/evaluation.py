@@ -22,7 +22,7 @@ from leadrank.operators.metrics import (
 )
 from leadrank.operators.splits import with_folds
 from leadrank.operators.tallies import stack_categories
-from leadrank.sources.scratch import materialize
+from leadrank.sources.scratch import join_side, materialize
 from leadrank.sources.tables import read_table
 
 REPORTED_CALLS = (2_000, 12_000, 20_000, 24_000)
@@ -80,8 +80,13 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def precision_recall_at_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's precision and recall for fixed numbers of calls."""
-    cuts = _model_lists(spark, data_dir).hits_at({f"{k}L": str(k) for k in REPORTED_CALLS})
+    """Each model's precision and recall for fixed numbers of calls; only list tops are sorted."""
+    scored = materialize(labelled_scores(spark, data_dir))
+    floor = F.expr(f"{estimates.sure_floor(max(REPORTED_CALLS))} AS floor")
+    lists = join_side(scored.groupBy("model").agg(floor, F.expr("sum(response) AS interested")))
+    tops = scored.join(lists, "model").where("score >= floor").select(scored.columns)
+    cuts = RankedLists(tops, ["model"]).hits_at({f"{k}L": str(k) for k in REPORTED_CALLS})
+    cuts = cuts.drop("interested").join(lists, "model")
     return cuts.selectExpr(
         "model",
         "label AS k",

@@ -16,7 +16,7 @@ from leadrank.operators.splits import with_folds, with_holdout_flag
 from leadrank.operators.tallies import stack, tally
 from leadrank.session import concurrently
 from leadrank.sources.publishing import current_version, new_version, publish
-from leadrank.sources.scratch import output_folder
+from leadrank.sources.scratch import output_folder, scratch_scope
 from leadrank.sources.tables import read_table, spread
 
 # Features whose parameters need no answers, and so could be refitted on the prospects.
@@ -52,6 +52,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoders.transform(survey).select("id", *RECIPE.encoded, *VEHICLE_AGE_FEATURES)
 
 
+@scratch_scope()
 def _publish_preparation(spark: SparkSession, data_dir: str, out_dir: str) -> str:
     with new_version(spark, f"{out_dir}/preparation") as folder:
         Dataset.read(spark, data_dir, ALL_FEATURES).preparation.save(folder)

@@ -16,7 +16,7 @@ from leadrank.operators.metrics import RankedLists
 from leadrank.plans.campaign import final_model, model_path, ranking_by
 from leadrank.session import concurrently
 from leadrank.sources.publishing import publish, read_published, require_version
-from leadrank.sources.scratch import literal_table, output_folder
+from leadrank.sources.scratch import literal_table, output_folder, scratch_scope
 from leadrank.sources.tables import read_table
 
 
@@ -47,6 +47,7 @@ def plan_every_budget(
     return _plan(spark, data_dir, out_dir, budgets, sale_value)
 
 
+@scratch_scope()
 def _plan(
     spark: SparkSession,
     data_dir: str,
@@ -68,6 +69,7 @@ def _plan(
     return publish(plan, f"{folder}/budgets")
 
 
+@scratch_scope()
 def retrain_from_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Retrain the final model with the feed's answers, and choose between the old and the new.
 

@@ -7,7 +7,8 @@ import os
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextvars import copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
 
@@ -50,14 +51,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _submit_all[T, R](
+    spark: SparkSession, pool: ThreadPoolExecutor, action: Callable[[T], R], items: Iterable[T]
+) -> list[Future[R]]:
+    """Each call inherits the caller's scratch scope, job group and other local properties."""
+    inheriting = inheritable_thread_target(spark)
+    return [pool.submit(copy_context().run, inheriting(action), item) for item in items]
+
+
 def concurrently[T, R](
     spark: SparkSession, action: Callable[[T], R], items: Iterable[T]
 ) -> list[R]:
     """Run independent Spark actions side by side, so that small stages share the cluster."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        # Each call gets its own copy of the caller's job group and other local properties.
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in running]
+        return [future.result() for future in _submit_all(spark, pool, action, items)]
 
 
 def as_finished[T, R](
@@ -68,7 +75,7 @@ def as_finished[T, R](
     An error is raised only after all the results that could be had.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = _submit_all(spark, pool, action, items)
         for future in as_completed(running):
             if not future.exception():
                 yield running.index(future), future.result()

@@ -81,7 +81,7 @@ def discard(*tables: DataFrame) -> None:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """At the end of the block, free every table that this thread materialized inside it."""
+    """At the end of the block or decorated function, free every table materialized inside it."""
     tables: list[DataFrame] = []
     outer = _scopes.set((tables, *_scopes.get()))
     try:

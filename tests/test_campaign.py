@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -6,6 +8,7 @@ from leadrank.models.naive_bayes import NaiveBayesModel
 from leadrank.models.scoring_model import ScoringModel
 from leadrank.plans import campaign, campaign_sql, ingest, ingest_sql, planning
 from leadrank.sources.publishing import current_version, read_published
+from leadrank.sources.scratch import new_folder
 from leadrank.sources.tables import read_table
 from tests.comparing import assert_same_table, run_sql
 from tests.measuring import assert_ranked_by_score, hits_among_first, scorecard
@@ -78,6 +81,13 @@ def test_jobs_in_one_folder_keep_their_own_models_and_lists(spark, odd_dir, out_
         campaign.rank_prospects(spark, odd_dir, out_dir)
 
 
+def test_a_job_that_publishes_its_result_leaves_no_scratch_table(spark, odd_dir, out_dir):
+    scratch = Path(new_folder(spark, "unused").removeprefix("file:")).parent
+    before = set(scratch.glob("table-*"))
+    assert campaign.rank_prospects_naive_bayes(spark, odd_dir, out_dir).count() > 0
+    assert set(scratch.glob("table-*")) == before
+
+
 def test_each_prospect_is_scored_once(spark, odd_dir, monkeypatch):
     scorings = spark.sparkContext.accumulator(0)
     counting = F.arrow_udf(lambda ages: scorings.add(len(ages)) or ages, "double")

@@ -116,3 +116,10 @@ def test_profile_job_keeps_its_bounds(spark, request, tables):
 
 def test_no_finite_score_gives_no_cutoff(spark, degenerate_dir):
     assert call_lists.approx_call_cutoffs(spark, degenerate_dir).isEmpty()
+
+
+def test_a_sure_floor_keeps_the_top_of_a_list_and_little_more(spark):
+    scored = spark.range(300_000).selectExpr("double(xxhash64(id)) AS score")
+    counts = (1, 1_000, 100_000, 400_000)
+    for count, floor in zip(counts, scored.selectExpr(*map(estimates.sure_floor, counts)).first()):
+        assert min(count, 300_000) <= scored.where(scored.score >= floor).count() <= 2 * count + 250

@@ -95,7 +95,8 @@ def test_a_tree_without_a_depth_limit_spends_its_leaves(spark):
     chain = TrainingSet(rows, rows.columns[2:])
     learners = [Boosting(iterations=1, max_leaves=8, max_depth=depth) for depth in (None, 4)]
     models = dict(Boosting.fit_many([(learner, chain) for learner in learners]))
-    assert [(models[n].trees[0].n_leaves, models[n].trees[0].depth) for n in (0, 1)] == [(8, 7), (5, 4)]
+    trees = [models[number].trees[0] for number in (0, 1)]
+    assert [(tree.n_leaves, tree.depth) for tree in trees] == [(8, 7), (5, 4)]
 
 
 @pytest.mark.parametrize("learner", [Boosting(1, max_depth=2), Forest(1, max_depth=2)])
