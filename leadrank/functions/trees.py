@@ -8,7 +8,7 @@ a leaf and half the Gini decrease; with residuals and curvatures it is a Newton
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 
@@ -84,7 +84,11 @@ class GrowthRule:
 
 @dataclass(frozen=True)
 class Sapling:
-    """A growing tree. ``low`` and ``high`` bound the bins inside each of its ``open`` leaves."""
+    """A growing tree. ``low`` and ``high`` bound the bins inside each of its ``open`` leaves.
+
+    Of two open ``siblings``, given by their places in ``open``, only the first and lighter one is
+    measured. The other's histogram is what remains of the one in ``parents``.
+    """
 
     rule: GrowthRule
     seed: tuple[int, ...]
@@ -92,6 +96,8 @@ class Sapling:
     open: np.ndarray
     low: np.ndarray
     high: np.ndarray
+    siblings: np.ndarray = field(default_factory=lambda: np.zeros((2, 0), int))
+    parents: np.ndarray | None = None
 
     @classmethod
     def plant(cls, rule: GrowthRule, top_bins: list[int], seed: tuple[int, ...] = ()) -> Sapling:
@@ -105,11 +111,19 @@ class Sapling:
         full = self.tree.depth == self.rule.max_depth or self.tree.n_leaves == self.rule.max_leaves
         return full or not len(self.open)
 
+    @property
+    def measured(self) -> np.ndarray:
+        return np.delete(np.arange(len(self.open)), self.siblings[1])
+
+    def for_measuring(self) -> Sapling:
+        """A light copy for the tasks that sum histograms."""
+        return replace(self, parents=None)
+
     @property
     def histogram_shape(self) -> tuple[int, int, int, int]:
-        """Signal and weight, by open leaf, tried feature and bin (or side of a random cut)."""
+        """Signal and weight, by measured leaf, tried feature and bin (or side of a random cut)."""
         tried = self.rule.features_per_split or self.low.shape[1]
-        return 2, len(self.open), tried, 2 if self.rule.random_cuts else self.rule.n_bins
+        return 2, len(self.measured), tried, 2 if self.rule.random_cuts else self.rule.n_bins
 
     def _trials(self) -> tuple[np.ndarray | None, np.ndarray | None]:
         """Each open leaf's random features and cuts, where the rule has any; alike in all tasks."""
@@ -127,10 +141,13 @@ class Sapling:
     def histogram(self, bins: np.ndarray, signal: np.ndarray, weight: np.ndarray) -> np.ndarray:
         """These rows' part of the sums that decide the next level."""
         _, n_open, n_tried, width = self.histogram_shape
-        # Rows in closed leaves land in one extra slot, which is dropped.
+        # Rows in other leaves land in one extra slot, which is dropped.
         slot_of_node = np.full(len(self.tree.left), n_open)
-        slot_of_node[self.open] = np.arange(n_open)
+        slot_of_node[self.open[self.measured]] = np.arange(n_open)
         slot = slot_of_node.take(self.tree.leaves(bins))
+        if self.siblings.size:
+            needed = np.flatnonzero(slot < n_open)
+            slot, signal, weight, bins = (x.take(needed, -1) for x in (slot, signal, weight, bins))
         features, cuts = self._trials()
         row, first_bin = np.arange(bins.shape[1]), slot * width
         # As complex numbers, signal and weight are added up in one go.
@@ -146,6 +163,7 @@ class Sapling:
 
     def grow(self, histogram: np.ndarray) -> Sapling:
         """Split every open leaf that gains by it, given the histogram of all rows."""
+        histogram = self._completed(histogram)
         whole = histogram[:, :, 0].sum(axis=-1)
         gain, feature, cut, below = self._best_splits(histogram, whole)
         split = self._chosen(gain)
@@ -169,7 +187,21 @@ class Sapling:
         going_on[: len(kept)] &= bool(another_chance)
         if self.rule.close_pure_leaves:
             going_on &= (signal > 0) & (signal < weight)
-        return Sapling(self.rule, self.seed, tree, leaves[going_on], low[going_on], high[going_on])
+        grown = Sapling(self.rule, self.seed, tree, leaves[going_on], low[going_on], high[going_on])
+        if self.rule.features_per_split:
+            return grown
+        both = going_on[left] & going_on[left + 1]
+        first, heavier = np.cumsum(going_on)[left] - 1, weight[left] > weight[left + 1]
+        siblings = np.stack([first + heavier, first + ~heavier])[:, both]
+        return replace(grown, siblings=siblings, parents=histogram[:, split[both]])
+
+    def _completed(self, measured: np.ndarray) -> np.ndarray:
+        if not self.siblings.size:
+            return measured
+        histogram = np.empty((2, len(self.open), *measured.shape[2:]))
+        histogram[:, self.measured] = measured
+        histogram[:, self.siblings[1]] = self.parents - histogram[:, self.siblings[0]]
+        return histogram
 
     def _chosen(self, gain: np.ndarray) -> np.ndarray:
         """The open leaves to split: all that gain, or the best that the leaf limit has room for."""

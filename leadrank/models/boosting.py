@@ -130,7 +130,8 @@ class _Margins:
         outdated = self.shards
         if refresh and any(self.trees):
             self._refresh(self._updates(growing))
-        histograms = partial(_histograms, growing, self._updates(growing))
+        measuring = {model: sapling.for_measuring() for model, sapling in growing.items()}
+        histograms = partial(_histograms, measuring, self._updates(growing))
         grown = grow_one_level(self.shards, self._grids, growing, histograms)
         if outdated is not self.shards:
             outdated.unpersist()
