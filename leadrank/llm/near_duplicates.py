@@ -61,13 +61,13 @@ def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) ->
 def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
     """One row of each class, with all its columns: that with the smallest id, once."""
     leaders = _with_leaders(docs, settings).where("key = leader").select("key").distinct()
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    rows = docs.select(document_key(docs), F.struct("*").alias("doc"))
     return rows.dropDuplicates(["key"]).join(leaders, "key").select("doc.*")
 
 
 def _with_leaders(docs: DataFrame, settings: Settings) -> DataFrame:
     """Each row's ``key`` and set ``size``, and the smallest key in its class, ``leader``."""
-    keyed = docs.select(document_key().alias("key"), "text")
+    keyed = docs.select(document_key(docs), "text")
     summaries = stage(_summaries(keyed, settings))
     merged = summaries.where("size > 0").groupBy("digest").agg(
         F.min("key").alias("key"), *(F.first(c).alias(c) for c in ("size", "buckets", "sketch"))

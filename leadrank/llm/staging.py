@@ -36,8 +36,12 @@ def stage_counted(table: DataFrame, measure: str = "count(*)") -> tuple[DataFram
     return stored, measured["n"] or 0
 
 
-def document_key() -> Column:
-    """Tells documents apart, also where ids are null or repeat. It sorts by id, nulls last."""
-    return F.struct(
-        F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("version")
-    )
+def document_key(docs: DataFrame) -> Column:
+    """A ``key`` that tells documents apart, also where ids are null or repeat.
+
+    It sorts by id, nulls last. Its fields are declared nullable, as they are once written, because
+    a join would otherwise cast the key and shuffle rows that are already in place.
+    """
+    parts = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return parts.cast(f"struct<nameless: boolean, doc_id: {id_type}, version: bigint>").alias("key")

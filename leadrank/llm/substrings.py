@@ -37,7 +37,7 @@ def find_repeats(
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    keyed = docs.select(document_key().alias("key"), "text")
+    keyed = docs.select(document_key(docs), "text")
     stretches = _stretches(keyed, window)
     distinct = stretches.groupBy("digest").agg(
         F.count("*").alias("copies"), F.first("words").alias("words")
@@ -53,7 +53,7 @@ def find_repeats(
     spans = stage(placed.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
     discard(stretches, sequences, by_digest)
 
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    rows = docs.select(document_key(docs), F.struct("*").alias("doc"))
     return rows.join(spans, "key", "left").selectExpr("doc", "coalesce(spans, array()) AS spans")
 
 
