@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.llm import jobs, language, near_duplicates, quality, substrings
+from leadrank.llm import jobs, language, near_duplicates, packing, quality, substrings
 from leadrank.llm.staging import stage
 from leadrank.sources.scratch import discard
 from leadrank.sources.tables import spread
@@ -50,8 +50,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a sequence. A null text is an empty one."""
-    return jobs.packing_plan(docs)
+    """Every piece of every document with its token ``ids`` and its place in a sequence.
+
+    A null text is an empty one. ``packing.assemble_sequences`` turns the pieces into whole rows.
+    """
+    return packing.pack(jobs.token_pieces(docs))
 
 
 STAGES = [

@@ -105,18 +105,18 @@ def tokenize_and_restore(
     )
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes, with a checksum in place of its token ids."""
+def token_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents as pieces of the word tokenizer's ids, each with a checksum of them."""
     path = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
     pieces = packing.cut_into_pieces(docs, path, END_OF_DOCUMENT)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Pack all documents into few sequences of at most 4,096 tokens."""
-    return packing_plan(_texts(spark, data_dir), tokenizer_dir)
+    return packing.pack(token_pieces(_texts(spark, data_dir), tokenizer_dir).drop("ids"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str, n_shards: int = 8) -> DataFrame:

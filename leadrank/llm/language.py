@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadrank.llm.arrays import GOLDEN, offsets_of, owners_of, runs
+from leadrank.llm.arrays import GOLDEN, offsets_of
 from leadrank.llm.sampling import collect_examples, draw_per_label
 from leadrank.llm.texts import sliced_udf, slices
 from leadrank.session import ship_package
@@ -24,6 +24,7 @@ UNDETERMINED = "und"
 LONGEST_GRAM = 3
 FEATURE_BITS = 18
 _SLICE_BYTES = 64 << 10
+_GRAMS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -109,17 +110,29 @@ def _decoded(texts: pa.Array) -> list[str]:
 def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Row, feature and count of the n-grams of the lower-cased texts, ordered by row."""
     padded = [f" {text.lower()} " for text in _decoded(texts)]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     key_type = np.min_scalar_type(len(texts) << FEATURE_BITS)
-    rows = owners_of([len(text) for text in padded]).astype(key_type) << FEATURE_BITS
+    rows = (np.arange(len(texts), dtype=key_type) << FEATURE_BITS).repeat(list(map(len, padded)))
+    reach = _GRAMS_AT_ONCE + LONGEST_GRAM - 1
+    parts = [slice(start, start + reach) for start in range(0, len(points), _GRAMS_AT_ONCE)]
+    counted = [_count_keys(points[part], rows[part]) for part in parts]
+    keys, counts = map(np.concatenate, zip(*counted))
+    if len(parts) > 1:
+        keys, places = np.unique(keys, return_inverse=True)
+        counts = np.bincount(places, counts)
+    return *np.divmod(keys.astype(np.int64), 1 << FEATURE_BITS), counts
+
+
+def _count_keys(points: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Count the n-grams that start in one part, by a key that joins their row and feature."""
     grams, keys = np.zeros(len(points) + 1, np.uint64), []
     for last in range(LONGEST_GRAM):
         grams = (grams[:-1] + points[last:]) * GOLDEN
-        features = (grams >> (64 - FEATURE_BITS)).astype(key_type)
-        keys.append((rows[last:] | features)[rows[: len(grams)] == rows[last:]])
-    ordered = np.sort(np.concatenate(keys))
-    starts, counts = runs(ordered)
-    return *np.divmod(ordered[starts].astype(np.int64), 1 << FEATURE_BITS), counts
+        features = (grams >> (64 - FEATURE_BITS)).astype(rows.dtype)
+        counting = rows[: len(grams)] == rows[last:]
+        counting[_GRAMS_AT_ONCE:] = False
+        keys.append((rows[last:] | features)[counting])
+    return np.unique(np.concatenate(keys), return_counts=True)
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -84,13 +84,14 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from a bounded sample of the documents whose ``quality`` in ``labels`` is 0 or 1.
 
-    Other labels, and labels without a document, are ignored. Without examples of both classes
-    every text gets the smoothed share of good labels: 0.5 if there are no labels at all.
+    Other labels, and labels without a document, give no example; a repeated id gives one. Without
+    examples of both classes every text gets the smoothed share of good labels, or 0.5 without any.
     """
     known = labels.where("quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
     drawn, counts = draw_per_label(known.dropna(), training.sample_rows)
     texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
-    texts, marks = collect_examples(texts.join(F.broadcast(drawn), "doc_id"), training.sample_bytes)
+    once = texts.join(F.broadcast(drawn), "doc_id").groupBy(drawn.columns)
+    texts, marks = collect_examples(once.agg(F.min("text").alias("text")), training.sample_bytes)
     model = _train(texts, np.array(marks), training)
     # Training sees both classes equally often; this restores their real odds.
     model.head[-1] += np.log((counts.get(1, 0) + 1) / (counts.get(0, 0) + 1))

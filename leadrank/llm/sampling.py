@@ -32,9 +32,9 @@ def draw_per_label(labelled: DataFrame, size: int) -> tuple[DataFrame, dict]:
 def collect_examples(drawn: DataFrame, max_bytes: int) -> tuple[pa.Array, list]:
     """Whole texts and labels of drawn rows, in turn, while they fit into ``max_bytes``.
 
-    A text that would take over a quarter of that is passed over, so it can't crowd out the rest.
+    A text that would take over a 64th of that is passed over, so that it can't dominate the fit.
     """
-    fitting = drawn.where(F.octet_length("text") <= max_bytes // 4)
+    fitting = drawn.where(F.octet_length("text") <= max_bytes // 64)
     used = "sum(octet_length(text)) OVER (ORDER BY turn, text, label ROWS UNBOUNDED PRECEDING)"
     sample = fitting.selectExpr("text", "label", f"{used} AS used").where(f"used <= {max_bytes}")
     examples = sample.toArrow().sort_by("used")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -11,17 +13,22 @@ from pyspark.sql import functions as F
 from leadrank.sources.scratch import materialize, materialize_measured
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What each running step found that setting to be. The first found the user's own choice.
+_found: defaultdict[SparkSession, list[str]] = defaultdict(list)
+_changing = threading.Lock()
 
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Nothing reads a written step's shuffles again, so Spark may drop them as the write ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _changing:
+        _found[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _changing:
+            spark.conf.set(_SHUFFLE_CLEANUP, _found[spark].pop())
 
 
 def stage(table: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from leadrank.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, runs, to_binaries
 from leadrank.session import ship_package
 
-# A task works on about this much at a time. A longer text is a slice of its own, and stays whole.
+# A task works on about this much at a time. A text is never cut, so a long one lengthens its slice.
 SLICE_BYTES = 2 << 20
 
 

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -62,6 +63,16 @@ def test_languages_of_odd_texts(spark):
     assert kept.columns == docs.columns and kept.count() == 4
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 1_000])
+def test_every_gram_counts_once_however_a_text_is_divided(monkeypatch, at_once):
+    monkeypatch.setattr(language, "_GRAMS_AT_ONCE", at_once)
+    some = ["Banana Bandana", "", "ééé"]
+    rows, _, counts = language._gram_counts(pa.array(some))
+    for row, text in enumerate(f" {text.lower()} " for text in some):
+        grams = Counter(text[at : at + n] for n in (1, 2, 3) for at in range(len(text) - n + 1))
+        assert sorted(counts[rows == row]) == sorted(grams.values())
+
+
 def test_the_temperature_undoes_overconfidence():
     rng = np.random.default_rng(0)
     logits = rng.normal(0, 2, (20_000, 3))
@@ -72,7 +83,7 @@ def test_the_temperature_undoes_overconfidence():
 def test_without_examples_nothing_is_rejected(spark):
     nothing, docs = plain.documents(spark, [], lang=[]), plain.documents(spark, plain.ODD_TEXTS)
     languages = language.fit_language_model(nothing)
-    assert {tuple(row[0]) for row in docs.select(languages.identify(spark)).collect()} == {("und", 0)}
+    assert {row[0] for row in docs.select(languages.identify(spark)).collect()} == {("und", 0)}
     network = quality.fit_quality_model(nothing, spark.createDataFrame([], LABELS))
     assert {row[0] for row in docs.select(network.score(spark)).collect()} == {0.5}
     for table in (docs, nothing):
@@ -99,8 +110,8 @@ def test_the_network_reads_to_the_end_of_a_long_text(spark):
 
 def test_gradients_equal_finite_differences():
     rng = np.random.default_rng(0)
-    shapes = [(256, quality.CHANNELS - 1), (quality.FILTERS, quality.FILTER_WIDTH, quality.CHANNELS)]
-    shapes += [quality.FILTERS, 2 * quality.FILTERS + 1]
+    n, channels = quality.FILTERS, quality.CHANNELS
+    shapes = [(256, channels - 1), (n, quality.FILTER_WIDTH, channels), n, 2 * n + 1]
     model = quality.QualityModel(*(rng.normal(0, 0.2, shape) for shape in shapes))
     some, labels = pa.array(["", _babble("abcé", 1, 700), "la la la la la"]), np.array([1, 0, 1])
 
@@ -121,5 +132,5 @@ def test_a_sample_keeps_both_bounds_and_rare_labels(spark):
     )
     drawn, counts = draw_per_label(rows, 100)
     assert counts == {"rare": 100, "usual": 19_900} and drawn.count() <= 100
-    some, labels = collect_examples(drawn, max_bytes=600)
-    assert len(some) == 60 and 15 < labels.count("rare") < 45
+    some, labels = collect_examples(drawn, max_bytes=640)
+    assert len(some) == 64 and 15 < labels.count("rare") < 45

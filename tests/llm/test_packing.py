@@ -38,7 +38,8 @@ def test_sequences_hold_every_token_of_odd_documents(spark):
     some = [*plain.ODD_TEXTS, "one", "a " * 31, "a " * 32, " ".join(plain.prose(5_000, 1))]
     ids = [*range(len(some) - 1), None]
     path = tokens.tokenizer_file(jobs.WORD_TOKENIZER)
-    packed = packing.pack(packing.cut_into_pieces(plain.documents(spark, some, ids), path, 1, 32), 32)
+    pieces = packing.cut_into_pieces(plain.documents(spark, some, ids), path, 1, capacity=32)
+    packed = packing.pack(pieces, capacity=32)
     sequences = {row.sequence_id: row for row in packing.assemble_sequences(packed).collect()}
     restored = {name: [] for name in ids}
     for row in sorted(packed.collect(), key=lambda row: row.piece):
@@ -50,8 +51,9 @@ def test_sequences_hold_every_token_of_odd_documents(spark):
 
 
 def test_repeated_rows_and_empty_tables(spark):
-    assert jobs.packing_plan(plain.documents(spark, ["a", "a"], [1, 1])).count() == 2
-    assert jobs.packing_plan(plain.documents(spark, [])).count() == 0
+    for copies in (2, 0):
+        docs = plain.documents(spark, ["a"] * copies, [1] * copies)
+        assert packing.pack(jobs.token_pieces(docs)).count() == copies
 
 
 def test_the_plan_of_the_sample_table(spark, sample_dir):

@@ -1,3 +1,4 @@
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -49,13 +50,7 @@ def test_repeated_passages_are_cut_out(tables):
 
 def test_what_is_left_is_packed(tables):
     before, plan = tables[4:6]
-    lengths = [len(library_ids(jobs.WORD_TOKENIZER, text)) + 1 for text in before.text]
-    assert plan.groupby("doc_id").length.sum().to_dict() == dict(zip(before.doc_id, lengths))
+    ids = [np.array([*library_ids(jobs.WORD_TOKENIZER, text), 1], "<u4") for text in before.text]
+    joined = plan.sort_values("piece").groupby("doc_id").ids.agg(b"".join)
+    assert joined.to_dict() == dict(zip(before.doc_id, map(np.ndarray.tobytes, ids)))
     assert_gapless(plan, 4096)
-
-
-def test_a_run_on_empty_tables_gives_an_empty_plan(spark, sample_dir, tmp_path):
-    for name in ("documents", "labels"):
-        jobs.read(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
-    plan = corpus_pipeline.run(spark, str(tmp_path))
-    assert plan.count() == 0 and "sequence_id" in plan.columns

@@ -78,7 +78,8 @@ def test_remembering_words_changes_no_id(name, some):
 def test_columns_make_a_round_trip(spark):
     some = [*plain.ODD_TEXTS, "one", "long text " * 300_000, "x" * 100_000]
     tokenizer = bpe.ByteLevelBpe(spark, tokens.tokenizer_file(jobs.BYTE_TOKENIZER))
-    docs = plain.documents(spark, some).withColumn("back", tokenizer.decode(tokenizer.encode("text")))
+    back = tokenizer.decode(tokenizer.encode("text"))
+    docs = plain.documents(spark, some).withColumn("back", back)
     assert [row.back for row in sorted(docs.collect())] == [text or "" for text in some]
     assert plain.documents(spark, []).select(tokenizer.encode("text")).collect() == []
 
