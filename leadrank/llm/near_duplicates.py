@@ -5,7 +5,9 @@ share a *bucket*. A bucket's pairs are never listed. Tasks compare its parity sk
 bounded size, which rules out unlike pairs with proof, and propose few links, in two passes:
 
 1. Each node proposes only its likeliest partner. The work is linear, and joins nearly all copies.
-2. Buckets that still hold several classes are searched in full, but only between classes.
+2. Buckets that still hold several classes are searched in full, but only between classes. A
+   common passage can crowd a bucket with unlike texts. Those nodes move to buckets of their rarest
+   shingles instead, where similar sets are sure to meet again and the others part.
 
 A proposed link counts once the two full sets confirm it. No bucket is capped or skipped.
 """
@@ -26,7 +28,7 @@ from leadrank.llm import arrays, shingles
 from leadrank.llm.components import connected_components
 from leadrank.llm.staging import document_key, stage, stage_counted
 from leadrank.llm.texts import map_slices
-from leadrank.sources.scratch import discard
+from leadrank.sources.scratch import keep, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,7 @@ def drop_near_duplicates(docs: DataFrame, settings: Settings = Settings()) -> Da
     return rows.dropDuplicates(["key"]).join(leaders, "key").select("doc.*")
 
 
+@scratch_scope()
 def _with_leaders(docs: DataFrame, settings: Settings) -> DataFrame:
     """Each row's ``key`` and set ``size``, and the smallest key in its class, ``leader``."""
     keyed = docs.select(document_key(docs), "text")
@@ -77,9 +80,7 @@ def _with_leaders(docs: DataFrame, settings: Settings) -> DataFrame:
     leaders = stage(classes.groupBy("root").agg(F.min("key").alias("leader")))
     by_digest = classes.join(leaders, "root").select("digest", "leader")
     led = summaries.join(by_digest, "digest", "left")
-    result = stage(led.selectExpr("key", "size", "coalesce(leader, key) AS leader"))
-    discard(summaries, nodes, classes, leaders)
-    return result
+    return keep(stage(led.selectExpr("key", "size", "coalesce(leader, key) AS leader")))
 
 
 def _summaries(keyed: DataFrame, settings: Settings) -> DataFrame:
@@ -110,7 +111,7 @@ def _rooted(rows: DataFrame, roots: DataFrame) -> DataFrame:
 
 def _roots(nodes: DataFrame, keyed: DataFrame, settings: Settings) -> DataFrame:
     """``(node, root)`` for the nodes that links lead to a smaller one."""
-    members = _shared_buckets(nodes)
+    members = _shared_buckets(nodes.select("node", F.explode("buckets").alias("bucket")))
     involved = nodes.join(members.select("node").distinct(), "node")
     texts = keyed.dropDuplicates(["key"]).join(involved, "key")
     details = stage(texts.select("node", "size", "sketch", "text"))
@@ -118,22 +119,23 @@ def _roots(nodes: DataFrame, keyed: DataFrame, settings: Settings) -> DataFrame:
     proposed = _proposals(_tiles_around_leaders(members, settings), details, settings, False)
     partner = F.max_by("other", F.struct("bound", -F.col("other"))).alias("other")
     links = _confirmed(proposed.groupBy("node").agg(partner), details, settings)
-    roots = connected_components(stage(links))
-
-    tiles = _tiles_between_classes(_rooted(members, roots), settings)
+    roots = stage(connected_components(links))
+
+    mixed, n_crowded = _mixed_buckets(members, roots, settings)
+    if n_crowded:
+        crowded = details.join(mixed.where("n_rest > 1"), "node", "left_semi")
+        moved = _shared_buckets(_under_rarest_shingles(crowded, settings))
+        mixed = mixed.where("n_rest = 1").union(_mixed_buckets(moved, roots, settings)[0])
+    tiles = _tiles_between_classes(mixed)
     proposed = _proposals(tiles, details, settings, True).select("node", "other").distinct()
     proposed, n_proposed = stage_counted(proposed)
     if n_proposed:
-        links, n_links = stage_counted(_confirmed(proposed, details, settings))
-        if n_links:
-            roots = connected_components(roots.union(links))
-    discard(members, details, proposed)
+        roots = connected_components(roots.union(_confirmed(proposed, details, settings)))
     return roots
 
 
-def _shared_buckets(nodes: DataFrame) -> DataFrame:
+def _shared_buckets(postings: DataFrame) -> DataFrame:
     """The members of buckets with ``n`` > 1 nodes. Of buckets with equal members, one is enough."""
-    postings = nodes.select("node", F.explode("buckets").alias("bucket"))
     buckets = postings.groupBy("bucket").agg(
         F.count("*").alias("n"),
         F.min("node").alias("first"),
@@ -141,9 +143,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     )
     distinct = buckets.where("n > 1").groupBy("n", "first", "roster")
     shared = stage(distinct.agg(F.min("bucket").alias("bucket")).drop("roster"))
-    members = stage(postings.join(shared, "bucket"))
-    discard(shared)
-    return members
+    return stage(postings.join(shared, "bucket"))
 
 
 def _tiles_around_leaders(members: DataFrame, settings: Settings) -> DataFrame:
@@ -154,25 +154,53 @@ def _tiles_around_leaders(members: DataFrame, settings: Settings) -> DataFrame:
     return members.selectExpr("bucket", tile, "node", "node AS root", "true AS asks")
 
 
-def _tiles_between_classes(members: DataFrame, settings: Settings) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet, unless both are in its largest class.
+def _mixed_buckets(
+    members: DataFrame, roots: DataFrame, settings: Settings
+) -> tuple[DataFrame, int]:
+    """The members of buckets that hold several classes, and how many of them are crowded.
 
-    That class, the core, and the rest are cut into blocks apart. A tile is a block of the rest,
-    whose nodes ask, together with itself or with any later block.
+    A bucket's largest class, its *core*, fills ``n_core`` blocks, and the rest ``n_rest``. It is
+    crowded if the rest fills more than one.
     """
-    members = stage(members.select("bucket", "node", "root"))
-    classes = members.groupBy("bucket", "root").count()
-    buckets = classes.groupBy("bucket").agg(
-        F.max(F.struct("count", "root")).alias("core"), F.sum("count").alias("n")
-    )
-    mixed = buckets.where("n > core.count").selectExpr(
+    members = stage(_rooted(members.select("bucket", "node"), roots))
+    buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
+    sizes = buckets.agg(F.max(F.struct("count", "root")).alias("core"), F.sum("count").alias("n"))
+    mixed = sizes.where("n > core.count").selectExpr(
         "bucket",
         "core.root AS core_root",
         f"ceil(core.count / {settings.block_nodes}) AS n_core",
         f"ceil((n - core.count) / {settings.block_nodes}) AS n_rest",
     )
+    return stage_counted(members.join(stage(mixed), "bucket"), "count_if(n_rest > 1)")
+
+
+def _under_rarest_shingles(details: DataFrame, settings: Settings) -> DataFrame:
+    """Post each set under all but its commonest shingles; this is the prefix filter.
+
+    Those left out are too few for a link, so the rarest shingle that two linked sets share is
+    posted for both. A shingle that only one set has is of no use, and is dropped early.
+    """
+
+    def listed(batch: pa.RecordBatch) -> Mapping:
+        sets = shingles.shingle_sets(batch["text"], settings.shingle_words)
+        owners = batch.select(["node", "size"]).take(arrays.owners_of(list(map(len, sets))))
+        elements = np.concatenate(sets).view(np.int64)
+        return {"node": owners["node"], "size": owners["size"], "bucket": elements}
+
+    elements = stage(map_slices(details, "text", listed, "node long, size long, bucket long"))
+    shared = stage(elements.groupBy("bucket").count().where("count > 1"))
+    place = F.expr("row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket)")
+    ranked = elements.join(shared, "bucket").withColumn("place", place)
+    return ranked.where(f"place >= {settings.threshold}BD * size").select("node", "bucket")
+
+
+def _tiles_between_classes(mixed: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of a bucket meet, unless both are in its core.
+
+    A tile is a block of the rest, whose nodes ask, together with itself or with any later block.
+    """
     in_core, ticket = "root = core_root", "xxhash64(node)"
-    blocks = members.join(stage(mixed), "bucket").selectExpr(
+    blocks = mixed.selectExpr(
         "bucket",
         "node",
         "root",
