@@ -1,12 +1,14 @@
 """Connected components of a graph that no single machine needs to hold.
 
-Each task runs union-find on the edges it has, and replaces them by edges to its local roots. A
-join then lets every edge jump to its parent's parent. The two steps alternate until the edges
-form stars. Edges are dealt out by their larger end, so a giant component's root gathers nothing.
+Each task runs union-find on a bounded number of edges, and replaces them by edges to its local
+roots. Joins then unite the several parents that a node may have got, and let every edge jump to
+its parent's parent. The steps alternate until the edges form stars. No step gathers a node's
+edges in one place, so a giant component is no burden.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -19,19 +21,20 @@ from leadrank.llm.staging import stage, stage_counted
 from leadrank.session import ship_package
 from leadrank.sources.scratch import discard
 
+EDGES_PER_TASK = 1_000_000
 _BATCHES_AT_ONCE = 100
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``(node, root)`` for each node that isn't the smallest of its component, which is the root.
 
     ``edges`` has two columns of non-null node numbers, in any direction, repeats allowed.
     """
     ship_package(edges.sparkSession)
-    edges = edges.toDF("a", "b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    while True:
-        dealt = edges.select("node", "root").hint("rebalance", "node")
-        forest = stage(dealt.mapInArrow(_local_stars, "node long, root long"))
+    edges, n_edges = stage_counted(edges.toDF("node", "root"))
+    while n_edges:
+        shares = edges.select("node", "root").coalesce(math.ceil(n_edges / edges_per_task))
+        forest, n_edges = stage_counted(shares.mapInArrow(_local_stars, "node long, root long"))
         parents = stage(forest.groupBy("node").agg(F.min("root").alias("parent")))
         # A node with several parents keeps the smallest, and makes it the others' parent too.
         hooked = forest.join(parents, "node").selectExpr(
@@ -45,7 +48,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         previous, (edges, n_moved) = edges, stage_counted(jumped, "count_if(moved)")
         discard(previous, forest, parents)
         if not n_moved:
-            return edges.select("node", "root").distinct()
+            break
+    return edges.select("node", "root").distinct()
 
 
 def union_find(left: np.ndarray, right: np.ndarray, n_nodes: int) -> np.ndarray:
