@@ -14,11 +14,13 @@ A proposed link counts once the two full sets confirm it. No bucket is capped or
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -36,6 +38,7 @@ class Settings:
     """Sets are linked from a Jaccard similarity of ``threshold``, read as an exact decimal.
 
     With 32 bands of 4 slots, a pair at 0.8 shares no bucket with a chance of 5 in 100 million.
+    The last two settings bound what a task holds, and don't change the result.
     """
 
     threshold: float = 0.8
@@ -43,6 +46,7 @@ class Settings:
     bands: int = 32
     band_slots: int = 4
     block_nodes: int = 512
+    common_shingles: int = 200_000
 
 
 def near_duplicate_classes(docs: DataFrame, settings: Settings = Settings()) -> DataFrame:
@@ -121,12 +125,15 @@ def _roots(nodes: DataFrame, keyed: DataFrame, settings: Settings) -> DataFrame:
     links = _confirmed(proposed.groupBy("node").agg(partner), details, settings)
     roots = stage(connected_components(links))
 
-    mixed, n_crowded = _mixed_buckets(members, roots, settings)
+    members = stage(_rooted(members.select("bucket", "node"), roots))
+    mixed, n_crowded = _mixed_buckets(members, settings)
+    unsettled = members.join(mixed.where("n_rest = 1"), "bucket")
     if n_crowded:
-        crowded = details.join(mixed.where("n_rest > 1"), "node", "left_semi")
-        moved = _shared_buckets(_under_rarest_shingles(crowded, settings))
-        mixed = mixed.where("n_rest = 1").union(_mixed_buckets(moved, roots, settings)[0])
-    tiles = _tiles_between_classes(mixed)
+        crowd = members.join(mixed.where("n_rest > 1"), "bucket", "left_semi")
+        moved = _under_rarest_shingles(details.join(crowd, "node", "left_semi"), settings)
+        moved = stage(_rooted(moved, roots))
+        unsettled = unsettled.union(moved.join(_mixed_buckets(moved, settings)[0], "bucket"))
+    tiles = _tiles_between_classes(unsettled)
     proposed = _proposals(tiles, details, settings, True).select("node", "other").distinct()
     proposed, n_proposed = stage_counted(proposed)
     if n_proposed:
@@ -154,44 +161,67 @@ def _tiles_around_leaders(members: DataFrame, settings: Settings) -> DataFrame:
     return members.selectExpr("bucket", tile, "node", "node AS root", "true AS asks")
 
 
-def _mixed_buckets(
-    members: DataFrame, roots: DataFrame, settings: Settings
-) -> tuple[DataFrame, int]:
-    """The members of buckets that hold several classes, and how many of them are crowded.
+def _mixed_buckets(members: DataFrame, settings: Settings) -> tuple[DataFrame, int]:
+    """The different buckets that hold several classes, and how many of them are crowded.
 
     A bucket's largest class, its *core*, fills ``n_core`` blocks, and the rest ``n_rest``. It is
     crowded if the rest fills more than one.
     """
-    members = stage(_rooted(members.select("bucket", "node"), roots))
-    buckets = members.groupBy("bucket", "root").count().groupBy("bucket")
-    sizes = buckets.agg(F.max(F.struct("count", "root")).alias("core"), F.sum("count").alias("n"))
-    mixed = sizes.where("n > core.count").selectExpr(
+    classes = members.groupBy("bucket", "root").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("roster")
+    )
+    buckets = classes.groupBy("bucket").agg(
+        F.max(F.struct("n", "root")).alias("core"),
+        F.sum("n").alias("n"),
+        F.bit_xor("roster").alias("roster"),
+    )
+    distinct = buckets.where("n > core.n").groupBy("core", "n", "roster")
+    mixed = distinct.agg(F.min("bucket").alias("bucket")).selectExpr(
         "bucket",
         "core.root AS core_root",
-        f"ceil(core.count / {settings.block_nodes}) AS n_core",
-        f"ceil((n - core.count) / {settings.block_nodes}) AS n_rest",
+        f"ceil(core.n / {settings.block_nodes}) AS n_core",
+        f"ceil((n - core.n) / {settings.block_nodes}) AS n_rest",
     )
-    return stage_counted(members.join(stage(mixed), "bucket"), "count_if(n_rest > 1)")
+    return stage_counted(mixed, "count_if(n_rest > 1)")
 
 
 def _under_rarest_shingles(details: DataFrame, settings: Settings) -> DataFrame:
     """Post each set under all but its commonest shingles; this is the prefix filter.
 
     Those left out are too few for a link, so the rarest shingle that two linked sets share is
-    posted for both. A shingle that only one set has is of no use, and is dropped early.
+    posted for both. Tasks know the very commonest shingles, and leave them out before the shuffle.
+    A shingle that only one set has is of no use either.
     """
+    least, texts = Fraction(str(settings.threshold)), stage(details.select("node", "text"))
 
-    def listed(batch: pa.RecordBatch) -> Mapping:
+    def sets_of(batch: pa.RecordBatch) -> list[np.ndarray]:
         sets = shingles.shingle_sets(batch["text"], settings.shingle_words)
-        owners = batch.select(["node", "size"]).take(arrays.owners_of(list(map(len, sets))))
-        elements = np.concatenate(sets).view(np.int64)
-        return {"node": owners["node"], "size": owners["size"], "bucket": elements}
-
-    elements = stage(map_slices(details, "text", listed, "node long, size long, bucket long"))
-    shared = stage(elements.groupBy("bucket").count().where("count > 1"))
-    place = F.expr("row_number() OVER (PARTITION BY node ORDER BY count DESC, bucket)")
+        return [own.view(np.int64) for own in sets]
+
+    def count(batch: pa.RecordBatch) -> Mapping:
+        found = np.unique_counts(np.concatenate(sets_of(batch)))
+        return {"bucket": found.values, "n": found.counts}
+
+    counts = map_slices(texts, "text", count, "bucket long, n long").groupBy("bucket")
+    shared = stage(counts.agg(F.sum("n").alias("n")).where("n > 1"))
+    first = shared.orderBy(F.desc("n"), "bucket").limit(settings.common_shingles)
+    commonest = pd.Index(first.toArrow()["bucket"].to_numpy()[::-1])
+
+    def remaining(batch: pa.RecordBatch) -> Mapping:
+        kept, owed = [], []
+        for own in sets_of(batch):
+            commonness, spare = commonest.get_indexer(own), math.ceil(least * len(own)) - 1
+            n_left_out = min(spare, np.count_nonzero(commonness >= 0))
+            kept.append(own[np.argsort(-commonness)[n_left_out:]])
+            owed.append(spare - n_left_out)
+        rows = arrays.owners_of(list(map(len, kept)))
+        nodes, spares = batch["node"].take(rows), np.take(owed, rows)
+        return {"node": nodes, "spare": spares, "bucket": np.concatenate(kept)}
+
+    elements = map_slices(texts, "text", remaining, "node long, spare long, bucket long")
+    place = F.expr("row_number() OVER (PARTITION BY node ORDER BY n DESC, bucket)")
     ranked = elements.join(shared, "bucket").withColumn("place", place)
-    return ranked.where(f"place >= {settings.threshold}BD * size").select("node", "bucket")
+    return ranked.where("place > spare").select("node", "bucket")
 
 
 def _tiles_between_classes(mixed: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def _tangled_texts() -> list[str | None]:
 @pytest.mark.parametrize(("threshold", "block_nodes"), [("0.85", 8), ("0.8", 512)])
 def test_classes_equal_brute_force(spark, threshold, block_nodes):
     some = _tangled_texts()
-    settings = Settings(threshold=float(threshold), block_nodes=block_nodes)
+    settings = Settings(threshold=float(threshold), block_nodes=block_nodes, common_shingles=90)
     rows = sorted(near_duplicate_classes(plain.documents(spark, some), settings).collect())
     assert [row.component_id for row in rows] == plain.classes(some, threshold)
     assert [row.n_shingles for row in rows] == [len(plain.shingles_of(text)) for text in some]
@@ -101,6 +101,7 @@ def test_components_of_paths_stars_and_loops(spark, unmerged_partitions):
     names = random.Random(1).sample(range(700), 700)
     edges = [*zip(names[:300], names[1:300]), *((names[300], leaf) for leaf in names[300:600])]
     edges += [(names[650], names[651])] * 3
-    found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
+    table = spark.createDataFrame(edges, "a long, b long").repartition(8)
+    found = connected_components(table, edges_per_task=80).collect()
     expected = enumerate(plain.components(700, edges))
     assert sorted(map(tuple, found)) == [(node, root) for node, root in expected if node != root]
