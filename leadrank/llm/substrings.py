@@ -46,12 +46,14 @@ def find_repeats(
         distinct.withColumn("sequence", F.monotonically_increasing_id()),
         "sum(octet_length(words) DIV 8)",
     )
+    occurrences = stage(stretches.drop("words"))
+    discard(stretches)
     found = suffix_trees.repeated_spans(sequences, n_words, window, group_suffixes)
     by_digest = stage(found.join(sequences, "sequence").select("digest", "spans"))
-    placed = stretches.join(by_digest, "digest").selectExpr("key", "offset", "inline(spans)")
+    placed = occurrences.join(by_digest, "digest").selectExpr("key", "offset", "inline(spans)")
     span = F.expr("struct(offset + start AS start, offset + end AS end)")
     spans = stage(placed.groupBy("key").agg(F.sort_array(F.collect_set(span)).alias("spans")))
-    discard(stretches, sequences, by_digest)
+    discard(occurrences, sequences, by_digest)
 
     rows = docs.select(document_key(docs), F.struct("*").alias("doc"))
     return rows.join(spans, "key", "left").selectExpr("doc", "coalesce(spans, array()) AS spans")

@@ -22,14 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.llm import arrays
+from leadrank.llm.staging import stage
 from leadrank.llm.texts import map_slices, phrase_fingerprints
 from leadrank.session import shuffle_partitions
+from leadrank.sources.scratch import scratch_scope
 
 MAX_SYMBOLS = 5
 GROUP_SUFFIXES = 100_000
 # The bound on the lengthened prefixes that every task is told of, at 8 bytes each.
 MAX_CROWDED_PREFIXES = 4_000_000
-_PARCELS = "to long, records binary"
+_PARCELS = "to int, records binary"
 _PLACE = np.dtype([("sequence", np.int64), ("start", np.int32)])
 
 
@@ -43,8 +45,10 @@ def repeated_spans(
     is a maximal repeat, or the union of several that touch.
     """
     tree = _Tree(window)
-    n_parts = max(1, math.ceil(n_words / group_suffixes))
-    n_groups = max(n_parts, 4 * shuffle_partitions(sequences.sparkSession))
+    n_tasks = shuffle_partitions(sequences.sparkSession)
+    n_groups = n_tasks * max(1, math.ceil(n_words / group_suffixes / n_tasks))
+    # Deep leaves return without their symbols, so a part of the same size holds more of them.
+    n_parts = max(1, math.ceil(n_words / group_suffixes * _PLACE.itemsize / tree.leaf.itemsize))
     limit = max(1, n_words // (4 * n_groups), n_words * MAX_SYMBOLS // MAX_CROWDED_PREFIXES)
     crowded = tree.crowded_prefixes(sequences, limit)
 
@@ -57,14 +61,14 @@ def repeated_spans(
     def chain(part: pa.Table) -> pa.Table:
         return tree.chain(part)
 
-    groups = map_slices(sequences, "words", deal, _PARCELS).groupBy("to")
-    parts = groups.applyInArrow(deep_leaves, _PARCELS).groupBy("to")
+    groups = map_slices(sequences, "words", deal, _PARCELS).repartitionById(n_tasks, "to")
+    parts = groups.groupBy("to").applyInArrow(deep_leaves, _PARCELS).groupBy("to")
     return parts.applyInArrow(chain, "sequence long, spans array<struct<start: int, end: int>>")
 
 
 def _parcels(records: np.ndarray, keys: np.ndarray, n_destinations: int) -> Mapping:
     """One row for all the records whose keys lead to the same destination."""
-    destinations = (keys % n_destinations).astype(np.int64)
+    destinations = (keys % n_destinations).astype(np.int32)
     order = np.argsort(destinations, kind="stable")
     firsts, sizes = arrays.runs(destinations[order])
     return {"to": destinations[order[firsts]], "records": arrays.to_binaries(records[order], sizes)}
@@ -126,7 +130,8 @@ class _Tree:
 
             counts = map_slices(sequences, "words", count, "key long, n long")
             found = counts.groupBy("key").agg(F.sum("n").alias("n")).where(f"n > {limit}")
-            return np.sort(found.select("key").toArrow()["key"].to_numpy().view(np.uint64))
+            with scratch_scope():
+                return np.sort(stage(found).toArrow()["key"].to_numpy().view(np.uint64))
 
         shortest = over_limit(None)
         return over_limit(shortest) if len(shortest) else shortest
