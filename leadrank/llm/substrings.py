@@ -69,11 +69,9 @@ def remove_repeats(
     """
     cut = texts.sliced_udf(docs.sparkSession, _cut, "n_words long, n_removed long, kept binary")
     found = find_repeats(docs, window, group_suffixes)
-    return found.select("doc", cut("doc.text", "spans").alias("cut")).selectExpr(
-        "doc",
-        "cut.n_words",
-        "cut.n_removed",
-        "if(doc.text IS NULL, NULL, string(cut.kept)) AS kept_text",
+    # Without the generator, a later filter would be pushed down and run the cut a second time.
+    return found.select("doc", F.inline(F.array(cut("doc.text", "spans")))).selectExpr(
+        "doc", "n_words", "n_removed", "if(doc.text IS NULL, NULL, string(kept)) AS kept_text"
     )
 
 
