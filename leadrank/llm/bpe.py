@@ -29,6 +29,8 @@ from leadrank.llm.tokens import TOKEN, share_tokenizer
 
 # Longer fragments are merged one by one through a heap, which keeps their cost near linear.
 _SHORT_FRAGMENT = 48
+# The larger a slice, the more of its fragments are repeats.
+_SLICE_BYTES = 2 << 20
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -45,7 +47,9 @@ class ByteLevelBpe:
         A special token's string in the text becomes its id. Invalid UTF-8 is replaced first.
         """
         source = self._source
-        udf = sliced_udf(self._spark, lambda texts: codec(source.value).encode(texts), "binary")
+        udf = sliced_udf(
+            self._spark, lambda texts: codec(source.value).encode(texts), "binary", _SLICE_BYTES
+        )
         return udf(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:

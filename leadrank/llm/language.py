@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 
 from leadrank.llm.arrays import GOLDEN, offsets_of
 from leadrank.llm.sampling import collect_examples, draw_per_label
-from leadrank.llm.texts import sliced_udf, slices
-from leadrank.session import ship_package
+from leadrank.llm.texts import prepare_session, sliced_udf, slices
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -150,7 +149,7 @@ def _document_frequencies(docs: DataFrame) -> np.ndarray:
                 np.add.at(seen, _gram_counts(batch["text"][part])[1], 1)
         yield pa.record_batch({"feature": np.flatnonzero(seen), "n": seen[seen > 0]})
 
-    ship_package(docs.sparkSession)
+    prepare_session(docs.sparkSession)
     partial = docs.select("text").mapInArrow(count_per_task, "feature long, n long")
     totals = partial.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     return np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), 1 << FEATURE_BITS)

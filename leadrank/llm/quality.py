@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from leadrank.llm.arrays import from_binaries, offsets_of, ranges
 from leadrank.llm.sampling import collect_examples, draw_per_label
-from leadrank.llm.texts import sliced_udf
+from leadrank.llm.texts import sliced_udf, slices
 
 THRESHOLD = 0.3
 CHUNK_BYTES, OVERLAP = 256, 32
@@ -27,6 +27,7 @@ FILTERS, FILTER_WIDTH, CHANNELS = 32, 5, 8
 # Symbols 0 to 255 are bytes, 256 to 511 the same bytes with an echo, and 512 lies past the end.
 _PADDING = 512
 _CHUNKS_AT_ONCE = 16
+_SLICE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ class QualityModel(NamedTuple):
 
     def score(self, spark: SparkSession, text: str = "text") -> Column:
         """The probability that the whole text is good. A null text scores as the empty one."""
-        return sliced_udf(spark, self.probabilities, "double", 256 << 10)(text)
+        return sliced_udf(spark, self.probabilities, "double", _SLICE_BYTES)(text)
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
         symbols, counts = cut_into_chunks(texts)
@@ -176,7 +177,8 @@ def _train(texts: pa.Array, labels: np.ndarray, training: Training) -> QualityMo
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     if not all(map(len, classes)):
         return model
-    symbols, counts = cut_into_chunks(texts)
+    parts = [cut_into_chunks(texts[part]) for part in slices(texts, _SLICE_BYTES)]
+    symbols, counts = map(np.concatenate, zip(*parts))
     firsts = offsets_of(counts)
     moments = [(np.zeros_like(part), np.zeros_like(part)) for part in model]
     for step in range(1, training.steps + 1):

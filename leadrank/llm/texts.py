@@ -17,7 +17,18 @@ from leadrank.llm.arrays import GOLDEN, from_binaries, mix, offsets_of, runs, to
 from leadrank.session import ship_package
 
 # A task works on about this much at a time. A text is never cut, so a long one lengthens its slice.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 512 << 10
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Ship the code, and shrink Arrow batches unless the session has its own size for them.
+
+    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB each.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
 
 
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -31,7 +42,7 @@ def sliced_udf(
     spark: SparkSession, function: Callable[..., pa.Array], returns: str, limit: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """An Arrow UDF that sees its columns in slices, sized by the first of them."""
-    ship_package(spark)
+    prepare_session(spark)
 
     def by_slice(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], limit)
@@ -44,13 +55,14 @@ def map_slices(
     rows: DataFrame, sized_by: str, function: Callable[[pa.RecordBatch], Mapping], schema: str
 ) -> DataFrame:
     """Turn each slice of rows into any number of rows, given as a mapping of columns."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch[sized_by]):
                 yield pa.RecordBatch.from_pydict(function(batch[part]), layout)
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(by_slice, schema)
 

@@ -19,8 +19,8 @@ from leadrank.sources import folders
 
 TOKEN = np.dtype("<u4")
 MAX_TOKENIZER_BYTES = 64 << 20
-# A worker remembers this many words of up to so many tokens, in some 60 MB.
-MEMORY_SLOTS, SLOT_TOKENS = 1 << 21, 10
+# A worker remembers this many words of up to so many tokens, in some 30 MB.
+MEMORY_SLOTS, SLOT_TOKENS = 1 << 20, 10
 # Parts words that are encoded in one call. It is a code point that Unicode never assigns.
 _SEPARATOR = "\uffff"
 
