@@ -8,8 +8,9 @@ by Spearman's footrule distance between the two orders, and reranks the leaders
 No fixed number of leaders is taken. The index learns how small an angle each footrule distance can
 plausibly hide, and a query reranks until no further vector could plausibly enter its result.
 
-The index is a table of shards of bounded size. Blocks of queries visit the shards, so neither
-side is broadcast, and a crowd of similar vectors is spread over all shards.
+The index is a table of shards of bounded size, filled in the order of the vectors' nearest pivots;
+a crowd under one pivot fills several. A query visits only the shards of its own nearest pivots, as
+many as a trial on samples shows to be needed. It travels in a block, so neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -26,18 +27,21 @@ from pyspark.sql import functions as F
 
 from leadrank.llm import arrays
 from leadrank.llm.staging import stage, stage_counted
+from leadrank.llm.texts import prepare_session
 from leadrank.llm.vectors import best_per_query, usable_vectors
-from leadrank.session import ship_package
-from leadrank.sources.scratch import discard
+from leadrank.sources.scratch import discard, join_side
 
 CALIBRATION_PAIRS = 1024
+TRIAL_QUERIES = 512
+_VECTORS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
 class Settings:
     """The pivots are chosen among at most ``sample_rows`` vectors; every vector is indexed.
 
-    ``recall`` is the chance, as calibrated on that sample, that a true neighbour gets reranked.
+    Two chances are calibrated on that sample: ``coverage``, that the shard of a true neighbour is
+    visited, and ``recall``, that it gets reranked there.
     """
 
     n_pivots: int = 1024
@@ -45,6 +49,7 @@ class Settings:
     sample_rows: int = 8192
     shard_rows: int = 16_384
     block_queries: int = 1024
+    coverage: float = 0.99
     recall: float = 0.98
     rerank_step: int = 512
 
@@ -65,43 +70,116 @@ class _Shard(NamedTuple):
 _TYPES = _Shard(np.int64, np.float64, np.int64, np.int32, np.uint8)
 
 
+class _Sample(NamedTuple):
+    ids: np.ndarray
+    vectors: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """Vectors nearest to pivot ``p`` share the places ``borders[p]:borders[p + 1]`` by chance.
+
+    Each shard is an equally long run of places.
+    """
+
+    pivots: np.ndarray
+    borders: np.ndarray
+    n_shards: int
+
+    def home(self, embeddings: pa.Array, tickets: pa.Array) -> pa.Array:
+        nearest = _nearest_pivots(_padded(embeddings), self.pivots, 1)[:, 0]
+        room = np.maximum(np.diff(self.borders), 1)[nearest]
+        return pa.array(self._shard(self.borders[nearest] + tickets.to_numpy() % room))
+
+    def route(self, embeddings: pa.Array, n_probes: int) -> pa.Array:
+        """Per query, disjoint runs ``(first, last)`` of the shards of its nearest pivots."""
+        probed = np.sort(_nearest_pivots(_padded(embeddings), self.pivots, n_probes))
+        first, last = (self._shard(at)[probed] for at in (self.borders, self.borders[1:] - 1))
+        first[:, 1:] = np.maximum(first[:, 1:], last[:, :-1] + 1)
+        new = first <= last
+        runs = pa.StructArray.from_arrays([first[new], last[new]], ["first", "last"])
+        return arrays.to_lists(runs, new.sum(axis=1))
+
+    def _shard(self, places: np.ndarray) -> np.ndarray:
+        return (places // max(1, math.ceil(self.borders[-1] / self.n_shards))).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class PermutationIndex:
     """``ceilings`` holds the largest plausible cosine for each footrule distance."""
 
-    pivots: np.ndarray
+    layout: _Layout
+    sample: _Sample
     ceilings: np.ndarray
     shards: DataFrame
-    n_shards: int
     settings: Settings
 
+    @property
+    def n_shards(self) -> int:
+        return self.layout.n_shards
+
     def search(self, queries: DataFrame, k: int) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` largest inner products found per query.
 
         Queries have the columns of the indexed table and follow its rules. A query never finds
         its own id. Scores are exact, ties go to the smaller id, and a small index gives all it has.
         """
-        rows, n_queries = stage_counted(usable_vectors(queries))
-        n_blocks = max(1, math.ceil(n_queries / self.settings.block_queries))
-        blocks = _post(rows, self.pivots, self.settings.prefix_length, n_blocks)
-        asking = blocks.selectExpr(
-            "number AS block", f"explode(sequence(0, {self.n_shards - 1})) shard", "content queries"
+        visits = self.visits(queries, k)
+        needed = F.expr(f"ceil(count(*) / {self.settings.block_queries}) AS n_blocks")
+        n_blocks = join_side(visits.groupBy("shard").agg(needed))
+        block = F.expr("pmod(xxhash64(vec_id), n_blocks) AS block")
+        members = F.collect_list(F.struct("vec_id", "embedding")).alias("queries")
+        asking = visits.join(n_blocks, "shard").groupBy("shard", block).agg(members)
+        asked = self.shards.join(n_blocks, "shard").selectExpr(
+            "shard", "explode(sequence(0, n_blocks - 1)) AS block", "content"
         )
-        asked = self.shards.selectExpr(
-            "number AS shard", f"explode(sequence(0, {n_blocks - 1})) block", "content indexed"
-        )
-        ceilings, step = self.ceilings, self.settings.rerank_step
+        pivots, ceilings, settings = self.layout.pivots, self.ceilings, self.settings
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for block, shard in zip(batch["queries"], batch["indexed"]):
-                    yield _search_shard(_unpack(block), _unpack(shard), ceilings, k, step)
+                for listed, content in zip(batch["queries"], batch["content"]):
+                    posted = _invert(*listed.values.flatten(), pivots, settings.prefix_length)
+                    yield _search_shard(posted, _unpack(content), ceilings, k, settings.rerank_step)
 
-        visits = asking.join(asked, ["block", "shard"]).select("queries", "indexed")
-        hits = visits.mapInArrow(visit, "query_id long, vec_id long, score double")
+        meetings = asking.join(asked, ["shard", "block"]).select("queries", "content")
+        hits = meetings.mapInArrow(visit, "query_id long, vec_id long, score double")
         best = best_per_query(hits, F.desc("score"), k)
         return best.select("query_id", "rank", "vec_id", "score")
 
+    def visits(self, queries: DataFrame, k: int) -> DataFrame:
+        """``(vec_id, embedding, shard)`` for each shard that a query searches for ``k`` hits."""
+        rows, n_queries = stage_counted(usable_vectors(queries))
+        layout, n_probes = self.layout, self._n_probes(_draw(rows, n_queries, TRIAL_QUERIES), k)
+
+        @F.arrow_udf("array<struct<first: int, last: int>>")
+        def route(embeddings: pa.Array) -> pa.Array:
+            return layout.route(embeddings, n_probes)
+
+        routed = stage(rows.withColumn("runs", route("embedding")))
+        discard(rows)
+        runs = routed.selectExpr("vec_id", "embedding", "inline(runs)")
+        return runs.selectExpr("vec_id", "embedding", "explode(sequence(first, last)) AS shard")
+
+    def _n_probes(self, trial: _Sample, k: int) -> int:
+        """How many of their nearest pivots hold the trial queries' true neighbours in the sample.
+
+        Neighbours among all rows are no further away than those. It is never so few pivots that
+        they might hold under ``k`` other vectors.
+        """
+        pivots, (ids, vectors), borders = self.layout.pivots, self.sample, self.layout.borders
+        fewest = int(np.searchsorted(np.sort(np.diff(borders)).cumsum(), k + 1)) + 1
+        if not len(trial.ids) or len(ids) < 2:
+            return fewest
+        n_sought = math.ceil(k * len(ids) / borders[-1])
+        homes = _nearest_pivots(vectors, pivots, 1)[:, 0]
+        orders = _nearest_pivots(trial.vectors, pivots, len(pivots))
+        scores = np.concatenate(list(_products(trial.vectors, vectors)))
+        positions = []
+        for query_id, order, own in zip(trial.ids, orders, scores):
+            others = np.flatnonzero(ids != query_id)
+            positions += [*np.argsort(order)[homes[others[np.argsort(-own[others])[:n_sought]]]]]
+        return max(fewest, math.ceil(np.quantile(positions, self.settings.coverage)) + 1)
+
 
 def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> PermutationIndex:
     """Index every usable ``(vec_id, embedding)``; see :func:`usable_vectors` for the others.
@@ -110,17 +188,25 @@ def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> Permu
     """
     if not 0 < settings.prefix_length < 256:
         raise ValueError("a vector is posted under 1 to 255 pivots")
+    prepare_session(embeddings.sparkSession)
     rows, n_rows = stage_counted(usable_vectors(embeddings))
-    ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
-    sample = rows.where(ticket < 2 * settings.sample_rows).orderBy(ticket, "vec_id")
-    sample = sample.limit(settings.sample_rows).toArrow().sort_by("vec_id")
-    directions = _unit(_padded(sample["embedding"].combine_chunks()))
-    pivots = _farthest_first(directions, settings.n_pivots)
+    sample = _draw(rows, n_rows, settings.sample_rows)
+    directions = _unit(sample.vectors)
+    pivots = _in_a_chain(_farthest_first(directions, settings.n_pivots))
     ceilings = _cosine_ceilings(directions, pivots, settings)
     n_shards = max(1, math.ceil(n_rows / settings.shard_rows))
-    shards = stage(_post(rows, pivots, settings.prefix_length, n_shards))
+    layout = _Layout(pivots, arrays.offsets_of(_populations(rows, pivots)), n_shards)
+    shards = stage(_post(rows, layout, settings.prefix_length))
     discard(rows)
-    return PermutationIndex(pivots, ceilings, shards, n_shards, settings)
+    return PermutationIndex(layout, sample, ceilings, shards, settings)
+
+
+def _draw(rows: DataFrame, n_rows: int, size: int) -> _Sample:
+    """At most ``size`` of the rows, picked by a hash of their ids."""
+    ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
+    drawn = rows.where(ticket < 2 * size).orderBy(ticket, "vec_id").limit(size)
+    ids, embeddings = drawn.toArrow().sort_by("vec_id").columns
+    return _Sample(ids.to_numpy(), _padded(embeddings.combine_chunks()))
 
 
 def _padded(lists: pa.Array) -> np.ndarray:
@@ -147,11 +233,30 @@ def _farthest_first(directions: np.ndarray, n_pivots: int) -> np.ndarray:
     return directions[chosen]
 
 
+def _in_a_chain(pivots: np.ndarray) -> np.ndarray:
+    """The pivots, each followed by the most alike that is left, so a shard's pivots lie close."""
+    left, chain, step = np.arange(len(pivots)), [], 0
+    while len(left):
+        chain.append(left[step])
+        if len(left := np.delete(left, step)):
+            step = (pivots @ pivots[chain[-1]])[left].argmax()
+    return pivots[chain]
+
+
+def _products(vectors: np.ndarray, others: np.ndarray) -> Iterator[np.ndarray]:
+    """The inner products with all the others, for a bounded number of vectors at a time."""
+    width = min(vectors.shape[1], others.shape[1])
+    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        yield vectors[start : start + _VECTORS_AT_ONCE, :width] @ others[:, :width].T
+
+
 def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.ndarray:
-    width = min(vectors.shape[1], pivots.shape[1])
-    pieces = np.array_split(vectors[:, :width], math.ceil(len(vectors) / 1024))
-    orders = (np.argsort(-piece @ pivots[:, :width].T)[:, :length] for piece in pieces)
-    return np.concatenate([order.astype(np.int32) for order in orders])
+    def leading(products: np.ndarray) -> np.ndarray:
+        if length == 1 < len(pivots):
+            return products.argmax(axis=1, keepdims=True)
+        return np.argsort(-products)[:, :length]
+
+    return np.concatenate([leading(piece).astype(np.int32) for piece in _products(vectors, pivots)])
 
 
 def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Settings) -> np.ndarray:
@@ -176,25 +281,44 @@ def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Setti
     return np.cos(np.interp(np.arange(length * (length + 1) + 1), reach, angles[smallest]))
 
 
-def _post(rows: DataFrame, pivots: np.ndarray, prefix_length: int, n_parts: int) -> DataFrame:
-    """Deal the rows into parts, each one row ``(number, content)`` that holds a shard."""
-    length = min(prefix_length, len(pivots))
+def _populations(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
+    """For each pivot, how many of all rows have it as their nearest."""
+
+    @F.arrow_udf("int")
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_nearest_pivots(_padded(embeddings), pivots, 1)[:, 0])
+
+    by_pivot = rows.select(nearest("embedding").alias("nearest")).groupBy("nearest")
+    found, counts = by_pivot.count().toArrow().columns
+    return np.bincount(found.to_numpy(), counts.to_numpy(), len(pivots)).astype(np.int64)
 
-    def invert(part: pa.Table) -> pa.Table:
-        part = part.sort_by("vec_id")
-        vectors = _padded(part["embedding"].combine_chunks())
-        nearest = _nearest_pivots(vectors, pivots, length).ravel()
-        owners, positions = np.divmod(np.argsort(nearest, kind="stable"), length)
-        borders = arrays.offsets_of(np.bincount(nearest, minlength=len(pivots)))
-        shard = _Shard(part["vec_id"].to_numpy(), vectors, borders, owners, length - positions)
-        fields = [[field.astype(kind).tobytes()] for field, kind in zip(shard, _TYPES)]
+
+def _post(rows: DataFrame, layout: _Layout, prefix_length: int) -> DataFrame:
+    """One row ``(shard, content)`` for each shard."""
+
+    @F.arrow_udf("int")
+    def home(embeddings: pa.Array, tickets: pa.Array) -> pa.Array:
+        return layout.home(embeddings, tickets)
+
+    def pack(part: pa.Table) -> pa.Table:
+        columns = part.sort_by("vec_id").columns
+        ids, embeddings, shard = (column.combine_chunks() for column in columns)
+        posted = _invert(ids, embeddings, layout.pivots, prefix_length)
+        fields = [[field.astype(kind).tobytes()] for field, kind in zip(posted, _TYPES)]
         content = pa.StructArray.from_arrays(fields, _Shard._fields)
-        return pa.table({"number": part["number"][:1], "content": content})
+        return pa.table({"shard": shard[:1], "content": content})
+
+    content = ", ".join(f"{name}: binary" for name in _Shard._fields)
+    parts = rows.withColumn("shard", home("embedding", F.xxhash64("vec_id"))).groupBy("shard")
+    return parts.applyInArrow(pack, f"shard int, content struct<{content}>")
+
 
-    ship_package(rows.sparkSession)
-    layout = ", ".join(f"{name}: binary" for name in _Shard._fields)
-    parts = rows.withColumn("number", F.pmod(F.hash("vec_id"), F.lit(n_parts))).groupBy("number")
-    return parts.applyInArrow(invert, f"number int, content struct<{layout}>")
+def _invert(ids: pa.Array, embeddings: pa.Array, pivots: np.ndarray, prefix_length: int) -> _Shard:
+    vectors, length = _padded(embeddings), min(prefix_length, len(pivots))
+    nearest = _nearest_pivots(vectors, pivots, length).ravel()
+    owners, positions = np.divmod(np.argsort(nearest, kind="stable"), length)
+    borders = arrays.offsets_of(np.bincount(nearest, minlength=len(pivots)))
+    return _Shard(ids.to_numpy(), vectors, borders, owners, length - positions)
 
 
 def _unpack(content: pa.StructScalar) -> _Shard:

@@ -41,6 +41,30 @@ def test_recall_with_shards_unequal_norms_and_a_crowd(spark):
     assert _recall(index.search(table.where("vec_id % 20 = 0"), 10).toPandas(), vectors, 10) >= 0.9
 
 
+def _table(spark, matrix: np.ndarray):
+    vectors = pd.DataFrame({"vec_id": range(len(matrix)), "embedding": matrix.tolist()})
+    return vectors, spark.createDataFrame(vectors, VECTORS)
+
+
+@pytest.mark.parametrize(("scatter", "share_visited"), [(0.3, 0.15), (30, 0.95)])
+def test_queries_skip_distant_shards_and_keep_their_recall(spark, scatter, share_visited):
+    rng = np.random.default_rng(1)
+    centres = rng.normal(size=(60, 32))[rng.integers(0, 60, 12_000)]
+    vectors, table = _table(spark, centres + rng.normal(0, scatter, centres.shape))
+    index = build_index(table, Settings(shard_rows=100, n_pivots=256, sample_rows=2_000))
+    queries = table.where("vec_id % 20 = 0")
+    assert index.visits(queries, 10).count() < share_visited * 600 * index.n_shards
+    assert _recall(index.search(queries, 10).toPandas(), vectors, 10) >= 0.9
+
+
+def test_copies_of_one_vector_are_split_among_shards_and_a_lone_query_gets_all_its_hits(spark):
+    _, table = _table(spark, np.array([[-1.0, 0.0]] + [[1.0, 1.0]] * 600))
+    index = build_index(table, Settings(shard_rows=50))
+    assert index.shards.selectExpr("max(octet_length(content.ids)) / 8").first()[0] < 100
+    found = index.search(table.where("vec_id IN (0, 2)"), 3).orderBy("query_id", "rank").collect()
+    assert [row.vec_id for row in found] == [1, 2, 3, 1, 3, 4]
+
+
 def test_odd_vectors_ties_and_repeats(spark):
     rows = [(0, [1.0, 0.0]), (2, [2.0, 1.0]), (1, [2.0, 1.0]), (1, [2.0, 1.0]), (3, [-1.0])]
     rows += [(None, [9.0, 9.0]), *enumerate(UNUSABLE, 10)]
