@@ -2,10 +2,12 @@
 
 Equal shingle sets are merged into one *node* first. Nodes that agree in a band of their signatures
 share a *bucket*. A bucket's pairs are never listed. Tasks compare its parity sketches in tiles of
-bounded size, which rules out unlike pairs with proof, and propose few links, in two passes:
+bounded size, which rules out unlike pairs with proof, and propose few links, in three passes:
 
 1. Each node proposes only its likeliest partner. The work is linear, and joins nearly all copies.
-2. Buckets that still hold several classes are searched in full, but only between classes. A
+2. Where large classes still share a bucket, each node proposes its likeliest partner in another
+   class. This is linear too, and joins alike families of copies before their pairs could be listed.
+3. Buckets that still hold several classes are searched in full, but only between classes. A
    common passage can crowd a bucket with unlike texts. Those nodes move to buckets of their rarest
    shingles instead, where similar sets are sure to meet again and the others part.
 
@@ -38,7 +40,7 @@ class Settings:
     """Sets are linked from a Jaccard similarity of ``threshold``, read as an exact decimal.
 
     With 32 bands of 4 slots, a pair at 0.8 shares no bucket with a chance of 5 in 100 million.
-    The last two settings bound what a task holds, and don't change the result.
+    The last three settings bound the work and what a task holds, and don't change the result.
     """
 
     threshold: float = 0.8
@@ -46,6 +48,7 @@ class Settings:
     bands: int = 32
     band_slots: int = 4
     block_nodes: int = 512
+    large_class_nodes: int = 32
     common_shingles: int = 200_000
 
 
@@ -120,12 +123,17 @@ def _roots(nodes: DataFrame, keyed: DataFrame, settings: Settings) -> DataFrame:
     texts = keyed.dropDuplicates(["key"]).join(involved, "key")
     details = stage(texts.select("node", "size", "sketch", "text"))
 
-    proposed = _proposals(_tiles_around_leaders(members, settings), details, settings, False)
-    partner = F.max_by("other", F.struct("bound", -F.col("other"))).alias("other")
-    links = _confirmed(proposed.groupBy("node").agg(partner), details, settings)
+    links = _likeliest_links(_tiles_around_leaders(members, settings), details, settings)
     roots = stage(connected_components(links))
-
     members = stage(_rooted(members.select("bucket", "node"), roots))
+
+    tiles, n_contested = _tiles_of_large_classes(members, settings)
+    if n_contested:
+        links, n_links = stage_counted(_likeliest_links(tiles, details, settings))
+        if n_links:
+            roots = stage(connected_components(roots.union(links)))
+            members = stage(_rooted(members.select("bucket", "node"), roots))
+
     mixed, n_crowded = _mixed_buckets(members, settings)
     unsettled = members.join(mixed.where("n_rest = 1"), "bucket")
     if n_crowded:
@@ -161,6 +169,18 @@ def _tiles_around_leaders(members: DataFrame, settings: Settings) -> DataFrame:
     return members.selectExpr("bucket", tile, "node", "node AS root", "true AS asks")
 
 
+def _tiles_of_large_classes(members: DataFrame, settings: Settings) -> tuple[DataFrame, int]:
+    """Random tiles of the buckets in which large classes meet, and the number of such buckets."""
+    classes = members.groupBy("bucket", "root").agg(F.count("*").alias("size"))
+    buckets = classes.groupBy("bucket").agg(
+        F.sum("size").alias("n"), F.expr(f"count_if(size >= {settings.large_class_nodes}) n_large")
+    )
+    contested, n_contested = stage_counted(buckets.where("n_large > 1"))
+    tile = f"pmod(xxhash64(node, bucket), ceil(n / {settings.block_nodes})) AS tile"
+    inside = members.join(contested, "bucket")
+    return inside.selectExpr("bucket", tile, "node", "root", "true AS asks"), n_contested
+
+
 def _mixed_buckets(members: DataFrame, settings: Settings) -> tuple[DataFrame, int]:
     """The different buckets that hold several classes, and how many of them are crowded.
 
@@ -241,6 +261,13 @@ def _tiles_between_classes(mixed: DataFrame) -> DataFrame:
     return blocks.selectExpr("bucket", tile, "node", "root", "block <= partner AS asks")
 
 
+def _likeliest_links(tiles: DataFrame, details: DataFrame, settings: Settings) -> DataFrame:
+    """At most one link per node: that to its likeliest partner in any tile, if it is confirmed."""
+    partner = F.max_by("other", F.struct("bound", -F.col("other"))).alias("other")
+    proposed = _proposals(tiles, details, settings, False).groupBy("node").agg(partner)
+    return _confirmed(proposed, details, settings)
+
+
 def _proposals(
     tiles: DataFrame, details: DataFrame, settings: Settings, exhaustive: bool
 ) -> DataFrame:
@@ -259,8 +286,9 @@ def _proposals(
                 nodes, roots, asks, sizes, sketches = (column[tile] for column in columns)
                 rows = np.flatnonzero(asks)
                 bounds = shingles.similarity_bounds(sketches, sizes, rows, least)
+                bounds[roots[rows, None] == roots] = 0
                 if exhaustive:
-                    mine, theirs = np.nonzero((bounds >= least) & (roots[rows, None] != roots))
+                    mine, theirs = np.nonzero(bounds >= least)
                 else:
                     bounds = np.tril(bounds, -1)
                     mine = np.flatnonzero(bounds.max(axis=1) >= least)

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from leadrank.llm import arrays, shingles
+from leadrank.llm import arrays, near_duplicates, shingles
 from leadrank.llm.components import connected_components
 from leadrank.llm.near_duplicates import Settings, drop_near_duplicates, near_duplicate_classes
 from tests.llm import plain
@@ -84,6 +84,23 @@ def test_classes_equal_brute_force(spark, threshold, block_nodes):
     assert all(row.kept == (row.doc_id == row.component_id) for row in rows)
 
 
+def test_alike_families_are_joined_without_verifying_all_their_pairs(spark, monkeypatch):
+    # Members with a short ending are linked across families, the others only within their own.
+    families = [_edited(plain.prose(300, 7), 2, seed) for seed in range(6)]
+    endings = [plain.prose(20 if n % 12 < 6 else 1, 100 + n) for n in range(900)]
+    some = [" ".join(families[n % 6] + ending) for n, ending in enumerate(endings)]
+    verified, confirmed = [], near_duplicates._confirmed
+
+    def counting(pairs, *rest):
+        verified.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    found = near_duplicate_classes(plain.documents(spark, some), Settings(threshold=0.85))
+    assert [row.component_id for row in found.collect()] == [0] * len(some)
+    assert sum(verified) < 2 * len(some)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     rows = [(5, "a b"), (5, "a b"), (None, "A B"), (5, "c"), (None, "d"), (7, None), (8, None)]
     docs = plain.documents(spark, [text for _, text in rows], [name for name, _ in rows])
