@@ -70,7 +70,7 @@ class _Shard(NamedTuple):
 _TYPES = _Shard(np.int64, np.float64, np.int64, np.int32, np.uint8)
 
 
-class _Sample(NamedTuple):
+class _Vectors(NamedTuple):
     ids: np.ndarray
     vectors: np.ndarray
 
@@ -109,7 +109,7 @@ class PermutationIndex:
     """``ceilings`` holds the largest plausible cosine for each footrule distance."""
 
     layout: _Layout
-    sample: _Sample
+    sample: _Vectors
     ceilings: np.ndarray
     shards: DataFrame
     settings: Settings
@@ -138,8 +138,10 @@ class PermutationIndex:
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for listed, content in zip(batch["queries"], batch["content"]):
-                    posted = _invert(*listed.values.flatten(), pivots, settings.prefix_length)
-                    yield _search_shard(posted, _unpack(content), ceilings, k, settings.rerank_step)
+                    ids, embeddings = listed.values.flatten()
+                    own, shard = _Vectors(ids.to_numpy(), _padded(embeddings)), _unpack(content)
+                    prefixes = _nearest_pivots(own.vectors, pivots, settings.prefix_length)
+                    yield _search_shard(own, prefixes, shard, ceilings, k, settings.rerank_step)
 
         meetings = asking.join(asked, ["shard", "block"]).select("queries", "content")
         hits = meetings.mapInArrow(visit, "query_id long, vec_id long, score double")
@@ -160,7 +162,7 @@ class PermutationIndex:
         runs = routed.selectExpr("vec_id", "embedding", "inline(runs)")
         return runs.selectExpr("vec_id", "embedding", "explode(sequence(first, last)) AS shard")
 
-    def _n_probes(self, trial: _Sample, k: int) -> int:
+    def _n_probes(self, trial: _Vectors, k: int) -> int:
         """How many of their nearest pivots hold the trial queries' true neighbours in the sample.
 
         Neighbours among all rows are no further away than those. It is never so few pivots that
@@ -201,12 +203,12 @@ def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> Permu
     return PermutationIndex(layout, sample, ceilings, shards, settings)
 
 
-def _draw(rows: DataFrame, n_rows: int, size: int) -> _Sample:
+def _draw(rows: DataFrame, n_rows: int, size: int) -> _Vectors:
     """At most ``size`` of the rows, picked by a hash of their ids."""
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
     drawn = rows.where(ticket < 2 * size).orderBy(ticket, "vec_id").limit(size)
     ids, embeddings = drawn.toArrow().sort_by("vec_id").columns
-    return _Sample(ids.to_numpy(), _padded(embeddings.combine_chunks()))
+    return _Vectors(ids.to_numpy(), _padded(embeddings.combine_chunks()))
 
 
 def _padded(lists: pa.Array) -> np.ndarray:
@@ -327,29 +329,29 @@ def _unpack(content: pa.StructScalar) -> _Shard:
     return shard._replace(vectors=shard.vectors.reshape(len(shard.ids), -1))
 
 
-def _agreement(block: _Shard, shard: _Shard) -> np.ndarray:
-    """For each query and vector, the smaller of their two weights, summed over shared pivots.
+def _footrules(prefixes: np.ndarray, shard: _Shard) -> Iterator[np.ndarray]:
+    """Each query's footrule distances to the shard's vectors, from the files of its own pivots.
 
-    With unlisted pivots put at position ``l``, the prefix length, the footrule distance of the
-    two is ``l * (l + 1)`` less twice this sum.
+    With unlisted pivots put at position ``l``, the prefix length, the distance is ``l * (l + 1)``
+    less twice the sum, over shared pivots, of the smaller of the two weights.
     """
-    totals = np.zeros(len(block.ids) * len(shard.ids), np.int16)
-    for pivot in np.flatnonzero(np.diff(block.borders)):
-        asking, posted = (slice(*side.borders[pivot : pivot + 2]) for side in (block, shard))
-        cells = np.add.outer(block.rows[asking] * np.int64(len(shard.ids)), shard.rows[posted])
-        shared = np.minimum.outer(block.weights[asking], shard.weights[posted], dtype=np.int16)
-        np.add.at(totals, cells.ravel(), shared.ravel())
-    return totals.reshape(len(block.ids), -1)
+    # A shard's vectors share many pivots, so a file is read fastest as a row of all their weights.
+    n_postings, length = np.diff(shard.borders), prefixes.shape[1]
+    files = np.zeros((len(n_postings), len(shard.ids)), np.uint8)
+    files[arrays.owners_of(n_postings), shard.rows] = shard.weights
+    weights = np.arange(length, 0, -1).astype(np.uint8)[:, None].repeat(len(shard.ids), axis=1)
+    for prefix in prefixes:
+        shared = np.minimum(files[prefix], weights).sum(axis=0, dtype=np.uint16)
+        yield length * (length + 1) - 2 * shared
 
 
 def _search_shard(
-    block: _Shard, shard: _Shard, ceilings: np.ndarray, k: int, step: int
+    block: _Vectors, prefixes: np.ndarray, shard: _Shard, ceilings: np.ndarray, k: int, step: int
 ) -> pa.RecordBatch:
     norms, width = _norms(shard.vectors), min(block.vectors.shape[1], shard.vectors.shape[1])
-    queries = zip(block.ids, block.vectors, _norms(block.vectors), _agreement(block, shard))
+    queries = zip(block.ids, block.vectors, _norms(block.vectors), _footrules(prefixes, shard))
     found = []
-    for query_id, query, query_norm, agreement in queries:
-        footrule = len(ceilings) - 1 - 2 * agreement.astype(np.int64)
+    for query_id, query, query_norm, footrule in queries:
         # The footrule speaks of the angle only; the two lengths turn that into an inner product.
         hopes = ceilings[footrule] * norms * query_norm
         order = np.argsort(-hopes)

@@ -2,9 +2,10 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
-from leadrank.llm import jobs
+from leadrank.llm import jobs, permutation_index
 from leadrank.llm.hamming import nearest_codes, sign_codes
 from leadrank.llm.permutation_index import Settings, build_index
 
@@ -25,6 +26,16 @@ def _recall(found: pd.DataFrame, vectors: pd.DataFrame, k: int) -> float:
     return np.mean(shares)
 
 
+@pytest.mark.parametrize("length", [1, 20, 255])
+def test_the_inverted_files_give_the_footrule_distance_of_two_prefixes(length):
+    vectors, pivots = np.random.default_rng(2).normal(size=(2, 300, 8))
+    positions = np.argsort(np.argsort(-vectors @ pivots.T)).clip(max=length)
+    columns = pa.array(range(300)), pa.array(vectors.tolist())
+    shard = permutation_index._invert(*columns, pivots, length)
+    found = permutation_index._footrules(np.argsort(positions[:9])[:, :length], shard)
+    assert np.array_equal(list(found), np.abs(positions[:9, None] - positions).sum(axis=2))
+
+
 def test_recall_on_the_sample_table(spark, larger_sample_dir):
     vectors = pd.read_parquet(f"{larger_sample_dir}/embeddings.parquet")
     assert _recall(jobs.similar_vectors(spark, larger_sample_dir).toPandas(), vectors, 20) >= 0.9
