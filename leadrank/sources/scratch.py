@@ -113,24 +113,26 @@ def fits_broadcast(condition: str, text: str) -> str:
     return f"count_if({condition}) <= {SMALL_TABLE_ROWS} AND {n_bytes} <= {SMALL_TABLE_BYTES}"
 
 
-def _to_arrow(rows: Sequence[Sequence], schema: StructType) -> pa.Table:
-    columns = list(zip(*rows)) or [()] * len(schema)
-    return pa.table([list(column) for column in columns], schema=to_arrow_schema(schema))
-
-
 def literal_table(
     spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str
 ) -> DataFrame:
     """A few known rows as a table that lives in the query plan itself."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    return spark.createDataFrame(_to_arrow(rows, schema), schema)
+    columns = list(zip(*rows)) or [()] * len(schema)
+    content = pa.table([list(column) for column in columns], schema=to_arrow_schema(schema))
+    return spark.createDataFrame(content, schema)
 
 
 def join_side(summary: DataFrame) -> DataFrame:
-    """Compute a summary once for a join: broadcast if proven small, else written for a shuffle."""
-    rows = summary.limit(SMALL_TABLE_ROWS + 1).collect()
-    content = _to_arrow(rows, summary.schema)
-    if len(rows) > SMALL_TABLE_ROWS or content.nbytes > SMALL_TABLE_BYTES:
+    """A summary, ready for a join: broadcast if proven small, else written for a shuffle.
+
+    A task measures the rows before any is collected. Beyond a bound, it sends only nulls.
+    """
+    head = summary.limit(SMALL_TABLE_ROWS + 1).selectExpr("struct(*) AS content")
+    n_bytes = "sum(octet_length(string(content))) OVER ()"
+    fits = f"count(*) OVER () <= {SMALL_TABLE_ROWS} AND {n_bytes} <= {SMALL_TABLE_BYTES}"
+    rows = [row for (row,) in head.selectExpr(f"if({fits}, content, NULL)").collect()]
+    if None in rows:
         return materialize(summary)
-    return F.broadcast(summary.sparkSession.createDataFrame(content, summary.schema))
+    return F.broadcast(literal_table(summary.sparkSession, rows, summary.schema))

@@ -94,3 +94,11 @@ def test_only_summaries_within_both_bounds_are_broadcast(spark, monkeypatch):
     sides = [scratch.join_side(summary) for summary in summaries]
     assert [side.count() for side in sides] == [3, 4, 1]
     assert [bool(side.inputFiles()) for side in sides] == [False, True, True]
+
+
+def test_the_rows_of_an_oversized_summary_are_never_collected(spark, monkeypatch, results_of):
+    monkeypatch.setattr(scratch, "SMALL_TABLE_BYTES", 100)
+    summary = spark.range(4).selectExpr("id", "array(repeat('x', 40)) AS notes")
+    collected = results_of(type(summary), "collect")
+    assert scratch.join_side(summary).count() == 4
+    assert collected == [[(None,)] * 4]
