@@ -32,6 +32,8 @@ from leadrank.llm.vectors import best_per_query, usable_vectors
 from leadrank.sources.scratch import discard, join_side
 
 CALIBRATION_PAIRS = 1024
+# The footrule distance rises most steeply near zero, where near copies lie.
+CALIBRATION_ANGLES = np.union1d(np.linspace(0, np.pi, 49), np.geomspace(1e-5, 0.1, 20))
 TRIAL_QUERIES = 512
 _VECTORS_AT_ONCE = 1024
 
@@ -262,7 +264,10 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.
 
 
 def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Settings) -> np.ndarray:
-    """Turn sampled vectors towards others by known angles, and see what distances that gives."""
+    """Turn sampled vectors towards others by known angles, and see what distances that gives.
+
+    A distance gets the last angle that falls short of it, so the bound also holds between angles.
+    """
     length = min(settings.prefix_length, len(pivots))
     if not length:
         return np.ones(1)
@@ -276,11 +281,11 @@ def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Setti
         np.put_along_axis(table, _nearest_pivots(vectors, pivots, length), np.arange(length), 1)
         return table
 
-    angles, before = np.linspace(0, np.pi, 25), positions(own)
+    angles, before = CALIBRATION_ANGLES, positions(own)
     turned = (positions(np.cos(angle) * own + np.sin(angle) * sideways) for angle in angles)
     reach = [np.quantile(np.abs(after - before).sum(axis=1), settings.recall) for after in turned]
-    reach, smallest = np.unique(np.maximum.accumulate(reach), return_index=True)
-    return np.cos(np.interp(np.arange(length * (length + 1) + 1), reach, angles[smallest]))
+    n_short = np.searchsorted(np.maximum.accumulate(reach), np.arange(length * (length + 1) + 1))
+    return np.cos(angles[np.maximum(n_short - 1, 0)])
 
 
 def _populations(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:

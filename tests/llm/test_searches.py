@@ -68,6 +68,28 @@ def test_queries_skip_distant_shards_and_keep_their_recall(spark, scatter, share
     assert _recall(index.search(queries, 10).toPandas(), vectors, 10) >= 0.9
 
 
+@pytest.mark.parametrize("degrees", [0.003, 0.05, 0.5, 3, 10, 50])
+def test_the_ceilings_admit_the_stated_share_of_pairs_at_any_angle(degrees):
+    rng, angle, unit = np.random.default_rng(4), np.radians(degrees), permutation_index._unit
+    own, other, pivots = (unit(rng.normal(size=(1_024, 64))) for _ in range(3))
+    sideways = unit(other - own * (own * other).sum(axis=1, keepdims=True))
+    pairs = np.stack([own, np.cos(angle) * own + np.sin(angle) * sideways])
+    before, after = np.argsort(np.argsort(-pairs @ pivots.T)).clip(max=Settings.prefix_length)
+    ceilings = permutation_index._cosine_ceilings(own, pivots, Settings())
+    admitted = np.mean(ceilings[np.abs(after - before).sum(axis=1)] >= np.cos(angle))
+    assert admitted >= Settings.recall - 0.01
+
+
+@pytest.mark.parametrize("noise", [1e-4, 1e-3])
+def test_recall_inside_a_crowd_of_near_copies_of_unit_length(spark, noise):
+    rng, unit = np.random.default_rng(3), permutation_index._unit
+    matrix = unit(rng.normal(size=(15_000, 64)))
+    matrix[:5_000] = unit(matrix[0] + rng.normal(0, noise, (5_000, 64)))
+    vectors, table = _table(spark, matrix)
+    found = build_index(table).search(table.where("vec_id < 5000 AND vec_id % 20 = 0"), 20)
+    assert _recall(found.toPandas(), vectors[:5_000], 20) >= Settings.recall
+
+
 def test_copies_of_one_vector_are_split_among_shards_and_a_lone_query_gets_all_its_hits(spark):
     _, table = _table(spark, np.array([[-1.0, 0.0]] + [[1.0, 1.0]] * 600))
     index = build_index(table, Settings(shard_rows=50))
