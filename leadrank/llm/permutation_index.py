@@ -9,8 +9,10 @@ No fixed number of leaders is taken. The index learns how small an angle each fo
 plausibly hide, and a query reranks until no further vector could plausibly enter its result.
 
 The index is a table of shards of bounded size, filled in the order of the vectors' nearest pivots;
-a crowd under one pivot fills several. A query visits only the shards of its own nearest pivots, as
-many as a trial on samples shows to be needed. It travels in a block, so neither side is broadcast.
+a crowd under one pivot fills several. The longest vectors score high even from afar, so they come
+last, in shards that every query visits. Beyond those, a query visits only the shards of its own
+nearest pivots, as many as an exact search of all rows shows to be needed for some trial queries.
+It travels in a block, so neither side is broadcast.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ CALIBRATION_PAIRS = 1024
 # The footrule distance rises most steeply near zero, where near copies lie.
 CALIBRATION_ANGLES = np.union1d(np.linspace(0, np.pi, 49), np.geomspace(1e-5, 0.1, 20))
 TRIAL_QUERIES = 512
+LONG_SHARE = 0.01
 _VECTORS_AT_ONCE = 1024
 
 
@@ -42,8 +45,8 @@ _VECTORS_AT_ONCE = 1024
 class Settings:
     """The pivots are chosen among at most ``sample_rows`` vectors; every vector is indexed.
 
-    Two chances are calibrated on that sample: ``coverage``, that the shard of a true neighbour is
-    visited, and ``recall``, that it gets reranked there.
+    Two chances are calibrated: ``coverage``, on all rows, that the shard of a true neighbour is
+    visited, and ``recall``, on that sample, that it gets reranked there.
     """
 
     n_pivots: int = 1024
@@ -79,23 +82,27 @@ class _Vectors(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layout:
-    """Vectors nearest to pivot ``p`` share the places ``borders[p]:borders[p + 1]`` by chance.
+    """The vectors of cell ``c`` share the places ``borders[c]:borders[c + 1]`` by chance.
 
-    Each shard is an equally long run of places.
+    Each pivot has a cell, and a last one holds all vectors longer than ``usual_norm``. Each shard
+    is an equally long run of places.
     """
 
     pivots: np.ndarray
+    usual_norm: float
     borders: np.ndarray
     n_shards: int
 
     def home(self, embeddings: pa.Array, tickets: pa.Array) -> pa.Array:
-        nearest = _nearest_pivots(_padded(embeddings), self.pivots, 1)[:, 0]
-        room = np.maximum(np.diff(self.borders), 1)[nearest]
-        return pa.array(self._shard(self.borders[nearest] + tickets.to_numpy() % room))
+        cells = _cells(_padded(embeddings), self.pivots, self.usual_norm)
+        room = np.maximum(np.diff(self.borders), 1)[cells]
+        return pa.array(self._shard(self.borders[cells] + tickets.to_numpy() % room))
 
     def route(self, embeddings: pa.Array, n_probes: int) -> pa.Array:
-        """Per query, disjoint runs ``(first, last)`` of the shards of its nearest pivots."""
+        """Per query, disjoint runs ``(first, last)`` of the shards of the cells that it probes."""
         probed = np.sort(_nearest_pivots(_padded(embeddings), self.pivots, n_probes))
+        if self.borders[-1] > self.borders[-2]:
+            probed = np.column_stack([probed, np.full(len(probed), len(self.pivots))])
         first, last = (self._shard(at)[probed] for at in (self.borders, self.borders[1:] - 1))
         first[:, 1:] = np.maximum(first[:, 1:], last[:, :-1] + 1)
         new = first <= last
@@ -111,7 +118,6 @@ class PermutationIndex:
     """``ceilings`` holds the largest plausible cosine for each footrule distance."""
 
     layout: _Layout
-    sample: _Vectors
     ceilings: np.ndarray
     shards: DataFrame
     settings: Settings
@@ -165,24 +171,30 @@ class PermutationIndex:
         return runs.selectExpr("vec_id", "embedding", "explode(sequence(first, last)) AS shard")
 
     def _n_probes(self, trial: _Vectors, k: int) -> int:
-        """How many of their nearest pivots hold the trial queries' true neighbours in the sample.
+        """How many of their nearest pivots hold the trial queries' true neighbours among all rows.
 
-        Neighbours among all rows are no further away than those. It is never so few pivots that
-        they might hold under ``k`` other vectors.
+        It is never so few pivots that a query might meet under ``k`` other vectors.
         """
-        pivots, (ids, vectors), borders = self.layout.pivots, self.sample, self.layout.borders
-        fewest = int(np.searchsorted(np.sort(np.diff(borders)).cumsum(), k + 1)) + 1
-        if not len(trial.ids) or len(ids) < 2:
+        layout, sizes = self.layout, np.diff(self.layout.borders)
+        fewest = int(np.searchsorted(np.sort(sizes[:-1]).cumsum() + sizes[-1], k + 1)) + 1
+        if not len(trial.ids) or layout.n_shards == 1:
             return fewest
-        n_sought = math.ceil(k * len(ids) / borders[-1])
-        homes = _nearest_pivots(vectors, pivots, 1)[:, 0]
-        orders = _nearest_pivots(trial.vectors, pivots, len(pivots))
-        scores = np.concatenate(list(_products(trial.vectors, vectors)))
-        positions = []
-        for query_id, order, own in zip(trial.ids, orders, scores):
-            others = np.flatnonzero(ids != query_id)
-            positions += [*np.argsort(order)[homes[others[np.argsort(-own[others])[:n_sought]]]]]
-        return max(fewest, math.ceil(np.quantile(positions, self.settings.coverage)) + 1)
+
+        def search_exactly(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for content in batch["content"]:
+                    yield _true_neighbours(trial, _unpack(content), layout, k)
+
+        columns = "query_id long, vec_id long, score double, cell int"
+        best = best_per_query(self.shards.mapInArrow(search_exactly, columns), F.desc("score"), k)
+        query_ids, cells = (c.to_numpy() for c in best.select("query_id", "cell").toArrow().columns)
+        if not len(cells):
+            return fewest
+        orders = _nearest_pivots(trial.vectors, layout.pivots, len(layout.pivots))
+        # The cell of the long vectors comes with the first probe.
+        positions = np.pad(np.argsort(orders), [(0, 0), (0, 1)])
+        needed = positions[np.searchsorted(trial.ids, query_ids), cells]
+        return max(fewest, math.ceil(np.quantile(needed, self.settings.coverage)) + 1)
 
 
 def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> PermutationIndex:
@@ -199,10 +211,12 @@ def build_index(embeddings: DataFrame, settings: Settings = Settings()) -> Permu
     pivots = _in_a_chain(_farthest_first(directions, settings.n_pivots))
     ceilings = _cosine_ceilings(directions, pivots, settings)
     n_shards = max(1, math.ceil(n_rows / settings.shard_rows))
-    layout = _Layout(pivots, arrays.offsets_of(_populations(rows, pivots)), n_shards)
+    usual_norm = _usual_norm(sample.vectors)
+    borders = arrays.offsets_of(_populations(rows, pivots, usual_norm))
+    layout = _Layout(pivots, usual_norm, borders, n_shards)
     shards = stage(_post(rows, layout, settings.prefix_length))
     discard(rows)
-    return PermutationIndex(layout, sample, ceilings, shards, settings)
+    return PermutationIndex(layout, ceilings, shards, settings)
 
 
 def _draw(rows: DataFrame, n_rows: int, size: int) -> _Vectors:
@@ -288,16 +302,29 @@ def _cosine_ceilings(directions: np.ndarray, pivots: np.ndarray, settings: Setti
     return np.cos(angles[np.maximum(n_short - 1, 0)])
 
 
-def _populations(rows: DataFrame, pivots: np.ndarray) -> np.ndarray:
-    """For each pivot, how many of all rows have it as their nearest."""
+def _usual_norm(sample: np.ndarray) -> float:
+    """The length that about ``LONG_SHARE`` of the vectors exceed, unless only by rounding."""
+    if not len(sample):
+        return math.inf
+    return float(np.quantile(_norms(sample), 1 - LONG_SHARE, method="lower")) * (1 + 1e-6)
+
+
+def _cells(vectors: np.ndarray, pivots: np.ndarray, usual_norm: float) -> np.ndarray:
+    """Each vector's nearest pivot, or the cell after the last pivot's if the vector is long."""
+    nearest = _nearest_pivots(vectors, pivots, 1)[:, 0]
+    return np.where(_norms(vectors) > usual_norm, len(pivots), nearest)
+
+
+def _populations(rows: DataFrame, pivots: np.ndarray, usual_norm: float) -> np.ndarray:
+    """For each cell, how many of all rows belong to it."""
 
     @F.arrow_udf("int")
-    def nearest(embeddings: pa.Array) -> pa.Array:
-        return pa.array(_nearest_pivots(_padded(embeddings), pivots, 1)[:, 0])
+    def cell(embeddings: pa.Array) -> pa.Array:
+        return pa.array(_cells(_padded(embeddings), pivots, usual_norm))
 
-    by_pivot = rows.select(nearest("embedding").alias("nearest")).groupBy("nearest")
-    found, counts = by_pivot.count().toArrow().columns
-    return np.bincount(found.to_numpy(), counts.to_numpy(), len(pivots)).astype(np.int64)
+    by_cell = rows.select(cell("embedding").alias("cell")).groupBy("cell")
+    found, counts = by_cell.count().toArrow().columns
+    return np.bincount(found.to_numpy(), counts.to_numpy(), len(pivots) + 1).astype(np.int64)
 
 
 def _post(rows: DataFrame, layout: _Layout, prefix_length: int) -> DataFrame:
@@ -334,6 +361,19 @@ def _unpack(content: pa.StructScalar) -> _Shard:
     return shard._replace(vectors=shard.vectors.reshape(len(shard.ids), -1))
 
 
+def _true_neighbours(trial: _Vectors, shard: _Shard, layout: _Layout, k: int) -> pa.RecordBatch:
+    """Each query's ``k`` largest inner products in the whole shard, and the cells they lie in."""
+    cells, found = _cells(shard.vectors, layout.pivots, layout.usual_norm), []
+    products = (scores for piece in _products(trial.vectors, shard.vectors) for scores in piece)
+    for query_id, scores in zip(trial.ids, products):
+        rows = np.flatnonzero(shard.ids != query_id)
+        if len(rows) > k:
+            rows = rows[np.argpartition(-scores[rows], k)[:k]]
+        found.append((np.full(len(rows), query_id), shard.ids[rows], scores[rows], cells[rows]))
+    columns = list(map(np.concatenate, zip(*found)))
+    return pa.record_batch(columns, ["query_id", "vec_id", "score", "cell"])
+
+
 def _footrules(prefixes: np.ndarray, shard: _Shard) -> Iterator[np.ndarray]:
     """Each query's footrule distances to the shard's vectors, from the files of its own pivots.
 

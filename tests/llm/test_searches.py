@@ -90,6 +90,37 @@ def test_recall_inside_a_crowd_of_near_copies_of_unit_length(spark, noise):
     assert _recall(found.toPandas(), vectors[:5_000], 20) >= Settings.recall
 
 
+def _clusters_and_unsampled_ids(spark, sample_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    rng = np.random.default_rng(5)
+    matrix = rng.normal(size=(60, 32))[np.arange(12_000) // 200] + rng.normal(0, 0.3, (12_000, 32))
+    sample = permutation_index._draw(_table(spark, matrix)[1], len(matrix), sample_rows)
+    unsampled = np.setdiff1d(np.arange(len(matrix)), sample.ids)
+    return permutation_index._unit(matrix), rng.permutation(unsampled)
+
+
+def test_a_few_very_long_vectors_are_found_among_many_shards_that_are_still_skipped(spark):
+    settings = Settings(shard_rows=100, n_pivots=256, sample_rows=2_000)
+    matrix, unsampled = _clusters_and_unsampled_ids(spark, settings.sample_rows)
+    matrix[unsampled[:30]] *= 50
+    vectors, table = _table(spark, matrix)
+    index, queries = build_index(table, settings), table.where("vec_id % 20 = 0")
+    assert index.n_shards == 120
+    assert index.visits(queries, 20).count() < 0.15 * 600 * index.n_shards
+    assert _recall(index.search(queries, 20).toPandas(), vectors, 20) >= 0.97
+
+
+def test_unsampled_vectors_are_found_that_are_long_only_beside_those_near_them(spark):
+    settings = Settings(shard_rows=100, n_pivots=256, sample_rows=2_000)
+    matrix, unsampled = _clusters_and_unsampled_ids(spark, settings.sample_rows)
+    matrix[unsampled[:30]] *= 50
+    # The table's longest vectors stand at right angles to all the others.
+    matrix[:, 0], matrix[:400] = 0, 0
+    matrix[:400, 0] = np.linspace(100, 101, 400)
+    vectors, table = _table(spark, matrix)
+    found = build_index(table, settings).search(table.where("vec_id % 20 = 0"), 20)
+    assert _recall(found.toPandas(), vectors, 20) >= 0.97
+
+
 def test_copies_of_one_vector_are_split_among_shards_and_a_lone_query_gets_all_its_hits(spark):
     _, table = _table(spark, np.array([[-1.0, 0.0]] + [[1.0, 1.0]] * 600))
     index = build_index(table, Settings(shard_rows=50))
