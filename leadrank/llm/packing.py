@@ -3,7 +3,8 @@
 A sequence holds at most two pieces above a third of its capacity, so placing these is a matching
 problem: the longest takes the longest partner that fits. The smaller pieces, longest first, then
 each go to the tightest gap. Pieces are dealt at random into pools of bounded size that are packed
-independently; every pool has the corpus's mix of lengths, and wastes about one sequence.
+independently; every pool has the corpus's mix of lengths. The emptiest sequences of several pools
+then form a new pool and are packed again, until a single pool is left.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, bisect_right, insort
 from collections.abc import Mapping
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +20,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadrank.llm import arrays
-from leadrank.llm.staging import stage_counted
+from leadrank.llm.staging import stage, stage_counted
 from leadrank.llm.texts import map_slices
 from leadrank.llm.tokens import TOKEN, library_encoder, share_tokenizer
 from leadrank.session import ship_package
 
 CAPACITY = 4096
 POOL_PIECES = 25_000
+POOLS_PER_MERGE = 16
 
 
 def cut_into_pieces(
@@ -70,19 +73,50 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, pool_pieces: int = POOL_PI
     stored, n_pieces = stage_counted(content)
     n_pools = max(1, math.ceil(n_pieces / pool_pieces))
 
+    def placed(pool: pa.Table, ids: np.ndarray, offsets: np.ndarray) -> pa.Table:
+        loose = _loose(ids, pool["length"].to_numpy(), capacity, pool_pieces // POOLS_PER_MERGE)
+        own = {name: pool[name] for name in ("pool", "number", "length")}
+        return pa.table({**own, "sequence_id": ids, "offset": offsets, "loose": loose})
+
     def pack_pool(pool: pa.Table) -> pa.Table:
         pool = pool.sort_by("number")
         sequences, offsets = place(pool["length"].to_pylist(), capacity)
-        ids = sequences * n_pools + pool["pool"][0].as_py()
-        return pa.table({"number": pool["number"], "sequence_id": ids, "offset": offsets})
+        return placed(pool, sequences * n_pools + pool["pool"][0].as_py(), offsets)
+
+    def repack_pool(pool: pa.Table) -> pa.Table:
+        """Reuses the pieces' sequences, and leaves them as they are if it would need more."""
+        pool = pool.sort_by("number")
+        sequences, offsets = place(pool["length"].to_pylist(), capacity)
+        ids = np.unique(pool["sequence_id"].to_numpy())
+        if sequences.max() >= len(ids):
+            return placed(pool, pool["sequence_id"].to_numpy(), pool["offset"].to_numpy())
+        return placed(pool, ids[sequences], offsets)
 
     ship_package(pieces.sparkSession)
     pools = stored.selectExpr(f"pmod(xxhash64(number), {n_pools}) AS pool", "number", "length")
-    layout = "number long, sequence_id long, offset long"
-    places = pools.groupBy("pool").applyInArrow(pack_pool, layout)
+    layout = "pool long, number long, length long, sequence_id long, offset long, loose boolean"
+    latest, settled, n_left = pools.groupBy("pool").applyInArrow(pack_pool, layout), [], n_pools
+    while n_left > 1:
+        latest, n_left = stage(latest), math.ceil(n_left / POOLS_PER_MERGE)
+        settled.append(latest.where("NOT loose"))
+        merged = latest.where("loose").withColumn("pool", F.col("pool") % n_left)
+        latest = merged.groupBy("pool").applyInArrow(repack_pool, layout)
+    places = reduce(DataFrame.union, settled, latest).select("number", "sequence_id", "offset")
     return stored.join(places, "number").select("content.*", "sequence_id", "offset")
 
 
+def _loose(ids: np.ndarray, lengths: np.ndarray, capacity: int, n_pieces: int) -> np.ndarray:
+    """Which pieces are packed again: whole part-filled sequences, the emptiest first.
+
+    Sequences are taken until they hold over ``n_pieces``, the pool's share of the next pool.
+    """
+    _, sequences, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    filled = np.bincount(sequences, lengths)
+    order = np.argsort(filled, kind="stable")
+    taken = (arrays.offsets_of(counts[order])[:-1] <= n_pieces) & (filled[order] < capacity)
+    return np.isin(sequences, order[taken])
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``offsets`` in order."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")

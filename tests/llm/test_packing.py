@@ -34,6 +34,17 @@ def test_pools_together_stay_near_the_fewest_sequences(spark):
     assert packed.sequence_id.nunique() <= 1.01 * lengths.sum() / 4096
 
 
+@pytest.mark.parametrize(("longest", "pool_pieces"), [(900, 500), (900, 40), (5, 100)])
+def test_the_part_filled_sequences_of_pools_are_merged(spark, longest, pool_pieces):
+    lengths = np.random.default_rng(1).integers(0, longest, 3_000)
+    pieces = spark.createDataFrame(pd.DataFrame({"name": range(len(lengths)), "length": lengths}))
+    packed = packing.pack(pieces, pool_pieces=pool_pieces).toPandas()
+    assert_gapless(packed, 4096)
+    assert sorted(zip(packed.name, packed.length)) == list(enumerate(lengths))
+    n_sequences, fewest = packed.sequence_id.nunique(), math.ceil(lengths.sum() / 4096)
+    assert n_sequences <= fewest + 1
+
+
 def test_sequences_hold_every_token_of_odd_documents(spark):
     some = [*plain.ODD_TEXTS, "one", "a " * 31, "a " * 32, " ".join(plain.prose(5_000, 1))]
     ids = [*range(len(some) - 1), None]
