@@ -17,7 +17,7 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
-from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling, Tree
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, LevelSums, Sapling, Tree
 from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble, logistic
 from leadrank.models.grid import Grid
@@ -30,6 +30,8 @@ from leadrank.sources.scratch import new_folder
 PASSES_PER_REFRESH = 24
 REFRESHES_PER_CHECKPOINT = 8
 SECONDS_PER_DRAFT = 60
+# Below the root only a part of the cells is measured, so those of several shards go together.
+SHARDS_PER_BATCH = 4
 # Sums of multiples of this are exact, so a model doesn't depend on the order they are added in.
 RESOLUTION = 2.0**-24
 
@@ -155,11 +157,15 @@ class _Margins:
             self.shards.checkpoint()
 
 
+def _cached_margin(shard: Shard, model: int, base: float) -> np.ndarray:
+    return shard.margins[model] if model in shard.margins else np.full(len(shard.n_rows), base)
+
+
 def _updated(updates: Mapping[int, tuple[float, list[Tree]]], shard: Shard) -> Shard:
     margins = {}
     for model in updates.keys() & shard.models:
         base, trees = updates[model]
-        start = shard.margins.get(model, np.full(len(shard.n_rows), base))
+        start = _cached_margin(shard, model, base)
         margins[model] = sum((tree.predict(shard.bins) for tree in trees), start)
     return replace(shard, margins=margins)
 
@@ -167,11 +173,21 @@ def _updated(updates: Mapping[int, tuple[float, list[Tree]]], shard: Shard) -> S
 def _histograms(
     growing: Mapping[int, Sapling],
     updates: Mapping[int, tuple[float, list[Tree]]],
-    shard: Shard,
+    shards: Sequence[Shard],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for model, margin in _updated(updates, shard).margins.items():
-        chance = logistic(margin)
-        expected = shard.n_rows * chance
-        residual = np.rint((shard.n_hits - expected) / RESOLUTION) * RESOLUTION
-        curvature = np.rint(expected * (1 - chance) / RESOLUTION) * RESOLUTION
-        yield model, growing[model].histogram(shard.bins, residual, curvature)
+    """Residuals are worked out only for the cells that this level measures."""
+    for model in growing.keys() & shards[0].models:
+        sums, (base, trees) = LevelSums(growing[model]), updates[model]
+        together = SHARDS_PER_BATCH if growing[model].tree.depth else 1
+        for batch in itertools.batched(shards, together):
+            picked = [
+                sums.select(one.bins, one.n_rows, one.n_hits, _cached_margin(one, model, base))
+                for one in batch
+            ]
+            slot, bins, n_rows, n_hits, start = (np.concatenate(x, -1) for x in zip(*picked))
+            chance = logistic(sum((tree.predict(bins) for tree in trees), start))
+            expected = n_rows * chance
+            residual = np.rint((n_hits - expected) / RESOLUTION) * RESOLUTION
+            curvature = np.rint(expected * (1 - chance) / RESOLUTION) * RESOLUTION
+            sums.add(slot, bins, residual, curvature)
+        yield model, sums.histogram()

@@ -9,7 +9,7 @@ from functools import partial
 
 import numpy as np
 
-from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, LevelSums, Sapling
 from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.training_set import TrainingSet
@@ -74,14 +74,17 @@ class Forest(Learner):
 
 
 def _histograms(
-    growing: Mapping[int, Sapling], resample: bool, shard: Shard
+    growing: Mapping[int, Sapling], resample: bool, shards: Sequence[Shard]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for tree in growing.keys() & shard.models:
-        rows = shard.bins, shard.n_hits, shard.n_rows
-        if resample:
-            seed = np.random.SeedSequence(growing[tree].seed, spawn_key=[shard.index])
-            rows = _resample(shard, seed)
-        yield tree, growing[tree].histogram(*rows)
+    for tree in growing.keys() & shards[0].models:
+        sums = LevelSums(growing[tree])
+        for shard in shards:
+            rows = shard.bins, shard.n_hits, shard.n_rows
+            if resample:
+                seed = np.random.SeedSequence(growing[tree].seed, spawn_key=[shard.index])
+                rows = _resample(shard, seed)
+            sums.add(*sums.select(*rows))
+        yield tree, sums.histogram()
 
 
 def _resample(shard: Shard, seed: np.random.SeedSequence) -> tuple[np.ndarray, ...]:

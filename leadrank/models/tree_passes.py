@@ -1,17 +1,20 @@
 """The Spark passes that grow trees: tasks sum histograms, and the sums decide the splits.
 
 A pass costs the same scheduling and reading whether it serves one tree or a thousand, so every
-pass deepens *all* growing trees: those of every model, setting and fold being fitted.
+pass deepens *all* growing trees: those of every model, setting and fold being fitted. For the same
+reason a pass has one task per core, as long as the cells fit, and a task adds up all its shards
+before it sends anything.
 """
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
-from itertools import product
+from functools import cache, partial, reduce
+from itertools import groupby
 
 import numpy as np
 from pyspark import RDD, StorageLevel
@@ -22,8 +25,8 @@ from leadrank.functions.trees import Sapling
 from leadrank.models.grid import Grid
 from leadrank.session import ship_package
 
-# Cells travel in pieces. Every shard sends a histogram per tree, so beyond a number of shards
-# it is their size that grows, up to a number of pieces each.
+# Cells travel in pieces. Beyond a number of shards it is their size that grows, up to a number of
+# pieces each. That is also the most that a task works on at once.
 CELLS_PER_PIECE = 1 << 16
 ENOUGH_SHARDS = 512
 MAX_PIECES_PER_SHARD = 32
@@ -33,7 +36,7 @@ LOCAL_MERGE_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Shard:
-    """One task's share of a grid, as arrays, and the models it works for."""
+    """A share of a grid's cells, as arrays, and the models it works for."""
 
     index: int
     models: tuple[int, ...]
@@ -43,6 +46,12 @@ class Shard:
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
 
+# From a task's shards of one grid, one histogram for each of their models.
+Histograms = Callable[[Sequence[Shard]], Iterator[tuple[int, np.ndarray]]]
+# A histogram as it travels: one bit per entry, and the entries that aren't zero.
+SparseSums = tuple[np.ndarray, np.ndarray]
+
+
 def _piece_count(grid: Grid) -> int:
     return 1 << (grid.n_cells // CELLS_PER_PIECE).bit_length()
 
@@ -53,30 +62,42 @@ def shard_count(grid: Grid) -> int:
     return max(min(pieces, ENOUGH_SHARDS), pieces // MAX_PIECES_PER_SHARD)
 
 
-def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
-    """Cached shards, one per partition, for models that train on ``grids[model]``.
+def _layout(grids: Sequence[Grid], cores: int) -> tuple[int, int]:
+    """Among how many tasks a grid's shards are dealt, and how many copies share out the models.
 
-    Where the shards are too few to occupy the cluster, each is copied, and its models are
-    shared out among the copies.
+    Every task sends a histogram per model, so copies are preferred where the models divide evenly.
     """
+    largest = max(grids, key=lambda grid: grid.n_cells)
+    fewest = math.ceil(_piece_count(largest) / MAX_PIECES_PER_SHARD)
+    even = math.gcd(cores, len(grids))
+    choices = [cores // copies for copies in range(even, 0, -1) if even % copies == 0]
+    n_tasks = next((n for n in choices if n >= fewest), cores * math.ceil(fewest / cores))
+    n_tasks = min(n_tasks, shard_count(largest))
+    return n_tasks, max(1, min(cores // n_tasks, len(grids)))
+
+
+def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
+    """Cached shards for models that train on ``grids[model]``, grid by grid in each partition."""
     spark = grids[0].cells.sparkSession
     ship_package(spark)
     distinct = list(dict.fromkeys(grids))
-    cores, n_shards = spark.sparkContext.defaultParallelism, sum(map(shard_count, distinct))
-    waves = 2 if cores % n_shards else 1
-    copies = max(1, waves * cores // n_shards)
-    # Each partition's shard index and models, and the partitions of each grid's shards.
-    tasks, destinations = [], defaultdict(list)
-    for source, grid in enumerate(distinct):
-        models = [model for model, own in enumerate(grids) if own is grid]
-        for shard, copy in product(range(shard_count(grid)), range(min(copies, len(models)))):
-            destinations[source, shard].append(len(tasks))
-            tasks.append((shard, tuple(models[copy::copies])))
+    sources = [distinct.index(grid) for grid in grids]
+    n_tasks, copies = _layout(grids, spark.sparkContext.defaultParallelism)
+    # For each grid's shards: their partitions, with the models that they work for there.
+    destinations = defaultdict(list)
+    for copy, share in enumerate(np.array_split(np.argsort(sources, kind="stable"), copies)):
+        dealt = 0
+        for source, models in groupby(share.tolist(), sources.__getitem__):
+            served = tuple(models)
+            for shard in range(shard_count(distinct[source])):
+                destinations[source, shard].append((copy * n_tasks + dealt % n_tasks, served))
+                dealt += 1
     return (
         reduce(DataFrame.union, map(_pieces, distinct, range(len(distinct))))
         .rdd.flatMap(partial(_dispatch, destinations))
-        .partitionBy(len(tasks), int)
-        .mapPartitionsWithIndex(partial(_assemble, tasks))
+        .partitionBy(n_tasks * copies, int)
+        .values()
+        .mapPartitions(_assemble)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
 
@@ -92,42 +113,67 @@ def _pieces(grid: Grid, source: int) -> DataFrame:
 
 
 def _dispatch(
-    destinations: Mapping[tuple[int, int], list[int]], piece: Row
-) -> list[tuple[int, np.ndarray]]:
-    cells = np.array(piece.numbers, dtype=np.int64).reshape(piece.n_cells, -1)
-    return [(partition, cells) for partition in destinations[piece.source, piece.shard]]
-
-
-def _assemble(
-    tasks: Sequence[tuple[int, tuple[int, ...]]],
-    partition: int,
-    pieces: Iterator[tuple[int, np.ndarray]],
-) -> Iterator[Shard]:
-    if received := [cells for _, cells in pieces]:
-        numbers = np.concatenate(received).T
+    destinations: Mapping[tuple[int, int], list[tuple[int, tuple[int, ...]]]], piece: Row
+) -> Iterator[tuple[int, Shard]]:
+    numbers = np.array(piece.numbers, dtype=np.int64).reshape(piece.n_cells, -1).T
+    bins, counts = numbers[:-2].astype(np.uint8), numbers[-2:]
+    counts = counts.astype(np.min_scalar_type(counts.max()))
+    for partition, models in destinations[piece.source, piece.shard]:
+        yield partition, Shard(piece.shard, models, bins, *counts)
+
+
+def _assemble(pieces: Iterator[Shard]) -> Iterator[Shard]:
+    received = defaultdict(list)
+    for piece in pieces:
+        received[piece.models, piece.index].append((piece.bins, piece.n_rows, piece.n_hits))
+    for models, index in sorted(received):
+        arrays = [np.concatenate(parts, -1) for parts in zip(*received.pop((models, index)))]
         # A fixed order of cells makes resampling repeatable, also in a retried task.
-        numbers = numbers[:, np.lexsort(numbers[:-2])]
-        bins = np.ascontiguousarray(numbers[:-2], dtype=np.uint8)
-        yield Shard(*tasks[partition], bins, *numbers[-2:].astype(np.float64, order="C"))
+        order = np.lexsort(arrays[0])
+        yield Shard(index, models, *(array.take(order, -1) for array in arrays))
 
 
 def grow_one_level(
     shards: RDD[Shard],
     grids: Sequence[Grid],
     saplings: Mapping[int, Sapling],
-    histograms: Callable[[Shard], Iterator[tuple[int, np.ndarray]]],
+    histograms: Histograms,
 ) -> dict[int, Sapling]:
-    """One pass: add up the shards' ``histograms`` per model's tree, and split by them."""
-    partial_sums = shards.flatMap(histograms)
-    n_bytes = sum(
-        8 * math.prod(sapling.histogram_shape) * shard_count(grids[model])
-        for model, sapling in saplings.items()
-    )
-    if n_bytes > LOCAL_MERGE_BYTES:
-        n_tasks = min(len(saplings), shards.context.defaultParallelism)
-        sums = partial_sums.reduceByKey(np.add, n_tasks)
-        return sums.map(lambda found: (found[0], saplings[found[0]].grow(found[1]))).collectAsMap()
-    sums = {key: np.zeros(sapling.histogram_shape) for key, sapling in saplings.items()}
-    for key, histogram in partial_sums.collect():
-        sums[key] += histogram
-    return {key: sapling.grow(sums[key]) for key, sapling in saplings.items()}
+    """One pass: add up the tasks' ``histograms`` per model's tree, and split by them."""
+    cores = shards.context.defaultParallelism
+    partial_sums = shards.mapPartitions(partial(_measure, histograms))
+    n_bytes = sum(8 * math.prod(sapling.histogram_shape) for sapling in saplings.values())
+    if n_bytes * _layout(grids, cores)[0] > LOCAL_MERGE_BYTES:
+        by_model = partial_sums.partitionBy(min(len(saplings), cores), int)
+        return by_model.mapPartitions(partial(_grow, saplings)).collectAsMap()
+    # A grid without cells sends no sums at all.
+    return dict(_grow(saplings, partial_sums.collect(), expected=saplings))
+
+
+@cache
+def _settle_worker() -> None:
+    """Once per worker: exempt the loaded libraries from the garbage sweep after every task."""
+    gc.collect()
+    gc.freeze()
+
+
+def _measure(histograms: Histograms, shards: Iterator[Shard]) -> Iterator[tuple[int, SparseSums]]:
+    _settle_worker()
+    for _, of_one_grid in groupby(shards, lambda shard: shard.models):
+        for model, histogram in histograms(list(of_one_grid)):
+            filled = histogram != 0
+            yield model, (np.packbits(filled), histogram[filled])
+
+
+def _grow(
+    saplings: Mapping[int, Sapling],
+    partial_sums: Iterable[tuple[int, SparseSums]],
+    expected: Iterable[int] = (),
+) -> Iterator[tuple[int, Sapling]]:
+    sums = {model: np.zeros(saplings[model].histogram_shape) for model in expected}
+    for model, (filled, values) in partial_sums:
+        if model not in sums:
+            sums[model] = np.zeros(saplings[model].histogram_shape)
+        np.add.at(sums[model].ravel(), np.flatnonzero(np.unpackbits(filled).view(bool)), values)
+    for model, histogram in sums.items():
+        yield model, saplings[model].grow(histogram)
