@@ -2,9 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from leadrank.models import boosting, tree_passes
 from leadrank.models.boosting import Boosting
+from leadrank.models.forest import Forest
 from leadrank.models.training_set import TrainingSet
 
 
@@ -16,6 +18,12 @@ def training(spark) -> TrainingSet:
     return TrainingSet(rows.selectExpr("*", answer), rows.columns[1:])
 
 
+@pytest.fixture
+def many_shards(training, monkeypatch) -> None:
+    monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 100)
+    assert tree_passes.shard_count(training.grid()) == 32
+
+
 def test_more_shards_change_neither_the_tasks_of_a_pass_nor_the_trees(
     spark, training, monkeypatch, results_of
 ):
@@ -27,3 +35,11 @@ def test_more_shards_change_neither_the_tasks_of_a_pass_nor_the_trees(
         assert np.array_equal(tree.cut, same.cut) and np.array_equal(tree.value, same.value)
     assert loaded[0].count() == 32
     assert loaded[0].getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.usefixtures("many_shards")
+def test_a_task_sends_one_histogram_per_tree_for_all_its_shards(spark, training, results_of):
+    n_trees = 2 * spark.sparkContext.defaultParallelism
+    collected = results_of(RDD, "collect")
+    Forest(n_trees, max_depth=2, resample=True).fit(training)
+    assert list(map(len, collected)) == [n_trees] * 2
