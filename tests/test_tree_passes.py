@@ -1,5 +1,7 @@
 """What a pass over the cells costs in tasks and in bytes, however many shards there are."""
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark import RDD
@@ -43,3 +45,12 @@ def test_a_task_sends_one_histogram_per_tree_for_all_its_shards(spark, training,
     collected = results_of(RDD, "collect")
     Forest(n_trees, max_depth=2, resample=True).fit(training)
     assert list(map(len, collected)) == [n_trees] * 2
+
+
+@pytest.mark.usefixtures("many_shards")
+def test_empty_bins_are_not_sent(spark, training, results_of):
+    collected = results_of(RDD, "collect")
+    Boosting(iterations=1, max_depth=1, n_bins=32).fit(training)
+    full_histogram = 2 * 8 * len(training.features) * 32
+    n_tasks = min(32, spark.sparkContext.defaultParallelism)
+    assert len(pickle.dumps(collected)) < 0.75 * n_tasks * full_histogram
