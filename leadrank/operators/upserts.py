@@ -15,6 +15,8 @@ from leadrank.sources.scratch import materialize
 
 # Records are ordered by these. Nulls come first, so a row from before the feed loses to any event.
 VERSION_COLUMNS = ("changed_at", "event_id")
+# A stream keeps its customers in so many groups. A checkpoint is tied to this number.
+STATE_BUCKETS = 1 << 16
 
 
 def with_empty_version(customers: DataFrame) -> DataFrame:
@@ -49,11 +51,12 @@ def latest_records(events: DataFrame) -> DataFrame:
     return events.groupBy("id").agg(F.expr(newest)).select("id", "newest.*")
 
 
-def record_changes(events: DataFrame) -> DataFrame:
+def record_changes(events: DataFrame, buckets: int = STATE_BUCKETS) -> DataFrame:
     """A stream's effect on the latest records: new ones with ``weight`` 1, replaced ones with -1.
 
-    Sums over these rows equal sums over everyone's latest record, while a batch touches only its
-    own customers' state. Each task passes on only its newest event of a customer.
+    Sums over these rows equal sums over everyone's latest record. Each task passes on only its
+    newest event of a customer. Customers are hashed into ``buckets`` of state, and a batch rewrites
+    only those of its own customers, with one Python call each however many records change.
     """
     record = events.drop("id", *VERSION_COLUMNS).schema
     packed = events.selectExpr(
@@ -61,6 +64,7 @@ def record_changes(events: DataFrame) -> DataFrame:
         f"coalesce(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970', changed_at), {-(2**63)}) AS at",
         "event_id",
         f"to_json(struct({', '.join(record.names)})) AS record",
+        f"pmod(xxhash64(id), {buckets}) AS bucket",
     )
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,14 +73,22 @@ def record_changes(events: DataFrame) -> DataFrame:
             yield batch.take(np.unique(batch["id"].to_numpy(), return_index=True)[1])
 
     def replace(_, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        newest = max(tuple(row[1:]) for frame in frames for row in frame.to_numpy().tolist())
-        held = state.getOption
-        if held is None or newest[:2] > held[:2]:
-            state.update(newest)
-            yield pd.DataFrame({"new": [newest[2]], "old": [held and held[2]]})
-
-    replaced = packed.mapInArrow(thin_out, packed.schema).groupBy("id").applyInPandasWithState(
-        replace, "new string, old string", packed.drop("id").schema, "append", "NoTimeout"
+        held = {row[0]: row for row in zip(*(state.getOption or ()))}
+        before = {}
+        for frame in frames:
+            for customer, at, event_id, content, _ in frame.to_numpy().tolist():
+                old = held.get(customer)
+                if old is None or (at, event_id) > old[1:3]:
+                    before.setdefault(customer, old and old[3])
+                    held[customer] = customer, at, event_id, content
+        if before:
+            state.update(tuple(map(list, zip(*held.values()))))
+            changed = [(held[customer][3], old) for customer, old in before.items()]
+            yield pd.DataFrame(changed, columns=["new", "old"], dtype=object)
+
+    kept = "id array<bigint>, at array<bigint>, event_id array<bigint>, record array<string>"
+    replaced = packed.mapInArrow(thin_out, packed.schema).groupBy("bucket").applyInPandasWithState(
+        replace, "new string, old string", kept, "append", "NoTimeout"
     )
     signed = replaced.selectExpr("stack(2, new, 1, old, -1) AS (record, weight)").dropna()
     return signed.withColumn("record", F.from_json("record", record)).select("record.*", "weight")
