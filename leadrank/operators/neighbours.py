@@ -19,6 +19,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,6 +46,8 @@ MIN_BLOCK_POINTS = 256
 SAMPLE_VALUES = 1 << 24
 SAMPLES_PER_CELL = 32
 BALLS_PER_CELL = 16
+# Blocks and found neighbours are most of what the join writes, so they get a strong compression.
+CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -116,11 +119,7 @@ def with_neighbours(
     """
     spark = queries.sparkSession
     ship_package(spark)
-    # With the hash in front, the sort rarely has to compare any element.
-    elements = ", ".join(f"vector[{index}]" for index in range(dimensions))
-    copy_number = f"row_number() OVER (PARTITION BY xxhash64(vector), {elements} ORDER BY id)"
-    distinct = points.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
-    points, size = materialize_measured(distinct.drop("_copy"), n="count(*)")
+    points, size = materialize_measured(_first_copies(points, dimensions, k), n="count(*)")
     search = _Search(BlockMap.sampled(points, size["n"], dimensions), points, dimensions, k)
     discard(points)
 
@@ -138,6 +137,17 @@ def with_neighbours(
     )
 
 
+def _first_copies(points: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Of equal points, the ``k`` lowest ids. A vector is shuffled only once, as the sort's keys."""
+    elements = {f"_x{index}": F.col("vector")[index] for index in range(dimensions)}
+    listed = ", ".join(elements)
+    # With the hash in front, the sort rarely has to compare any element.
+    keyed = points.withColumns({"_hash": F.xxhash64("vector"), **elements}).drop("vector")
+    copy_number = f"row_number() OVER (PARTITION BY _hash, {listed} ORDER BY id)"
+    first = keyed.withColumn("_copy", F.expr(copy_number)).where(f"_copy <= {k}")
+    return first.withColumn("vector", F.array(*elements)).select(points.columns)
+
+
 def _nearness(neighbour: str) -> str:
     return f"rint({neighbour}.distance * {DISTANCE_SCALE}D), {neighbour}.id"
 
@@ -186,7 +196,9 @@ class _Search:
 
         visits = materialize(self._placed(queries))
         schema = f"{visits.schema.toDDL()}, {self._found}, _radius double, _in_doubt bigint"
-        searched = materialize(self._per_task(visits, search, schema))
+        # Only a query that may have to search further needs its vector and radius again.
+        lean = {name: F.expr(f"if(_in_doubt > 0, {name}, NULL)") for name in ("vector", "_radius")}
+        searched = materialize(self._per_task(visits, search, schema).withColumns(lean), CODEC)
         discard(visits)
         return searched
 
@@ -233,7 +245,7 @@ class _Search:
         return rows.withColumn("_block", home_block("vector", F.xxhash64("id")))
 
     def _packed(self, points: DataFrame) -> DataFrame:
-        """One row per block: its points as one Arrow buffer, and how far they stretch each ball."""
+        """One row per block: its points as compressed bytes, and how far they stretch each ball."""
         block_map, dimensions, layout = self._map, self._dimensions, self._layout
 
         def pack(block: pa.Table) -> pa.Table:
@@ -242,8 +254,7 @@ class _Search:
             gaps = block_map.value.to_centres(vectors, cell)
             radii = np.full(gaps.shape[1], -np.inf)
             np.maximum.at(radii, gaps.argmin(axis=1), gaps.min(axis=1))
-            (content,) = block.select(layout.names).combine_chunks().to_batches()
-            row = block["_block"][:1], cell, [radii], [content.serialize().to_pybytes()]
+            row = block["_block"][:1], cell, [radii], [_compressed(block.select(layout.names))]
             return pa.table(list(row), ["_block", "_cell", "_radii", "_points"])
 
         schema = "_block bigint, _cell bigint, _radii array<double>, _points binary"
@@ -270,8 +281,8 @@ class _Search:
         def run(asking: pa.Table, held: pa.Table) -> pa.Table:
             if not asking.num_rows:
                 return arrow_schema.empty_table()
-            content = [pa.ipc.read_record_batch(raw.as_py(), layout) for raw in held["_points"]]
-            block = pa.Table.from_batches(content, layout)
+            content = [_restored(raw.as_py(), layout) for raw in held["_points"]]
+            block = pa.concat_tables(content or [layout.empty_table()])
             return pa.table(search(asking.select(names), block), schema=arrow_schema)
 
         per_task = max(1, min(QUERY_VALUES // self._dimensions, self._map.value.block_points))
@@ -292,6 +303,25 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
 
 
+def _compressed(points: pa.Table) -> bytes:
+    """Parquet with one column per element, so that a feature with few values takes few bits."""
+    columns = points.drop("vector")
+    for index, values in enumerate(_matrix(points, len(points["vector"][0])).T):
+        columns = columns.append_column(f"_x{index}", pa.array(values))
+    content = pa.BufferOutputStream()
+    repeating = columns.drop("id").column_names
+    pq.write_table(columns, content, compression=CODEC, use_dictionary=repeating)
+    return content.getvalue().to_pybytes()
+
+
+def _restored(content: bytes, layout: pa.Schema) -> pa.Table:
+    columns = pq.ParquetFile(pa.BufferReader(content)).read(use_threads=False)
+    vectors = np.column_stack([column.to_numpy() for column in columns.columns[len(layout) - 1 :]])
+    starts = np.arange(len(vectors) + 1, dtype=np.int32) * vectors.shape[1]
+    points = columns.append_column("vector", pa.ListArray.from_arrays(starts, vectors.ravel()))
+    return points.select(layout.names)
+
+
 def _neighbours(vectors: np.ndarray, radius: np.ndarray, block: pa.Table, k: int) -> pa.ListArray:
     """One list of neighbour structs per query."""
     query, point, distance = np.zeros(0, int), np.zeros(0, int), np.zeros(0)

@@ -59,12 +59,12 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or new_folder(spark, "output")
 
 
-def materialize(table: DataFrame) -> DataFrame:
+def materialize(table: DataFrame, codec: str | None = None) -> DataFrame:
     """Compute the table once, and return a scan of the written copy."""
     spark = table.sparkSession
     path = new_folder(spark, "table")
     folders.claim(spark, path)
-    table.write.parquet(path)
+    table.write.parquet(path, compression=codec)
     stored = spark.read.schema(table.schema).parquet(path)
     _table_folders[stored] = path
     if scopes := _scopes.get():

@@ -104,3 +104,16 @@ def test_approximate_neighbours_of_prospects(spark, request, tables):
     assert list(found.response) == list(training.set_index("id").response[found.neighbour_id])
     assert (found.distance <= true_distances[:, -1].repeat(8) + 1e-9).mean() >= 0.9
     assert found.equals(found.sort_values(["id", "distance", "neighbour_id"]))
+
+
+def test_blocks_and_settled_queries_take_little_room(spark, results_of):
+    stored = results_of(neighbours, "materialize")
+    count = 4_000 * spark.sparkContext.defaultParallelism
+    points = np.random.default_rng(4).integers(0, 16, (count, 7)) / 7
+    expected, _ = brute_force(points[:40], points, np.arange(count), 8)
+    found = joined(spark, points[:40], points, 8)
+    assert [[near.id for near in row] for row in found] == expected.tolist()
+    blocks, _, searched, _ = stored
+    assert blocks.selectExpr("sum(length(_points))").first()[0] < points.nbytes / 4
+    settled = searched.where("_in_doubt = 0").collect()
+    assert settled and all(row.vector is None for row in settled)
