@@ -11,13 +11,15 @@ import math
 import time
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
-from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, LevelSums, Sapling, Tree
+from leadrank.functions.histograms import AllFeatureSums, amounts_of
+from leadrank.functions.lookups import Coding, TreeLookup
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling, Tree
 from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble, logistic
 from leadrank.models.grid import Grid
@@ -30,8 +32,6 @@ from leadrank.sources.scratch import new_folder
 PASSES_PER_REFRESH = 24
 REFRESHES_PER_CHECKPOINT = 8
 SECONDS_PER_DRAFT = 60
-# Below the root only a part of the cells is measured, so those of several shards go together.
-SHARDS_PER_BATCH = 4
 # Sums of multiples of this are exact, so a model doesn't depend on the order they are added in.
 RESOLUTION = 2.0**-24
 
@@ -113,6 +113,27 @@ def _base_margin(grid: Grid) -> float:
     return math.log((grid.n_hits or absent) / (grid.n_rows - grid.n_hits or absent))
 
 
+@dataclass(frozen=True)
+class _Update:
+    """What brings a model's cached margins up to date: the trees that they still lack."""
+
+    base: float
+    coding: Coding
+    trees: list[Tree]
+
+    def cached(self, shard: Shard, model: int) -> np.ndarray:
+        if model in shard.margins:
+            return shard.margins[model]
+        return np.full(len(shard.n_rows), self.base)
+
+    def applied(self, margin: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        return sum((value_at(codes) for value_at in self._lookups), margin)
+
+    @cached_property
+    def _lookups(self) -> list[TreeLookup]:
+        return [TreeLookup(tree, self.coding, tree.value) for tree in self.trees]
+
+
 class _Margins:
     """Every cell's log-odds under each model's finished ``trees``, cached with the shards."""
 
@@ -139,14 +160,14 @@ class _Margins:
             outdated.unpersist()
         return grown
 
-    def _updates(self, growing: Mapping[int, Sapling]) -> dict[int, tuple[float, list[Tree]]]:
-        """Per unfinished model: its base margin, and the trees that the cache still lacks."""
+    def _updates(self, growing: Mapping[int, Sapling]) -> dict[int, _Update]:
         return {
-            model: (_base_margin(self._grids[model]), self.trees[model][self._n_cached[model] :])
-            for model in growing
+            model: _Update(_base_margin(grid), grid.coding, self.trees[model][n_cached:])
+            for model, (grid, n_cached) in enumerate(zip(self._grids, self._n_cached))
+            if model in growing
         }
 
-    def _refresh(self, updates: Mapping[int, tuple[float, list[Tree]]]) -> None:
+    def _refresh(self, updates: Mapping[int, _Update]) -> None:
         self.shards = self.shards.map(partial(_updated, updates))
         self.shards.persist(StorageLevel.MEMORY_AND_DISK)
         self._n_cached = list(map(len, self.trees))
@@ -157,37 +178,43 @@ class _Margins:
             self.shards.checkpoint()
 
 
-def _cached_margin(shard: Shard, model: int, base: float) -> np.ndarray:
-    return shard.margins[model] if model in shard.margins else np.full(len(shard.n_rows), base)
-
-
-def _updated(updates: Mapping[int, tuple[float, list[Tree]]], shard: Shard) -> Shard:
-    margins = {}
+def _updated(updates: Mapping[int, _Update], shard: Shard) -> Shard:
+    margins, codes = {}, None
     for model in updates.keys() & shard.models:
-        base, trees = updates[model]
-        start = _cached_margin(shard, model, base)
-        margins[model] = sum((tree.predict(shard.bins) for tree in trees), start)
+        update = updates[model]
+        if codes is None:
+            codes = update.coding.encode(shard.bins).astype(np.intp)
+        margins[model] = update.applied(update.cached(shard, model), codes)
     return replace(shard, margins=margins)
 
 
 def _histograms(
     growing: Mapping[int, Sapling],
-    updates: Mapping[int, tuple[float, list[Tree]]],
-    shards: Sequence[Shard],
+    updates: Mapping[int, _Update],
+    models: Sequence[int],
+    shards: Iterator[Shard],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    """Residuals are worked out only for the cells that this level measures."""
-    for model in growing.keys() & shards[0].models:
-        sums, (base, trees) = LevelSums(growing[model]), updates[model]
-        together = SHARDS_PER_BATCH if growing[model].tree.depth else 1
-        for batch in itertools.batched(shards, together):
-            picked = [
-                sums.select(one.bins, one.n_rows, one.n_hits, _cached_margin(one, model, base))
-                for one in batch
-            ]
-            slot, bins, n_rows, n_hits, start = (np.concatenate(x, -1) for x in zip(*picked))
-            chance = logistic(sum((tree.predict(bins) for tree in trees), start))
-            expected = n_rows * chance
-            residual = np.rint((n_hits - expected) / RESOLUTION) * RESOLUTION
-            curvature = np.rint(expected * (1 - chance) / RESOLUTION) * RESOLUTION
-            sums.add(slot, bins, residual, curvature)
-        yield model, sums.histogram()
+    """Shards are summed as they arrive, and only the cells that this level measures."""
+    if not (models := sorted(growing.keys() & models)):
+        return
+    coding = updates[models[0]].coding
+    sums = {model: AllFeatureSums(growing[model], coding) for model in models}
+    for shard in shards:
+        coded = coding.encode(shard.bins)
+        cached = {model: updates[model].cached(shard, model) for model in models}
+        for batch in shard.batches():
+            cells = coded[:, batch].astype(np.intp), shard.n_rows[batch], shard.n_hits[batch]
+            for model, level in sums.items():
+                start, codes, n_rows, n_hits, margin = level.select(*cells, cached[model][batch])
+                chance = logistic(updates[model].applied(margin, codes))
+                level.add(start, codes, _derivatives(chance, n_rows, n_hits))
+    for model, level in sums.items():
+        yield model, level.histogram() * RESOLUTION
+
+
+def _derivatives(chance: np.ndarray, n_rows: np.ndarray, n_hits: np.ndarray) -> np.ndarray:
+    """Residuals and curvatures as amounts, in whole multiples of the resolution."""
+    expected = n_rows * chance
+    parts = amounts_of(n_hits - expected, expected * (1 - chance)).view(float)
+    parts *= 1 / RESOLUTION
+    return np.rint(parts, out=parts).view(complex)

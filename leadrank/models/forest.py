@@ -74,9 +74,10 @@ class Forest(Learner):
 
 
 def _histograms(
-    growing: Mapping[int, Sapling], resample: bool, shards: Sequence[Shard]
+    growing: Mapping[int, Sapling], resample: bool, trees: Sequence[int], shards: Iterator[Shard]
 ) -> Iterator[tuple[int, np.ndarray]]:
-    for tree in growing.keys() & shards[0].models:
+    shards = list(shards)
+    for tree in growing.keys() & trees:
         sums = LevelSums(growing[tree])
         for shard in shards:
             rows = shard.bins, shard.n_hits, shard.n_rows

@@ -12,12 +12,14 @@ import sys
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadrank.functions.lookups import Coding
 from leadrank.functions.trees import MAX_BINS
 from leadrank.functions.values import double_literal
 from leadrank.operators.tallies import in_value_order, quantiles, tally
@@ -90,3 +92,7 @@ class Grid:
     @property
     def top_bins(self) -> list[int]:
         return [len(one.edges) for one in self.bins]
+
+    @cached_property
+    def coding(self) -> Coding:
+        return Coding(self.top_bins)

@@ -30,6 +30,8 @@ from leadrank.session import ship_package
 CELLS_PER_PIECE = 1 << 16
 ENOUGH_SHARDS = 512
 MAX_PIECES_PER_SHARD = 32
+# The arrays of so many cells stay in a processor's cache while they are worked on.
+CELLS_PER_BATCH = 24_000
 # Up to this many bytes of histograms are added up without a shuffle.
 LOCAL_MERGE_BYTES = 32 << 20
 
@@ -45,9 +47,14 @@ class Shard:
     n_hits: np.ndarray
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
 
+    def batches(self) -> list[slice]:
+        n_cells = len(self.n_rows)
+        size = math.ceil(n_cells / math.ceil(n_cells / CELLS_PER_BATCH))
+        return [slice(start, start + size) for start in range(0, n_cells, size)]
 
-# From a task's shards of one grid, one histogram for each of their models.
-Histograms = Callable[[Sequence[Shard]], Iterator[tuple[int, np.ndarray]]]
+
+# From a task's models and shards of one grid, one histogram per model. The shards come only once.
+Histograms = Callable[[Sequence[int], Iterator[Shard]], Iterator[tuple[int, np.ndarray]]]
 # A histogram as it travels: one bit per entry, and the entries that aren't zero.
 SparseSums = tuple[np.ndarray, np.ndarray]
 
@@ -155,12 +162,14 @@ def _settle_worker() -> None:
     """Once per worker: exempt the loaded libraries from the garbage sweep after every task."""
     gc.collect()
     gc.freeze()
+    # Once it has freed a block this large, glibc reuses smaller ones instead of mapping new pages.
+    np.empty(30 << 20, np.uint8)
 
 
 def _measure(histograms: Histograms, shards: Iterator[Shard]) -> Iterator[tuple[int, SparseSums]]:
     _settle_worker()
-    for _, of_one_grid in groupby(shards, lambda shard: shard.models):
-        for model, histogram in histograms(list(of_one_grid)):
+    for models, of_one_grid in groupby(shards, lambda shard: shard.models):
+        for model, histogram in histograms(models, of_one_grid):
             filled = histogram != 0
             yield model, (np.packbits(filled), histogram[filled])
 

@@ -1,11 +1,13 @@
 """What a pass over the cells costs in tasks and in bytes, however many shards there are."""
 
 import pickle
+import weakref
 
 import numpy as np
 import pytest
 from pyspark import RDD
 
+from leadrank.functions.trees import GrowthRule, Sapling
 from leadrank.models import boosting, tree_passes
 from leadrank.models.boosting import Boosting
 from leadrank.models.forest import Forest
@@ -54,3 +56,19 @@ def test_empty_bins_are_not_sent(spark, training, results_of):
     full_histogram = 2 * 8 * len(training.features) * 32
     n_tasks = min(32, spark.sparkContext.defaultParallelism)
     assert len(pickle.dumps(collected)) < 0.75 * n_tasks * full_histogram
+
+
+def test_a_boosting_pass_lets_go_of_each_shard_that_it_has_summed(training):
+    grid, sent, held = training.grid(), [], []
+
+    def shards():
+        for index in range(10):
+            held.append(sum(margin() is not None for margin in sent))
+            margin, ones = np.zeros(50), np.ones(50, np.uint8)
+            sent.append(weakref.ref(margin))
+            yield tree_passes.Shard(index, (0,), np.stack([ones] * 4), ones, ones, {0: margin})
+
+    growing = {0: Sapling.plant(GrowthRule(1, 1, 32), grid.top_bins)}
+    updates = {0: boosting._Update(0.0, grid.coding, [])}
+    histogram = dict(boosting._histograms(growing, updates, (0,), shards()))[0]
+    assert histogram[:, 0, 0, 1].tolist() == [250, 125] and max(held) == 1
