@@ -5,11 +5,15 @@ A row's signal and weight are one complex *amount*, so that both are added up in
 
 from __future__ import annotations
 
+from itertools import batched
+
 import numpy as np
 
 from leadrank.functions.lookups import N_CODES, Coding, TreeLookup
 from leadrank.functions.trees import Sapling
 
+_CUTS_PER_TABLE = 4
+
 
 def amounts_of(signal: np.ndarray, weight: np.ndarray) -> np.ndarray:
     amounts = np.empty(len(signal), complex)
@@ -17,6 +21,17 @@ def amounts_of(signal: np.ndarray, weight: np.ndarray) -> np.ndarray:
     return amounts
 
 
+def by_row(bins: np.ndarray) -> np.ndarray:
+    """The bins by row and feature, each row padded to whole words of eight bytes."""
+    rows = np.zeros((bins.shape[1], _padded(len(bins))), np.uint8)
+    rows[:, : len(bins)] = bins.T
+    return rows
+
+
+def _padded(n_features: int) -> int:
+    return n_features + -n_features % 8
+
+
 def _slots(sapling: Sapling, coding: Coding, stride: int = 1) -> TreeLookup:
     """The measured leaves have a slot each, and all other leaves share a last one."""
     measured = sapling.open[sapling.measured]
@@ -55,3 +70,64 @@ class AllFeatureSums:
                 sums, table = np.einsum("ijk->ij", table), np.einsum("ijk->ik", table)
                 histogram[:, :, feature, : sums.shape[1]] = sums.real, sums.imag
         return histogram
+
+
+class TriedFeatureSums:
+    """Sums by every bin of the random features that each leaf tries."""
+
+    def __init__(self, sapling: Sapling, coding: Coding) -> None:
+        _, n_slots, n_tried, width = sapling.histogram_shape
+        self._slots = _slots(sapling, coding)
+        self._features = np.ascontiguousarray(sapling.trials()[0].T)
+        self._tables = np.zeros((n_tried, n_slots + 1, width), complex)
+
+    def add(self, codes: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+        """Add ``rows`` as :func:`by_row` gives them. Those of closed leaves fill the last slot."""
+        slot = self._slots(codes)
+        start, first_bin = slot * self._tables.shape[2], np.arange(0, rows.size, rows.shape[1])
+        for features, table in zip(self._features, self._tables):
+            place = features.take(slot, mode="wrap")
+            place += first_bin
+            np.add(start, rows.take(place, mode="wrap"), out=place)
+            np.add.at(table.ravel(), place, amounts)
+
+    def histogram(self) -> np.ndarray:
+        sums = self._tables[:, :-1].swapaxes(0, 1)
+        return np.array([sums.real, sums.imag])
+
+
+class TriedCutSums:
+    """Sums by the sides of the random cuts that each leaf tries, several cuts to a joint table."""
+
+    def __init__(self, sapling: Sapling, coding: Coding) -> None:
+        self._slots = _slots(sapling, coding)
+        features, cuts = sapling.trials()
+        self._cuts = np.zeros((len(cuts) + 1, _padded(len(coding.widths))), np.uint8)
+        np.put_along_axis(self._cuts[:-1], features, cuts, axis=1)
+        self._tables = []
+        for trials in batched(range(cuts.shape[1]), _CUTS_PER_TABLE):
+            bits = np.zeros_like(self._cuts)
+            np.put_along_axis(bits[:-1], features[:, trials], 1 << np.arange(len(trials)), axis=1)
+            table = np.zeros((len(bits), 1 << len(trials)), complex)
+            self._tables.append((bits.view(">i8").astype(np.int64), table))
+
+    def add(self, codes: np.ndarray, rows: np.ndarray, amounts: np.ndarray) -> None:
+        """Add ``rows`` as :func:`by_row` gives them. Those of closed leaves fill the last slot."""
+        slot = self._slots(codes)
+        above = (rows > self._cuts.take(slot, axis=0, mode="wrap")).view("<i8")
+        for bits, table in self._tables:
+            # The top byte of the product of two words in opposite byte order is their dot product.
+            sides = bits.take(slot, axis=0, mode="wrap")
+            sides *= above
+            sides >>= 56
+            np.add.at(table.ravel(), sum(sides.T, slot * table.shape[1]), amounts)
+
+    def histogram(self) -> np.ndarray:
+        by_trial = []
+        for _, table in self._tables:
+            while table.shape[1] > 1:
+                table = table.reshape(len(table), -1, 2)
+                by_trial.append(np.einsum("ijk->ik", table[:-1]))
+                table = table[..., 0] + table[..., 1]
+        sums = np.stack(by_trial, axis=1)
+        return np.array([sums.real, sums.imag])

@@ -8,8 +8,6 @@ a leaf and half the Gini decrease; with residuals and curvatures it is a Newton
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 
 import numpy as np
@@ -19,8 +17,6 @@ DEFAULT_BINS = 32
 MAX_BINS = 255
 MIN_GAIN = 1e-9
 _TOP_LEVELS = 6
-# A table of so many sums still fits a processor's cache.
-_JOINT_SUMS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -212,83 +208,6 @@ class Sapling:
         return gains[leaf, trial, place], feature, cut, below[:, leaf, trial, place]
 
 
-class LevelSums:
-    """The sums that decide a sapling's next level, gathered from any number of batches of rows.
-
-    Several tried features share one joint table, so a row is added once for all of them.
-    """
-
-    def __init__(self, sapling: Sapling) -> None:
-        self._tree, self._shape = sapling.tree, sapling.histogram_shape
-        _, n_slots, n_tried, width = self._shape
-        self._slot_of_node = np.full(len(self._tree.left), n_slots, np.min_scalar_type(n_slots))
-        self._slot_of_node[sapling.open[sapling.measured]] = np.arange(n_slots)
-        self._features, self._cuts = sapling.trials()
-        self._widths = [width] * n_tried
-        if self._features is None:
-            self._widths = [top + 1 for top in sapling.high.max(axis=0).tolist()]
-        self._tables = {
-            trials: np.zeros((n_slots, *(self._widths[trial] for trial in trials)), complex)
-            for trials in _runs(self._widths, _JOINT_SUMS // n_slots)
-        }
-
-    def select(self, bins: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Of the rows in measured leaves: their leaf's slot, their bins and their ``columns``."""
-        slot = self._slot_of_node.take(self._tree.leaves(bins))
-        measured = slot < self._shape[1]
-        if measured.all():
-            return slot, bins, *columns
-        rows = np.flatnonzero(measured)
-        return tuple(x.take(rows, -1, mode="clip") for x in (slot, bins, *columns))
-
-    def add(
-        self, slot: np.ndarray, bins: np.ndarray, signal: np.ndarray, weight: np.ndarray
-    ) -> None:
-        """Add rows that :meth:`select` has picked."""
-        # As complex numbers, signal and weight are added up in one go.
-        amounts = np.empty(len(slot), complex)
-        amounts.real, amounts.imag = signal, weight
-        values = bins if self._features is None else self._tried(slot.astype(np.intp), bins)
-        for trials, table in self._tables.items():
-            place = slot.astype(np.min_scalar_type(table.size))
-            for trial in trials:
-                place *= self._widths[trial]
-                place += values[trial]
-            np.add.at(table.ravel(), place.astype(np.intp), amounts)
-
-    def histogram(self) -> np.ndarray:
-        histogram = np.zeros(self._shape)
-        for trials, table in self._tables.items():
-            for trial in trials:
-                table = table.reshape(len(table), self._widths[trial], -1)
-                sums, table = np.einsum("ijk->ij", table), np.einsum("ijk->ik", table)
-                histogram[:, :, trial, : sums.shape[1]] = sums.real, sums.imag
-        return histogram
-
-    def _tried(self, slot: np.ndarray, bins: np.ndarray) -> list[np.ndarray]:
-        """Per trial, each row's bin of the feature that its leaf tries, or its side of the cut."""
-        row, values = np.arange(len(slot)), []
-        for trial, features in enumerate(self._features.T):
-            place = (features * len(row)).take(slot, mode="clip")
-            place += row
-            value = bins.take(place, mode="clip")
-            if self._cuts is not None:
-                value = value > self._cuts[:, trial].take(slot, mode="clip")
-            values.append(value)
-        return values
-
-
-def _runs(widths: Sequence[int], limit: int) -> list[tuple[int, ...]]:
-    """The places in ``widths``, cut into runs that are single or have a product within a limit."""
-    runs = [(0,)]
-    for place in range(1, len(widths)):
-        if math.prod(widths[runs[-1][0] : place + 1]) <= limit:
-            runs[-1] += (place,)
-        else:
-            runs.append((place,))
-    return runs
-
-
 def _leaf_arrays(nodes: np.ndarray) -> tuple[np.ndarray, ...]:
     """``feature``, ``cut``, ``left`` and ``value`` for new leaves: no bin lies above their cut."""
     count = len(nodes)

@@ -9,7 +9,9 @@ from functools import partial
 
 import numpy as np
 
-from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, LevelSums, Sapling
+from leadrank.functions.histograms import TriedCutSums, TriedFeatureSums, amounts_of, by_row
+from leadrank.functions.lookups import Coding
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling
 from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.training_set import TrainingSet
@@ -20,7 +22,7 @@ from leadrank.session import concurrently
 _POISSON_ONE = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]),
     (np.arange(1 << 16) + 0.5) / (1 << 16),
-).astype(np.float64)
+)
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class Forest(Learner):
         shards = load_shards(grids)
         try:
             while growing := {tree: one for tree, one in saplings.items() if not one.finished}:
-                histograms = partial(_histograms, growing, self.resample)
+                histograms = partial(_histograms, growing, grid.coding, self.resample)
                 saplings |= grow_one_level(shards, grids, growing, histograms)
         finally:
             shards.unpersist()
@@ -74,28 +76,34 @@ class Forest(Learner):
 
 
 def _histograms(
-    growing: Mapping[int, Sapling], resample: bool, trees: Sequence[int], shards: Iterator[Shard]
+    growing: Mapping[int, Sapling],
+    coding: Coding,
+    resample: bool,
+    trees: Sequence[int],
+    shards: Iterator[Shard],
 ) -> Iterator[tuple[int, np.ndarray]]:
-    shards = list(shards)
+    """Deep trees have large tables, so a task keeps its cells and takes the trees in turn."""
+    held = [(shard, coding.encode(shard.bins), by_row(shard.bins)) for shard in shards]
     for tree in growing.keys() & trees:
-        sums = LevelSums(growing[tree])
-        for shard in shards:
-            rows = shard.bins, shard.n_hits, shard.n_rows
+        kind = TriedCutSums if growing[tree].rule.random_cuts else TriedFeatureSums
+        sums = kind(growing[tree], coding)
+        for shard, codes, rows in held:
+            n_hits, n_rows = shard.n_hits, shard.n_rows
             if resample:
-                seed = np.random.SeedSequence(growing[tree].seed, spawn_key=[shard.index])
-                rows = _resample(shard, seed)
-            sums.add(*sums.select(*rows))
+                n_hits, n_rows = _resample(shard, growing[tree].seed)
+            for batch in shard.batches():
+                amounts = amounts_of(n_hits[batch], n_rows[batch])
+                sums.add(codes[:, batch].astype(np.intp), rows[batch], amounts)
         yield tree, sums.histogram()
 
 
-def _resample(shard: Shard, seed: np.random.SeedSequence) -> tuple[np.ndarray, ...]:
-    """Bins, hits and rows of the cells that are drawn. Cells of one row take the quick way."""
-    random = np.random.default_rng(seed)
+def _resample(shard: Shard, seed: tuple[int, ...]) -> np.ndarray:
+    """The hits and rows that are drawn of each cell. Cells of one row take the quick way."""
+    random = np.random.default_rng(np.random.SeedSequence(seed, spawn_key=[shard.index]))
     n_rows = _POISSON_ONE.take(random.integers(1 << 16, size=len(shard.n_rows), dtype=np.uint16))
     n_hits = n_rows * shard.n_hits
     crowded = np.flatnonzero(shard.n_rows > 1)
     hits = shard.n_hits[crowded]
     n_hits[crowded] = random.poisson(hits)
     n_rows[crowded] = n_hits[crowded] + random.poisson(shard.n_rows[crowded] - hits)
-    drawn = np.flatnonzero(n_rows > 0)
-    return shard.bins.take(drawn, axis=1), n_hits.take(drawn), n_rows.take(drawn)
+    return np.stack([n_hits, n_rows]).astype(np.min_scalar_type(n_rows.max()))

@@ -54,3 +54,16 @@ def test_sums_by_groups_of_features_give_every_feature_its_histogram(top_bins):
         sums = histograms.AllFeatureSums(sapling, coding)
         sums.add(*sums.select(coding.encode(bins), amounts))
         assert np.array_equal(sums.histogram(), expected)
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+@pytest.mark.parametrize("top_bins, tried", list(zip(TOP_BINS, (3, 2, 5))))
+def test_sums_of_random_trials_leave_out_closed_leaves(top_bins, tried, random_cuts):
+    coding, (bins, amounts) = Coding(top_bins), random_rows(top_bins)
+    kind = histograms.TriedCutSums if random_cuts else histograms.TriedFeatureSums
+    grown = levels(top_bins, 12, features_per_split=tried, random_cuts=random_cuts)
+    for sapling, expected in grown:
+        sums = kind(sapling, coding)
+        sums.add(coding.encode(bins), histograms.by_row(bins), amounts)
+        assert np.array_equal(sums.histogram(), expected)
+    assert expected[1, :, 0].sum() < amounts.imag.sum()
