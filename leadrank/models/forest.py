@@ -1,23 +1,28 @@
-"""Random forests and extremely randomised trees. All trees grow together, one pass per level."""
+"""Random forests and extremely randomised trees. Trees grow together, one pass per level."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
+from pyspark import RDD, StorageLevel
 
 from leadrank.functions.histograms import TriedCutSums, TriedFeatureSums, amounts_of, by_row
 from leadrank.functions.lookups import Coding
-from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling
+from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling, Tree
 from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
+from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
 from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
 from leadrank.session import concurrently
 
+# Resamples are cached while their trees grow. Beyond so many draws, the trees grow in groups.
+MAX_CACHED_DRAWS = 300_000_000
+MIN_TREES_PER_GROUP = 25
 # The Poisson(1) distribution as 2 ** 16 equally likely outcomes.
 _POISSON_ONE = np.searchsorted(
     np.cumsum([math.exp(-1) / math.factorial(times) for times in range(12)]),
@@ -44,16 +49,16 @@ class Forest(Learner):
     def fit(self, training: TrainingSet) -> TreeEnsemble:
         grid = training.grid(self.n_bins)
         # Trees don't depend on each other, so to the passes each is a model of its own.
-        grids = [grid] * self.trees
-        saplings = {tree: self._plant(grid.top_bins, tree) for tree in range(self.trees)}
-        shards = load_shards(grids)
+        shards = load_shards([grid] * self.trees)
+        affordable = max(MIN_TREES_PER_GROUP, MAX_CACHED_DRAWS // max(grid.n_cells, 1))
+        n_groups = math.ceil(self.trees / affordable) if self.resample else 1
+        grown: dict[int, Tree] = {}
         try:
-            while growing := {tree: one for tree, one in saplings.items() if not one.finished}:
-                histograms = partial(_histograms, growing, grid.coding, self.resample)
-                saplings |= grow_one_level(shards, grids, growing, histograms)
+            for first in range(n_groups):
+                grown |= self._grow(grid, shards, range(first, self.trees, n_groups))
         finally:
             shards.unpersist()
-        return TreeEnsemble(grid.bins, [one.tree for one in saplings.values()])
+        return TreeEnsemble(grid.bins, [grown[tree] for tree in range(self.trees)])
 
     @classmethod
     def fit_many(
@@ -63,6 +68,20 @@ class Forest(Learner):
         concurrently(fits[0][1].rows.sparkSession, lambda fit: fit[1].grid(fit[0].n_bins), fits)
         yield from enumerate(forest.fit(training) for forest, training in fits)
 
+    def _grow(self, grid: Grid, shards: RDD[Shard], trees: Sequence[int]) -> dict[int, Tree]:
+        saplings = {tree: self._plant(grid.top_bins, tree) for tree in trees}
+        if self.resample:
+            seeds = {tree: one.seed for tree, one in saplings.items()}
+            shards = shards.map(partial(_resampled, seeds)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            while growing := {tree: one for tree, one in saplings.items() if not one.finished}:
+                histograms = partial(_histograms, growing, grid.coding)
+                saplings |= grow_one_level(shards, [grid] * self.trees, growing, histograms)
+        finally:
+            if self.resample:
+                shards.unpersist()
+        return {tree: one.tree for tree, one in saplings.items()}
+
     def _plant(self, top_bins: list[int], tree: int) -> Sapling:
         rule = GrowthRule(
             self.max_depth,
@@ -76,11 +95,7 @@ class Forest(Learner):
 
 
 def _histograms(
-    growing: Mapping[int, Sapling],
-    coding: Coding,
-    resample: bool,
-    trees: Sequence[int],
-    shards: Iterator[Shard],
+    growing: Mapping[int, Sapling], coding: Coding, trees: Sequence[int], shards: Iterator[Shard]
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Deep trees have large tables, so a task keeps its cells and takes the trees in turn."""
     held = [(shard, coding.encode(shard.bins), by_row(shard.bins)) for shard in shards]
@@ -88,15 +103,18 @@ def _histograms(
         kind = TriedCutSums if growing[tree].rule.random_cuts else TriedFeatureSums
         sums = kind(growing[tree], coding)
         for shard, codes, rows in held:
-            n_hits, n_rows = shard.n_hits, shard.n_rows
-            if resample:
-                n_hits, n_rows = _resample(shard, growing[tree].seed)
+            n_hits, n_rows = shard.drawn.get(tree, (shard.n_hits, shard.n_rows))
             for batch in shard.batches():
                 amounts = amounts_of(n_hits[batch], n_rows[batch])
                 sums.add(codes[:, batch].astype(np.intp), rows[batch], amounts)
         yield tree, sums.histogram()
 
 
+def _resampled(seeds: Mapping[int, tuple[int, ...]], shard: Shard) -> Shard:
+    trees = seeds.keys() & shard.models
+    return replace(shard, drawn={tree: _resample(shard, seeds[tree]) for tree in trees})
+
+
 def _resample(shard: Shard, seed: tuple[int, ...]) -> np.ndarray:
     """The hits and rows that are drawn of each cell. Cells of one row take the quick way."""
     random = np.random.default_rng(np.random.SeedSequence(seed, spawn_key=[shard.index]))

@@ -38,7 +38,10 @@ LOCAL_MERGE_BYTES = 32 << 20
 
 @dataclass(frozen=True)
 class Shard:
-    """A share of a grid's cells, as arrays, and the models it works for."""
+    """A share of a grid's cells, as arrays, and the models it works for.
+
+    By model, it may keep the cells' ``margins``, or the hits and rows ``drawn`` of each.
+    """
 
     index: int
     models: tuple[int, ...]
@@ -46,6 +49,7 @@ class Shard:
     n_rows: np.ndarray
     n_hits: np.ndarray
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
+    drawn: Mapping[int, np.ndarray] = field(default_factory=dict)
 
     def batches(self) -> list[slice]:
         n_cells = len(self.n_rows)

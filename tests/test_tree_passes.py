@@ -8,7 +8,7 @@ import pytest
 from pyspark import RDD
 
 from leadrank.functions.trees import GrowthRule, Sapling
-from leadrank.models import boosting, tree_passes
+from leadrank.models import boosting, forest, tree_passes
 from leadrank.models.boosting import Boosting
 from leadrank.models.forest import Forest
 from leadrank.models.training_set import TrainingSet
@@ -72,3 +72,24 @@ def test_a_boosting_pass_lets_go_of_each_shard_that_it_has_summed(training):
     updates = {0: boosting._Update(0.0, grid.coding, [])}
     histogram = dict(boosting._histograms(growing, updates, (0,), shards()))[0]
     assert histogram[:, 0, 0, 1].tolist() == [250, 125] and max(held) == 1
+
+
+@pytest.mark.usefixtures("many_shards")
+def test_a_resample_is_drawn_once_for_all_levels_and_alike_in_any_group(
+    spark, training, monkeypatch
+):
+    learner, resampled = Forest(5, max_depth=3, resample=True), forest._resampled
+    expected, draws = learner.fit(training).trees, spark.sparkContext.accumulator(0)
+
+    def counting(seeds, shard):
+        shard = resampled(seeds, shard)
+        assert len(seeds) <= 3
+        draws.add(len(shard.drawn))
+        return shard
+
+    monkeypatch.setattr(forest, "_resampled", counting)
+    monkeypatch.setattr(forest, "MIN_TREES_PER_GROUP", 1)
+    monkeypatch.setattr(forest, "MAX_CACHED_DRAWS", 3 * training.grid().n_cells)
+    for tree, same in zip(learner.fit(training).trees, expected, strict=True):
+        assert np.array_equal(tree.cut, same.cut) and np.array_equal(tree.value, same.value)
+    assert draws.value == 5 * 32
