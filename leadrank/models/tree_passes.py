@@ -26,10 +26,11 @@ from leadrank.models.grid import Grid
 from leadrank.session import ship_package
 
 # Cells travel in pieces. Beyond a number of shards it is their size that grows, up to a number of
-# pieces each. That is also the most that a task works on at once.
+# pieces each. That is also the most of a grid that a task gets, unless there are few models.
 CELLS_PER_PIECE = 1 << 16
 ENOUGH_SHARDS = 512
 MAX_PIECES_PER_SHARD = 32
+PIECES_PER_TASK_OF_ONE_MODEL = 128
 # The arrays of so many cells stay in a processor's cache while they are worked on.
 CELLS_PER_BATCH = 24_000
 # Up to this many bytes of histograms are added up without a shuffle.
@@ -79,7 +80,8 @@ def _layout(grids: Sequence[Grid], cores: int) -> tuple[int, int]:
     Every task sends a histogram per model, so copies are preferred where the models divide evenly.
     """
     largest = max(grids, key=lambda grid: grid.n_cells)
-    fewest = math.ceil(_piece_count(largest) / MAX_PIECES_PER_SHARD)
+    pieces = max(MAX_PIECES_PER_SHARD, PIECES_PER_TASK_OF_ONE_MODEL // len(grids))
+    fewest = math.ceil(largest.n_cells / (pieces * CELLS_PER_PIECE))
     even = math.gcd(cores, len(grids))
     choices = [cores // copies for copies in range(even, 0, -1) if even % copies == 0]
     n_tasks = next((n for n in choices if n >= fewest), cores * math.ceil(fewest / cores))

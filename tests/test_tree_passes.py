@@ -11,6 +11,7 @@ from leadrank.functions.trees import GrowthRule, Sapling
 from leadrank.models import boosting, forest, tree_passes
 from leadrank.models.boosting import Boosting
 from leadrank.models.forest import Forest
+from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
 
 
@@ -93,3 +94,11 @@ def test_a_resample_is_drawn_once_for_all_levels_and_alike_in_any_group(
     for tree, same in zip(learner.fit(training).trees, expected, strict=True):
         assert np.array_equal(tree.cut, same.cut) and np.array_equal(tree.value, same.value)
     assert draws.value == 5 * 32
+
+
+@pytest.mark.parametrize(
+    "millions, n_models, n_tasks", [(17, 1, 12), (17, 100, 12), (90, 1, 12), (90, 100, 48)]
+)
+def test_a_pass_takes_no_more_waves_of_tasks_than_its_cells_need(millions, n_models, n_tasks):
+    grid = Grid([], None, n_cells=millions * 10**6, n_rows=0, n_hits=0)
+    assert tree_passes._layout([grid] * n_models, cores=12) == (n_tasks, 1)
