@@ -17,11 +17,11 @@ import numpy as np
 from pyspark import RDD, StorageLevel
 from pyspark.sql import SparkSession
 
-from leadrank.functions.histograms import AllFeatureSums, amounts_of
+from leadrank.functions.histograms import AllFeatureSums
 from leadrank.functions.lookups import Coding, TreeLookup
 from leadrank.functions.trees import DEFAULT_BINS, GrowthRule, Sapling, Tree
 from leadrank.models.base import Draft, Learner
-from leadrank.models.ensemble import TreeEnsemble, logistic
+from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
 from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
@@ -178,12 +178,19 @@ class _Margins:
             self.shards.checkpoint()
 
 
+def _coded(shard: Shard, coding: Coding) -> Shard:
+    if shard.codes is not None:
+        return shard
+    return replace(shard, bins=None, codes=coding.encode(shard.bins))
+
+
 def _updated(updates: Mapping[int, _Update], shard: Shard) -> Shard:
     margins, codes = {}, None
     for model in updates.keys() & shard.models:
         update = updates[model]
         if codes is None:
-            codes = update.coding.encode(shard.bins).astype(np.intp)
+            shard = _coded(shard, update.coding)
+            codes = shard.codes.astype(np.intp)
         margins[model] = update.applied(update.cached(shard, model), codes)
     return replace(shard, margins=margins)
 
@@ -200,21 +207,28 @@ def _histograms(
     coding = updates[models[0]].coding
     sums = {model: AllFeatureSums(growing[model], coding) for model in models}
     for shard in shards:
-        coded = coding.encode(shard.bins)
+        coded = _coded(shard, coding).codes
         cached = {model: updates[model].cached(shard, model) for model in models}
         for batch in shard.batches():
             cells = coded[:, batch].astype(np.intp), shard.n_rows[batch], shard.n_hits[batch]
             for model, level in sums.items():
                 start, codes, n_rows, n_hits, margin = level.select(*cells, cached[model][batch])
-                chance = logistic(updates[model].applied(margin, codes))
-                level.add(start, codes, _derivatives(chance, n_rows, n_hits))
+                margin = updates[model].applied(margin, codes)
+                level.add(start, codes, _derivatives(margin, n_rows, n_hits))
     for model, level in sums.items():
         yield model, level.histogram() * RESOLUTION
 
 
-def _derivatives(chance: np.ndarray, n_rows: np.ndarray, n_hits: np.ndarray) -> np.ndarray:
+def _derivatives(margin: np.ndarray, n_rows: np.ndarray, n_hits: np.ndarray) -> np.ndarray:
     """Residuals and curvatures as amounts, in whole multiples of the resolution."""
-    expected = n_rows * chance
-    parts = amounts_of(n_hits - expected, expected * (1 - chance)).view(float)
+    # An exponential costs a third of a hyperbolic tangent, and its overflow rightly gives chance 0.
+    chance = -margin
+    with np.errstate(over="ignore"):
+        np.exp(chance, out=chance)
+    chance += 1
+    np.divide(1, chance, out=chance)
+    expected, parts = n_rows * chance, np.empty((len(margin), 2))
+    np.subtract(n_hits, expected, out=parts[:, 0])
+    np.multiply(expected, np.subtract(1, chance, out=chance), out=parts[:, 1])
     parts *= 1 / RESOLUTION
-    return np.rint(parts, out=parts).view(complex)
+    return np.rint(parts, out=parts).ravel().view(complex)

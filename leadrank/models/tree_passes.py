@@ -41,16 +41,18 @@ LOCAL_MERGE_BYTES = 32 << 20
 class Shard:
     """A share of a grid's cells, as arrays, and the models it works for.
 
-    By model, it may keep the cells' ``margins``, or the hits and rows ``drawn`` of each.
+    By model, it may keep the cells' ``margins``, or the hits and rows ``drawn`` of each. Every pass
+    reads it whole, so the shorter ``codes`` may take the place of the ``bins``.
     """
 
     index: int
     models: tuple[int, ...]
-    bins: np.ndarray
+    bins: np.ndarray | None
     n_rows: np.ndarray
     n_hits: np.ndarray
     margins: Mapping[int, np.ndarray] = field(default_factory=dict)
     drawn: Mapping[int, np.ndarray] = field(default_factory=dict)
+    codes: np.ndarray | None = None
 
     def batches(self) -> list[slice]:
         n_cells = len(self.n_rows)
