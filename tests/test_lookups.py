@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from leadrank.functions import histograms
+from leadrank.functions import histograms, lookups
 from leadrank.functions.lookups import Coding, TreeLookup
 from leadrank.functions.trees import GrowthRule, Sapling
 
@@ -67,3 +67,13 @@ def test_sums_of_random_trials_leave_out_closed_leaves(top_bins, tried, random_c
         sums.add(coding.encode(bins), histograms.by_row(bins), amounts)
         assert np.array_equal(sums.histogram(), expected)
     assert expected[1, :, 0].sum() < amounts.imag.sum()
+
+
+def test_a_tree_within_one_group_of_features_takes_a_single_lookup(results_of):
+    coding, (bins, _) = Coding([31, 31]), random_rows([31, 31])
+    searched = results_of(lookups._Tier, "boxes")
+    for sapling, _ in levels([31, 31], 10, features_per_split=2, random_cuts=True):
+        leaf_at = TreeLookup(sapling.tree, coding, np.arange(len(sapling.tree.left)))
+        searched.clear()
+        assert np.array_equal(leaf_at(coding.encode(bins)), sapling.tree.leaves(bins))
+        assert not searched
