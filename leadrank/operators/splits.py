@@ -34,25 +34,34 @@ def with_holdout_flag(
     """Add ``is_holdout``, true for exactly the first ``ceil(share * n)`` shuffled rows.
 
     Only the border row is looked for, and the flag is a comparison with it, so nothing is
-    sorted. The rows are written to scratch with their tickets, because training reads them many
-    times and a digest costs more than the read; select the columns you need first.
+    sorted. The rows are written to scratch with a short prefix of their digests, because training
+    reads them many times and a digest costs more than the read; select the columns you need first.
     """
     digest = shuffle_key("id", seed)
     ticket = f"int(conv(left({digest}, {TICKET_BITS // 4}), 16, 10))"
-    stored = materialize(rows.selectExpr("*", f"{ticket} AS _ticket"))
-    last = _last_row_of_share(stored.selectExpr("_ticket", f"{digest} AS digest", "id"), share)
+    prefix = f"left({digest}, {_prefix_digits()}) AS _prefix"
+    stored = materialize(rows.selectExpr("*", prefix))
+    shuffled = stored.selectExpr("_prefix", f"{ticket} AS ticket", f"{digest} AS digest", "id")
     flag = "false"
-    if last:
+    if last := _last_row_of_share(shuffled, share):
         tie = f"{digest} < '{last.digest}' OR ({digest} = '{last.digest}' AND id <= {last.id})"
-        flag = f"if(_ticket = {last['_ticket']}, {tie}, _ticket < {last['_ticket']})"
-    return stored.selectExpr("* EXCEPT (_ticket)", f"{flag} AS is_holdout")
+        flag = f"if(_prefix = '{last['_prefix']}', {tie}, _prefix < '{last['_prefix']}')"
+    return stored.selectExpr("* EXCEPT (_prefix)", f"{flag} AS is_holdout")
+
+
+def _prefix_digits() -> int:
+    return math.ceil(BITS_PER_PASS / 4)
 
 
 def _last_row_of_share(rows: DataFrame, share: Fraction) -> Row | None:
-    """Narrow down by counting ranges of tickets, until few enough rows are left to sort."""
-    position = None
-    for shift in [*range(TICKET_BITS - BITS_PER_PASS, 0, -BITS_PER_PASS), 0]:
-        counts = sorted(rows.groupBy(F.expr(f"shiftright(_ticket, {shift})")).count().collect())
+    """Narrow down by counting prefixes, then ranges of tickets, until few rows are left to sort.
+
+    A ticket costs as much again as its digest, so only the rows of one prefix ever get one.
+    """
+    position, other_bits = None, TICKET_BITS - 4 * _prefix_digits()
+    shifts = [*range(other_bits - BITS_PER_PASS, 0, -BITS_PER_PASS), 0]
+    for key in map(F.expr, ["_prefix", *(f"shiftright(ticket, {shift})" for shift in shifts)]):
+        counts = sorted(rows.groupBy(key).count().collect())
         if position is None:
             position = math.ceil(share * sum(count for _, count in counts))
         if position == 0:
@@ -61,7 +70,7 @@ def _last_row_of_share(rows: DataFrame, share: Fraction) -> Row | None:
             if position <= count:
                 break
             position -= count
-        rows = rows.where(f"_ticket >= {start << shift} AND _ticket < {(start + 1) << shift}")
+        rows = rows.where(key == start)
         if count <= MAX_ROWS_TO_SORT:
             break
     return rows.orderBy("digest", "id").offset(position - 1).first()

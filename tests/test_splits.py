@@ -40,3 +40,10 @@ def test_folds_cover_each_class_evenly_whatever_the_layout(spark):
         sizes = Counter(row.fold for row in dealt if row.response == response)
         assert set(sizes) == {1, 2, 3, 4, 5}
         assert max(sizes.values()) - min(sizes.values()) <= 1
+
+
+def test_only_a_short_prefix_of_each_digest_is_stored(spark, results_of):
+    stored = results_of(splits, "materialize")
+    flagged = with_holdout_flag(spark.range(20_000))
+    assert held_out(flagged) == set(shuffled(range(20_000), 42)[:4_000])
+    assert stored[0].drop("id").distinct().count() <= 16**3
