@@ -33,8 +33,9 @@ MAX_PIECES_PER_SHARD = 32
 PIECES_PER_TASK_OF_ONE_MODEL = 128
 # The arrays of so many cells stay in a processor's cache while they are worked on.
 CELLS_PER_BATCH = 24_000
-# Up to this many bytes of histograms are added up without a shuffle.
+# Up to this many bytes of histograms, from so many tasks per tree, are added up without a shuffle.
 LOCAL_MERGE_BYTES = 32 << 20
+LOCAL_MERGE_TASKS = 16
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,8 @@ def grow_one_level(
     cores = shards.context.defaultParallelism
     partial_sums = shards.mapPartitions(partial(_measure, histograms))
     n_bytes = sum(8 * math.prod(sapling.histogram_shape) for sapling in saplings.values())
-    if n_bytes * _layout(grids, cores)[0] > LOCAL_MERGE_BYTES:
+    n_tasks = _layout(grids, cores)[0]
+    if n_tasks > LOCAL_MERGE_TASKS or n_bytes * n_tasks > LOCAL_MERGE_BYTES:
         by_model = partial_sums.partitionBy(min(len(saplings), cores), int)
         return by_model.mapPartitions(partial(_grow, saplings)).collectAsMap()
     # A grid without cells sends no sums at all.

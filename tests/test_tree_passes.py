@@ -102,3 +102,14 @@ def test_a_resample_is_drawn_once_for_all_levels_and_alike_in_any_group(
 def test_a_pass_takes_no_more_waves_of_tasks_than_its_cells_need(millions, n_models, n_tasks):
     grid = Grid([], None, n_cells=millions * 10**6, n_rows=0, n_hits=0)
     assert tree_passes._layout([grid] * n_models, cores=12) == (n_tasks, 1)
+
+
+def test_what_a_pass_collects_does_not_grow_with_many_tasks(training, monkeypatch, results_of):
+    learner = Boosting(iterations=1, max_depth=2)
+    expected = learner.fit(training).trees[0]
+    monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 100)
+    monkeypatch.setattr(tree_passes, "_layout", lambda grids, cores: (32, 1))
+    collected = results_of(RDD, "collect")
+    tree = learner.fit(training).trees[0]
+    assert list(map(len, collected)) == [1, 1]
+    assert np.array_equal(tree.cut, expected.cut) and np.array_equal(tree.value, expected.value)
