@@ -16,7 +16,8 @@ DEFAULT_BINS = 32
 # Bins are bytes, and the last value is the cut of a leaf.
 MAX_BINS = 255
 MIN_GAIN = 1e-9
-_TOP_LEVELS = 6
+_CROWN_LEVELS = 6
+_CROWN_NODES = (2 << _CROWN_LEVELS) - 1
 
 
 @dataclass(frozen=True)
@@ -34,24 +35,27 @@ class Tree:
     def n_leaves(self) -> int:
         return (len(self.left) + 1) // 2
 
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        # For the few splits near the root, comparing whole byte columns beats any look-up by row.
-        top = np.zeros(bins.shape[1], dtype=np.uint8)
-        splits = np.flatnonzero((self.cut < MAX_BINS) & (self.left < 2 << _TOP_LEVELS))
-        for split in splits.tolist():
-            goes_right = (bins[self.feature[split]] > self.cut[split]).view(np.uint8)
-            top += (top == split).view(np.uint8) * (goes_right + int(self.left[split] - split))
-        node = top.astype(np.intp)
-        if self.depth > _TOP_LEVELS:
-            row = np.arange(len(node))
-            start, left = self.feature.astype(np.intp) * len(row), self.left.astype(np.intp)
-            for _ in range(_TOP_LEVELS, self.depth):
-                node = left.take(node) + (bins.take(start.take(node) + row) > self.cut.take(node))
+    def crown(self) -> Tree:
+        """The tree's first nodes, with at least its top levels, as a tree of their own."""
+        node = np.arange(min(len(self.left), _CROWN_NODES))
+        split = self.left[node] < _CROWN_NODES
+        cut = np.where(split, self.cut[node], MAX_BINS)
+        left = np.where(split, self.left[node], node)
+        return replace(self, feature=self.feature[node], cut=cut, left=left, value=self.value[node])
+
+    def leaves(self, bins: np.ndarray, in_crown: np.ndarray | None = None) -> np.ndarray:
+        """The leaf of each row, going on from its leaf ``in_crown`` if that is known."""
+        if in_crown is not None and len(self.left) <= _CROWN_NODES:
+            return in_crown
+        row = np.arange(bins.shape[1])
+        node, done = (np.zeros_like(row), 0) if in_crown is None else (in_crown, _CROWN_LEVELS)
+        start, left = self.feature.astype(np.intp) * len(row), self.left.astype(np.intp)
+        for _ in range(done, self.depth):
+            node = left.take(node) + (bins.take(start.take(node) + row) > self.cut.take(node))
         return node
 
-    def predict(self, bins: np.ndarray) -> np.ndarray:
-        return self.value.take(self.leaves(bins))
+    def predict(self, bins: np.ndarray, in_crown: np.ndarray | None = None) -> np.ndarray:
+        return self.value.take(self.leaves(bins, in_crown))
 
     def branched(
         self, leaves: np.ndarray, feature: np.ndarray, cut: np.ndarray, gain: np.ndarray

@@ -5,12 +5,14 @@ from __future__ import annotations
 import io
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, fields
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadrank.functions.lookups import Coding, TreeLookup
 from leadrank.functions.trees import Tree
 from leadrank.models.base import Classifier
 from leadrank.models.grid import Bins
@@ -32,7 +34,9 @@ class TreeEnsemble(Classifier):
 
     def predict(self, features: Sequence[np.ndarray]) -> np.ndarray:
         bins = np.stack([one.locate(values) for one, values in zip(self.bins, features)])
-        total = sum(tree.predict(bins) for tree in self.trees)
+        codes = self._coding.encode(bins).astype(np.intp)
+        in_crowns = (leaf_at(codes) for leaf_at in self._crowns)
+        total = sum(tree.predict(bins, leaf) for tree, leaf in zip(self.trees, in_crowns))
         if self.base_margin is None:
             return total / len(self.trees)
         return logistic(self.base_margin + total)
@@ -78,3 +82,13 @@ class TreeEnsemble(Classifier):
             Tree(*(np.load(content)[()] for _ in fields(Tree))) for _ in range(header["n_trees"])
         ]
         return cls([Bins(**one) for one in header["bins"]], trees, header["base_margin"])
+
+    @cached_property
+    def _coding(self) -> Coding:
+        return Coding([len(one.edges) for one in self.bins])
+
+    @cached_property
+    def _crowns(self) -> list[TreeLookup]:
+        """Tables for the whole of every deep tree would take far more room than the model."""
+        crowns = map(Tree.crown, self.trees)
+        return [TreeLookup(one, self._coding, np.arange(len(one.left))) for one in crowns]
