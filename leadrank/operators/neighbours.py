@@ -205,12 +205,15 @@ class _Search:
     def elsewhere(self, unsettled: DataFrame) -> DataFrame:
         """Per query ``id``, the best neighbours ``_further`` that other blocks have to offer."""
         block_map, dimensions, k = self._map, self._dimensions, self._k
+        covers = unsettled.sparkSession.sparkContext.broadcast(self._covers())
 
         def fan_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 vectors = _matrix(pa.table(batch), dimensions)
                 radius, home = batch["_radius"].to_numpy(), batch["_block"].to_numpy()
                 for who, block, _ in block_map.value.others_within(vectors, radius, home):
+                    far = _beyond_cover(vectors[who], block, covers.value) > radius[who]
+                    who, block = who[~far], block[~far]
                     order = np.argsort(who)
                     rows, starts = np.unique(who[order], return_index=True)
                     blocks = pa.ListArray.from_arrays(np.append(starts, len(who)), block[order])
@@ -255,9 +258,10 @@ class _Search:
             radii = np.full(gaps.shape[1], -np.inf)
             np.maximum.at(radii, gaps.argmin(axis=1), gaps.min(axis=1))
             row = block["_block"][:1], cell, [radii], [_compressed(block.select(layout.names))]
-            return pa.table(list(row), ["_block", "_cell", "_radii", "_points"])
+            cover = [_cover(vectors).tobytes()]
+            return pa.table([*row, cover], ["_block", "_cell", "_radii", "_points", "_cover"])
 
-        schema = "_block bigint, _cell bigint, _radii array<double>, _points binary"
+        schema = "_block bigint, _cell bigint, _radii array<double>, _points binary, _cover binary"
         return self._placed(points).groupBy("_block").applyInArrow(pack, schema)
 
     def _radii(self) -> np.ndarray:
@@ -268,6 +272,14 @@ class _Search:
         radii[cell.to_numpy(), ball.to_numpy()] = widened(radius.to_numpy())
         return radii
 
+    def _covers(self) -> np.ndarray:
+        """Each block's :func:`_cover`; the radii of a block without points are minus infinity."""
+        covers = np.zeros((self._map.value.n_blocks.sum(), BALLS_PER_CELL, self._dimensions + 1))
+        covers[..., -1] = -np.inf
+        for block, cover in self._blocks.select("_block", "_cover").collect():
+            covers[block] = np.frombuffer(cover).reshape(covers.shape[1:])
+        return covers
+
     def _per_task(
         self, visits: DataFrame, search: Callable[[pa.Table, pa.Table], list], ddl: str
     ) -> DataFrame:
@@ -303,6 +315,24 @@ def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
 
 
+def _cover(vectors: np.ndarray) -> np.ndarray:
+    """Balls as rows of centre and radius. A stray point that the sample missed gets its own."""
+    centres = spread_centres(vectors, BALLS_PER_CELL)
+    gaps = np.stack([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
+    radii = np.full(len(centres), -np.inf)
+    np.maximum.at(radii, gaps.argmin(axis=0), gaps.min(axis=0))
+    return np.column_stack([centres, widened(radii)])
+
+
+def _beyond_cover(vectors: np.ndarray, block: np.ndarray, covers: np.ndarray) -> np.ndarray:
+    """Each vector's least distance from the points of the block given for it."""
+    least = np.full(len(vectors), np.inf)
+    for ball in covers.swapaxes(0, 1):
+        to_centre = np.linalg.norm(vectors - ball[block, :-1], axis=1)
+        least = np.minimum(least, to_centre * (1 - RELATIVE_ERROR) - ball[block, -1])
+    return least
+
+
 def _compressed(points: pa.Table) -> bytes:
     """Parquet with one column per element, so that a feature with few values takes few bits."""
     columns = points.drop("vector")
