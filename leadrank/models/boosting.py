@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 from pyspark.sql import SparkSession
 
 from leadrank.functions.histograms import AllFeatureSums
@@ -24,7 +24,7 @@ from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
-from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
+from leadrank.models.tree_passes import SHARD_STORAGE, Shard, grow_one_level, load_shards
 from leadrank.session import concurrently
 from leadrank.sources.scratch import new_folder
 
@@ -169,7 +169,7 @@ class _Margins:
 
     def _refresh(self, updates: Mapping[int, _Update]) -> None:
         self.shards = self.shards.map(partial(_updated, updates))
-        self.shards.persist(StorageLevel.MEMORY_AND_DISK)
+        self.shards.persist(SHARD_STORAGE)
         self._n_cached = list(map(len, self.trees))
         self._refreshes += 1
         if self._refreshes % REFRESHES_PER_CHECKPOINT == 0:

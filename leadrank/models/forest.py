@@ -8,7 +8,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
-from pyspark import RDD, StorageLevel
+from pyspark import RDD
 
 from leadrank.functions.histograms import TriedCutSums, TriedFeatureSums, amounts_of, by_row
 from leadrank.functions.lookups import Coding
@@ -17,7 +17,7 @@ from leadrank.models.base import Draft, Learner
 from leadrank.models.ensemble import TreeEnsemble
 from leadrank.models.grid import Grid
 from leadrank.models.training_set import TrainingSet
-from leadrank.models.tree_passes import Shard, grow_one_level, load_shards
+from leadrank.models.tree_passes import SHARD_STORAGE, Shard, grow_one_level, load_shards
 from leadrank.session import concurrently
 
 # Resamples are cached while their trees grow. Beyond so many draws, the trees grow in groups.
@@ -72,7 +72,7 @@ class Forest(Learner):
         saplings = {tree: self._plant(grid.top_bins, tree) for tree in trees}
         if self.resample:
             seeds = {tree: one.seed for tree, one in saplings.items()}
-            shards = shards.map(partial(_resampled, seeds)).persist(StorageLevel.MEMORY_AND_DISK)
+            shards = shards.map(partial(_resampled, seeds)).persist(SHARD_STORAGE)
         try:
             while growing := {tree: one for tree, one in saplings.items() if not one.finished}:
                 histograms = partial(_histograms, growing, grid.coding)

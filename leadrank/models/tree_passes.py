@@ -36,6 +36,8 @@ CELLS_PER_BATCH = 24_000
 # Up to this many bytes of histograms, from so many tasks per tree, are added up without a shuffle.
 LOCAL_MERGE_BYTES = 32 << 20
 LOCAL_MERGE_TASKS = 16
+# PySpark compresses a serialized cache, which every pass would have to unpack again.
+SHARD_STORAGE = StorageLevel.MEMORY_AND_DISK_DESER
 
 
 @dataclass(frozen=True)
@@ -114,7 +116,7 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
         .partitionBy(n_tasks * copies, int)
         .values()
         .mapPartitions(_assemble)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .persist(SHARD_STORAGE)
     )
 
 

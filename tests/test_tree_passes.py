@@ -113,3 +113,17 @@ def test_what_a_pass_collects_does_not_grow_with_many_tasks(training, monkeypatc
     tree = learner.fit(training).trees[0]
     assert list(map(len, collected)) == [1, 1]
     assert np.array_equal(tree.cut, expected.cut) and np.array_equal(tree.value, expected.value)
+
+
+@pytest.mark.parametrize("learner", [Boosting(2, max_depth=1), Forest(1, 1, resample=True)])
+def test_no_pass_has_to_unpack_its_cached_shards(training, monkeypatch, learner):
+    levels, persist = [], RDD.persist
+
+    def recording(shards, level):
+        levels.append(level)
+        return persist(shards, level)
+
+    monkeypatch.setattr(RDD, "persist", recording)
+    monkeypatch.setattr(boosting, "PASSES_PER_REFRESH", 1)
+    learner.fit(training)
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 2
