@@ -17,6 +17,7 @@ from functools import cache, partial, reduce
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,12 +26,14 @@ from leadrank.functions.trees import Sapling
 from leadrank.models.grid import Grid
 from leadrank.session import ship_package
 
-# Cells travel in pieces. Beyond a number of shards it is their size that grows, up to a number of
-# pieces each. That is also the most of a grid that a task gets, unless there are few models.
+# Cells are counted in pieces. Beyond a number of shards it is their size that grows, up to a number
+# of pieces each. That is also the most of a grid that a task gets, unless there are few models.
 CELLS_PER_PIECE = 1 << 16
 ENOUGH_SHARDS = 512
 MAX_PIECES_PER_SHARD = 32
 PIECES_PER_TASK_OF_ONE_MODEL = 128
+# A task that loads cells holds so many before it sorts them into one parcel per shard.
+CELLS_PER_SORTING = 1 << 20
 # The arrays of so many cells stay in a processor's cache while they are worked on.
 CELLS_PER_BATCH = 24_000
 # Up to this many bytes of histograms, from so many tasks per tree, are added up without a shuffle.
@@ -111,7 +114,7 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
                 destinations[source, shard].append((copy * n_tasks + dealt % n_tasks, served))
                 dealt += 1
     return (
-        reduce(DataFrame.union, map(_pieces, distinct, range(len(distinct))))
+        reduce(DataFrame.union, map(_parcels, distinct, range(len(distinct))))
         .rdd.flatMap(partial(_dispatch, destinations))
         .partitionBy(n_tasks * copies, int)
         .values()
@@ -120,31 +123,61 @@ def load_shards(grids: Sequence[Grid]) -> RDD[Shard]:
     )
 
 
-def _pieces(grid: Grid, source: int) -> DataFrame:
-    """One row per piece. Cells are distinct, so hashing them gives pieces of even size."""
-    columns = ", ".join(f"`{name}`" for name in grid.cells.columns)
-    piece = F.expr(f"pmod({grid.cell_hash}, {_piece_count(grid)}) AS piece")
-    packed = grid.cells.groupBy(piece).agg(
-        F.expr("count(*) AS n_cells"), F.expr(f"flatten(collect_list(array({columns}))) AS numbers")
+def _parcels(grid: Grid, source: int) -> DataFrame:
+    """Cells as bytes, a row for many of one shard. They are distinct, so they hash evenly."""
+    placed = grid.cells.selectExpr("*", f"pmod({grid.cell_hash}, {shard_count(grid)}) AS shard")
+    packed = placed.mapInArrow(
+        partial(_pack, len(grid.bins), CELLS_PER_SORTING),
+        "shard bigint, n_cells bigint, bins binary, counts binary, count_type string",
     )
-    shard = f"piece % {shard_count(grid)} AS shard"
-    return packed.selectExpr("*", f"{source} AS source", f"{len(grid.bins)} AS n_features", shard)
+    return packed.withColumn("source", F.lit(source))
+
+
+def _pack(
+    n_features: int, at_once: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for cells in _gathered(batches, at_once):
+        *words, n_rows, n_hits, shard = (column.to_numpy() for column in cells.columns)
+        order = np.argsort(shard.astype(np.min_scalar_type(shard.max())), kind="stable")
+        bins = np.stack(words, axis=1, dtype="<i8").view(np.uint8)
+        for members in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1):
+            counts = np.stack([n_rows[members], n_hits[members]])
+            count_type = np.min_scalar_type(counts.max())
+            parcel = {
+                "shard": int(shard[members[0]]),
+                "n_cells": len(members),
+                "bins": bins.take(members, axis=0).T[:n_features].tobytes(),
+                "counts": counts.astype(count_type).tobytes(),
+                "count_type": count_type.str,
+            }
+            yield pa.RecordBatch.from_pylist([parcel])
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], enough_rows: int) -> Iterator[pa.Table]:
+    held, n_rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_rows += batch.num_rows
+        if n_rows >= enough_rows:
+            yield pa.Table.from_batches(held)
+            held, n_rows = [], 0
+    if n_rows:
+        yield pa.Table.from_batches(held)
 
 
 def _dispatch(
-    destinations: Mapping[tuple[int, int], list[tuple[int, tuple[int, ...]]]], piece: Row
+    destinations: Mapping[tuple[int, int], list[tuple[int, tuple[int, ...]]]], parcel: Row
 ) -> Iterator[tuple[int, Shard]]:
-    numbers = np.array(piece.numbers, dtype="<i8").reshape(piece.n_cells, -1)
-    bins, counts = numbers.view(np.uint8).T[: piece.n_features].copy(), numbers.T[-2:]
-    counts = counts.astype(np.min_scalar_type(counts.max()))
-    for partition, models in destinations[piece.source, piece.shard]:
-        yield partition, Shard(piece.shard, models, bins, *counts)
+    bins = np.frombuffer(parcel.bins, np.uint8).reshape(-1, parcel.n_cells)
+    counts = np.frombuffer(parcel.counts, parcel.count_type).reshape(2, -1)
+    for partition, models in destinations[parcel.source, parcel.shard]:
+        yield partition, Shard(parcel.shard, models, bins, *counts)
 
 
-def _assemble(pieces: Iterator[Shard]) -> Iterator[Shard]:
+def _assemble(parcels: Iterator[Shard]) -> Iterator[Shard]:
     received = defaultdict(list)
-    for piece in pieces:
-        received[piece.models, piece.index].append((piece.bins, piece.n_rows, piece.n_hits))
+    for parcel in parcels:
+        received[parcel.models, parcel.index].append((parcel.bins, parcel.n_rows, parcel.n_hits))
     for models, index in sorted(received):
         arrays = [np.concatenate(parts, -1) for parts in zip(*received.pop((models, index)))]
         # A fixed order of cells makes resampling repeatable, also in a retried task.

@@ -31,3 +31,23 @@ def test_packed_bins_lose_nothing_and_decide_the_shard(spark, monkeypatch, n_fea
     ]
     shards.unpersist()
     assert sorted(loaded) == sorted(map(tuple, expected.collect()))
+
+
+def test_cells_travel_as_bytes_and_any_parcels_make_the_same_shards(spark, monkeypatch, setting):
+    monkeypatch.setattr(tree_passes, "CELLS_PER_PIECE", 100)
+    # The first 300 rows share one cell, whose count needs more than a byte.
+    features = [f"hash(greatest(id, 299), {n}) AS x{n}" for n in range(3)]
+    rows = spark.range(800).selectExpr("bigint(id % 3 = 0) AS response", *features)
+    grid = Grid.of(rows, rows.columns[1:], 32)
+
+    def loaded() -> dict[int, list]:
+        shards = tree_passes.load_shards([grid]).unpersist().collect()
+        return {one.index: np.vstack([one.bins, one.n_rows, one.n_hits]).tolist() for one in shards}
+
+    expected = loaded()
+    assert sum(sum(columns[-2]) for columns in expected.values()) == 800
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+    monkeypatch.setattr(tree_passes, "CELLS_PER_SORTING", 50)
+    parcels = tree_passes._parcels(grid, 0).collect()
+    assert len(parcels) > 5 * len(expected) and loaded() == expected
+    assert sum(len(one.bins + one.counts) for one in parcels) < 6 * grid.n_cells
