@@ -77,3 +77,15 @@ def test_a_tree_within_one_group_of_features_takes_a_single_lookup(results_of):
         searched.clear()
         assert np.array_equal(leaf_at(coding.encode(bins)), sapling.tree.leaves(bins))
         assert not searched
+
+
+@pytest.mark.parametrize("top_bins", TOP_BINS)
+def test_a_table_gives_the_very_sum_of_its_trees_until_it_is_full(top_bins):
+    coding, (bins, _) = Coding(top_bins), random_rows(top_bins)
+    table, expected = lookups.SumTable.constant(0.3, len(bins)), np.full(bins.shape[1], 0.3)
+    for sapling, _ in levels(top_bins, 12, features_per_split=2, random_cuts=True):
+        assert np.array_equal(table.lookup(coding)(coding.encode(bins)), expected)
+        expected += sapling.tree.predict(bins)
+        if not (table := table.plus(sapling.tree)):
+            break
+    assert table is None and sapling.tree.depth > 3
