@@ -91,7 +91,8 @@ class Sapling:
     """A growing tree. ``low`` and ``high`` bound the bins inside each of its ``open`` leaves.
 
     Of two open ``siblings``, given by their places in ``open``, only the first and lighter one is
-    measured. The other's histogram is what remains of the one in ``parents``.
+    measured. The other's histogram is what remains of the one in ``parents``. Nor are the first
+    open leaves measured if the last level left them whole: their histograms are ``known``.
     """
 
     rule: GrowthRule
@@ -102,6 +103,8 @@ class Sapling:
     high: np.ndarray
     siblings: np.ndarray = field(default_factory=lambda: np.zeros((2, 0), int))
     parents: np.ndarray | None = None
+    n_known: int = 0
+    known: np.ndarray | None = None
 
     @classmethod
     def plant(cls, rule: GrowthRule, top_bins: list[int], seed: tuple[int, ...] = ()) -> Sapling:
@@ -117,11 +120,11 @@ class Sapling:
 
     @property
     def measured(self) -> np.ndarray:
-        return np.delete(np.arange(len(self.open)), self.siblings[1])
+        return np.delete(np.arange(len(self.open)), self.siblings[1])[self.n_known :]
 
     def for_measuring(self) -> Sapling:
         """A light copy for the tasks that sum histograms."""
-        return replace(self, parents=None)
+        return replace(self, parents=None, known=None)
 
     @property
     def histogram_shape(self) -> tuple[int, int, int, int]:
@@ -174,12 +177,16 @@ class Sapling:
         both = going_on[left] & going_on[left + 1]
         first, heavier = np.cumsum(going_on)[left] - 1, weight[left] > weight[left + 1]
         siblings = np.stack([first + heavier, first + ~heavier])[:, both]
-        return replace(grown, siblings=siblings, parents=histogram[:, split[both]])
+        grown = replace(grown, siblings=siblings, parents=histogram[:, split[both]])
+        # A pass needs at least one leaf to measure.
+        unchanged = kept[going_on[: len(kept)]][: len(grown.open) - 1]
+        return replace(grown, n_known=len(unchanged), known=histogram[:, unchanged])
 
     def _completed(self, measured: np.ndarray) -> np.ndarray:
-        if not self.siblings.size:
+        if measured.shape[1] == len(self.open):
             return measured
         histogram = np.empty((2, len(self.open), *measured.shape[2:]))
+        histogram[:, : self.n_known] = self.known
         histogram[:, self.measured] = measured
         histogram[:, self.siblings[1]] = self.parents - histogram[:, self.siblings[0]]
         return histogram

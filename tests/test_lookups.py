@@ -1,5 +1,7 @@
 """Leaves and histograms from table look-ups, against following every split row by row."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -89,3 +91,17 @@ def test_a_table_gives_the_very_sum_of_its_trees_until_it_is_full(top_bins):
         if not (table := table.plus(sapling.tree)):
             break
     assert table is None and sapling.tree.depth > 3
+
+
+def test_a_leaf_that_a_symmetric_level_left_whole_is_not_measured_again():
+    bins, amounts = random_rows([31, 31])
+    amounts.real = amounts.imag * bins[0] / 31
+    sapling, spared = Sapling.plant(GrowthRule(6, 1, 32, symmetric=True), [31, 31]), 0
+    while not sapling.finished:
+        forgetful = replace(sapling, n_known=0, siblings=sapling.siblings[:, :0])
+        expected = forgetful.grow(plain_histogram(forgetful, bins, amounts)).tree
+        spared += len(sapling.open) - len(sapling.measured) - sapling.siblings.shape[1]
+        sapling = sapling.grow(plain_histogram(sapling, bins, amounts))
+        assert np.array_equal(sapling.tree.cut, expected.cut)
+        assert np.array_equal(sapling.tree.value, expected.value)
+    assert spared == 1 + 2 + 3 + 4
