@@ -5,11 +5,12 @@ A row's signal and weight are one complex *amount*, so that both are added up in
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import batched
 
 import numpy as np
 
-from leadrank.functions.lookups import N_CODES, Coding, TreeLookup
+from leadrank.functions.lookups import LEAVES_PER_WORD, N_CODES, BoxFilter, Coding, TreeLookup
 from leadrank.functions.trees import Sapling
 
 _CUTS_PER_TABLE = 4
@@ -32,12 +33,27 @@ def _padded(n_features: int) -> int:
     return n_features + -n_features % 8
 
 
-def _slots(sapling: Sapling, coding: Coding, stride: int = 1) -> TreeLookup:
+def _slots(sapling: Sapling, coding: Coding) -> TreeLookup:
     """The measured leaves have a slot each, and all other leaves share a last one."""
     measured = sapling.open[sapling.measured]
     slot_of_node = np.full(len(sapling.tree.left), len(measured))
     slot_of_node[measured] = np.arange(len(measured))
-    return TreeLookup(sapling.tree, coding, slot_of_node * stride)
+    return TreeLookup(sapling.tree, coding, slot_of_node)
+
+
+def _measured_rows(sapling: Sapling, coding: Coding) -> Callable[[np.ndarray], tuple]:
+    """From rows' codes to the rows in measured leaves, and their slots."""
+    measured = sapling.measured
+    if len(measured) <= LEAVES_PER_WORD:
+        return BoxFilter(coding, sapling.low[measured], sapling.high[measured])
+    slot_at = _slots(sapling, coding)
+
+    def pick(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        slot = slot_at(codes)
+        rows = np.flatnonzero(slot < len(measured))
+        return rows, slot[rows]
+
+    return pick
 
 
 class AllFeatureSums:
@@ -45,21 +61,20 @@ class AllFeatureSums:
 
     def __init__(self, sapling: Sapling, coding: Coding) -> None:
         self._shape, self._coding = sapling.histogram_shape, coding
-        self._starts = _slots(sapling, coding, N_CODES) if sapling.tree.depth else None
+        self._pick = _measured_rows(sapling, coding) if sapling.tree.depth else None
         self._tables = np.zeros((len(coding.groups), self._shape[1] * N_CODES), complex)
 
     def select(self, codes: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray | int, ...]:
         """Of the rows in measured leaves: where their sums start, their codes and ``columns``."""
-        if self._starts is None:
+        if self._pick is None:
             return 0, codes, *columns
-        start = self._starts(codes)
-        rows = np.flatnonzero(start < self._tables.shape[1])
-        return tuple(x.take(rows, -1, mode="wrap") for x in (start, codes, *columns))
+        rows, slot = self._pick(codes)
+        return slot * N_CODES, *(x.take(rows, -1, mode="wrap") for x in (codes, *columns))
 
     def add(self, start: np.ndarray | int, codes: np.ndarray, amounts: np.ndarray) -> None:
         """Add rows that :meth:`select` has picked."""
         for table, code in zip(self._tables, codes):
-            np.add.at(table, start + code, amounts)
+            np.add.at(table, code if len(table) == N_CODES else start + code, amounts)
 
     def histogram(self) -> np.ndarray:
         histogram = np.zeros(self._shape)

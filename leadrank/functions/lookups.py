@@ -17,7 +17,7 @@ from leadrank.functions.trees import MAX_BINS, Tree
 
 N_CODES = 1 << 10
 MAX_SUMS = 1 << 13
-_LEAVES_PER_WORD = 64
+LEAVES_PER_WORD = 64
 
 
 class Coding:
@@ -55,7 +55,7 @@ class TreeLookup:
         low, end = np.zeros((1, len(coding.widths)), int), np.array([coding.widths])
         while (inner := tree.cut[node] < MAX_BINS).any():
             origin = np.arange(len(node)).repeat(1 + inner)
-            if np.bincount(subtree[origin]).max() > _LEAVES_PER_WORD:
+            if np.bincount(subtree[origin]).max() > LEAVES_PER_WORD:
                 self._tiers.append(_Tier(coding, subtree, low, end))
                 subtree = np.arange(len(node))
             right, split = np.cumsum(1 + inner)[inner] - 1, node[inner]
@@ -81,6 +81,18 @@ class TreeLookup:
         return self._by_box.take(box, mode="wrap")
 
 
+class BoxFilter:
+    """From rows' codes to the rows inside up to LEAVES_PER_WORD disjoint boxes, and their boxes."""
+
+    def __init__(self, coding: Coding, low: np.ndarray, high: np.ndarray) -> None:
+        self._tier = _Tier(coding, np.zeros(len(low), int), low.astype(int), high.astype(int) + 1)
+
+    def __call__(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        bits = self._tier.bits(codes, None)
+        rows = np.flatnonzero(bits != 0)
+        return rows, np.bitwise_count(bits.take(rows, mode="wrap") - 1).astype(np.intp)
+
+
 class _Tier:
     """Boxes of the bins from ``low`` to before ``end``, listed by the subtree that they divide."""
 
@@ -96,7 +108,7 @@ class _Tier:
         np.add.at(edges.ravel(), (start + low).ravel(), bit)
         np.subtract.at(edges.ravel(), (start + end).ravel(), bit)
         reaching = edges.cumsum(axis=2, dtype=word)
-        divided = set(np.flatnonzero(low.any(axis=0)).tolist()) or {0}
+        divided = set(np.flatnonzero((end - low < coding.widths).any(axis=0)).tolist()) or {0}
         self.tables = {}
         for number, group in enumerate(coding.groups):
             if divided.intersection(group):
@@ -106,14 +118,18 @@ class _Tier:
                 self.tables[number] = np.zeros((len(joint), N_CODES), word)
                 self.tables[number][:, : joint.shape[1]] = joint
 
-    def boxes(self, codes: np.ndarray, subtree: np.ndarray | None) -> np.ndarray:
-        """Each row's box, given its box in the tier above, if there is one."""
+    def bits(self, codes: np.ndarray, subtree: np.ndarray | None) -> np.ndarray:
+        """The bit of each row's box, or 0 for a row outside all boxes."""
         start = None if subtree is None else subtree * N_CODES
         reaching = (
             table.take(codes[number] if start is None else codes[number] + start, mode="wrap")
             for number, table in self.tables.items()
         )
-        box = np.bitwise_count(reduce(np.bitwise_and, reaching) - 1).astype(np.intp)
+        return reduce(np.bitwise_and, reaching)
+
+    def boxes(self, codes: np.ndarray, subtree: np.ndarray | None) -> np.ndarray:
+        """Each row's box, given its box in the tier above, if there is one."""
+        box = np.bitwise_count(self.bits(codes, subtree) - 1).astype(np.intp)
         if subtree is not None:
             box += self._first.take(subtree, mode="wrap")
         return box

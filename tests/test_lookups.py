@@ -105,3 +105,16 @@ def test_a_leaf_that_a_symmetric_level_left_whole_is_not_measured_again():
         assert np.array_equal(sapling.tree.cut, expected.cut)
         assert np.array_equal(sapling.tree.value, expected.value)
     assert spared == 1 + 2 + 3 + 4
+
+
+def test_only_levels_with_very_many_leaves_find_the_leaf_of_every_row(results_of):
+    coding, (bins, amounts) = Coding(TOP_BINS[0]), random_rows(TOP_BINS[0])
+    searched, sizes = results_of(lookups._Tier, "boxes"), []
+    for sapling, expected in levels(TOP_BINS[0], 14):
+        searched.clear()
+        sums = histograms.AllFeatureSums(sapling, coding)
+        sums.add(*sums.select(coding.encode(bins), amounts))
+        assert np.array_equal(sums.histogram(), expected)
+        sizes.append(len(sapling.measured))
+        assert bool(searched) == (sizes[-1] > 64)
+    assert max(sizes) > 64
