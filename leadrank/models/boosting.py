@@ -34,6 +34,8 @@ from leadrank.sources.scratch import new_folder
 PASSES_PER_REFRESH = 24
 REFRESHES_PER_CHECKPOINT = 8
 SECONDS_PER_DRAFT = 60
+# Most levels work on about a third of a batch, so it can be larger than a forest's.
+CELLS_PER_SELECTION = 48_000
 # Sums of multiples of this are exact, so a model doesn't depend on the order they are added in.
 RESOLUTION = 2.0**-24
 
@@ -256,7 +258,7 @@ def _histograms(
     sums = {model: AllFeatureSums(growing[model], coding) for model in models}
     for shard in shards:
         coded = _coded(shard, coding).codes
-        for batch in shard.batches():
+        for batch in shard.batches(CELLS_PER_SELECTION):
             cells = coded[:, batch].astype(np.intp), shard.n_rows[batch], shard.n_hits[batch]
             for model, level in sums.items():
                 cached = [shard.margins[model][batch]] if model in shard.margins else []

@@ -60,9 +60,9 @@ class Shard:
     drawn: Mapping[int, np.ndarray] = field(default_factory=dict)
     codes: np.ndarray | None = None
 
-    def batches(self) -> list[slice]:
+    def batches(self, most: int = CELLS_PER_BATCH) -> list[slice]:
         n_cells = len(self.n_rows)
-        size = math.ceil(n_cells / math.ceil(n_cells / CELLS_PER_BATCH))
+        size = math.ceil(n_cells / math.ceil(n_cells / most))
         return [slice(start, start + size) for start in range(0, n_cells, size)]
 
 

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from leadrank.functions.lookups import Coding
+from leadrank.functions.trees import GrowthRule, Sapling
 from leadrank.models import boosting
 from leadrank.models.ensemble import logistic
 from leadrank.models.tree_passes import Shard
@@ -25,3 +26,12 @@ def test_cells_with_cached_margins_are_not_encoded_again(results_of):
     for _ in range(3):
         shard = boosting._updated({0: boosting._Update(0.0, Coding([3, 3, 3]), [])}, shard)
     assert len(encoded) == 1 and shard.bins is None
+
+
+def test_a_pass_takes_a_shard_in_few_batches_and_loses_no_cell(results_of):
+    batches, ones = results_of(boosting, "_derivatives"), np.ones(90_001, np.uint8)
+    shard = Shard(0, (0,), np.stack([ones] * 3), ones, ones)
+    growing = {0: Sapling.plant(GrowthRule(1, 1, 4), [3, 3, 3])}
+    updates = {0: boosting._Update(0.0, Coding([3, 3, 3]), [])}
+    histogram = dict(boosting._histograms(growing, updates, (0,), iter([shard])))[0]
+    assert histogram[:, 0, 0, 1].tolist() == [90_001 / 2, 90_001 / 4] and len(batches) == 2
