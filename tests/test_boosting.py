@@ -1,13 +1,17 @@
 """What boosting keeps and computes for each cell."""
 
+import pickle
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
-from leadrank.functions.lookups import Coding
+from leadrank.functions.lookups import Coding, TreeLookup
 from leadrank.functions.trees import GrowthRule, Sapling
 from leadrank.models import boosting
 from leadrank.models.ensemble import logistic
 from leadrank.models.tree_passes import Shard
+from tests.test_lookups import levels, random_rows
 
 
 @pytest.mark.filterwarnings("error::RuntimeWarning")
@@ -35,3 +39,14 @@ def test_a_pass_takes_a_shard_in_few_batches_and_loses_no_cell(results_of):
     updates = {0: boosting._Update(0.0, Coding([3, 3, 3]), [])}
     histogram = dict(boosting._histograms(growing, updates, (0,), iter([shard])))[0]
     assert histogram[:, 0, 0, 1].tolist() == [90_001 / 2, 90_001 / 4] and len(batches) == 2
+
+
+def test_later_passes_reuse_the_lookup_of_a_finished_tree(results_of):
+    coding, (bins, _) = Coding([31, 31, 7]), random_rows([31, 31, 7])
+    *_, (sapling, _) = levels([31, 31, 7], 4)
+    trees = [sapling.tree, replace(sapling.tree, value=sapling.tree.value + 1)]
+    sent, built = pickle.dumps(trees), results_of(TreeLookup, "__init__")
+    for _ in range(3):
+        margins = boosting._Update(0.0, coding, pickle.loads(sent)).margins(coding.encode(bins))
+        assert np.array_equal(margins, sum(tree.predict(bins) for tree in trees))
+    assert len(built) == 2
