@@ -1,7 +1,7 @@
 import pandas as pd
 import pytest
 
-from leadrank.models import boosting, forest, tree_passes
+from leadrank.models import boosting, forest, tree_passes, validation
 from leadrank.models.boosting import Boosting
 from leadrank.models.catalogue import LEARNERS, SEARCH_SPACE, Trial, draw_trials
 from leadrank.models.datasets import FOLD_NUMBERS
@@ -135,3 +135,12 @@ def test_the_study_ranks_prospects_with_its_winner(spark, odd_dir, out_dir, monk
         monkeypatch.setattr(kind, "fit", refuse)
         monkeypatch.setattr(kind, "fit_many", refuse)
     assert sorted(run_whole_study(spark, odd_dir, out_dir, design).collect()) == result
+
+
+def test_learners_score_one_prepared_copy_of_the_validation_rows(odd_dataset, tmp_path, results_of):
+    learners = {"sharp": NaiveBayes(), "blunt": NaiveBayes(smoothing=1)}
+    stored = results_of(validation, "materialize")
+    together = Contest(odd_dataset, str(tmp_path / "together"), "stamp").scores(learners, [0])
+    apart = Contest(odd_dataset, str(tmp_path / "apart"), "stamp")
+    expected = [row for one in learners.items() for row in apart.scores(dict([one]), [0]).collect()]
+    assert len(stored) == 1 and sorted(together.collect()) == sorted(expected)
