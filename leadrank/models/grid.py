@@ -16,7 +16,6 @@ from functools import cached_property
 from itertools import batched
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +67,9 @@ class Grid:
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> Grid:
         """Bin at exact quantiles, so that the same rows give the same grid in any layout."""
+        # Every Python worker loads this module, and would take over a second longer with Spark ML.
+        from pyspark.ml.feature import Bucketizer
+
         if not 2 <= n_bins <= MAX_BINS:
             raise ValueError(f"a feature can have 2 to {MAX_BINS} bins")
         ordered = in_value_order(tally(rows, features, as_type="double"))

@@ -1,6 +1,9 @@
 """Cells hold many bins in one number, and reach their shards unchanged."""
 
+import subprocess
+import sys
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -51,3 +54,9 @@ def test_cells_travel_as_bytes_and_any_parcels_make_the_same_shards(spark, monke
     parcels = tree_passes._parcels(grid, 0).collect()
     assert len(parcels) > 5 * len(expected) and loaded() == expected
     assert sum(len(one.bins + one.counts) for one in parcels) < 6 * grid.n_cells
+
+
+def test_a_process_that_only_grows_or_applies_trees_does_not_load_spark_ml():
+    script = """import sys, leadrank.models.boosting, leadrank.models.forest
+assert "pyspark.ml" not in sys.modules"""
+    subprocess.run([sys.executable, "-c", script], cwd=Path(__file__).parents[1], check=True)
